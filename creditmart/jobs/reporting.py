@@ -1,0 +1,18 @@
+"""Row counts that jobs log and hand back to their caller."""
+
+import logging
+from collections.abc import Sequence
+from datetime import date
+
+from creditmart.sources.tables import PartitionedTable
+
+log = logging.getLogger("creditmart")
+
+
+def rows_per_date(table: PartitionedTable, **partitions: Sequence) -> dict[date, int]:
+    """Count the stored rows of each named snapshot date, from the files' footers, and log them."""
+    found = dict(table.read(**partitions).groupBy("snapshot_date").count().collect())
+    counts = {day: found.get(day, 0) for day in partitions["snapshot_date"]}
+    for day, count in counts.items():
+        log.info("%s holds %d rows for %s", table.path, count, day)
+    return counts

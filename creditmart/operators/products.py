@@ -1,0 +1,25 @@
+"""Weighted sums of products between columns, as correlations and Newton steps need them."""
+
+import itertools
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from creditmart.functions.sql_text import quoted
+
+
+def cross_products(columns: Sequence[str], weight: str) -> Column:
+    """Aggregate ``sum(a * b * weight)`` for each pair of columns into one array."""
+    pairs = itertools.combinations_with_replacement(map(quoted, columns), 2)
+    return F.expr(f"array({', '.join(f'sum({a} * {b} * {quoted(weight)})' for a, b in pairs)})")
+
+
+def as_matrix(products: Sequence[float | None]) -> np.ndarray:
+    """Unfold a collected result of :func:`cross_products` into its symmetric matrix."""
+    size = math.isqrt(2 * len(products))
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = [product or 0.0 for product in products]
+    return upper + np.triu(upper, 1).T
