@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.functions.sql_text import double, number
 from creditmart.ml.bank import Input, Node, TreeModel
-from creditmart.ml.scaler import Scaler, standardised
+from creditmart.ml.scaler import Scaler
 from creditmart.ml.splits import DRAW, SEED, shuffle
 from creditmart.scratch import checkpoint
 
@@ -58,8 +59,15 @@ STANDARD_TREES = TreeSettings()
 
 
 def with_input_vector(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Add the standardised features as one vector. A missing one takes its mean, which is 0."""
-    values = [f"coalesce({standardised(s.feature, s.mean, s.scale)}, 0D)" for s in scaler.scales]
+    """Add the standardised features as one vector. A missing one takes its mean, and so becomes 0.
+
+    Filling comes before scaling so that the vector does not contain the very expressions that
+    scoring names later. Spark's constraint propagation doubles its work for each such match.
+    """
+    values = []
+    for feature, _, mean, scale in scaler.scales:
+        centre = double(mean or 0.0)
+        values.append(f"(coalesce({number(feature)}, {centre}) - {centre}) / {double(scale)}")
     return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
 
 

@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 import math
 from collections import Counter
@@ -7,13 +7,31 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from creditmart.session import small_frame
 from creditmart.sources.raw import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> DataFrame:
+    """Build a DataFrame from rows given by column name."""
+    return small_frame(spark, [[row[name] for name in schema.names] for row in rows], schema)
+
+
+def data_files(folder: str) -> set[Path]:
+    """List the Parquet files under a folder. A rewrite always changes their names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and describe the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view for each raw input in the folder."""
     connection = duckdb.connect()
