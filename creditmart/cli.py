@@ -33,7 +33,7 @@ from creditmart.operators.customers import silver_attributes
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition
 from creditmart.plans.catalog import PLANS
 from creditmart.session import build_session
-from creditmart.sources.csv_files import DIALECT, read_lines
+from creditmart.sources.csv_files import WRITE_OPTIONS, read_lines
 from creditmart.sources.datamart import Datamart
 from creditmart.sources.raw import RawSources
 from creditmart.streaming import clickstream as clickstream_streams
@@ -385,7 +385,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None and args.output:
-        options = DIALECT if args.format == "csv" else {}
+        options = WRITE_OPTIONS if args.format == "csv" else {}
         result.write.options(**options).save(args.output, args.format, mode="errorifexists")
     elif result is not None:
         result.show(40, truncate=False)

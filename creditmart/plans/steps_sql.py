@@ -27,7 +27,10 @@ SNAPSHOT_SINK = f"SELECT snapshot_date, count(*) AS n_rows FROM ({STORE_SCAN}) G
 
 PREDICTION_SINK = scoring.scored_clickstream(_ON_SCORING_DATE)
 
-CSV_SINK = "SELECT * FROM features_attributes"
+CSV_SINK = f"""
+SELECT * REPLACE ({each("nullif({0}, '') AS {0}", features.ATTRIBUTE_TEXTS)})
+FROM features_attributes
+"""
 
 # Filters and projections
 

@@ -15,11 +15,17 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark would cut timestamps to milliseconds, which could reorder corrections.
+WRITE_OPTIONS = DIALECT | {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Read a headered CSV file or folder. A value that does not fit its type becomes null.
+    """Read a headered CSV file or folder. Empty fields, quoted or not, and misfits become null.
 
     The columns of ``schema`` are found by name, in any order and case; other columns are kept as
     text. Without a schema the types are inferred, which reads the data twice. ``multiline`` admits
@@ -38,7 +44,7 @@ def read_csv(
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Replace the export ``<folder>/<name>.csv`` by headered part files and return its path."""
     path = f"{folder}/{name}.csv"
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
+    rows.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
     return path
 
 

@@ -40,9 +40,10 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregations(eager_skew_splits, hot, lookup, how):
-    joined = joins.skew_join(hot, lookup, ["key"], how).groupBy("key").agg(F.max("payload"))
+    summary = F.count("*"), F.max("payload")
+    joined = joins.skew_join(hot, lookup, ["key"], how).groupBy("key").agg(*summary)
     assert "skew=true" in executed_plan(joined)
-    assert bag(joined) == bag(hot.join(lookup, "key", how).groupBy("key").agg(F.max("payload")))
+    assert bag(joined) == bag(hot.join(lookup, "key", how).groupBy("key").agg(*summary))
 
 
 def test_a_hot_key_on_the_right_of_a_left_join_is_split(eager_skew_splits, hot, lookup):

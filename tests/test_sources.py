@@ -85,11 +85,11 @@ def test_an_uncommitted_upsert_is_invisible_and_a_replay_replaces_it(spark, tmp_
 
 
 @pytest.mark.parametrize("name", [raw.LOANS, raw.CORRECTIONS, raw.CLICKSTREAM, raw.FINANCIALS])
-def test_a_csv_input_reads_like_the_parquet_one(spark, messy, tmp_path, name):
+def test_csv_reads_like_parquet_with_empty_text_as_null(spark, messy, tmp_path, name):
     write_csv(messy.read(name), str(tmp_path), name)
     from_csv = RawSources(spark, str(tmp_path)).read(name)
     assert from_csv.dtypes == messy.read(name).dtypes
-    assert bag(from_csv) == bag(messy.read(name))
+    assert bag(from_csv) == bag(messy.read(name).replace("", None))
 
 
 def test_csv_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
