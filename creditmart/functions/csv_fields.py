@@ -1,7 +1,7 @@
 """Strict splitting of one CSV line.
 
 Spark's CSV reader repairs stray quotes and pads short lines without saying so. A delivery has to
-be rejected line by line instead, so the shape of a line is checked here with a pattern.
+be rejected line by line instead, so the quoting of a line is checked here with a pattern.
 """
 
 from pyspark.sql import Column
@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """Tell whether the line consists of exactly ``count`` well-formed fields."""
-    return line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{count - 1}}}\z")
-
-
-def raw_fields(line: Column) -> Column:
-    """Split a well-formed line into an array of its fields, quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """Take the quotes off a raw field. An empty field, quoted or not, is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def split_fields(line: Column) -> Column:
+    """Split a line into an array of its unquoted fields; null if it has a stray quote."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), F.transform(quoted_fields, _unquoted)
+    )

@@ -1,8 +1,12 @@
 """Formulas shared by the profiling, modelling and monitoring code."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditmart.functions.sql_text import quoted
+
 # Shares are raised to this floor in the stability index, so that an empty bin stays finite.
 PSI_FLOOR = 0.0001
 
@@ -29,3 +33,9 @@ def psi_term(actual: Column, expected: Column) -> Column:
 def total(amount: Column | str) -> Column:
     """Sum a column, with 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """Hash columns to 64 bits. ``xxhash64`` alone would not tell which of them a null is in."""
+    parts = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({parts})")

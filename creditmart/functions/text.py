@@ -1,5 +1,7 @@
 """Reading typed values out of dirty text. Whatever does not parse becomes null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType, NumericType
@@ -14,20 +16,25 @@ HISTORY_YEARS = r"(\d+)\s+Years"
 HISTORY_MONTHS = r"(\d+)\s+Months"
 
 
+def _spelled(text: Column, pattern: str) -> Column:
+    """Keep junk away from the cast that follows, where each value would cost an exception."""
+    return F.when(text.rlike(pattern), text)
+
+
 def to_number(text: Column) -> Column:
     """Parse a decimal with optional sign, fraction, exponent and outer spaces as a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
+    value = _spelled(text, NUMBER).try_cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def to_whole_number(text: Column) -> Column:
     """Parse digits with an optional sign as a 64-bit integer."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
+    return _spelled(text, WHOLE_NUMBER).try_cast("bigint")
 
 
 def to_day(text: Column) -> Column:
     """Parse a real day written ``yyyy-MM-dd``."""
-    return F.when(text.rlike(DAY), text.try_cast("date"))
+    return _spelled(text, DAY).try_cast("date")
 
 
 def parse(text: Column, data_type: DataType) -> Column:
@@ -35,7 +42,7 @@ def parse(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DateType):
         return to_day(text)
     if isinstance(data_type, DecimalType):
-        return F.when(text.rlike(NUMBER), text.try_cast(data_type))
+        return _spelled(text, NUMBER).try_cast(data_type)
     if isinstance(data_type, LongType):
         return F.coalesce(to_whole_number(text), to_number(text).try_cast(data_type))
     if isinstance(data_type, NumericType):

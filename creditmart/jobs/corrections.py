@@ -40,13 +40,16 @@ def merge_corrections(corrections: DataFrame, mart: Datamart, batch: str) -> dic
     dates = [day for (day,) in delivered.select("snapshot_date").distinct().collect()]
     stored = mart.corrected_loans.read(snapshot_date=dates)
     with cached(rules.winning_corrections(on_dates(mart.correction_log.read(), dates))) as winners:
-        effects = rules.merge_effects(stored, winners).first().asDict()
-        if any(effects.values()):
-            merged = rules.apply_winners(stored, winners).hint("rebalance", "snapshot_date")
-            mart.staged_merge.replace(merged)
-            staged = mart.staged_merge.read()
-            mart.corrected_loans.replace(staged, clustered=True, snapshot_date=dates)
-            files.touch(mart.spark, _published_marker(mart))
+        merged = rules.apply_winners(stored, winners).hint("rebalance", "snapshot_date")
+        effects, _ = concurrently(
+            mart.spark,
+            [
+                lambda: rules.merge_effects(stored, winners).first().asDict(),
+                lambda: mart.staged_merge.replace(merged),
+            ],
+        )
+    mart.corrected_loans.replace(mart.staged_merge.read(), clustered=True, snapshot_date=dates)
+    files.touch(mart.spark, _published_marker(mart))
     log.info("corrections %s: %s", batch, effects)
     return effects
 

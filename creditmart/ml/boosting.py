@@ -145,7 +145,7 @@ class TrainRows:
             raise ValueError(f"training needs both labels, but {defaults} of {size} rows have 1")
         scaler = Scaler.fit(train, features)
         cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK))
+        tasks = max(min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK))
         laid_out = train.repartition(tasks, DRAW).sortWithinPartitions(DRAW)
         rows = with_input_vector(laid_out, scaler).select("label", _VECTOR, *keep)
         return cls(scaler, checkpoint(rows), size)

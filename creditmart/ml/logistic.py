@@ -17,7 +17,7 @@ from creditmart.functions.sql_text import double, quoted
 from creditmart.functions.stats import log_loss, sigmoid
 from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import margin_columns, with_margins
-from creditmart.operators.products import as_matrix, cross_products
+from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.scratch import checkpoint
 from creditmart.session import concurrently, small_frame
 
@@ -29,24 +29,23 @@ _LOSS_NOISE = 1e-12
 
 
 def _loss_derivatives(
-    rows: DataFrame, terms: Sequence[str], coefficients: np.ndarray
+    rows: DataFrame, coefficients: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Give the mean log loss at the coefficients, with its gradient and Hessian."""
-    names = [quoted(term) for term in terms]
-    margin = " + ".join(f"{double(weight)} * {name}" for weight, name in zip(coefficients, names))
-    size, loss, gradient, curvature = (
-        rows.withColumn("_margin", F.expr(margin))
-        .withColumn("_p", sigmoid(F.col("_margin")))
-        .selectExpr("*", "_p - label AS _error", "_p * (1 - _p) AS _curvature")
-        .agg(
-            F.count("*"),
-            F.avg(log_loss(F.col("_margin"), F.col("label"))),
-            F.expr(f"array({', '.join(f'sum(_error * {name})' for name in names)})"),
-            cross_products(terms, "_curvature").alias("curvature"),
-        )
-        .first()
-    )
-    return loss, np.array(gradient) / size, as_matrix(curvature) / size
+    """Give the mean log loss of rows of a label and features, with its gradient and Hessian."""
+    width = len(coefficients)
+
+    def sums(batch: np.ndarray) -> np.ndarray:
+        label, design = batch[:, 0], np.column_stack([np.ones(len(batch)), batch[:, 1:]])
+        margin = design @ coefficients
+        softplus = np.logaddexp(0, margin)
+        probability = np.exp(margin - softplus)
+        curvature = (design.T * (probability * (1 - probability))) @ design
+        loss, slope = (softplus - label * margin).sum(), design.T @ (probability - label)
+        return np.concatenate([[len(batch), loss], slope, curvature.ravel()])
+
+    totals = sum_over_batches(rows, sums, 2 + width + width**2)
+    (loss,), gradient, hessian = np.split(totals[1:] / totals[0], [1, 1 + width])
+    return loss, gradient, hessian.reshape(width, width)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], l2: float = 0.0) -> list[float] | None:
@@ -58,13 +57,13 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], l2: float = 0.0) -> l
     rate = rows.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return None
-    rows, terms = rows.withColumn("_one", F.lit(1.0)), ["_one", *features]
+    rows = rows.select("label", *map(quoted, features))
     penalty = np.array([0.0] + [l2] * len(features))
-    accepted, step = np.zeros(len(terms)), np.zeros(len(terms))
+    accepted, step = np.zeros_like(penalty), np.zeros_like(penalty)
     accepted[0], least_loss = math.log(rate / (1 - rate)), math.inf
     for _ in range(_MAX_PASSES):
         point = accepted - step
-        loss, gradient, hessian = _loss_derivatives(rows, terms, point)
+        loss, gradient, hessian = _loss_derivatives(rows, point)
         loss, gradient = loss + penalty @ point**2, gradient + 2 * penalty * point
         if np.abs(gradient).max() <= GRADIENT_TOLERANCE:
             return point.tolist()

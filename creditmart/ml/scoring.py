@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditmart.functions.sql_text import double, quoted
 from creditmart.functions.stats import sigmoid
+from creditmart.functions.wide import compiled_apart
 from creditmart.ml.bank import Node, TreeModel
 from creditmart.ml.scaler import standardised
 from creditmart.operators.cleaning import require_columns
@@ -48,15 +49,13 @@ def _branch(tree: dict[int, Node], node_no: int, model_no: int) -> str:
     return f"if({value} IS NULL, {_branch(tree, node.missing_node, model_no)}, {present})"
 
 
-def _terms(model: TreeModel, model_no: int) -> list[str]:
-    """Write the SQL for the base margin and for the leaf value of each tree.
+def _leaves(model: TreeModel, model_no: int) -> list[str]:
+    """Write the SQL for the leaf value that a row reaches in each tree."""
+    return [_branch(tree, 0, model_no) for tree in model.trees.values()]
 
-    Whole-stage code generation would put all trees into one method, which is too long for the JVM
-    to compile and runs about eight times slower. The higher-order function around the base margin
-    opts this one projection out, and Spark then generates it as many short methods.
-    """
-    base = f"aggregate(array({double(model.base_margin)}), 0D, (total, term) -> total + term)"
-    return [base, *[_branch(tree, 0, model_no) for tree in model.trees.values()]]
+
+def _base(model: TreeModel) -> Column:
+    return compiled_apart(F.lit(float(model.base_margin)))
 
 
 def _sum(terms: Sequence[str]) -> str:
@@ -66,7 +65,11 @@ def _sum(terms: Sequence[str]) -> str:
 
 
 def _margin(model: TreeModel, model_no: int) -> Column:
-    return F.expr(_sum(_terms(model, model_no)))
+    return _base(model) + F.expr(_sum(_leaves(model, model_no) or ["0D"]))
+
+
+def _terms(model: TreeModel, model_no: int) -> Column:
+    return F.array(_base(model), *map(F.expr, _leaves(model, model_no)))
 
 
 def margin_columns(models: Sequence[TreeModel]) -> list[str]:
@@ -137,9 +140,7 @@ def staged_margins(rows: DataFrame, models: Sequence[TreeModel], keep: Sequence[
 
     Every tree is walked once per row, and the margins are running sums of the leaves.
     """
-    terms = _with_outputs(
-        rows, models, lambda model, no: F.expr(f"array({', '.join(_terms(model, no))})")
-    )
+    terms = _with_outputs(rows, models, _terms)
     running = F.aggregate(
         "margin",
         F.array().cast("array<double>"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.dates import add_months
-from creditmart.functions.sql_text import quoted
+from creditmart.functions.stats import row_hash
 from creditmart.operators.cleaning import between_dates, feature_columns, select_features
 from creditmart.operators.joins import left_join_many
 from creditmart.operators.ordering import number_rows
@@ -97,11 +97,11 @@ def shuffle(rows: DataFrame, strata: Sequence[Column | str] = (), seed: int = SE
     the whole row only orders such repeats among themselves.
     """
     ids = [name for name in IDS if name in rows.columns]
-    content = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in rows.columns)
-    drawn = rows.withColumns(
-        {"_draw": F.xxhash64(F.lit(seed), *ids), "_tie": F.expr(f"xxhash64({seed}, {content})")}
-    )
-    return number_rows(drawn, [*strata, "_draw", "_tie"], DRAW).drop("_draw", "_tie")
+    draws = {
+        "_draw": F.xxhash64(F.lit(seed), *ids),
+        "_tie": F.xxhash64(F.lit(seed), row_hash(rows.columns)),
+    }
+    return number_rows(rows.withColumns(draws), [*strata, *draws], DRAW).drop(*draws)
 
 
 def holdout_sizes(label_counts: Mapping[int, int], train_share: float) -> dict[int, int]:

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.sql_text import quoted
-from creditmart.functions.stats import total
+from creditmart.functions.stats import row_hash, total
 from creditmart.operators.cleaning import is_complete, present
 from creditmart.operators.joins import stack
 from creditmart.operators.loans import identified
@@ -20,12 +19,12 @@ BALANCE_TOLERANCE = 0.005
 def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Tell in one row how far a table is from having one row per key.
 
-    A key is *repeated* if it has several rows, and *conflicting* if these differ. Copies are
-    counted first and keys second, so no step gathers the rows of one key.
+    A key is *repeated* if it has several rows, and *conflicting* if these differ. Rows are compared
+    by a 64-bit hash, so only keys and three numbers are shuffled, and no key's rows are gathered.
     """
-    versions = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(*key).agg(
-        F.sum("_copies").alias("_rows"), F.count("*").alias("_versions")
+    content = row_hash(rows.columns)
+    keys = rows.groupBy(*key).agg(
+        F.count("*").alias("_rows"), (F.min(content) < F.max(content)).alias("_conflicting")
     )
     whole, n_rows = is_complete(rows, key), F.col("_rows")
     return keys.agg(
@@ -33,7 +32,7 @@ def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         total(F.when(~whole, n_rows)).alias("null_key_rows"),
         F.count_if(whole).alias("n_keys"),
         F.count_if(whole & (n_rows > 1)).alias("repeated_keys"),
-        F.count_if(whole & (F.col("_versions") > 1)).alias("conflicting_keys"),
+        F.count_if(whole & F.col("_conflicting")).alias("conflicting_keys"),
         F.coalesce(F.max(F.when(whole, n_rows)), F.lit(0)).alias("max_rows_per_key"),
     )
 

@@ -103,8 +103,8 @@ def drop_sentinels(rows: DataFrame, placeholders: Mapping[str, Sequence[str]]) -
 
 
 def are_not_negative(numbers: Iterable[Column]) -> Column:
-    """Tell whether all the values are numbers of at least 0; null if that is unknown."""
-    return _all((number >= 0) & ~F.isnan(number) for number in numbers)
+    """Tell whether all the values are at least 0, which NaN is not; null if that is unknown."""
+    return _all(F.nanvl(number, F.lit(-1.0)) >= 0 for number in numbers)
 
 
 def drop_negative(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

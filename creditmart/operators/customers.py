@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.text import to_number, without_suffix
+from creditmart.functions.wide import compiled_apart
 from creditmart.operators import cleaning
 from creditmart.operators.joins import join_all, join_weights, left_join_many
 from creditmart.schemas import ATTRIBUTES, DOUBLE, FINANCIALS, TEXT
@@ -82,7 +83,8 @@ def silver_financials(bronze: DataFrame) -> DataFrame:
     raw = cleaning.conform(bronze, FINANCIALS, "the financials table")
     stripped = cleaning.strip_suffix(passing(raw, financial_rules(raw)))
     keep = ("customer_id", "snapshot_date", *CATEGORIES)
-    return cleaning.cast_remaining(cleaning.history_age_years(stripped), DOUBLE, keep)
+    typed = cleaning.cast_remaining(cleaning.history_age_years(stripped), DOUBLE, keep)
+    return typed.withColumn("customer_id", compiled_apart(F.col("customer_id")))
 
 
 def silver_attributes(bronze: DataFrame) -> DataFrame:

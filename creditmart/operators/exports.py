@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditmart.functions import csv_fields, text
+from creditmart.functions import text
+from creditmart.functions.csv_fields import split_fields
+from creditmart.functions.wide import compiled_apart
 from creditmart.schemas import LOANS
 
 SKIPPED, REJECTED, ACCEPTED = "skipped", "rejected", "accepted"
@@ -14,30 +16,28 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 
 def split_lines(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
-    """Give each line a ``status`` and, if it is accepted, one text column per field.
+    """Give each line a ``status`` and one text column per field, which is null if it is empty.
 
     Empty lines and headers are skipped wherever they stand. A line with stray quotes or the wrong
-    number of fields is rejected. Lines are judged one by one, so a huge file is shared out freely.
+    number of fields is rejected. Parsing a line costs far more than moving it, so the lines are
+    first shared out evenly, even those of one huge compressed file.
     """
     line = F.col("line_text")
     status = (
         F.when(line.isin("", ",".join(schema.names)), SKIPPED)
-        .when(csv_fields.has_fields(line, len(schema)), ACCEPTED)
+        .when(F.size("_fields") == len(schema), ACCEPTED)
         .otherwise(REJECTED)
     )
-    fields = F.when(F.col("status") == ACCEPTED, csv_fields.raw_fields(line))
-    values = {
-        name: csv_fields.field_value(F.get("_fields", place))
-        for place, name in enumerate(schema.names)
-    }
-    judged = lines.withColumn("status", status).withColumn("_fields", fields)
-    return judged.withColumns(values).drop("_fields")
+    values = {name: F.expr(f"nullif(get(_fields, {i}), '')") for i, name in enumerate(schema.names)}
+    split = lines.hint("rebalance").withColumn("_fields", split_fields(line))
+    return split.withColumns({"status": status, **values}).drop("_fields")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
     """Split the lines and type their fields. A value that does not fit becomes null."""
     typed = {field.name: text.parse(F.col(field.name), field.dataType) for field in schema}
-    return split_lines(lines, schema).withColumns(typed)
+    status = compiled_apart(F.col("status"))
+    return split_lines(lines, schema).withColumns(typed | {"status": status})
 
 
 def accepted_rows(parsed: DataFrame, schema: StructType = LOANS) -> DataFrame:
@@ -63,23 +63,32 @@ def tally_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _fitting_types(value: Column) -> Column:
+    def bit(type_name: str, parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), _TYPE_BITS[type_name]).otherwise(0)
+
     whole = text.to_whole_number(value)
-    as_bigint = _TYPE_BITS["bigint"] | _TYPE_BITS["double"]
+    # Most values are short whole numbers, which fit every numeric type without being converted.
+    any_number = _TYPE_BITS["int"] + _TYPE_BITS["bigint"] + _TYPE_BITS["double"]
     return (
         F.when(value.isNull(), None)
-        .when(whole.between(-(2**31), 2**31 - 1), _TYPE_BITS["int"] | as_bigint)
-        .when(whole.isNotNull(), as_bigint)
-        .when(text.to_number(value).isNotNull(), _TYPE_BITS["double"])
-        .when(text.to_day(value).isNotNull(), _TYPE_BITS["date"])
-        .otherwise(0)
+        .when((F.octet_length(value) < 10) & value.rlike(text.WHOLE_NUMBER), any_number)
+        .when(~value.rlike(text.NUMBER), bit("date", text.to_day(value)))
+        .otherwise(
+            bit("int", whole.try_cast("int"))
+            + bit("bigint", whole)
+            + bit("double", text.to_number(value))
+        )
     )
 
 
 def infer_column_types(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
     """Infer the narrowest type of each file's columns, and say whether the declared one fits."""
-    accepted = split_lines(lines, schema).where(F.col("status") == ACCEPTED)
-    fitting = accepted.select(
-        "file_name", *[_fitting_types(F.col(name)).alias(name) for name in schema.names]
+    accepted = F.col("status") == ACCEPTED
+    # Filtering on the status would split every line twice, so other lines are blanked instead.
+    fitting = split_lines(lines, schema).select(
+        "file_name",
+        compiled_apart(accepted).alias("accepted"),
+        *[F.when(accepted, _fitting_types(F.col(name))).alias(name) for name in schema.names],
     )
     columns = [
         F.struct(
@@ -103,7 +112,8 @@ def infer_column_types(lines: DataFrame, schema: StructType = LOANS) -> DataFram
     )
     return (
         fitting.groupBy("file_name")
-        .agg(F.array(*columns).alias("columns"))
+        .agg(F.bool_or("accepted").alias("has_rows"), F.array(*columns).alias("columns"))
+        .where("has_rows")
         .select("file_name", F.inline("columns"))
         .select("file_name", "column_name", "n_values", narrowest.alias("inferred_type"), declared)
         .withColumn("fits", fits)

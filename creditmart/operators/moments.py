@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.sql_text import quoted
+from creditmart.functions.wide import compiled_apart
 from creditmart.operators.cleaning import feature_columns
 
 _PARTS = ("n", "sum", "m2", "mean", "std", "all_n", "all_sum")
@@ -91,7 +92,8 @@ def stats_from_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"CASE WHEN {{n}} < 2 THEN NULL WHEN {deviation} <= abs({{sum}} / {{n}}) * {_NOISE} THEN 0D"
         f" ELSE {deviation} END AS {{std}}",
     )
-    return rows.selectExpr(*map(quoted, keys), "n_rows", *stats)
+    n_rows = compiled_apart(F.col("n_rows")).alias("n_rows")
+    return rows.select(*map(quoted, keys), n_rows, *map(F.expr, stats))
 
 
 def stats_to_date(rows: DataFrame, key: str = "customer_id") -> DataFrame:

@@ -15,6 +15,7 @@ from creditmart.operators.cleaning import select_features
 from creditmart.operators.joins import skew_join, stack
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition
 from creditmart.operators.loans import identified, loans_at_mob
+from creditmart.scratch import checkpoint
 
 FINANCIAL_INPUTS = (
     "annual_income",
@@ -86,16 +87,20 @@ def repayment_history_features(loans: DataFrame, dpd: int = DEFAULT_DPD) -> Data
     """
     rows = identified(loans, "customer_id")
     bad_date = F.when(is_bad(dpd), F.col("snapshot_date"))
+    per_start = checkpoint(
+        rows.groupBy("loan_id", "customer_id", "loan_start_date").agg(
+            F.min("snapshot_date").alias("first_seen"), F.min(bad_date).alias("first_bad")
+        )
+    )
+    started = identified(per_start, "loan_start_date").drop("first_seen", "first_bad")
     firsts = (
-        rows.groupBy("customer_id", "loan_id")
-        .agg(F.min("snapshot_date").alias("first_seen"), F.min(bad_date).alias("first_bad"))
+        per_start.groupBy("customer_id", "loan_id")
+        .agg(F.min("first_seen").alias("first_seen"), F.min("first_bad").alias("first_bad"))
         .selectExpr(
             "customer_id",
             "stack(2, first_seen, 1, 0, first_bad, 0, 1) AS (snapshot_date, new, newly_bad)",
         )
     )
-    started = identified(rows, "loan_start_date").select("loan_id", "customer_id", "loan_start_date")
-    started = started.distinct()
     events = [
         firsts.where(F.col("snapshot_date").isNotNull()),
         rows.select(*_DAILY, "dpd"),

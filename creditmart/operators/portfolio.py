@@ -4,17 +4,23 @@ Every report first reduces the statements to one row per loan and month. That ma
 harmless, and it leaves each loan's window with no more rows than there are months.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike, as_date
 from creditmart.functions.delinquency import BUCKETS, DEFAULT_DPD, dpd_bucket, is_bad
+from creditmart.operators.cleaning import on_dates
 from creditmart.operators.loans import identified
 from creditmart.session import small_frame
 
 ABSENT = "absent"
 
+# More than any 32-bit number of days past due.
+_DPD_SPAN = 2**32
+
 # 2**14 entries give a distinct-count sketch of 128 KiB with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -28,15 +34,15 @@ def loan_states(loans: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def _history() -> Window:
+def _history() -> WindowSpec:
     return Window.partitionBy("loan_id").orderBy("snapshot_date")
 
 
-def _seen_next_month():
+def _seen_next_month() -> Column:
     return F.lead("snapshot_date").over(_history()).eqNullSafe(F.add_months("snapshot_date", 1))
 
 
-def _share_of_loans(*within: str):
+def _share_of_loans(*within: str) -> Column:
     return F.col("n_loans") / F.sum("n_loans").over(Window.partitionBy(*within))
 
 
@@ -129,6 +135,39 @@ def delinquency_spells(loans: DataFrame) -> DataFrame:
     )
 
 
+def first_defaults(
+    loans: DataFrame, months: Sequence[DateLike], dpd: int = DEFAULT_DPD
+) -> DataFrame:
+    """Say, for each loan that was bad in one of the months, when it first was and how it ends up.
+
+    A loan's state is a minimum, a maximum and one bit per month, all packed into integers. It has a
+    fixed size and ignores order and repeats, so this works on a stream as it does on a table.
+    """
+    days = sorted({as_date(month) for month in months})
+    calendar, bad = F.lit(days).cast("array<date>"), is_bad(dpd)
+    month = F.array_position(calendar, F.col("snapshot_date")) - 1
+    # The least of these is the earliest bad month and, within it, the greatest dpd.
+    first = F.min(F.when(bad, (month + 1) * _DPD_SPAN - F.col("dpd")))
+    last = F.max(month * 2 + (F.col("overdue_amt") > 0).cast("int"))
+    month_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (month % 64).cast("int"))
+    bad_months = [
+        F.bit_count(F.bit_or(F.when(bad & (F.floor(month / 64) == word), month_bit).otherwise(0)))
+        for word in range(len(days) // 64 + 1)
+    ]
+    return (
+        identified(on_dates(loans, days))
+        .groupBy("loan_id")
+        .agg(
+            calendar[(first / _DPD_SPAN).cast("int")].alias("first_default_date"),
+            (_DPD_SPAN - first % _DPD_SPAN).cast("int").alias("dpd_at_default"),
+            sum(bad_months).alias("bad_months"),
+            calendar[(last / 2).cast("int")].alias("last_snapshot"),
+            (last % 2 == 1).alias("in_arrears"),
+        )
+        .where(F.col("bad_months") > 0)
+    )
+
+
 def vintage_curves(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     """Give the share of loans that are bad, and that ever were, by start month and month on book."""
     so_far = Window.partitionBy("loan_id", "vintage").orderBy("mob")

@@ -12,12 +12,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.functions.sql_text import double, quoted
+from creditmart.functions.sql_text import number, quoted
 from creditmart.operators.cleaning import drop_incomplete, present
+from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.operators.ordering import number_rows, running_totals
-from creditmart.operators.products import as_matrix, cross_products
-from creditmart.session import small_frame
 from creditmart.scratch import checkpoint
+from creditmart.session import small_frame
 
 BINS = 30
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -26,6 +26,9 @@ PERCENTILES = (1, 25, 50, 75, 99)
 DENSITY_FLOOR = 1e-30
 _NEGLIGIBLE = DENSITY_FLOOR * 1e-17
 
+# With 99% confidence, the rank error of a KLL sketch of size k is below ERROR / k ** DECAY.
+_KLL_ERROR, _KLL_DECAY, _KLL_MAX_SIZE = 2.296, 0.9723, 65_535
+
 
 def _weight(weight: str | None) -> Column:
     return F.col(weight) if weight else F.lit(1)
@@ -85,8 +88,8 @@ def histogram(counts: DataFrame, bins: int = BINS) -> DataFrame:
     )
     empty = bounds.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
 
-    def edge(number: Column) -> Column:
-        return F.when(number < bins, a + (number * (b - a)) / bins).otherwise(b)
+    def edge(index: Column) -> Column:
+        return F.when(index < bins, a + (index * (b - a)) / bins).otherwise(b)
 
     return (
         filled.union(empty)
@@ -216,22 +219,27 @@ def approx_quantiles(
 ) -> DataFrame:
     """Estimate percentiles per group in one pass, off by at most ``rank_error`` of the values.
 
-    The sketches are asked for half that error, as merging them costs a little accuracy.
+    Each column gets a KLL sketch (Karnin, Lang and Liberty, 2016). Its error is random, so it is
+    sized to stay within a quarter of ``rank_error`` 99 times in 100. Small groups are exact.
     """
-    shares, accuracy = [pct / 100 for pct in percentiles], math.ceil(2 / rank_error)
+    size = math.ceil((_KLL_ERROR / (rank_error / 4)) ** (1 / _KLL_DECAY))
+    if size > _KLL_MAX_SIZE:
+        raise ValueError(f"a rank error of {rank_error} needs exact quantiles")
     sketches = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.count(present(rows, name)).alias("n"),
-            F.percentile_approx(present(rows, name).cast("double"), shares, accuracy).alias("found"),
+            F.expr(f"count({number(name)}) AS n"),
+            F.expr(f"kll_sketch_agg_double({number(name)}, {max(size, 8)}) AS sketch"),
         )
         for name in columns
     ]
+    found = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
     return (
         rows.groupBy(*by)
         .agg(F.array(*sketches).alias("sketches"))
         .select(*by, F.inline("sketches"))
-        .select(*by, "feature", "n", F.posexplode("found").alias("place", "estimate"))
+        .where("n > 0")
+        .select(*by, "feature", "n", F.posexplode(found).alias("place", "estimate"))
         .withColumn("pct", F.lit(list(percentiles))[F.col("place")])
         .select(*by, "feature", "pct", "n", "estimate")
     )
@@ -254,10 +262,13 @@ def correlation_matrix(
         f"array({', '.join(f'sum(double({c}) * _weight) / sum(_weight)' for c in names)})",
         f"array({', '.join(f'min({c}) < max({c})' for c in names)})",
     ).first()
-    centred = complete.selectExpr(
-        "_weight", *[f"{c} - {double(mean)} AS {c}" for c, mean in zip(names, means)]
-    )
-    products = as_matrix(centred.select(cross_products(columns, "_weight")).first()[0])
+    centre, width = np.array(means, dtype=float), len(columns)
+
+    def weighted_products(batch: np.ndarray) -> np.ndarray:
+        distances = batch[:, :-1] - centre
+        return distances.T @ (distances * batch[:, -1:])
+
+    products = sum_over_batches(complete, weighted_products, width**2).reshape(width, width)
     spread = np.sqrt(np.diag(products))
 
     def correlation(i: int, j: int) -> float | None:

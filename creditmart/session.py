@@ -29,6 +29,7 @@ def build_session(
         chosen |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             # On a local disk, listing folders directly is quicker than launching a job to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         }

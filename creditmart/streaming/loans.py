@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.dates import DateLike
-from creditmart.functions.delinquency import DEFAULT_DPD, is_bad
+from creditmart.functions.delinquency import DEFAULT_DPD
 from creditmart.jobs.corrections import merge_corrections
 from creditmart.jobs.exports import land_exports
 from creditmart.operators.cleaning import on_dates
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, bad_rates, default_labels
-from creditmart.operators.loans import identified, silver_loans
+from creditmart.operators.loans import silver_loans
+from creditmart.operators.portfolio import first_defaults
 from creditmart.session import concurrently
 from creditmart.sources.datamart import Datamart
 from creditmart.streaming.runtime import start_batches, start_upserts
@@ -73,29 +73,6 @@ def start_bad_rates(
     return start_upserts(rates, mart.live_bad_rates, mart, "bad_rates", every)
 
 
-def first_defaults(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
-    """Say, for each loan with a bad silver row, when it first went bad and how it stands now.
-
-    Only minima, maxima and a set of dates are kept per loan, so neither the order of the rows nor
-    repeats matter, and the state is bounded by the number of months.
-    """
-    day, bad = F.col("snapshot_date"), is_bad(dpd)
-    first = F.min(F.when(bad, F.struct(day, (-F.col("dpd")).alias("minus_dpd"))))
-    last = F.max(F.struct(day, (F.col("overdue_amt") > 0).alias("in_arrears")))
-    return (
-        identified(loans)
-        .groupBy("loan_id")
-        .agg(
-            first["snapshot_date"].alias("first_default_date"),
-            (-first["minus_dpd"]).alias("dpd_at_default"),
-            F.size(F.collect_set(F.when(bad, day))).alias("bad_months"),
-            last["snapshot_date"].alias("last_snapshot"),
-            last["in_arrears"].alias("in_arrears"),
-        )
-        .where(F.col("bad_months") > 0)
-    )
-
-
 def start_first_defaults(
     statements: DataFrame,
     mart: Datamart,
@@ -103,6 +80,6 @@ def start_first_defaults(
     dpd: int = DEFAULT_DPD,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep :func:`first_defaults` current for the statements of the given months."""
-    defaults = first_defaults(silver_loans(on_dates(statements, months)), dpd)
+    """Keep track of when each loan first went bad in the given months, and how it stands now."""
+    defaults = first_defaults(silver_loans(statements), months, dpd)
     return start_upserts(defaults, mart.live_first_defaults, mart, "first_defaults", every)
