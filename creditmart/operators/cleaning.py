@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructType
 
 from creditmart.dates import DateLike, as_date
 from creditmart.functions import text
-from creditmart.functions.sql_text import quoted
+from creditmart.functions.sql_text import number, quoted
 from creditmart.schemas import DOUBLE, FEATURE_PREFIX, FLOAT, TEXT
 
 
@@ -84,7 +84,8 @@ def _all(conditions: Iterable[Column]) -> Column:
 def is_complete(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Tell whether a row has neither null nor NaN in the given columns, by default in any."""
     names = rows.columns if columns is None else columns
-    return _all(present(rows, name).isNotNull() for name in names)
+    values = [number(c) if rows.schema[c].dataType in (FLOAT, DOUBLE) else quoted(c) for c in names]
+    return F.expr(" AND ".join(["true", *[f"{value} IS NOT NULL" for value in values]]))
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -102,9 +103,9 @@ def drop_sentinels(rows: DataFrame, placeholders: Mapping[str, Sequence[str]]) -
     return rows.where(has_no_placeholder(placeholders))
 
 
-def are_not_negative(numbers: Iterable[Column]) -> Column:
+def are_not_negative(values: Iterable[Column]) -> Column:
     """Tell whether all the values are at least 0, which NaN is not; null if that is unknown."""
-    return _all(F.nanvl(number, F.lit(-1.0)) >= 0 for number in numbers)
+    return _all(F.nanvl(value, F.lit(-1.0)) >= 0 for value in values)
 
 
 def drop_negative(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -32,5 +32,5 @@ def sum_over_batches(
 
     doubles = rows.selectExpr(*[f"double({name}) AS {name}" for name in map(quoted, rows.columns)])
     parts = doubles.mapInArrow(task_totals, "place bigint, part double")
-    totals = parts.groupBy("place").agg(F.sum("part")).collect()
-    return np.array([total for _, total in sorted(totals)])
+    totals = dict(parts.groupBy("place").agg(F.sum("part")).collect())
+    return np.array([totals.get(place, 0.0) for place in range(size)])

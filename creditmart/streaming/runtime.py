@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from creditmart.scratch import new_folder
-from creditmart.session import concurrently
+from creditmart.session import concurrently, small_frame
 from creditmart.sources import files
 from creditmart.sources.datamart import Datamart
 from creditmart.sources.tables import KeyedTable
@@ -80,16 +80,15 @@ def replay(
     def stage(rows: DataFrame, folder: str) -> None:
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(deliveries)))
         dealt.write.parquet(f"{folder}/staged", partitionBy="delivery")
-        files.touch(spark, f"{folder}/inbox/_OPEN")
+
+    def deliver(rows: DataFrame, folder: str, delivery: int) -> DataFrame:
+        staged, arrived = f"{folder}/staged/delivery={delivery}", f"{folder}/inbox/{delivery}"
+        if files.exists(spark, staged):
+            files.move(spark, staged, arrived)
+        else:
+            small_frame(spark, [], rows.schema).write.parquet(arrived)
+        return read_inbox(spark, f"{folder}/inbox", rows.schema)
 
     concurrently(spark, [partial(stage, *pair) for pair in zip(tables, folders)])
     for delivery in range(deliveries):
-        for folder in folders:
-            staged = f"{folder}/staged/delivery={delivery}"
-            if files.exists(spark, staged):
-                files.move(spark, staged, f"{folder}/inbox/{delivery}")
-        streams = [
-            read_inbox(spark, f"{folder}/inbox", rows.schema)
-            for rows, folder in zip(tables, folders)
-        ]
-        start(*streams).awaitTermination()
+        start(*[deliver(*pair, delivery) for pair in zip(tables, folders)]).awaitTermination()
