@@ -19,13 +19,22 @@ Period = tuple[date, date]
 
 
 def _contribution(mart: Datamart, period: Period) -> Table:
-    path = f"{mart.clickstream_loads}/{period[0]}_{period[1]}"
+    path = f"{mart.clickstream_loads}/moments/{period[0]}_{period[1]}"
     return Table(mart.spark, path, struct(customer_id=TEXT))
 
 
-def _loaded_periods(mart: Datamart) -> list[Period]:
-    folders = files.matching(mart.spark, f"{mart.clickstream_loads}/*_*")
-    return [tuple(map(as_date, folder.rsplit("/", 1)[1].split("_"))) for folder in folders]
+def _begin(mart: Datamart, period: Period) -> list[Period]:
+    """Note that a load of the period begins, and return the periods that were begun before."""
+    first, last = period
+    if first > last:
+        raise ValueError(f"the period from {first} to {last} is reversed")
+    notes = files.matching(mart.spark, f"{mart.clickstream_loads}/begun/*")
+    begun = [tuple(map(as_date, note.rsplit("/", 1)[1].split("_"))) for note in notes]
+    for other in begun:
+        if other != period and other[0] <= last and first <= other[1]:
+            raise ValueError(f"{first} to {last} overlaps the load of {other[0]} to {other[1]}")
+    files.touch(mart.spark, f"{mart.clickstream_loads}/begun/{first}_{last}")
+    return begun
 
 
 def load_clickstream(source: DataFrame, mart: Datamart, start: DateLike, end: DateLike) -> None:
@@ -36,19 +45,15 @@ def load_clickstream(source: DataFrame, mart: Datamart, start: DateLike, end: Da
     nothing counts twice; this also repairs a load that stopped midway. A period that only partly
     overlaps an earlier one is refused.
     """
-    period = first, last = as_date(start), as_date(end)
-    if first > last:
-        raise ValueError(f"the period from {first} to {last} is reversed")
-    loaded = _loaded_periods(mart)
-    for other in loaded:
-        if other != period and other[0] <= last and first <= other[1]:
-            raise ValueError(f"{first} to {last} overlaps the load of {other[0]} to {other[1]}")
+    period = as_date(start), as_date(end)
+    begun = _begin(mart, period)
     contribution, totals = _contribution(mart, period), mart.clickstream_moments
-    contribution.replace(moments(between_dates(source, first, last), [_KEY]))
-    if period in loaded:
-        parts = [_contribution(mart, other).read() for other in loaded]
+    contribution.replace(moments(between_dates(source, *period), [_KEY]))
+    if period in begun:
+        tables = [_contribution(mart, other) for other in begun]
     else:
-        parts = [contribution.read(), *([totals.read()] if totals.exists() else [])]
+        tables = [contribution, totals]
+    parts = [table.read() for table in tables if table.exists()]
     totals.replace(merge_moments(stack(parts), _KEY) if len(parts) > 1 else parts[0])
 
 

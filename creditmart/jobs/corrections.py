@@ -20,10 +20,10 @@ def store_statements(source: DataFrame, mart: Datamart) -> None:
 def merge_corrections(corrections: DataFrame, mart: Datamart, batch: str) -> dict[str, int]:
     """Apply one named delivery of corrections, rewriting only the dates that it concerns.
 
-    Invalid corrections are quarantined. Valid ones are logged, and winners are picked from the whole
-    log, so an older correction that comes late neither overwrites a newer one nor brings back a
-    deleted row. Returns how many keys were inserted, replaced and deleted; merging a delivery again
-    changes nothing and reports zeros.
+    Invalid corrections are quarantined. Valid ones are logged, and winners are picked from the
+    whole log, so an older correction that comes late neither overwrites a newer one nor brings back
+    a deleted row. Returns how many keys were inserted, replaced and deleted; merging a delivery
+    again changes nothing and reports zeros.
     """
     _finish_stopped_merge(mart)
     concurrently(
@@ -64,7 +64,6 @@ def _finish_stopped_merge(mart: Datamart) -> None:
     Spark swaps partitions one after another, so a stop at that moment can leave a date without its
     files. The merged rows are staged first for this reason: they are the only other copy.
     """
-    is_staged = files.exists(mart.spark, f"{mart.staged_merge.path}/_SUCCESS")
-    if is_staged and not files.exists(mart.spark, _published_marker(mart)):
+    if mart.staged_merge.exists() and not files.exists(mart.spark, _published_marker(mart)):
         mart.corrected_loans.write(mart.staged_merge.read(), clustered=True)
         files.touch(mart.spark, _published_marker(mart))

@@ -1,6 +1,6 @@
 """The feature store: three customer sources go through bronze and silver to one gold table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,14 @@ from creditmart.dates import DateLike
 from creditmart.jobs.reporting import log
 from creditmart.operators import customers
 from creditmart.operators.audits import table_summary
-from creditmart.operators.cleaning import between_dates, is_dated, tag_rows
+from creditmart.operators.cleaning import between_dates, is_dated
 from creditmart.operators.joins import skew_join, stack
 from creditmart.operators.moments import entity_stats
 from creditmart.session import concurrently
 from creditmart.sources import raw
 from creditmart.sources.datamart import Datamart
 from creditmart.sources.raw import RawSources
+from creditmart.sources.tables import Table
 
 # The stored customer tables, with the raw input and the silver step of each.
 SOURCE_NAMES = {
@@ -76,14 +77,19 @@ def build_feature_store(
     join_customers(mart)
 
 
+def _by_source(tables: Mapping[str, Table], *columns: str) -> DataFrame:
+    return stack(
+        [
+            table.read().select(F.lit(SOURCE_NAMES[name]).alias("source_name"), *columns)
+            for name, table in tables.items()
+        ]
+    )
+
+
 def bronze_counts(mart: Datamart) -> DataFrame:
     """Count the stored bronze rows and customers per source and snapshot date."""
-    keys = [
-        tag_rows(table.read().select("customer_id", "snapshot_date"), source_name=SOURCE_NAMES[name])
-        for name, table in mart.bronze_customers.items()
-    ]
     return (
-        stack(keys)
+        _by_source(mart.bronze_customers, "customer_id", "snapshot_date")
         .groupBy("source_name", "snapshot_date")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("customer_id").alias("n_customers"))
     )
@@ -126,13 +132,7 @@ def quarantine_customers(
 
 def read_rejects(mart: Datamart) -> DataFrame:
     """List the quarantined profiles of both sources by their raw id and date."""
-    columns = ("source_name", "customer_id", "snapshot_date", "reason")
-    return stack(
-        [
-            tag_rows(table.read(), source_name=SOURCE_NAMES[name]).select(*columns)
-            for name, table in mart.rejected_customers.items()
-        ]
-    )
+    return _by_source(mart.rejected_customers, "customer_id", "snapshot_date", "reason")
 
 
 def upsert_profiles(attributes: DataFrame, mart: Datamart) -> None:

@@ -128,7 +128,7 @@ def rerun_corrected_months(
     definitions: Sequence[LabelDefinition] = (STANDARD_LABEL,),
     run: str | None = None,
 ) -> list[date]:
-    """Rebuild, from the corrected source, just the months that corrections touch, and return them."""
+    """Rebuild just the months that corrections touch, with those applied. Returns these months."""
     relevant = valid_corrections(on_dates(corrections, month_starts(start, end)))
     affected = sorted(day for (day,) in relevant.select("snapshot_date").distinct().collect())
     corrected = apply_winners(on_dates(source, affected), winning_corrections(relevant))
@@ -151,13 +151,13 @@ def preview_labels(mart: Datamart, n: int = 20) -> DataFrame:
 
 def layer_counts(mart: Datamart, months: Sequence[date], definition: LabelDefinition) -> DataFrame:
     """Reconcile the stored layers, with one row for each month, empty ones included."""
+    bronze = mart.bronze_loans.read(snapshot_date=months)
+    silver = mart.silver_loans.read(snapshot_date=months)
     labels = mart.labels.read(label_def=[definition.name], snapshot_date=months)
     entries = [
         small_frame(mart.spark, zip(months), "snapshot_date date"),
-        mart.bronze_loans.read(snapshot_date=months).selectExpr("snapshot_date", "1 AS bronze_rows"),
-        mart.silver_loans.read(snapshot_date=months).selectExpr(
-            "snapshot_date", "1 AS silver_rows", "dpd AS dpd_total"
-        ),
+        bronze.selectExpr("snapshot_date", "1 AS bronze_rows"),
+        silver.selectExpr("snapshot_date", "1 AS silver_rows", "dpd AS dpd_total"),
         labels.selectExpr("snapshot_date", "1 AS label_rows", "label AS default_rows"),
     ]
     stacked = stack(entries)

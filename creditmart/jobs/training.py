@@ -17,7 +17,7 @@ from creditmart.ml.metrics import roc_auc
 from creditmart.ml.scaler import FeatureScale, Scaler
 from creditmart.ml.scoring import predict
 from creditmart.ml.search import random_search
-from creditmart.ml.splits import TrainingWindow
+from creditmart.ml.splits import TrainingWindow, train_split
 from creditmart.operators.cleaning import feature_columns, tag_rows
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition
 from creditmart.schemas import MODEL_REGISTRY, SCALER
@@ -55,7 +55,7 @@ def build_training_set(
 
 def fit_train_split(rows: DataFrame, settings: TreeSettings = STANDARD_TREES) -> FittedTrees:
     """Fit a scaler and trees to the train rows of a training set. No other row has a say."""
-    return fit_boosted_trees(rows.where("split = 'train'"), feature_columns(rows), settings)
+    return fit_boosted_trees(train_split(rows), feature_columns(rows), settings)
 
 
 def store_model(fitted: FittedTrees, mart: Datamart, window: TrainingWindow) -> None:
@@ -78,6 +78,16 @@ def rescore_with_stored(
     return both
 
 
+def auc_before_and_after(rescored: DataFrame) -> DataFrame:
+    """Give the AUC of both scores of :func:`rescore_with_stored`, by ``stage``.
+
+    The two add up their trees in different orders. Their last digits are cut off, as they could
+    otherwise break a tie in one score and not in the other.
+    """
+    scores = rescored.unpivot("label", ["score_before", "score_after"], "stage", "probability")
+    return roc_auc(scores, F.round("probability", 10), ["stage"])
+
+
 def _measure(fitted: FittedTrees, rows: DataFrame, window: TrainingWindow) -> dict:
     """Give the registry record of a model, by column name."""
     record = dict.fromkeys(MODEL_REGISTRY.names) | {
@@ -105,9 +115,9 @@ def register_model(
     version, record = window.model_version, _measure(fitted, rows, window)
     store_model(fitted, mart, window)
     rescored = rescore_with_stored(fitted, rows.where("split = 'oot'"), mart, version)
-    auc = roc_auc(rescored, "score_after").first().auc
-    if auc is not None and abs(auc - record["auc_oot"]) > AUC_TOLERANCE:
-        raise RuntimeError(f"the stored {version} has the AUC {auc}, not {record['auc_oot']}")
+    aucs = [row.auc or 0.0 for row in auc_before_and_after(rescored).collect()]
+    if aucs and max(aucs) - min(aucs) > AUC_TOLERANCE:
+        raise RuntimeError(f"the fitted and the stored {version} have different AUCs: {aucs}")
     log.info("registered %s", record)
     entry = small_frame(mart.spark, [record.values()], MODEL_REGISTRY)
     mart.model_registry.replace(entry, clustered=True, model_version=[version])
@@ -125,7 +135,7 @@ def train_model(
 ) -> DataFrame:
     """Split, tune on the train rows, fit the best candidate and register it. Returns its record."""
     rows = build_training_set(features, mart, window, train_share, definition)
-    search = random_search(rows.where("split = 'train'"), feature_columns(rows), candidates, measure)
+    search = random_search(train_split(rows), feature_columns(rows), candidates, measure)
     return register_model(search.best, rows, mart, window)
 
 

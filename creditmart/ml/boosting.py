@@ -92,7 +92,8 @@ class FittedTrees:
 
     def predict(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add each row's probability of default."""
-        return with_probability(with_input_vector(rows, self.scaler), self.trees, name).drop(_VECTOR)
+        inputs = with_input_vector(rows, self.scaler)
+        return with_probability(inputs, self.trees, name).drop(_VECTOR)
 
     def to_model(self, name: str, train_date: date) -> TreeModel:
         """Express the trees in the bank's format. The probabilities stay the same."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.sql_text import double, quoted
-from creditmart.functions.stats import log_loss, sigmoid
+from creditmart.functions.stats import log_loss
 from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import margin_columns, with_margins
 from creditmart.operators.matrix_sums import sum_over_batches

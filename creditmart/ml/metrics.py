@@ -59,7 +59,7 @@ def ranking_quality(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_auc(rows: DataFrame, score: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """Give the label counts, exact ``auc`` and ``gini`` of a score that is never null, per group."""
+    """Give the label counts, exact ``auc`` and ``gini`` of a score without nulls, per group."""
     quality = ranking_quality(score_counts(rows, score, by), by)
     return quality.select(*by, "n_positive", "n_negative", "auc", "gini")
 

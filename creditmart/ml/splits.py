@@ -137,8 +137,13 @@ def stratified_split(
     return drawn.select(*rows.columns, split.otherwise("train").alias("split"), DRAW)
 
 
+def train_split(rows: DataFrame) -> DataFrame:
+    """Keep the only rows of a :func:`stratified_split` that scaling, tuning and fitting may see."""
+    return rows.where(F.col("split") == "train")
+
+
 def stratified_folds(rows: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
-    """Deal the shuffled rows out in turn, which evens out the ``fold`` sizes within each label too."""
+    """Deal shuffled rows into each ``fold`` in turn, so that sizes are even within labels too."""
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     drawn = shuffle(rows.drop(DRAW), ["label"], seed)

@@ -9,8 +9,8 @@ from creditmart.functions.stats import row_hash, total
 from creditmart.operators.cleaning import is_complete, present
 from creditmart.operators.joins import stack
 from creditmart.operators.loans import identified
-from creditmart.session import small_frame
 from creditmart.schemas import DATE, DOUBLE, FLOAT, INT, TEXT
+from creditmart.session import small_frame
 
 # Balances may be off by rounding to the cent before they count as broken.
 BALANCE_TOLERANCE = 0.005
@@ -38,7 +38,7 @@ def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _cell(rows: DataFrame, name: str) -> Column:
-    """Hold a value as a double where that is exact, else as text, so that columns can be stacked."""
+    """Hold a value as a double where that is exact, else as text, so that columns look alike."""
     data_type, value = rows.schema[name].dataType, present(rows, name)
     number, text = F.lit(None), F.lit(None)
     if data_type == DATE:

@@ -9,7 +9,7 @@ from creditmart.dates import DateLike
 from creditmart.functions.delinquency import default_flag
 from creditmart.operators.cleaning import on_dates
 from creditmart.operators.joins import skew_join
-from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, default_labels
+from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_statements
 from creditmart.operators.loans import silver_loans
 from creditmart.schemas import CORRECTED_LOANS
 
@@ -83,7 +83,7 @@ def label_restatements(
         *KEY, F.when(labelled, default_flag(definition.dpd)).alias("new_label")
     )
     old = (
-        default_labels(silver_loans(on_dates(statements, months)), [definition])
+        label_statements(statements, months, definition)
         .groupBy(*KEY)
         .agg(F.max("label").alias("old_label"))
     )

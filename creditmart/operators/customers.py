@@ -13,7 +13,14 @@ from creditmart.functions.text import to_number, without_suffix
 from creditmart.functions.wide import compiled_apart
 from creditmart.operators import cleaning
 from creditmart.operators.joins import join_all, join_weights, left_join_many
-from creditmart.schemas import ATTRIBUTES, DOUBLE, FINANCIALS, TEXT
+from creditmart.schemas import (
+    ATTRIBUTES,
+    DOUBLE,
+    FINANCIAL_CATEGORIES,
+    FINANCIALS,
+    NOT_FEATURES,
+    TEXT,
+)
 
 Rules = Mapping[str, Column]
 
@@ -26,15 +33,10 @@ FINANCIAL_PLACEHOLDERS = {
 ATTRIBUTE_PLACEHOLDERS = {"occupation": ["_______"]}
 UNKNOWN_MIN_AMOUNT = "NM"
 
-# Financial columns that cannot be negative, and those that are categories rather than numbers.
+# Financial columns that cannot be negative, and the plausible ages in years.
 COUNTS = ("num_bank_accounts", "num_of_loan", "delay_from_due_date", "num_of_delayed_payment")
-CATEGORIES = ("type_of_loan", "credit_mix", "payment_of_min_amount", "payment_behaviour")
-
 AGE_RANGE = (0, 122)
 
-# Left out of the feature table: an identity number, profile dates and free text.
-NOT_FEATURES = ("ssn", "snapshot_date", "type_of_loan")
-
 # The later profile wins; the other columns only break ties.
 _PROFILE_ORDER = ("snapshot_date", "age", "occupation", "full_name", "ssn")
 
@@ -82,7 +84,7 @@ def silver_financials(bronze: DataFrame) -> DataFrame:
     """Clean and type financial profiles. An unreadable amount becomes null and its row stays."""
     raw = cleaning.conform(bronze, FINANCIALS, "the financials table")
     stripped = cleaning.strip_suffix(passing(raw, financial_rules(raw)))
-    keep = ("customer_id", "snapshot_date", *CATEGORIES)
+    keep = ("customer_id", "snapshot_date", *FINANCIAL_CATEGORIES)
     typed = cleaning.cast_remaining(cleaning.history_age_years(stripped), DOUBLE, keep)
     return typed.withColumn("customer_id", compiled_apart(F.col("customer_id")))
 

@@ -1,29 +1,30 @@
-"""How far features and scores have moved from a baseline period, as a population stability index.
+"""How far distributions lie apart: one month from a baseline, or defaults from good loans.
 
-Both measures read their input once and do the rest on counts per month and bin.
+All measures are sums over bins of ``(a - e) * ln(a / e)``, where ``a`` and ``e`` are a bin's shares
+of two populations. Each reads its input once and does the rest on counts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike, as_date
 from creditmart.functions.stats import psi_term, total
-from creditmart.operators.cleaning import is_dated, present
+from creditmart.operators.cleaning import is_dated
 from creditmart.operators.ordering import running_totals
-from creditmart.operators.profiling import value_at
-from creditmart.scratch import checkpoint
+from creditmart.operators.profiling import frequencies, value_at
 
 
-def _bin_sizes(bins: range):
-    return [total(F.when(F.col("bin") == b, F.col("n"))).alias(f"bin_{b}") for b in bins]
+def _bin_sizes(bins: range) -> list[Column]:
+    sizes = [total(F.when(F.col("bin") == b, F.col("n"))).alias(f"bin_{b}") for b in bins]
+    return [F.sum("n").alias("n_rows"), *sizes]
 
 
-def _psi(bins: range, in_baseline, within: Window):
+def _psi(bins: range, in_baseline: Column, within: WindowSpec) -> Column:
     """Compare each row's bin sizes with those of the baseline rows in its window."""
 
-    def baseline(column: str):
+    def baseline(column: str) -> Column:
         return F.sum(F.when(in_baseline, F.col(column))).over(within)
 
     return sum(
@@ -32,6 +33,33 @@ def _psi(bins: range, in_baseline, within: Window):
     )
 
 
+def _compare_groups(
+    counts: DataFrame, group: str, cut_by: DataFrame, in_baseline: Column, parts: int
+) -> DataFrame:
+    """Give ``n_rows`` and ``psi`` per feature and group of some frequencies.
+
+    Bins are cut at the exact quantiles of the frequencies ``cut_by``. Missing values have a bin of
+    their own. Repeated edges only leave some bin numbers unused, and those add nothing.
+    """
+    value, bins = F.col("value"), range(parts + 1)
+    cuts = [value_at(F.expr(f"({k} * n_total - 1) div {parts}")) for k in range(1, parts)]
+    # One row per feature.
+    edges = (
+        running_totals(cut_by.where(value.isNotNull()), ["feature"], ["value"], ["n"])
+        .groupBy("feature")
+        .agg(F.array(*cuts).alias("edges"))
+    )
+    below = F.size(F.filter(F.coalesce("edges", F.array()), lambda edge: edge < value))
+    return (
+        counts.join(F.broadcast(edges), "feature", "left")
+        .withColumn("bin", F.when(value.isNull(), parts).otherwise(below))
+        .groupBy("feature", group)
+        .agg(*_bin_sizes(bins))
+        .withColumn("psi", _psi(bins, in_baseline, Window.partitionBy("feature")))
+        .select("feature", group, "n_rows", "psi")
+    )
+
+
 def feature_drift(
     rows: DataFrame,
     features: Sequence[str],
@@ -39,39 +67,37 @@ def feature_drift(
     baseline_end: DateLike,
     parts: int = 10,
 ) -> DataFrame:
-    """Give each feature's ``psi`` for every snapshot date after the baseline.
+    """Give each feature's population stability index for every snapshot date after the baseline.
 
-    Bins are cut at the baseline's exact quantiles, deciles by default, and missing values have a
-    bin of their own.
+    The bins are the baseline's deciles, or as many ``parts`` as are asked for.
     """
     day = F.col("snapshot_date")
-    values = F.array(*[present(rows, name).cast("double") for name in features])
     # The baseline's dates are pooled under a null date.
-    counts = checkpoint(
-        rows.where(day >= as_date(baseline_start))
-        .select(F.when(day > as_date(baseline_end), day).alias("snapshot_date"), values.alias("all"))
-        .select(day, F.posexplode("all").alias("place", "value"))
-        .groupBy("place", day, "value")
-        .agg(F.count("*").alias("n"))
+    pooled = rows.where(day >= as_date(baseline_start)).withColumn(
+        "snapshot_date", F.when(day > as_date(baseline_end), day)
     )
-    baseline = counts.where(day.isNull() & F.col("value").isNotNull())
-    cuts = [value_at(F.expr(f"({k} * n_total - 1) div {parts}")) for k in range(1, parts)]
-    edges = (
-        running_totals(baseline, ["place"], ["value"], ["n"])
-        .groupBy("place")
-        .agg(F.array(*cuts).alias("edges"))
-    )
-    # Repeated edges only leave some bin numbers unused, and those add nothing to the index.
-    below = F.size(F.filter(F.coalesce("edges", F.array()), lambda edge: edge < F.col("value")))
-    bins = range(parts + 1)
+    counts = frequencies(pooled, features, by=["snapshot_date"], keep_missing=True)
+    baseline = counts.where(day.isNull())
+    compared = _compare_groups(counts, "snapshot_date", baseline, day.isNull(), parts)
+    return compared.where(day.isNotNull())
+
+
+def information_value(rows: DataFrame, features: Sequence[str], parts: int = 10) -> DataFrame:
+    """Give the scorecard measure of how differently each feature is spread for the two labels.
+
+    Unlike the AUC, it also credits a feature that is risky at both ends or when it is missing. The
+    bins are the deciles of all rows. The value is null unless both labels occur.
+    """
+    counts = frequencies(rows, features, by=["label"], keep_missing=True)
+    both_labels = counts.groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    label = F.col("label")
     return (
-        counts.join(F.broadcast(edges), "place", "left")
-        .withColumn("bin", F.when(F.col("value").isNull(), parts).otherwise(below))
-        .groupBy("place", day)
-        .agg(F.sum("n").alias("n_rows"), *_bin_sizes(bins))
-        .withColumn("psi", _psi(bins, day.isNull(), Window.partitionBy("place")))
-        .where(day.isNotNull())
-        .select(F.lit(list(features))[F.col("place")].alias("feature"), day, "n_rows", "psi")
+        _compare_groups(counts, "label", both_labels, label == 0, parts)
+        .groupBy("feature")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max(F.when(label == 1, F.col("psi"))).alias("information_value"),
+        )
     )
 
 
@@ -85,11 +111,8 @@ def score_drift(
         predictions.groupBy("snapshot_date", band.alias("bin"))
         .agg(F.count("*").alias("n"), F.sum(prediction).alias("mass"))
         .groupBy("snapshot_date")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            (F.sum("mass") / F.sum("n")).alias("mean_prediction"),
-            *_bin_sizes(bins),
-        )
+        .agg((F.sum("mass") / F.sum("n")).alias("mean_prediction"), *_bin_sizes(bins))
     )
+    # The window holds one row per snapshot date.
     psi = _psi(bins, is_dated(baseline_start, baseline_end), Window.partitionBy())
     return monthly.select("snapshot_date", "n_rows", "mean_prediction", psi.alias("psi"))

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike, as_date
 from creditmart.functions.delinquency import DEFAULT_DPD, default_flag, is_bad
-from creditmart.operators.loans import identified, loans_at_mob, matured_loans
+from creditmart.operators.cleaning import on_dates
+from creditmart.operators.loans import identified, loans_at_mob, matured_loans, silver_loans
 
 FINAL_INSTALLMENT = 10
 
@@ -55,6 +56,16 @@ def default_labels(
     )
 
 
+def label_statements(
+    statements: DataFrame, months: Sequence[DateLike], definition: LabelDefinition = STANDARD_LABEL
+) -> DataFrame:
+    """Label the raw statements of the given months directly, without stored layers."""
+    # Once its nulls are filled, a filter on the instalment number would no longer reach the scan.
+    number = F.col("installment_num")
+    candidates = on_dates(statements, months).where((number == definition.mob) | number.isNull())
+    return default_labels(silver_loans(candidates), [definition])
+
+
 def bad_rates(loans: DataFrame, by: Sequence[str], dpd: int = DEFAULT_DPD) -> DataFrame:
     """Give the share of bad silver rows per group. A loan that caught up is no longer bad."""
     counts = loans.groupBy(*by).agg(
@@ -130,7 +141,7 @@ def label_against_outcome(
         .where(F.col("ends_bad").isNotNull())
     )
 
-    def tally(definition: LabelDefinition):
+    def tally(definition: LabelDefinition) -> Column:
         worst, ends_bad = F.col(f"dpd_at_{definition.mob}"), F.col("ends_bad")
         return F.struct(
             F.lit(definition.dpd).alias("dpd_threshold"),

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.session import small_frame
 from creditmart.scratch import checkpoint
+from creditmart.session import small_frame
 
 Order = Sequence[Column | str]
 
@@ -77,9 +77,7 @@ def running_totals(
     return joined.withColumns(before).drop("_piece", "_range")
 
 
-def sort_rows(
-    rows: DataFrame, by: Sequence[str], descending: Sequence[str] = ()
-) -> DataFrame:
+def sort_rows(rows: DataFrame, by: Sequence[str], descending: Sequence[str] = ()) -> DataFrame:
     """Sort by the columns of ``by``, nulls last; those also in ``descending`` go downwards."""
     return rows.orderBy(
         *[F.desc_nulls_last(name) if name in descending else F.asc_nulls_last(name) for name in by]

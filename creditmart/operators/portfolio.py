@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike, as_date
 from creditmart.functions.delinquency import BUCKETS, DEFAULT_DPD, dpd_bucket, is_bad
+from creditmart.functions.stats import total
 from creditmart.operators.cleaning import on_dates
 from creditmart.operators.loans import identified
 from creditmart.session import small_frame
@@ -116,7 +117,7 @@ def delinquency_projection(loans: DataFrame, last_month: DateLike, horizon: int
 
 
 def delinquency_spells(loans: DataFrame) -> DataFrame:
-    """Find each unbroken run of months in arrears. It is cured if the next month has a statement."""
+    """Find each unbroken run of months in arrears. It is cured if the next month has a row."""
     month_no = F.year("snapshot_date") * 12 + F.month("snapshot_date")
     return (
         loan_states(loans)
@@ -147,7 +148,7 @@ def first_defaults(
     calendar, bad = F.lit(days).cast("array<date>"), is_bad(dpd)
     month = F.array_position(calendar, F.col("snapshot_date")) - 1
     # The least of these is the earliest bad month and, within it, the greatest dpd.
-    first = F.min(F.when(bad, (month + 1) * _DPD_SPAN - F.col("dpd")))
+    first = F.min(F.when(bad, month * _DPD_SPAN + (_DPD_SPAN - 1 - F.col("dpd"))))
     last = F.max(month * 2 + (F.col("overdue_amt") > 0).cast("int"))
     month_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (month % 64).cast("int"))
     bad_months = [
@@ -159,7 +160,7 @@ def first_defaults(
         .groupBy("loan_id")
         .agg(
             calendar[(first / _DPD_SPAN).cast("int")].alias("first_default_date"),
-            (_DPD_SPAN - first % _DPD_SPAN).cast("int").alias("dpd_at_default"),
+            (_DPD_SPAN - 1 - first % _DPD_SPAN).cast("int").alias("dpd_at_default"),
             sum(bad_months).alias("bad_months"),
             calendar[(last / 2).cast("int")].alias("last_snapshot"),
             (last % 2 == 1).alias("in_arrears"),
@@ -169,7 +170,7 @@ def first_defaults(
 
 
 def vintage_curves(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
-    """Give the share of loans that are bad, and that ever were, by start month and month on book."""
+    """Give the share of loans that are bad, or ever were, by start month and month on book."""
     so_far = Window.partitionBy("loan_id", "vintage").orderBy("mob")
     return (
         identified(loans, "loan_start_date")
@@ -187,6 +188,37 @@ def vintage_curves(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     )
 
 
+def default_survival_curve(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
+    """Estimate the share of loans that have gone bad by each month on book (Kaplan-Meier).
+
+    A loan is at risk from the first month in which it is seen until it goes bad or is last seen.
+    Young and settled loans thus count for as long as they were observed, where a curve of matured
+    loans has to leave them out. There is a row for each month in which some loan first went bad.
+    """
+    first_bad = F.min(F.when(is_bad(dpd), F.col("mob")))
+    changes = (
+        identified(loans)
+        .groupBy("loan_id")
+        .agg(
+            F.min("mob").alias("enters"),
+            F.coalesce(first_bad, F.max("mob")).alias("leaves"),
+            first_bad.isNotNull().cast("int").alias("bad"),
+        )
+        .selectExpr("stack(2, enters, 1, 0, 0, leaves, 0, 1, bad) AS (mob, came, went, bad)")
+        .groupBy("mob")
+        .agg(*[F.sum(name).alias(name) for name in ("came", "went", "bad")])
+    )
+    # The window holds one row per month on book.
+    so_far = Window.orderBy("mob")
+    at_risk = F.sum(F.col("came") - F.col("went")).over(so_far) + F.col("went")
+    return (
+        changes.select("mob", at_risk.alias("n_at_risk"), F.col("bad").alias("n_defaults"))
+        .where("n_defaults > 0")
+        .withColumn("hazard", F.col("n_defaults") / F.col("n_at_risk"))
+        .withColumn("cumulative_default_rate", 1 - F.product(1 - F.col("hazard")).over(so_far))
+    )
+
+
 def customer_exposure(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     """Give each customer's monthly balance, arrears and worst delinquency over all their loans."""
     return (
@@ -202,6 +234,16 @@ def customer_exposure(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     )
 
 
+def _performing_borrowers(loans: DataFrame, predictions: DataFrame, dpd: int) -> DataFrame:
+    """Give each month's borrowers who owe money and are not in default, with their worst score."""
+    keys = ["customer_id", "snapshot_date"]
+    performing = customer_exposure(loans, dpd).where(
+        (F.col("total_balance") > 0) & (F.col("worst_dpd") < dpd)
+    )
+    scores = predictions.groupBy(*keys).agg(F.max("model_predictions").alias("model_predictions"))
+    return performing.join(scores, keys, "left")
+
+
 def top_risk_borrowers(
     loans: DataFrame, predictions: DataFrame, n: int = 100, dpd: int = DEFAULT_DPD
 ) -> DataFrame:
@@ -210,22 +252,39 @@ def top_risk_borrowers(
     Spark applies the limit of a ranking window in every task before the shuffle, so a month's
     borrowers are never gathered in one place.
     """
-    keys = ["customer_id", "snapshot_date"]
-    at_risk = customer_exposure(loans, dpd).where(
-        (F.col("total_balance") > 0) & (F.col("worst_dpd") < dpd)
-    )
-    scores = predictions.groupBy(*keys).agg(F.max("model_predictions").alias("model_predictions"))
     ranking = Window.partitionBy("snapshot_date").orderBy(
         F.desc("model_predictions"), "customer_id"
     )
     return (
-        at_risk.join(scores, keys)
+        _performing_borrowers(loans, predictions, dpd)
+        .where(F.col("model_predictions").isNotNull())
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= n)
         .select("snapshot_date", "place", "customer_id", "model_predictions", "total_balance")
     )
 
 
+def balance_at_risk(loans: DataFrame, predictions: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
+    """Weigh each month's performing balances by their borrowers' probability of default.
+
+    ``scored_balance`` says how much of the book has a prediction at all, and ``risk_share`` which
+    part of that is expected to default.
+    """
+    balance, risk = F.col("total_balance"), F.col("model_predictions")
+    return (
+        _performing_borrowers(loans, predictions, dpd)
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("*").alias("n_borrowers"),
+            F.count(risk).alias("n_scored"),
+            F.sum(balance).alias("performing_balance"),
+            total(F.when(risk.isNotNull(), balance)).alias("scored_balance"),
+            total(balance * risk).alias("balance_at_risk"),
+        )
+        .withColumn("risk_share", F.try_divide("balance_at_risk", "scored_balance"))
+    )
+
+
 def approx_distinct_borrowers(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     """Estimate each month's active, delinquent and all-time borrowers.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.sql_text import number, quoted
-from creditmart.operators.cleaning import drop_incomplete, present
+from creditmart.operators.cleaning import drop_incomplete
 from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.operators.ordering import number_rows, running_totals
 from creditmart.scratch import checkpoint
@@ -49,21 +49,26 @@ def value_counts(rows: DataFrame, column: str, weight: str | None = None) -> Dat
 
 
 def frequencies(
-    rows: DataFrame, columns: Sequence[str], weight: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    weight: str | None = None,
+    by: Sequence[str] = (),
+    keep_missing: bool = False,
 ) -> DataFrame:
     """Count the distinct values of numeric columns, as ``feature``, ``value`` and ``n``.
 
-    Null and NaN are skipped. The result is checkpointed, as its users read it several times.
+    Null and NaN are skipped, or with ``keep_missing`` counted together under a null value. The
+    result is checkpointed, as its users read it several times.
     """
-    values = F.array(*[present(rows, name).cast("double") for name in columns])
+    values = F.expr(f"array({', '.join(map(number, columns))})")
     counts = (
-        rows.select(F.posexplode(values).alias("place", "value"), _weight(weight).alias("n"))
-        .where(F.col("value").isNotNull())
-        .groupBy("place", "value")
+        rows.select(*by, F.posexplode(values).alias("place", "value"), _weight(weight).alias("n"))
+        .where(F.col("value").isNotNull() | F.lit(keep_missing))
+        .groupBy("place", *by, "value")
         .agg(F.sum("n").alias("n"))
     )
     feature = F.lit(list(columns))[F.col("place")]
-    return checkpoint(counts.select(feature.alias("feature"), "value", "n"))
+    return checkpoint(counts.select(feature.alias("feature"), *by, "value", "n"))
 
 
 def _with_summary(counts: DataFrame, summary: DataFrame) -> DataFrame:

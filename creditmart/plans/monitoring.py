@@ -41,6 +41,12 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.feature_auc_ranking(rows, feature_columns(rows))
 
 
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each clickstream feature's information value, in which missing values count too."""
+    rows = StandardInputs(spark, data_dir).modelling_rows().where("period = 'train_test'")
+    return drift.information_value(rows, feature_columns(rows))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the production model's out-of-time AUC rests on each feature."""
     inputs = StandardInputs(spark, data_dir)

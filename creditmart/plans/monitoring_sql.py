@@ -3,7 +3,7 @@
 from creditmart.plans.labels_sql import GOLD_LABELS
 from creditmart.plans.scoring_sql import IS_PRODUCTION_MODEL, SCORE_BACKFILL, leaves, scored
 from creditmart.plans.standard_sql import FEATURE_LIST, FEATURES, ranking_quality
-from creditmart.plans.training_sql import MODELLING_ROWS
+from creditmart.plans.training_sql import FITTING_ROWS, MODELLING_ROWS
 
 SCORED_MODELLING_ROWS = f"""
 SELECT *, model_predictions AS score FROM ({scored(MODELLING_ROWS, "period, label")})
@@ -27,7 +27,7 @@ FROM ({SCORED_MODELLING_ROWS}) GROUP BY model_name, period
 _FEATURE_VALUES = f"""
 SELECT * FROM (
     SELECT label, unnest({FEATURES}) AS feature, unnest([{FEATURE_LIST}]) AS score
-    FROM ({MODELLING_ROWS}) WHERE period = 'train_test'
+    FROM ({FITTING_ROWS})
 ) WHERE score IS NOT NULL
 """
 
@@ -100,48 +100,60 @@ GROUP BY decile
 """
 
 
-def _stability(binned: str) -> str:
-    """Give ``n_rows`` and ``psi`` of rows with a ``feature``, a date and a ``bin`` up to 10."""
+def _stability(binned: str, group: str, baseline: str) -> str:
+    """Give ``n_rows`` and ``psi`` of rows with a ``feature``, a group and a ``bin`` up to 10."""
     return f"""
     WITH binned AS MATERIALIZED ({binned}), baseline AS (
         SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS expected
-        FROM binned WHERE snapshot_date BETWEEN DATE '2023-07-01' AND DATE '2024-06-01'
-        GROUP BY feature, bin
+        FROM binned WHERE {baseline} GROUP BY feature, bin
     ), shares AS (
-        SELECT feature, snapshot_date, n_rows, greatest(coalesce(n, 0) / n_rows, 0.0001) AS a,
+        SELECT feature, {group}, n_rows, greatest(coalesce(n, 0) / n_rows, 0.0001) AS a,
             greatest(coalesce(expected, 0), 0.0001) AS e, expected
         FROM (
-            SELECT feature, snapshot_date, count(*) AS n_rows, unnest(range(11)) AS bin
-            FROM binned GROUP BY feature, snapshot_date
+            SELECT feature, {group}, count(*) AS n_rows, unnest(range(11)) AS bin
+            FROM binned GROUP BY feature, {group}
         )
-        LEFT JOIN (SELECT feature, snapshot_date, bin, count(*) AS n FROM binned GROUP BY ALL)
-            USING (feature, snapshot_date, bin)
+        LEFT JOIN (SELECT feature, {group}, bin, count(*) AS n FROM binned GROUP BY ALL)
+            USING (feature, {group}, bin)
         LEFT JOIN baseline USING (feature, bin)
     )
-    SELECT feature, snapshot_date, n_rows,
+    SELECT feature, {group}, n_rows,
         CASE WHEN count(expected) > 0 THEN sum((a - e) * ln(a / e)) END AS psi
     FROM shares GROUP BY ALL"""
 
 
-_BINNED_FEATURES = f"""
-WITH cells AS (
-    SELECT snapshot_date, unnest({FEATURES}) AS feature, unnest([{FEATURE_LIST}]) AS v
-    FROM feature_clickstream WHERE day(snapshot_date) = 1 AND snapshot_date >= DATE '2023-07-01'
-), cuts AS (
-    SELECT feature,
-        list_distinct([sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)]) AS edges
-    FROM (
-        SELECT feature, list(v ORDER BY v) AS sorted
-        FROM cells WHERE v IS NOT NULL AND snapshot_date <= DATE '2024-06-01' GROUP BY feature
+def _in_deciles(rows: str, group: str, cut_by: str) -> str:
+    """Give each feature value its ``bin`` among the deciles of the rows that meet ``cut_by``."""
+    return f"""
+    WITH cells AS (
+        SELECT {group}, unnest({FEATURES}) AS feature, unnest([{FEATURE_LIST}]) AS v FROM ({rows})
+    ), cuts AS (
+        SELECT feature,
+            list_distinct([vs[ceil(k * len(vs) / 10)::BIGINT] FOR k IN range(1, 10)]) AS edges
+        FROM (
+            SELECT feature, list(v ORDER BY v) AS vs
+            FROM cells WHERE v IS NOT NULL AND {cut_by} GROUP BY feature
+        )
     )
+    SELECT feature, {group},
+        CASE WHEN v IS NULL THEN 10 ELSE coalesce(len([e FOR e IN edges IF e < v]), 0) END AS bin
+    FROM cells LEFT JOIN cuts USING (feature)"""
+
+
+_IN_BASELINE = "snapshot_date BETWEEN DATE '2023-07-01' AND DATE '2024-06-01'"
+_MONTHLY_DECILES = _in_deciles(
+    "SELECT * FROM feature_clickstream WHERE day(snapshot_date) = 1", "snapshot_date", _IN_BASELINE
 )
-SELECT feature, snapshot_date,
-    CASE WHEN v IS NULL THEN 10 ELSE coalesce(len([e FOR e IN edges IF e < v]), 0) END AS bin
-FROM cells LEFT JOIN cuts USING (feature)
-"""
 
 FEATURE_DRIFT = f"""
-SELECT * FROM ({_stability(_BINNED_FEATURES)}) WHERE snapshot_date > DATE '2024-06-01'
+SELECT * FROM ({_stability(_MONTHLY_DECILES, "snapshot_date", _IN_BASELINE)})
+WHERE snapshot_date > DATE '2024-06-01'
+"""
+
+FEATURE_INFORMATION_VALUE = f"""
+SELECT feature, sum(n_rows)::BIGINT AS n_rows, max(psi) FILTER (label = 1) AS information_value
+FROM ({_stability(_in_deciles(FITTING_ROWS, "label", "true"), "label", "label = 0")})
+GROUP BY feature
 """
 
 _BANDED_SCORES = """
@@ -152,7 +164,7 @@ FROM predictions
 SCORE_DRIFT = f"""
 WITH predictions AS MATERIALIZED ({SCORE_BACKFILL})
 SELECT snapshot_date, n_rows, mean_prediction, psi
-FROM ({_stability(_BANDED_SCORES)}) JOIN (
+FROM ({_stability(_BANDED_SCORES, "snapshot_date", _IN_BASELINE)}) JOIN (
     SELECT snapshot_date, avg(model_predictions) AS mean_prediction FROM predictions GROUP BY ALL
 ) USING (snapshot_date)
 """

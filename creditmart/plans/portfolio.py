@@ -15,6 +15,11 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.vintage_curves(_loans(spark, data_dir))
 
 
+def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of loans gone bad by each month on book, young loans included."""
+    return portfolio.default_survival_curve(_loans(spark, data_dir))
+
+
 def portfolio_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report loans and balances per month and days-past-due bucket."""
     return portfolio.portfolio_delinquency(_loans(spark, data_dir))
@@ -46,6 +51,12 @@ def top_risk_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.top_risk_borrowers(inputs.silver_loans(), inputs.predictions())
 
 
+def balance_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give, per month, the part of the performing balances that the model expects to default."""
+    inputs = StandardInputs(spark, data_dir)
+    return portfolio.balance_at_risk(inputs.silver_loans(), inputs.predictions())
+
+
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's active, delinquent and all-time borrowers."""
     return portfolio.approx_distinct_borrowers(_loans(spark, data_dir))

@@ -16,6 +16,21 @@ SELECT vintage, mob, count(DISTINCT loan_id) AS n_loans,
 FROM dated GROUP BY vintage, mob
 """
 
+DEFAULT_SURVIVAL_CURVE = f"""
+WITH lives AS (
+    SELECT min(mob) AS first_mob, max(mob) AS last_mob, min(mob) FILTER (dpd >= 30) AS bad_mob
+    FROM ({SILVER_LOANS}) WHERE loan_id IS NOT NULL GROUP BY loan_id
+)
+SELECT *, 1 - product(1 - hazard) OVER (ORDER BY mob) AS cumulative_default_rate
+FROM (
+    SELECT mob, count(*) AS n_at_risk, count(*) FILTER (bad_mob = mob) AS n_defaults,
+        n_defaults / n_at_risk AS hazard
+    FROM (SELECT DISTINCT bad_mob AS mob FROM lives)
+    JOIN lives ON mob BETWEEN first_mob AND coalesce(bad_mob, last_mob)
+    GROUP BY mob
+)
+"""
+
 _STATES = f"""
 SELECT loan_id, snapshot_date, max(dpd) AS worst, max(balance) AS balance,
     max(overdue_amt) AS overdue_amt,
@@ -93,19 +108,32 @@ FROM (
 GROUP BY customer_id, snapshot_date
 """
 
-TOP_RISK_BORROWERS = f"""
-SELECT snapshot_date,
-    row_number() OVER (PARTITION BY snapshot_date ORDER BY score DESC, customer_id)::INT AS place,
-    customer_id, score AS model_predictions, total_balance
-FROM ({CUSTOMER_EXPOSURE})
-JOIN (
+_PERFORMING = f"""
+SELECT * FROM ({CUSTOMER_EXPOSURE})
+LEFT JOIN (
     SELECT customer_id, snapshot_date, max(model_predictions) AS score
     FROM ({SCORE_BACKFILL}) GROUP BY ALL
 ) USING (customer_id, snapshot_date)
 WHERE total_balance > 0 AND worst_dpd < 30
+"""
+
+TOP_RISK_BORROWERS = f"""
+SELECT snapshot_date,
+    row_number() OVER (PARTITION BY snapshot_date ORDER BY score DESC, customer_id)::INT AS place,
+    customer_id, score AS model_predictions, total_balance
+FROM ({_PERFORMING}) WHERE score IS NOT NULL
 QUALIFY place <= 100
 """
 
+BALANCE_AT_RISK = f"""
+SELECT snapshot_date, count(*) AS n_borrowers, count(score) AS n_scored,
+    sum(total_balance) AS performing_balance,
+    coalesce(sum(total_balance) FILTER (score IS NOT NULL), 0) AS scored_balance,
+    coalesce(sum(total_balance * score), 0) AS balance_at_risk,
+    balance_at_risk / nullif(scored_balance, 0) AS risk_share
+FROM ({_PERFORMING}) GROUP BY snapshot_date
+"""
+
 EXACT_DISTINCT_BORROWERS = f"""
 WITH loans AS ({SILVER_LOANS})
 SELECT snapshot_date, count(*) AS n_rows, count(DISTINCT customer_id) AS borrowers,

@@ -54,8 +54,8 @@ SOURCE_COLUMN_PROFILE = " UNION ALL ".join(
         count(*) FILTER (suffix(v::VARCHAR, '_')) AS n_trailing_underscore,
         count(DISTINCT v) AS n_distinct
     FROM (
-        SELECT CASE WHEN {"NOT isnan(raw)" if field.dataType == DOUBLE else "true"} THEN raw END AS v
-        FROM (SELECT {field.name} AS raw FROM {source})
+        SELECT CASE WHEN {"NOT isnan(x)" if field.dataType == DOUBLE else "true"} THEN x END AS v
+        FROM (SELECT {field.name} AS x FROM {source})
     )"""
     for source in SOURCE_KEYS
     for field in SCHEMAS[source]

@@ -11,7 +11,7 @@ from creditmart.ml.scoring import predict
 from creditmart.ml.splits import TrainingWindow, modelling_rows
 from creditmart.operators import customers
 from creditmart.operators.cleaning import between_dates, on_dates
-from creditmart.operators.labels import default_labels
+from creditmart.operators.labels import label_statements
 from creditmart.operators.loans import silver_loans
 from creditmart.operators.moments import entity_stats
 from creditmart.scratch import new_folder
@@ -41,7 +41,7 @@ class StandardInputs(RawSources):
 
     def labels(self) -> DataFrame:
         """The labels of the standard months: 30 days past due at month 6."""
-        return default_labels(self.silver_loans())
+        return label_statements(self.loans(), MONTHS)
 
     def silver_financials(self) -> DataFrame:
         """The cleaned financial profiles of the standard range."""

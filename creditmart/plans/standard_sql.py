@@ -24,7 +24,8 @@ def number(text: str) -> str:
     """Read text as a finite decimal number, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    well_formed = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {well_formed} AND isfinite({value}) THEN {value} END"
 
 
 def real_day(text: str) -> str:

@@ -126,7 +126,7 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every raw financial column as a number, except the id, the date and the texts."""
-    keep = ("customer_id", "snapshot_date", "credit_history_age", *customers.CATEGORIES)
+    keep = ("customer_id", "snapshot_date", "credit_history_age", *schemas.FINANCIAL_CATEGORIES)
     financials = StandardInputs(spark, data_dir).financials()
     return cleaning.cast_remaining(financials, schemas.DOUBLE, keep)
 
@@ -301,5 +301,5 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the production model's Gini in the train-test and out-of-time periods."""
-    measured = metrics.roc_auc(predict_probability(spark, data_dir), "model_predictions", ["period"])
-    return measured.select("period", "gini")
+    scored = predict_probability(spark, data_dir)
+    return metrics.roc_auc(scored, "model_predictions", ["period"]).select("period", "gini")

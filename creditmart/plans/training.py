@@ -8,7 +8,6 @@ from creditmart.jobs import training as jobs
 from creditmart.jobs.scoring import backfill_scores
 from creditmart.ml import logistic, search, splits
 from creditmart.ml.boosting import fit_boosted_trees
-from creditmart.ml.metrics import roc_auc
 from creditmart.ml.scaler import Scaler
 from creditmart.ml.splits import DRAW, IDS, TrainingWindow
 from creditmart.operators.cleaning import feature_columns
@@ -80,7 +79,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate ten randomly drawn settings on the train rows and refit the best."""
-    train = _split_rows(spark, data_dir).where("split = 'train'")
+    train = splits.train_split(_split_rows(spark, data_dir))
     return search.random_search(train, feature_columns(train), CANDIDATES).to_frame(spark)
 
 
@@ -107,10 +106,7 @@ def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the out-of-time AUC of a model before it is stored and after it is loaded again."""
-    scores = model_reload_rescore(spark, data_dir).unpivot(
-        "label", ["score_before", "score_after"], "stage", "probability"
-    )
-    return roc_auc(scores, "probability", ["stage"])
+    return jobs.auc_before_and_after(model_reload_rescore(spark, data_dir))
 
 
 def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,14 +31,14 @@ def split_sizes(rows: str) -> str:
     FROM sizes"""
 
 
-_FITTING_ROWS = f"SELECT * FROM ({MODELLING_ROWS}) WHERE period = 'train_test'"
+FITTING_ROWS = f"SELECT * FROM ({MODELLING_ROWS}) WHERE period = 'train_test'"
 
 SPLIT_STATS = f"""
 SELECT split, coalesce(sum(n), 0)::BIGINT AS n_rows,
     coalesce(sum(n * label), 0)::BIGINT AS n_defaults,
     {half_even("n_defaults", "n_rows", 2)} AS label_rate
 FROM (SELECT unnest(['train', 'test', 'oot']) AS split) LEFT JOIN (
-    SELECT split, label, n_rows AS n FROM ({split_sizes(_FITTING_ROWS)})
+    SELECT split, label, n_rows AS n FROM ({split_sizes(FITTING_ROWS)})
     UNION ALL SELECT period, label, 1 FROM ({MODELLING_ROWS}) WHERE period = 'oot'
 ) USING (split)
 GROUP BY split
@@ -48,7 +48,7 @@ SCALER_FIT = f"""
 SELECT feature, count(v) AS n, avg(v) AS mean,
     CASE WHEN count(DISTINCT v) > 1 THEN stddev_pop(v) ELSE 1 END AS scale
 FROM (SELECT unnest({FEATURES}) AS feature) LEFT JOIN (
-    SELECT unnest({FEATURES}) AS feature, unnest([{FEATURE_LIST}]) AS v FROM ({_FITTING_ROWS})
+    SELECT unnest({FEATURES}) AS feature, unnest([{FEATURE_LIST}]) AS v FROM ({FITTING_ROWS})
 ) USING (feature)
 GROUP BY feature
 """

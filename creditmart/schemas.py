@@ -103,6 +103,33 @@ SILVER_LOANS = struct(
 
 CORRECTED_LOANS = struct(LOANS, correction_id=LONG)
 
+FINANCIAL_CATEGORIES = ("type_of_loan", "credit_mix", "payment_of_min_amount", "payment_behaviour")
+
+SILVER_FINANCIALS = struct(
+    struct(**dict.fromkeys(FINANCIALS.names, DOUBLE)),
+    customer_id=TEXT,
+    snapshot_date=DATE,
+    **dict.fromkeys(FINANCIAL_CATEGORIES, TEXT),
+)
+
+SILVER_ATTRIBUTES = struct(ATTRIBUTES, age=DOUBLE)
+
+SILVER_CLICKSTREAM = struct(
+    customer_id=TEXT,
+    **{f"{name}_{stat}": DOUBLE for name in CLICKSTREAM_FEATURES for stat in ("mean", "std")},
+)
+
+# Left out of the feature table: an identity number, profile dates and free text.
+NOT_FEATURES = ("ssn", "snapshot_date", "type_of_loan")
+
+GOLD_FEATURES = StructType(
+    [
+        field
+        for field in struct(SILVER_FINANCIALS, SILVER_ATTRIBUTES, SILVER_CLICKSTREAM)
+        if field.name not in NOT_FEATURES
+    ]
+)
+
 LABELS = struct(loan_id=TEXT, customer_id=TEXT, label=INT, label_def=TEXT, snapshot_date=DATE)
 
 LABELLED_FEATURES = struct(

@@ -1,5 +1,6 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -51,6 +52,6 @@ def concurrently[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
+    in_callers_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return list(pool.map(operator.call, in_callers_job_group))

@@ -19,7 +19,6 @@ class Datamart:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root.rstrip("/")
-        customer = struct(customer_id=TEXT)
 
         # Loans and their labels
         self.bronze_loans = self._partitioned("bronze/loans", schemas.LOANS, _DATE)
@@ -56,13 +55,16 @@ class Datamart:
             "clickstream": self._whole("bronze/clickstream", schemas.CLICKSTREAM),
         }
         self.silver_customers = {
-            name: self._whole(f"silver/{name}", customer) for name in self.bronze_customers
+            "financials": self._whole("silver/financials", schemas.SILVER_FINANCIALS),
+            "attributes": self._whole("silver/attributes", schemas.SILVER_ATTRIBUTES),
+            "clickstream": self._whole("silver/clickstream", schemas.SILVER_CLICKSTREAM),
         }
         self.rejected_customers = {
-            name: self._whole(f"quarantine/{name}", struct(customer, reason=TEXT))
-            for name in ("financials", "attributes")
+            name: self._whole(f"quarantine/{name}", struct(bronze.schema, reason=TEXT))
+            for name, bronze in self.bronze_customers.items()
+            if name != "clickstream"
         }
-        self.gold_features = self._whole("gold/features", customer)
+        self.gold_features = self._whole("gold/features", schemas.GOLD_FEATURES)
         self.customer_profiles = self._keyed("silver/customer_profiles", "customer_id")
         self.clickstream_moments = self._keyed("silver/clickstream_moments", "customer_id")
         self.clickstream_loads = f"{self.root}/state/clickstream_loads"

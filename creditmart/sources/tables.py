@@ -16,6 +16,14 @@ from creditmart.sources import files
 # The characters that Spark percent-encodes in the name of a partition folder.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# The file that Spark adds to a folder once all of a write is there.
+_COMMITTED = "_SUCCESS"
+
+
+def _write_marked(rows: DataFrame, path: str) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="overwrite")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -25,6 +33,10 @@ class Table:
     path: str
     schema: StructType
 
+    def exists(self) -> bool:
+        """Tell whether the last write was completed."""
+        return files.exists(self.spark, f"{self.path}/{_COMMITTED}")
+
     def read(self) -> DataFrame:
         """Read the table in its declared schema, refusing it if a column is missing."""
         return conform(self.spark.read.parquet(self.path), self.schema, self.path)
@@ -33,7 +45,7 @@ class Table:
         """Replace the table by ``rows`` and return how many were written."""
         written = Observation()
         counted = conform(rows, self.schema, self.path).observe(written, F.count("*").alias("n"))
-        counted.write.parquet(self.path, mode="overwrite")
+        _write_marked(counted, self.path)
         return written.get["n"]
 
 
@@ -172,8 +184,7 @@ class KeyedTable:
         self._write(rows.withColumn("_version", F.lit(version).cast("bigint")), version, "whole")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+        _write_marked(rows, f"{self.path}/{version:012d}-{kind}")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
@@ -182,8 +193,8 @@ class KeyedTable:
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """Map versions to folders, from the last whole copy on."""
         live = {}
-        for marker in files.matching(self.spark, f"{self.path}/*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
+        for marker in files.matching(self.spark, f"{self.path}/*-*/{_COMMITTED}"):
+            folder = marker.rsplit("/", 1)[0]
             version, kind = folder.rsplit("/", 1)[1].split("-")
             if before is not None and int(version) >= before:
                 break

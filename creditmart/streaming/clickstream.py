@@ -13,8 +13,7 @@ from creditmart.ml.scoring import has_model, predict_with_newest
 from creditmart.ml.splits import join_labels_features
 from creditmart.operators.cleaning import on_dates
 from creditmart.operators.joins import stack
-from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, default_labels
-from creditmart.operators.loans import silver_loans
+from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_statements
 from creditmart.operators.moments import entity_stats
 from creditmart.scratch import cached
 from creditmart.session import concurrently, small_frame
@@ -71,7 +70,7 @@ def start_training_rows(
     label whose match comes after all. So both sides are stored by month as they arrive, and each
     batch joins just the months it touched again. The stored table is right after every batch.
     """
-    labels = default_labels(silver_loans(on_dates(statements, months)), [definition])
+    labels = label_statements(statements, months, definition)
     is_label = F.col("label").isNotNull()
 
     def write(arrived: DataFrame, batch: str) -> None:

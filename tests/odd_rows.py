@@ -174,11 +174,11 @@ _ODD_ROWS = {
 
 
 def _roughen(rows: list[dict], chance: random.Random) -> list[dict]:
-    """Give copies of some rows, exact or with one null, and a third of all rows for one customer."""
+    """Give copies of some rows: exact, with one null, or moved to one very busy customer."""
     copies = chance.sample(rows, len(rows) // 10)
-    with_nulls = [row | {chance.choice(list(row)): None} for row in chance.sample(rows, len(copies))]
+    nulled = [row | {chance.choice(list(row)): None} for row in chance.sample(rows, len(copies))]
     hot = [row | {"customer_id": "hot"} for row in chance.sample(rows, len(rows) * 6 // 10)]
-    return [*copies, *with_nulls, *hot]
+    return [*copies, *nulled, *hot]
 
 
 def write_messy_inputs(source: Path, target: Path) -> None:

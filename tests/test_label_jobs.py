@@ -145,8 +145,8 @@ def test_a_merge_reports_its_effects_and_changes_nothing_the_second_time(mart, m
 
 
 def test_an_older_correction_in_a_later_delivery_loses(mart, merge):
-    merge("monday", correction(1, 9, "delete", loan_id="a"), correction(2, 9, "upsert", loan_id="b"))
-    merge("friday", correction(3, 1, "upsert", loan_id="a"), correction(4, 1, "delete", loan_id="b"))
+    merge("newer", correction(1, 9, "delete", loan_id="a"), correction(2, 9, "upsert", loan_id="b"))
+    merge("older", correction(3, 1, "upsert", loan_id="a"), correction(4, 1, "delete", loan_id="b"))
     assert origins(mart) == bag([("b", 2), ("c", None), ("d", None)])
 
 

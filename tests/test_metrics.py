@@ -98,7 +98,7 @@ def test_recalibration_minimises_the_loss_of_each_model(spark, messy, messy_dir)
     models = messy.models()
     rows = with_margins(messy.modelling_rows(), models).toArrow().to_pandas()
     fitting, later = rows[rows.period == "train_test"], rows[rows.period == "oot"]
-    fits = {row.model_name: row for row in monitoring.score_recalibration(spark, messy_dir).collect()}
+    fits = {row[0]: row for row in monitoring.score_recalibration(spark, messy_dir).collect()}
 
     def later_loss(margins):
         return np.log1p(np.exp(np.where(later.label == 1, -margins, margins))).mean()

@@ -40,7 +40,7 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregations(eager_skew_splits, hot, lookup, how):
-    summary = F.count("*"), F.max("payload")
+    summary = F.count("*"), F.bit_xor(F.xxhash64("*"))
     joined = joins.skew_join(hot, lookup, ["key"], how).groupBy("key").agg(*summary)
     assert "skew=true" in executed_plan(joined)
     assert bag(joined) == bag(hot.join(lookup, "key", how).groupBy("key").agg(*summary))

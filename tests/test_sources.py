@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from creditmart import schemas, scratch
+from creditmart import scratch
 from creditmart.schemas import DATE, INT, TEXT, struct
 from creditmart.session import small_frame
 from creditmart.sources import raw
@@ -14,7 +14,7 @@ from creditmart.sources.csv_files import write_csv
 from creditmart.sources.raw import RawSources
 from creditmart.sources.tables import KeyedTable, PartitionedTable, Table
 from tests.odd_rows import statement
-from tests.support import bag, data_files
+from tests.support import bag
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 SCHEMA = struct(name=TEXT, snapshot_date=DATE, value=INT)

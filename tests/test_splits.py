@@ -26,8 +26,8 @@ def test_the_standard_window():
 
 def test_periods_meet_even_at_the_end_of_a_short_month():
     window = TrainingWindow(date(2024, 4, 30), train_test_months=1)
-    assert (window.train_test_start, window.train_test_end) == (date(2024, 1, 29), date(2024, 2, 28))
-    assert window.oot_start == date(2024, 2, 29)
+    assert window.train_test_start == date(2024, 1, 29)
+    assert (window.train_test_end, window.oot_start) == (date(2024, 2, 28), date(2024, 2, 29))
 
 
 @pytest.mark.parametrize(

@@ -123,7 +123,7 @@ def test_the_search_refits_the_first_candidate_with_the_best_measure(spark, spli
 
 def test_cross_validation_finds_no_skill_in_noise(spark):
     noise = spark.range(900).selectExpr(
-        "string(id) AS loan_id", "pmod(hash(id), 2) AS label", "hash(id, 1) AS a", "hash(id, 2) AS b"
+        "string(id) AS loan_id", "hash(id) & 1 AS label", "hash(id, 1) AS a", "hash(id, 2) AS b"
     )
     space = {"n_trees": (3,), "max_depth": (9,), "learning_rate": (1.0,)}
     result = search.random_search(noise, ["a", "b"], 1, space=space)
