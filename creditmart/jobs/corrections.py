@@ -1,11 +1,13 @@
 """Merging late corrections into a stored table of loan statements."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.jobs.reporting import log
 from creditmart.operators import corrections as rules
-from creditmart.operators.cleaning import on_dates
+from creditmart.operators.cleaning import distinct_dates, on_dates
 from creditmart.scratch import cached
 from creditmart.session import concurrently
 from creditmart.sources import files
@@ -26,18 +28,7 @@ def merge_corrections(corrections: DataFrame, mart: Datamart, batch: str) -> dic
     again changes nothing and reports zeros.
     """
     _finish_stopped_merge(mart)
-    concurrently(
-        mart.spark,
-        [
-            lambda: mart.correction_log.write_batch(rules.valid_corrections(corrections), batch),
-            lambda: mart.rejected_corrections.write_batch(
-                rules.invalid_corrections(corrections), batch
-            ),
-        ],
-    )
-    delivered = mart.correction_log.read(batch=[batch])
-    # No more rows than the calendar has days.
-    dates = [day for (day,) in delivered.select("snapshot_date").distinct().collect()]
+    dates = _log_delivery(corrections, mart, batch)
     stored = mart.corrected_loans.read(snapshot_date=dates)
     with cached(rules.winning_corrections(on_dates(mart.correction_log.read(), dates))) as winners:
         merged = rules.apply_winners(stored, winners).hint("rebalance", "snapshot_date")
@@ -48,14 +39,24 @@ def merge_corrections(corrections: DataFrame, mart: Datamart, batch: str) -> dic
                 lambda: mart.staged_merge.replace(merged),
             ],
         )
+    _note(mart, "staged")
     mart.corrected_loans.replace(mart.staged_merge.read(), clustered=True, snapshot_date=dates)
-    files.touch(mart.spark, _published_marker(mart))
+    _note(mart, "published")
     log.info("corrections %s: %s", batch, effects)
     return effects
 
 
-def _published_marker(mart: Datamart) -> str:
-    return f"{mart.staged_merge.path}/_PUBLISHED"
+def _log_delivery(corrections: DataFrame, mart: Datamart, batch: str) -> list[date]:
+    """Sort a delivery into log and quarantine, and return the dates of its valid corrections."""
+    valid, invalid = rules.valid_corrections(corrections), rules.invalid_corrections(corrections)
+    concurrently(
+        mart.spark,
+        [
+            lambda: mart.correction_log.write_batch(valid, batch),
+            lambda: mart.rejected_corrections.write_batch(invalid, batch),
+        ],
+    )
+    return distinct_dates(mart.correction_log.read(batch=[batch]))
 
 
 def _finish_stopped_merge(mart: Datamart) -> None:
@@ -64,6 +65,14 @@ def _finish_stopped_merge(mart: Datamart) -> None:
     Spark swaps partitions one after another, so a stop at that moment can leave a date without its
     files. The merged rows are staged first for this reason: they are the only other copy.
     """
-    if mart.staged_merge.exists() and not files.exists(mart.spark, _published_marker(mart)):
+    if _merges(mart, "staged") > _merges(mart, "published"):
         mart.corrected_loans.write(mart.staged_merge.read(), clustered=True)
-        files.touch(mart.spark, _published_marker(mart))
+        _note(mart, "published")
+
+
+def _merges(mart: Datamart, step: str) -> int:
+    return files.count_matches(mart.spark, f"{mart.merge_notes}/{step}-*")
+
+
+def _note(mart: Datamart, step: str) -> None:
+    files.touch(mart.spark, f"{mart.merge_notes}/{step}-{_merges(mart, step)}")

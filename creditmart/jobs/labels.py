@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditmart.dates import DateLike, as_date, month_starts
 from creditmart.functions.stats import total
 from creditmart.jobs.reporting import log, rows_per_date
-from creditmart.operators.cleaning import on_dates, tag_rows
+from creditmart.operators.cleaning import distinct_dates, on_dates, tag_rows
 from creditmart.operators.corrections import apply_winners, valid_corrections, winning_corrections
 from creditmart.operators.joins import stack
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, default_labels
@@ -107,7 +107,7 @@ def resume_backfill(
     """
     months = month_starts(start, end)
     recorded = mart.finished_months.read(label_def=[definition.name], snapshot_date=months)
-    finished = {row.snapshot_date for row in recorded.collect()}
+    finished = distinct_dates(recorded)
     pending = [month for month in months if month not in finished]
     log.info("%d of %d months are finished already", len(finished), len(months))
     for step in itertools.batched(pending, months_per_step):
@@ -130,7 +130,7 @@ def rerun_corrected_months(
 ) -> list[date]:
     """Rebuild just the months that corrections touch, with those applied. Returns these months."""
     relevant = valid_corrections(on_dates(corrections, month_starts(start, end)))
-    affected = sorted(day for (day,) in relevant.select("snapshot_date").distinct().collect())
+    affected = distinct_dates(relevant)
     corrected = apply_winners(on_dates(source, affected), winning_corrections(relevant))
     run_layers(corrected, mart, affected, definitions, run)
     return affected
@@ -162,4 +162,4 @@ def layer_counts(mart: Datamart, months: Sequence[date], definition: LabelDefini
     ]
     stacked = stack(entries)
     sums = [total(name).alias(name) for name in stacked.columns if name != "snapshot_date"]
-    return stacked.groupBy("snapshot_date").agg(*sums)
+    return stacked.groupBy("snapshot_date").agg(*sums).orderBy("snapshot_date")

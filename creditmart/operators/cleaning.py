@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,11 @@ def on_dates(rows: DataFrame, dates: Iterable[DateLike]) -> DataFrame:
     return rows.where(F.col("snapshot_date").isin([as_date(day) for day in dates]))
 
 
+def distinct_dates(rows: DataFrame) -> list[date]:
+    """List the snapshot dates that occur, in order. The calendar bounds how many are collected."""
+    return sorted(day for (day,) in rows.select("snapshot_date").dropna().distinct().collect())
+
+
 def is_dated(start: DateLike, end: DateLike) -> Column:
     """Tell whether the snapshot date lies in a range, both ends included."""
     return F.col("snapshot_date").between(as_date(start), as_date(end))

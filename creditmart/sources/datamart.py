@@ -42,6 +42,7 @@ class Datamart:
             "quarantine/corrections", struct(schemas.CORRECTIONS, reason=TEXT)
         )
         self.staged_merge = self._whole("state/staged_merge", schemas.CORRECTED_LOANS)
+        self.merge_notes = f"{self.root}/state/merge_notes"
 
         # CSV deliveries of branch offices
         self.branch_loans = self._batched("bronze/branch_loans", schemas.LOANS, _DATE)

@@ -1,5 +1,8 @@
 """Looking at paths on whichever file system the session can reach."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -14,16 +17,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal(name: str) -> str:
+    """Escape a name so that a glob pattern matches only that name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in order."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """Count the paths that match a glob pattern."""
+    return len(_glob(spark, pattern))
 
 
 def first_match(spark: SparkSession, pattern: str) -> str | None:
     """Give one path that matches a glob pattern, or None."""
-    system, location = _locate(spark, pattern)
-    found = system.globStatus(location)
+    found = _glob(spark, pattern)
     return found[0].getPath().toString() if found else None
 
 

@@ -94,28 +94,34 @@ class PartitionedTable:
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
     def replace(self, rows: DataFrame, clustered: bool = False, **partitions: Sequence) -> None:
-        """Make the named partitions hold exactly their part of ``rows``, even if that is nothing.
-
-        Spark's dynamic overwrite passes over a partition that gets no rows. Such a partition is
-        recognised by an old file that is still there, and is overwritten with an empty one.
-        """
+        """Make the named partitions hold exactly their part of ``rows``, even if that is empty."""
         if set(partitions) != set(self.partition_by):
             raise ValueError(f"name the partitions to replace by {', '.join(self.partition_by)}")
-        old_files = {folder: self._any_file(folder) for folder in self._folders(partitions)}
-        if not old_files:
-            return
         for column, values in partitions.items():
             rows = rows.where(F.col(column).isin(list(values)))
+        if folders := self._folders(partitions):
+            self._replace_folders(folders, rows, clustered)
+
+    def write_batch(self, rows: DataFrame, batch: str, clustered: bool = False) -> None:
+        """Add a batch, or replace the one of that name. ``batch`` is the last partition column."""
+        own = files.literal(_folder_name("batch", batch))
+        pattern = "/".join([self.path, *["*=*"] * (len(self.partition_by) - 1), own])
+        earlier = files.matching(self.spark, pattern)
+        self._replace_folders(earlier, rows.withColumn("batch", F.lit(batch)), clustered)
+
+    def _replace_folders(self, folders: Sequence[str], rows: DataFrame, clustered: bool) -> None:
+        """Write the rows, and empty those of the folders that get none.
+
+        Spark's dynamic overwrite passes over such a partition. It is recognised by an old file that
+        is still there, and overwritten with an empty one.
+        """
+        old_files = {folder: self._any_file(folder) for folder in folders}
         self.write(rows, clustered)
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 nothing = small_frame(self.spark, [], self.schema).drop(*self.partition_by)
                 nothing.write.parquet(folder, mode="overwrite")
 
-    def write_batch(self, rows: DataFrame, batch: str, clustered: bool = False) -> None:
-        """Add a named batch to a table partitioned by ``batch``. A replay adds nothing twice."""
-        self.write(rows.withColumn("batch", F.lit(batch)), clustered)
-
     def _any_file(self, folder: str) -> str | None:
         return files.first_match(self.spark, f"{folder}/*.parquet")
 

@@ -11,7 +11,7 @@ from creditmart.jobs.reporting import log
 from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import has_model, predict_with_newest
 from creditmart.ml.splits import join_labels_features
-from creditmart.operators.cleaning import on_dates
+from creditmart.operators.cleaning import distinct_dates, on_dates
 from creditmart.operators.joins import stack
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_statements
 from creditmart.operators.moments import entity_stats
@@ -41,8 +41,8 @@ def start_scoring(
     def tally(rows: DataFrame, batch: str) -> None:
         counts = rows.agg(F.count("*"), F.count_if(~has_model(models))).first()
         log.info("%s: of %d rows, %d were not scored", batch, *counts)
-        entry = small_frame(mart.spark, [(*counts, batch)], mart.scoring_tallies.schema)
-        mart.scoring_tallies.write(entry, clustered=True)
+        entry = small_frame(mart.spark, [counts], "n_rows bigint, n_unscored bigint")
+        mart.scoring_tallies.write_batch(entry, batch, clustered=True)
 
     def write(rows: DataFrame, batch: str) -> None:
         concurrently(
@@ -75,7 +75,7 @@ def start_training_rows(
 
     def write(arrived: DataFrame, batch: str) -> None:
         with cached(arrived):
-            touched = [day for (day,) in arrived.select("snapshot_date").distinct().collect()]
+            touched = distinct_dates(arrived)
             concurrently(
                 mart.spark,
                 [

@@ -39,6 +39,16 @@ def test_a_partition_without_new_rows_is_emptied(spark, table, name):
     assert bag(table.read()) == bag(table.read(name=[name])) == bag([(name, FEB, 2)])
 
 
+@pytest.mark.parametrize("batch", ["monday", "m*{y}"])
+def test_writing_a_batch_again_leaves_nothing_of_its_old_rows(spark, tmp_path, batch):
+    by = ("snapshot_date", "batch")
+    table = PartitionedTable(spark, str(tmp_path / "table"), struct(SCHEMA, batch=TEXT), by)
+    table.write_batch(small_frame(spark, [("other", JAN, 0)], SCHEMA), "may")
+    table.write_batch(small_frame(spark, [("a", JAN, 1), ("a", None, 2)], SCHEMA), batch)
+    table.write_batch(small_frame(spark, [("a", FEB, 3)], SCHEMA), batch)
+    assert bag(table.read()) == bag([("other", JAN, 0, "may"), ("a", FEB, 3, batch)])
+
+
 def test_reading_named_partitions_lists_no_others(spark, table):
     assert table.read().collect() == []
     table.write(small_frame(spark, [("a", JAN, 1), ("a", FEB, 2), ("a", None, 3)], SCHEMA))
