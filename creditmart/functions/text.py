@@ -23,8 +23,8 @@ def _spelled(text: Column, pattern: str) -> Column:
 
 def to_number(text: Column) -> Column:
     """Parse a decimal with optional sign, fraction, exponent and outer spaces as a double."""
-    value = _spelled(text, NUMBER).try_cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    # Modulo infinity a number stays as it is and an overflow becomes NaN, without a second parse.
+    return F.nanvl(_spelled(text, NUMBER).try_cast("double") % math.inf, F.lit(None))
 
 
 def to_whole_number(text: Column) -> Column:

@@ -1,28 +1,31 @@
-"""Judging stored models and single features against labels."""
+"""Judging stored models and single features against labels. Row weights are honoured."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.stats import log_loss, sigmoid
+from creditmart.functions.stats import sigmoid
 from creditmart.ml import metrics, scoring
 from creditmart.ml.bank import TreeModel
-from creditmart.operators.cleaning import present
-from creditmart.operators.joins import skew_join
+from creditmart.ml.splits import PERIODS
+from creditmart.operators.joins import WEIGHT, skew_join, weighted
+from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.operators.ordering import running_totals
+from creditmart.operators.profiling import cells
 from creditmart.session import small_frame
 
 
 def feature_auc_ranking(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rank features by how far the AUC of each alone lies from 0.5, skipping missing values."""
-    values = F.array(*[present(rows, name).cast("double") for name in features])
-    cells = rows.select("label", F.posexplode(values).alias("number", "value")).dropna()
-    quality = metrics.ranking_quality(metrics.score_counts(cells, "value", ["number"]), ["number"])
-    names = small_frame(rows.sparkSession, enumerate(features), "number int, feature string")
+    values = cells(weighted(rows), features, keep=["label", WEIGHT]).dropna()
+    by = ["column_no"]
+    quality = metrics.ranking_quality(metrics.score_counts(values, "value", by), by)
+    names = small_frame(rows.sparkSession, enumerate(features), "column_no int, feature string")
     # One row per feature from here on.
-    strongest_first = Window.orderBy(F.abs("advantage").desc_nulls_last(), "number")
-    return names.join(F.broadcast(quality), "number", "left").select(
+    strongest_first = Window.orderBy(F.abs("advantage").desc_nulls_last(), *by)
+    return names.join(F.broadcast(quality), by, "left").select(
         "feature",
         F.zeroifnull(F.col("n_positive") + F.col("n_negative")).alias("n"),
         "auc",
@@ -33,7 +36,7 @@ def feature_auc_ranking(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def feature_importance(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Compare a model's AUC with what is left of it when one feature is held at its mean."""
     used = [feature for feature in model.features if model.split_count(feature)]
-    margins = scoring.muted_margins(rows, model, used, keep=["label"])
+    margins = scoring.muted_margins(weighted(rows), model, used, keep=["label", WEIGHT])
     measured = metrics.roc_auc(margins, sigmoid(F.col("margin")), ["muted"])
     # One row per feature, and one for the unchanged model.
     aucs = dict(measured.select("muted", "auc").collect())
@@ -46,13 +49,31 @@ def feature_importance(rows: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def boosting_losses(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
-    """Follow each model's log loss per period tree by tree, to see where trees stop helping."""
-    loss = log_loss(F.col("margin"), F.col("label"))
-    return (
-        scoring.staged_margins(rows, models, keep=["period", "label"])
-        .groupBy("model_name", "period", "n_trees")
-        .agg(F.count("*").alias("n_rows"), F.avg(loss).alias("log_loss"))
-    )
+    """Follow each model's log loss per period tree by tree, to see where trees stop helping.
+
+    One pass walks every tree once per row; the margins are running sums of the leaves reached.
+    """
+    stages = [(model.name, n_trees) for model in models for n_trees in range(len(model.trees) + 1)]
+    model_starts = [place for place, (_, n_trees) in enumerate(stages) if n_trees == 0]
+    in_period = [F.when(F.col("period") == p, F.col(WEIGHT)).otherwise(0).alias(p) for p in PERIODS]
+    terms = scoring.margin_terms(weighted(rows), models, keep=["label", *in_period])
+    shape = len(PERIODS), 1 + len(stages)
+
+    def sizes_and_losses(batch: np.ndarray) -> np.ndarray:
+        label, weights, leaves = np.hsplit(batch, [1, 1 + shape[0]])
+        margins = np.hstack([own.cumsum(axis=1) for own in np.hsplit(leaves, model_starts)])
+        losses = np.logaddexp(0, margins) - label * margins
+        return np.column_stack([weights.sum(axis=0), weights.T @ losses])
+
+    totals = sum_over_batches(terms, sizes_and_losses, shape)
+    curves = [
+        (name, period, n_trees, int(size), loss / size)
+        for period, (size, *losses) in zip(PERIODS, totals.tolist())
+        if size
+        for (name, n_trees), loss in zip(stages, losses)
+    ]
+    schema = "model_name string, period string, n_trees int, n_rows bigint, log_loss double"
+    return small_frame(rows.sparkSession, curves, schema)
 
 
 def score_labels(labels: DataFrame, features: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
@@ -63,7 +84,7 @@ def score_labels(labels: DataFrame, features: DataFrame, models: Sequence[TreeMo
     and only the matched feature rows are scored.
     """
     keys = ["customer_id", "snapshot_date"]
-    matched = skew_join(features, labels.groupBy(*keys).agg(*metrics.label_counts()), keys)
+    matched = skew_join(features, metrics.label_counts(labels, keys), keys)
     greatest = (
         scoring.with_margins(matched, models)
         .groupBy(*keys, "positive", "negative")

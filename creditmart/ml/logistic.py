@@ -17,6 +17,7 @@ from creditmart.functions.sql_text import double, quoted
 from creditmart.functions.stats import log_loss
 from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import margin_columns, with_margins
+from creditmart.operators.joins import WEIGHT, weighted
 from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.scratch import checkpoint
 from creditmart.session import concurrently, small_frame
@@ -31,33 +32,35 @@ _LOSS_NOISE = 1e-12
 def _loss_derivatives(
     rows: DataFrame, coefficients: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Give the mean log loss of rows of a label and features, with its gradient and Hessian."""
+    """Give the mean log loss, gradient and Hessian for rows of weight, label and features."""
     width = len(coefficients)
 
     def sums(batch: np.ndarray) -> np.ndarray:
-        label, design = batch[:, 0], np.column_stack([np.ones(len(batch)), batch[:, 1:]])
+        count, label = batch[:, 0], batch[:, 1]
+        design = np.column_stack([np.ones(len(batch)), batch[:, 2:]])
         margin = design @ coefficients
         softplus = np.logaddexp(0, margin)
         probability = np.exp(margin - softplus)
-        curvature = (design.T * (probability * (1 - probability))) @ design
-        loss, slope = (softplus - label * margin).sum(), design.T @ (probability - label)
-        return np.concatenate([[len(batch), loss], slope, curvature.ravel()])
+        loss = count @ (softplus - label * margin)
+        slope = design.T @ (count * (probability - label))
+        curvature = (design.T * (count * probability * (1 - probability))) @ design
+        return np.concatenate([[count.sum(), loss], slope, curvature.ravel()])
 
-    totals = sum_over_batches(rows, sums, 2 + width + width**2)
+    totals = sum_over_batches(rows, sums, (2 + width + width**2,))
     (loss,), gradient, hessian = np.split(totals[1:] / totals[0], [1, 1 + width])
     return loss, gradient, hessian.reshape(width, width)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], l2: float = 0.0) -> list[float] | None:
-    """Minimise the mean log loss plus ``l2`` times the sum of the squared weights.
+    """Minimise the mean log loss plus ``l2`` times the sum of the squared coefficients.
 
-    Returns the intercept, which is not penalised, and then the weights, or None unless both labels
-    occur. The rows are read several times and must have no missing features.
+    Returns the intercept, which is not penalised, and then the coefficients, or None unless both
+    labels occur. The rows are read several times and must have no missing features.
     """
     rate = rows.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return None
-    rows = rows.select("label", *map(quoted, features))
+    rows = weighted(rows).select(WEIGHT, "label", *map(quoted, features))
     penalty = np.array([0.0] + [l2] * len(features))
     accepted, step = np.zeros_like(penalty), np.zeros_like(penalty)
     accepted[0], least_loss = math.log(rate / (1 - rate)), math.inf
@@ -98,10 +101,8 @@ def _recalibrate(scored: DataFrame, column: str) -> tuple[float | None, ...]:
     if _labels_overlap(fitting, column):
         intercept, slope = fit_logistic(fitting, [column])
     refitted = F.expr(f"{double(intercept)} + {double(slope)} * {column}")
-    losses = scored.where("period = 'oot'").agg(
-        F.avg(log_loss(margin, label)), F.avg(log_loss(refitted, label))
-    )
-    return intercept, slope, *losses.first()
+    losses = [F.sum(log_loss(m, label) * F.col(WEIGHT)) / F.sum(WEIGHT) for m in (margin, refitted)]
+    return intercept, slope, *scored.where("period = 'oot'").agg(*losses).first()
 
 
 def score_recalibration(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
@@ -111,7 +112,8 @@ def score_recalibration(rows: DataFrame, models: Sequence[TreeModel]) -> DataFra
     finite solution. The mean log loss on the 'oot' period is given before and after.
     """
     columns = margin_columns(models)
-    scored = checkpoint(with_margins(rows, models).select("period", "label", *columns))
+    margins = with_margins(weighted(rows), models)
+    scored = checkpoint(margins.select("period", "label", WEIGHT, *columns))
     fits = concurrently(rows.sparkSession, [partial(_recalibrate, scored, c) for c in columns])
     return small_frame(
         rows.sparkSession,

@@ -1,7 +1,8 @@
 """How well scores separate defaults from good loans.
 
 The measures start from *score counts*: a ``score`` with the number of ``positive`` and ``negative``
-labels that have it. Any number of groups is measured in one job, and ties cost nothing.
+labels that have it. Any number of groups is measured in one job, and ties cost nothing. Row weights
+are honoured.
 """
 
 from collections.abc import Sequence
@@ -10,22 +11,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.stats import total
+from creditmart.operators.joins import WEIGHT, weighted
 from creditmart.operators.ordering import running_totals
 from creditmart.scratch import checkpoint
 
 _LABELS = ("positive", "negative")
 
 
-def label_counts() -> list[Column]:
-    """Aggregate a ``label`` column to the counts ``positive`` and ``negative``."""
+def _count(condition: Column) -> Column:
+    return total(F.when(condition, F.col(WEIGHT)))
+
+
+def label_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the ``positive`` and ``negative`` labels per group."""
     label = F.col("label")
-    return [F.count_if(label == 1).alias("positive"), F.count_if(label == 0).alias("negative")]
+    counts = _count(label == 1).alias("positive"), _count(label == 0).alias("negative")
+    return weighted(rows).groupBy(*by).agg(*counts)
 
 
 def score_counts(rows: DataFrame, score: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """Count the labels per group and score."""
     scored = rows.withColumn("score", F.col(score) if isinstance(score, str) else score)
-    return scored.groupBy(*by, "score").agg(*label_counts())
+    return label_counts(scored, [*by, "score"])
 
 
 def pool_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,14 +79,17 @@ def confusion(
     ``hard_auc`` is the AUC of these predictions: the mean of the two labels' shares called right.
     """
     flagged, bad = F.col(score) > threshold, F.col("label") == 1
-    counts = rows.groupBy(*by).agg(
-        F.count_if(bad & flagged).alias("tp"),
-        F.count_if(bad & ~flagged).alias("fn"),
-        F.count_if(~bad & flagged).alias("fp"),
-        F.count_if(~bad & ~flagged).alias("tn"),
-    )
-    return counts.withColumn(
-        "hard_auc", F.expr("(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2")
+    hard_auc = F.expr("(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2")
+    return (
+        weighted(rows)
+        .groupBy(*by)
+        .agg(
+            _count(bad & flagged).alias("tp"),
+            _count(bad & ~flagged).alias("fn"),
+            _count(~bad & flagged).alias("fp"),
+            _count(~bad & ~flagged).alias("tn"),
+        )
+        .withColumn("hard_auc", hard_auc)
     )
 
 

@@ -4,7 +4,7 @@ A model becomes one column expression of nested conditions. Scoring is therefore
 needs no join, shuffle or Python worker, and it works on streams as it does on tables.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,27 +68,18 @@ def _margin(model: TreeModel, model_no: int) -> Column:
     return _base(model) + F.expr(_sum(_leaves(model, model_no) or ["0D"]))
 
 
-def _terms(model: TreeModel, model_no: int) -> Column:
-    return F.array(_base(model), *map(F.expr, _leaves(model, model_no)))
-
-
 def margin_columns(models: Sequence[TreeModel]) -> list[str]:
     """Name the columns that :func:`with_margins` adds, in the order of the models."""
     return [f"margin_{model_no}" for model_no in range(len(models))]
 
 
-def _with_outputs(
-    rows: DataFrame, models: Sequence[TreeModel], output: Callable[[TreeModel, int], Column]
-) -> DataFrame:
-    if not models:
-        raise ValueError("there is no model to score with")
-    outputs = [output(models[no], no).alias(name) for no, name in enumerate(margin_columns(models))]
-    return _with_inputs(rows, models).select(*map(quoted, rows.columns), *outputs)
-
-
 def with_margins(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     """Add one column per model with each row's log-odds of default."""
-    return _with_outputs(rows, models, _margin)
+    if not models:
+        raise ValueError("there is no model to score with")
+    names = margin_columns(models)
+    margins = [_margin(model, no).alias(names[no]) for no, model in enumerate(models)]
+    return _with_inputs(rows, models).select(*map(quoted, rows.columns), *margins)
 
 
 def per_model(rows: DataFrame, models: Sequence[TreeModel], keep: Sequence[str]) -> DataFrame:
@@ -135,22 +126,17 @@ def predict_with_newest(rows: DataFrame, models: Sequence[TreeModel]) -> DataFra
     )
 
 
-def staged_margins(rows: DataFrame, models: Sequence[TreeModel], keep: Sequence[str]) -> DataFrame:
-    """Give each row's ``margin`` under each model after its first ``n_trees`` trees, from 0 on.
-
-    Every tree is walked once per row, and the margins are running sums of the leaves.
-    """
-    terms = _with_outputs(rows, models, _terms)
-    running = F.aggregate(
-        "margin",
-        F.array().cast("array<double>"),
-        lambda sums, term: F.array_append(
-            sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + term
-        ),
-    )
-    return per_model(terms, models, keep).select(
-        *keep, "model_name", F.posexplode(running).alias("n_trees", "margin")
-    )
+def margin_terms(
+    rows: DataFrame, models: Sequence[TreeModel], keep: Sequence[Column | str]
+) -> DataFrame:
+    """Give, after ``keep`` and model by model, a column for the base margin and for each tree."""
+    terms = [
+        term
+        for model_no, model in enumerate(models)
+        for term in (_base(model), *map(F.expr, _leaves(model, model_no)))
+    ]
+    named = [term.alias(f"term_{term_no}") for term_no, term in enumerate(terms)]
+    return _with_inputs(rows, models).select(*keep, *named)
 
 
 def muted_margins(

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from creditmart.dates import add_months
 from creditmart.functions.stats import row_hash
 from creditmart.operators.cleaning import between_dates, feature_columns, select_features
-from creditmart.operators.joins import left_join_many
+from creditmart.operators.joins import WEIGHT, left_join_many
 from creditmart.operators.ordering import number_rows
 from creditmart.schemas import SPLITS
 
 SEED = 88
 TRAIN_SHARE = 0.8
-IDS = ("loan_id", "customer_id", "snapshot_date")
+PERIODS = ("train_test", "oot")
+
+_MATCH_ON = ("customer_id", "snapshot_date")
+IDS = ("loan_id", *_MATCH_ON)
 
 # A row's place in a seeded shuffle. It also gives model fitting a repeatable order.
 DRAW = "draw_no"
@@ -79,8 +82,7 @@ def join_labels_features(labels: DataFrame, features: DataFrame) -> DataFrame:
     from the label's month, not from the start of the loan, so they suit scoring a running book but
     not deciding on applications.
     """
-    keys = ["customer_id", "snapshot_date"]
-    joined = left_join_many(labels, select_features(features, keys), keys)
+    joined = left_join_many(labels, select_features(features, _MATCH_ON), _MATCH_ON)
     return joined.select(*IDS, "label", "label_def", *feature_columns(features))
 
 
@@ -89,6 +91,19 @@ def modelling_rows(labels: DataFrame, features: DataFrame, window: TrainingWindo
     return out_of_time_split(join_labels_features(labels, window.take(features)), window)
 
 
+def weighted_modelling_rows(
+    labels: DataFrame, features: DataFrame, window: TrainingWindow
+) -> DataFrame:
+    """Stand in for :func:`modelling_rows` where a model is only measured and loans do not matter.
+
+    Equal labels of one customer and date are pooled into one weighted row. A feature row then
+    appears at most twice, however many loans its customer has.
+    """
+    pooled = labels.groupBy(*_MATCH_ON, "label").agg(F.count("*").alias(WEIGHT))
+    offered = select_features(window.take(features), _MATCH_ON)
+    return out_of_time_split(left_join_many(pooled, offered, _MATCH_ON), window)
+
+
 def shuffle(rows: DataFrame, strata: Sequence[Column | str] = (), seed: int = SEED) -> DataFrame:
     """Number the rows stratum by stratum, in a pseudo-random order, as ``draw_no``.
 

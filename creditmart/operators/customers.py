@@ -113,8 +113,8 @@ def weighted_gold_features(
 ) -> DataFrame:
     """Describe :func:`gold_features` for profiling, without multiplying repeated customers.
 
-    Every column has the distribution that it has in the gold table when rows count by ``weight``
-    and nulls are skipped.
+    Every column has the distribution that it has in the gold table when rows count by their
+    weight and nulls are skipped.
     """
     tables = [table.drop(*NOT_FEATURES) for table in (financials, attributes, stats)]
     return join_weights(tables, "customer_id")

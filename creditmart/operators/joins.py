@@ -13,7 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WEIGHT = "weight"
+# A row with this column stands for that many equal rows. Profiles and model measures honour it, so
+# they can describe a join in which repeated keys multiply without that join ever being built.
+WEIGHT = "row_weight"
+
+
+def weighted(rows: DataFrame) -> DataFrame:
+    """Give the rows a weight of 1 unless they have one."""
+    return rows if WEIGHT in rows.columns else rows.withColumn(WEIGHT, F.lit(1))
 
 
 def skew_join(
@@ -53,7 +60,7 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
 def join_weights(tables: Sequence[DataFrame], key: str) -> DataFrame:
     """Stand in for :func:`join_all` where only the columns of one table are looked at together.
 
-    Returns the tables stacked, each row with the ``weight`` of how often the join would repeat it.
+    Returns the tables stacked, each row weighted by how often the join would repeat it.
     A key with a million rows in two tables then costs two million rows instead of their product.
     """
     numbers = range(len(tables))
@@ -65,5 +72,5 @@ def join_weights(tables: Sequence[DataFrame], key: str) -> DataFrame:
         .agg(F.array(*partners).alias("_repeats"), F.array_min(F.array(*counts)).alias("_least"))
         .where("_least > 0")
     )
-    weighted = skew_join(rows, repeats, [key]).withColumn(WEIGHT, F.expr("_repeats[_table]"))
-    return weighted.drop("_table", "_repeats", "_least")
+    matched = skew_join(rows, repeats, [key]).withColumn(WEIGHT, F.expr("_repeats[_table]"))
+    return matched.drop("_table", "_repeats", "_least")

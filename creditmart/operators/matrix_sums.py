@@ -4,6 +4,7 @@ As SQL aggregates, the products of 20 columns are 210 expressions that take long
 run than one matrix multiplication per Arrow batch.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,13 +16,14 @@ from creditmart.functions.sql_text import quoted
 
 
 def sum_over_batches(
-    rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], size: int
+    rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up the ``size`` numbers that ``summarise`` gives for each batch of rows.
+    """Add up the arrays of the given shape that ``summarise`` gives for each batch of rows.
 
     A batch is a matrix of doubles with the columns of ``rows``. Each task adds up its own batches
-    and Spark adds up the tasks, so only the ``size`` totals are collected.
+    and Spark adds up the tasks, so only one such array is collected.
     """
+    size = math.prod(shape)
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size)
@@ -33,4 +35,4 @@ def sum_over_batches(
     doubles = rows.selectExpr(*[f"double({name}) AS {name}" for name in map(quoted, rows.columns)])
     parts = doubles.mapInArrow(task_totals, "place bigint, part double")
     totals = dict(parts.groupBy("place").agg(F.sum("part")).collect())
-    return np.array([totals.get(place, 0.0) for place in range(size)])
+    return np.array([totals.get(place, 0.0) for place in range(size)]).reshape(shape)

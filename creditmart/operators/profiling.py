@@ -2,7 +2,8 @@
 
 :func:`frequencies` reads a table once, for any number of columns, and reduces it to a row per
 column and distinct value. Histograms, curves and exact quantiles are all computed from that, so a
-value that fills a third of a table costs no more than any other.
+value that fills a third of a table costs no more than any other. Value counts, frequencies and
+correlations honour row weights.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creditmart.functions.sql_text import number, quoted
 from creditmart.operators.cleaning import drop_incomplete
+from creditmart.operators.joins import WEIGHT, weighted
 from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.operators.ordering import number_rows, running_totals
 from creditmart.scratch import checkpoint
@@ -30,44 +32,40 @@ _NEGLIGIBLE = DENSITY_FLOOR * 1e-17
 _KLL_ERROR, _KLL_DECAY, _KLL_MAX_SIZE = 2.296, 0.9723, 65_535
 
 
-def _weight(weight: str | None) -> Column:
-    return F.col(weight) if weight else F.lit(1)
-
-
 def row_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the rows, per group or in all, as ``n_rows``."""
     return rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
 
 
-def value_counts(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Count each non-null value of a column and give it a ``place``, most frequent first."""
-    counts = (
-        rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(_weight(weight)).alias("n"))
-    )
+    known = weighted(rows).where(F.col(column).isNotNull())
+    counts = known.groupBy(column).agg(F.sum(WEIGHT).alias("n"))
     placed = number_rows(counts, [F.desc("n"), column], "place")
     return placed.withColumn("place", (F.col("place") + 1).cast("int"))
 
 
+def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Give a row per numeric cell: its ``column_no`` and its ``value``, which is null for NaN."""
+    values = F.expr(f"array({', '.join(map(number, columns))})")
+    return rows.select(*keep, F.posexplode(values).alias("column_no", "value"))
+
+
 def frequencies(
-    rows: DataFrame,
-    columns: Sequence[str],
-    weight: str | None = None,
-    by: Sequence[str] = (),
-    keep_missing: bool = False,
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), keep_missing: bool = False
 ) -> DataFrame:
     """Count the distinct values of numeric columns, as ``feature``, ``value`` and ``n``.
 
     Null and NaN are skipped, or with ``keep_missing`` counted together under a null value. The
     result is checkpointed, as its users read it several times.
     """
-    values = F.expr(f"array({', '.join(map(number, columns))})")
     counts = (
-        rows.select(*by, F.posexplode(values).alias("place", "value"), _weight(weight).alias("n"))
+        cells(weighted(rows), columns, keep=[*by, WEIGHT])
         .where(F.col("value").isNotNull() | F.lit(keep_missing))
-        .groupBy("place", *by, "value")
-        .agg(F.sum("n").alias("n"))
+        .groupBy("column_no", *by, "value")
+        .agg(F.sum(WEIGHT).alias("n"))
     )
-    feature = F.lit(list(columns))[F.col("place")]
+    feature = F.lit(list(columns))[F.col("column_no")]
     return checkpoint(counts.select(feature.alias("feature"), *by, "value", "n"))
 
 
@@ -250,21 +248,17 @@ def approx_quantiles(
     )
 
 
-def correlation_matrix(
-    rows: DataFrame, columns: Sequence[str], weight: str | None = None
-) -> DataFrame:
+def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the Pearson correlation of every ordered pair of columns, over the complete rows.
 
     A pair with a constant column gets null. Two passes serve any number of columns: one finds the
     means, and one adds up the products of the distances from them.
     """
-    complete = checkpoint(
-        drop_incomplete(rows, columns).select(*columns, _weight(weight).alias("_weight"))
-    )
+    complete = checkpoint(weighted(drop_incomplete(rows, columns)).select(*columns, WEIGHT))
     names = [quoted(name) for name in columns]
     size, means, varies = complete.selectExpr(
-        "coalesce(sum(_weight), 0)",
-        f"array({', '.join(f'sum(double({c}) * _weight) / sum(_weight)' for c in names)})",
+        f"coalesce(sum({WEIGHT}), 0)",
+        f"array({', '.join(f'sum(double({c}) * {WEIGHT}) / sum({WEIGHT})' for c in names)})",
         f"array({', '.join(f'min({c}) < max({c})' for c in names)})",
     ).first()
     centre, width = np.array(means, dtype=float), len(columns)
@@ -273,7 +267,7 @@ def correlation_matrix(
         distances = batch[:, :-1] - centre
         return distances.T @ (distances * batch[:, -1:])
 
-    products = sum_over_batches(complete, weighted_products, width**2).reshape(width, width)
+    products = sum_over_batches(complete, weighted_products, (width, width))
     spread = np.sqrt(np.diag(products))
 
     def correlation(i: int, j: int) -> float | None:

@@ -7,6 +7,7 @@ from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import predict
 from creditmart.operators import drift
 from creditmart.operators.cleaning import feature_columns, on_dates
+from creditmart.operators.joins import WEIGHT
 from creditmart.plans.standard import MONTHS, WINDOW, StandardInputs
 
 BASELINE = (WINDOW.train_test_start, WINDOW.train_test_end)
@@ -14,9 +15,13 @@ BASELINE = (WINDOW.train_test_start, WINDOW.train_test_end)
 _MODEL_AND_PERIOD = ("model_name", "period")
 
 
+def _fitting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StandardInputs(spark, data_dir).weighted_modelling_rows().where("period = 'train_test'")
+
+
 def _scored_modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = StandardInputs(spark, data_dir)
-    return predict(inputs.modelling_rows(), inputs.models(), keep=["period", "label"])
+    return predict(inputs.weighted_modelling_rows(), inputs.models(), ["period", "label", WEIGHT])
 
 
 def _scored_labels(inputs: StandardInputs, models: list[TreeModel]) -> DataFrame:
@@ -37,33 +42,33 @@ def hard_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the clickstream features by how well each alone separates defaults from good loans."""
-    rows = StandardInputs(spark, data_dir).modelling_rows().where("period = 'train_test'")
+    rows = _fitting_rows(spark, data_dir)
     return evaluation.feature_auc_ranking(rows, feature_columns(rows))
 
 
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each clickstream feature's information value, in which missing values count too."""
-    rows = StandardInputs(spark, data_dir).modelling_rows().where("period = 'train_test'")
+    rows = _fitting_rows(spark, data_dir)
     return drift.information_value(rows, feature_columns(rows))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the production model's out-of-time AUC rests on each feature."""
     inputs = StandardInputs(spark, data_dir)
-    rows = inputs.modelling_rows().where("period = 'oot'")
+    rows = inputs.weighted_modelling_rows().where("period = 'oot'")
     return evaluation.feature_importance(rows, inputs.model())
 
 
 def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log loss of each stored model tree by tree."""
     inputs = StandardInputs(spark, data_dir)
-    return evaluation.boosting_losses(inputs.modelling_rows(), inputs.models())
+    return evaluation.boosting_losses(inputs.weighted_modelling_rows(), inputs.models())
 
 
 def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the level and slope of each stored model's scores and test the effect out of time."""
     inputs = StandardInputs(spark, data_dir)
-    return logistic.score_recalibration(inputs.modelling_rows(), inputs.models())
+    return logistic.score_recalibration(inputs.weighted_modelling_rows(), inputs.models())
 
 
 def monthly_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:

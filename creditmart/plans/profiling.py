@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from creditmart.operators import customers, profiling
 from creditmart.operators.cleaning import feature_columns, on_dates
-from creditmart.operators.joins import WEIGHT
 from creditmart.plans.standard import MONTHS, StandardInputs
 from creditmart.schemas import CLICKSTREAM_FEATURES
 
@@ -36,7 +35,7 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.frequencies(_gold(spark, data_dir), PROFILED, WEIGHT)
+    return profiling.frequencies(_gold(spark, data_dir), PROFILED)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_trimmed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the histogram of annual incomes without those above the 99th percentile."""
-    counts = profiling.frequencies(_gold(spark, data_dir), [INCOME], WEIGHT)
+    counts = profiling.frequencies(_gold(spark, data_dir), [INCOME])
     trimmed, cutoff = profiling.trim_frequencies(counts, INCOME)
     bins = profiling.histogram(trimmed).drop("feature")
     return bins.withColumn("cutoff", F.lit(cutoff).cast("double"))
@@ -67,12 +66,12 @@ def income_trimmed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the gold feature rows per occupation, most frequent first."""
-    return profiling.value_counts(_gold(spark, data_dir), "occupation", WEIGHT)
+    return profiling.value_counts(_gold(spark, data_dir), "occupation")
 
 
 def clickstream_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlations between the 20 clickstream means of the gold features."""
-    return profiling.correlation_matrix(_gold(spark, data_dir), CLICKSTREAM_MEANS, WEIGHT)
+    return profiling.correlation_matrix(_gold(spark, data_dir), CLICKSTREAM_MEANS)
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

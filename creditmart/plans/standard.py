@@ -8,7 +8,7 @@ from creditmart.dates import month_starts
 from creditmart.jobs.labels import store_labels
 from creditmart.ml.bank import TreeModel, load_model, load_models
 from creditmart.ml.scoring import predict
-from creditmart.ml.splits import TrainingWindow, modelling_rows
+from creditmart.ml.splits import TrainingWindow, modelling_rows, weighted_modelling_rows
 from creditmart.operators import customers
 from creditmart.operators.cleaning import between_dates, on_dates
 from creditmart.operators.labels import label_statements
@@ -63,6 +63,10 @@ class StandardInputs(RawSources):
         """The labels of the standard training window with their features and period."""
         return modelling_rows(self.labels(), self.clickstream(), WINDOW)
 
+    def weighted_modelling_rows(self) -> DataFrame:
+        """The modelling rows with equal labels pooled, which is enough for measuring models."""
+        return weighted_modelling_rows(self.labels(), self.clickstream(), WINDOW)
+
     def model(self) -> TreeModel:
         """The stored model in production."""
         return load_model(self.model_bank(), MODEL_NAME)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from creditmart.operators import drift, portfolio, profiling
+from creditmart.operators.joins import WEIGHT
 from creditmart.plans import portfolio as portfolio_plans
 from creditmart.plans import profiling as profiling_plans
 from creditmart.plans.portfolio_sql import EXACT_DISTINCT_BORROWERS
@@ -70,7 +71,7 @@ def test_weighted_quantiles_and_densities_match_numpy(spark, many_partitions):
     rows = [(round(chance.lognormvariate(0, 1), 2), chance.randint(1, 4)) for _ in range(2000)]
     rows += [(0.5, 2500), (900.0, 1)]
     values = np.repeat(*zip(*rows))
-    counts = profiling.frequencies(small_frame(spark, rows, "x double, w bigint"), ["x"], "w")
+    counts = profiling.frequencies(small_frame(spark, rows, f"x double, {WEIGHT} bigint"), ["x"])
 
     percentiles = [0, 1, 33, 50, 75, 99, 100]
     found = profiling.quantiles(counts, ["x"], percentiles).orderBy("pct").collect()

@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from creditmart.ml import metrics, splits
 from creditmart.operators import joins, ordering
 from creditmart.plans import labels, portfolio
+from creditmart.plans.standard import WINDOW
 from creditmart.session import small_frame
 from tests.support import bag, executed_plan
 
@@ -59,8 +61,17 @@ def test_every_join_of_a_chain_is_split(eager_skew_splits, hot, lookup):
 
 def test_join_weights_do_not_multiply_a_key_that_is_hot_in_both_tables(hot):
     weighted = joins.join_weights([hot, hot.withColumnRenamed("payload", "other")], "key")
-    size, weight = weighted.where("payload IS NOT NULL").agg(F.count("*"), F.sum("weight")).first()
-    assert (size, weight) == (30_000, 10_000**2 + 20_000)
+    first_table = weighted.where("payload IS NOT NULL")
+    assert first_table.agg(F.count("*"), F.sum(joins.WEIGHT)).first() == (30_000, 10**8 + 20_000)
+
+
+def test_models_are_measured_without_pairing_labels_and_features_of_a_hot_customer(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id", "'hot' AS customer_id", "DATE '2024-01-01' AS snapshot_date"
+    )
+    labelled, features = rows.selectExpr("*", "id % 2 AS label"), rows.selectExpr("*", "7 AS fe_1")
+    pooled = splits.weighted_modelling_rows(labelled, features, WINDOW)
+    assert metrics.roc_auc(pooled, "fe_1").first() == (2 * 10**10, 2 * 10**10, 0.5, 0.0)
 
 
 def test_a_large_group_of_copies_is_numbered_across_tasks(many_partitions, hot):
