@@ -7,6 +7,7 @@ a broadcast; Spark picks one when it finds a side small enough.
 """
 
 import math
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -41,10 +42,15 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     """Left-join to a table that may have hot keys of its own.
 
     Spark cannot split the right side of a left join, so the result is put together from the inner
-    join and the left rows without a partner.
+    join and the left rows whose key has no partner. One aggregation of both sides' keys finds them.
     """
-    unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+    # As a struct, a key with a null in it can be looked up too. It never has a partner.
+    key = F.struct(*keys).alias("_key")
+    can_match = reduce(operator.and_, [F.col(name).isNotNull() for name in keys])
+    sides = left.select(*keys, F.lit(False).alias("_offered")).union(right.select(*keys, can_match))
+    lonely = sides.groupBy(*keys).agg(F.bool_or("_offered").alias("_offered")).where("NOT _offered")
+    unmatched = skew_join(left.select("*", key), lonely.select(key), ["_key"], "left_semi")
+    return stack([skew_join(left, right, keys), unmatched.drop("_key")])
 
 
 def join_all(tables: Sequence[DataFrame], key: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(eager_skew_splits, hot,
     assert bag(joined) == bag(lookup.join(hot, "key", "left"))
 
 
+def test_a_hot_null_key_on_the_left_is_kept_and_split(eager_skew_splits, hot, lookup):
+    left, right = (rows.withColumn("key", F.expr("nullif(key, 0)")) for rows in (hot, lookup))
+    joined = joins.left_join_many(left, right, ["key"])
+    assert "skew=true" in executed_plan(joined)
+    assert bag(joined) == bag(left.join(right, "key", "left"))
+
+
 def test_every_join_of_a_chain_is_split(eager_skew_splits, hot, lookup):
     chain = joins.join_all([hot, lookup, lookup.withColumnRenamed("n", "m")], "key")
     assert executed_plan(chain).count("skew=true") == 2
