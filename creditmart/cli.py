@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each job, and ``plan`` for the ready-made reports."""
+"""The command line: a subcommand for each job, for reports and for the ready-made plans."""
 
 import argparse
 import itertools
@@ -24,7 +24,8 @@ from creditmart.jobs import (
     scoring,
     training,
 )
-from creditmart.jobs.reporting import log
+from creditmart.jobs.reports import REPORTS, Reports
+from creditmart.jobs.run_log import log
 from creditmart.ml.bank import load_models
 from creditmart.ml.search import MEASURES
 from creditmart.ml.splits import DRAW, TRAIN_SHARE, TrainingWindow
@@ -80,6 +81,11 @@ _OPTIONS = {
         "--every": {"help": "keep running at this interval, e.g. '5 minutes'; default: catch up"},
     },
     "second_inbox": {"--clickstream-inbox": {"required": True}},
+    "report": {
+        "name": {"choices": REPORTS},
+        "--model": {"help": "the model, for reports on predictions"},
+        "--baseline": {"nargs": 2, "help": "first and last day to measure drift from", **_DAY},
+    },
     "plan": {"name": {"choices": PLANS, "metavar": "NAME", "help": "see the command 'plans'"}},
     "output": {
         "--output": {"help": "new folder for the whole result; default: show the first rows"},
@@ -358,6 +364,13 @@ def _stream_training_rows(call: _Call):
     )
 
 
+@_command("report", "mart", "range", "definition", "output")
+def _report(call: _Call):
+    """Report on the stored loans, features or predictions."""
+    reports = Reports(call.mart, *call.range, call.args.model, call.args.baseline, call.definition)
+    return REPORTS[call.args.name](reports)
+
+
 @_command("plan", "input", "output")
 def _plan(call: _Call):
     """Run a ready-made job or report with the standard parameters."""

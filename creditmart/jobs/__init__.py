@@ -1 +1 @@
-"""Batch jobs that write to a datamart. Every job can be run again without harm."""
+"""Batch jobs that fill a datamart or report on it. Every job can be run again without harm."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.jobs.reporting import log
+from creditmart.jobs.run_log import log
 from creditmart.operators import corrections as rules
 from creditmart.operators.cleaning import distinct_dates, on_dates
 from creditmart.scratch import cached

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike
-from creditmart.jobs.reporting import log
+from creditmart.jobs.run_log import log
 from creditmart.operators import customers
 from creditmart.operators.audits import table_summary
 from creditmart.operators.cleaning import between_dates, is_dated

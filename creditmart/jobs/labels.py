@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike, as_date, month_starts
 from creditmart.functions.stats import total
-from creditmart.jobs.reporting import log, rows_per_date
+from creditmart.jobs.run_log import log, rows_per_date
 from creditmart.operators.cleaning import distinct_dates, on_dates, tag_rows
 from creditmart.operators.corrections import apply_winners, valid_corrections, winning_corrections
 from creditmart.operators.joins import stack

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike, as_date, month_starts
-from creditmart.jobs.reporting import rows_per_date
+from creditmart.jobs.run_log import rows_per_date
 from creditmart.ml.bank import load_models
 from creditmart.ml.scoring import predict
 from creditmart.operators.cleaning import tag_rows

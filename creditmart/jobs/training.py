@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.jobs.labels import read_labels
-from creditmart.jobs.reporting import log
+from creditmart.jobs.run_log import log
 from creditmart.ml import splits
 from creditmart.ml.bank import load_model
 from creditmart.ml.boosting import STANDARD_TREES, FittedTrees, TreeSettings, fit_boosted_trees

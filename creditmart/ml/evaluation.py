@@ -94,6 +94,15 @@ def score_labels(labels: DataFrame, features: DataFrame, models: Sequence[TreeMo
     return margins.withColumn("score", sigmoid(F.col("margin"))).drop("margin")
 
 
+def match_predictions(labels: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Give the score counts of :func:`score_labels` from stored predictions instead of features."""
+    keys = ["customer_id", "snapshot_date"]
+    greatest = predictions.groupBy(*keys, "model_name").agg(
+        F.max("model_predictions").alias("score")
+    )
+    return greatest.join(metrics.label_counts(labels, keys), keys).drop("customer_id")
+
+
 def monthly_performance(counts: DataFrame) -> DataFrame:
     """Compare the models in :func:`score_labels` month by month."""
     by = ["model_name", "snapshot_date"]

@@ -37,6 +37,8 @@ UNKNOWN_MIN_AMOUNT = "NM"
 COUNTS = ("num_bank_accounts", "num_of_loan", "delay_from_due_date", "num_of_delayed_payment")
 AGE_RANGE = (0, 122)
 
+SEGMENTS = ("occupation", "credit_mix", "payment_behaviour", "payment_of_min_amount")
+
 # The later profile wins; the other columns only break ties.
 _PROFILE_ORDER = ("snapshot_date", "age", "occupation", "full_name", "ssn")
 
@@ -140,7 +142,7 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def default_rate_by_segment(
-    labels: DataFrame, features: DataFrame, dimensions: Sequence[str]
+    labels: DataFrame, features: DataFrame, dimensions: Sequence[str] = SEGMENTS
 ) -> DataFrame:
     """Compare default rates across the values of the categorical columns in ``dimensions``.
 

@@ -27,8 +27,6 @@ PROFILED = (
     *CLICKSTREAM_MEANS,
 )
 
-SEGMENTS = ("occupation", "credit_mix", "payment_behaviour", "payment_of_min_amount")
-
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.weighted_gold_features(*StandardInputs(spark, data_dir).silver_customers())
@@ -77,7 +75,7 @@ def clickstream_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare default rates across occupations, credit mixes and payment habits."""
     inputs = StandardInputs(spark, data_dir)
-    return customers.default_rate_by_segment(inputs.labels(), _gold(spark, data_dir), SEGMENTS)
+    return customers.default_rate_by_segment(inputs.labels(), _gold(spark, data_dir))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from creditmart.plans.features_sql import GOLD_FEATURES
 from creditmart.plans.labels_sql import GOLD_LABELS
-from creditmart.plans.profiling import CLICKSTREAM_MEANS, PROFILED, SEGMENTS
+from creditmart.plans.profiling import CLICKSTREAM_MEANS, PROFILED
 
 
 def cells(rows: str, columns: list[str]) -> str:
@@ -113,5 +113,5 @@ DEFAULT_RATE_BY_SEGMENT = " UNION ALL ".join(
     FROM ({GOLD_LABELS})
     LEFT JOIN (SELECT DISTINCT customer_id, {name} FROM ({GOLD_FEATURES})) USING (customer_id)
     GROUP BY {name}"""
-    for name in SEGMENTS
+    for name in ("occupation", "credit_mix", "payment_behaviour", "payment_of_min_amount")
 )

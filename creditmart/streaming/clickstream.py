@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.dates import DateLike
-from creditmart.jobs.reporting import log
+from creditmart.jobs.run_log import log
 from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import has_model, predict_with_newest
 from creditmart.ml.splits import join_labels_features

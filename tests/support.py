@@ -1,5 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
+import importlib
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -10,9 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditmart.plans.catalog import PLANS
 from creditmart.session import small_frame
 from creditmart.sources.raw import SCHEMAS
 
+# The SQL that lies beside a plan, by the name of the plan.
+STATEMENTS = {
+    name: sql
+    for name, plan in PLANS.items()
+    if (sql := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None))
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -51,7 +60,8 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [f"{value:.6e}" for value in floats], [f"{value:.16e}" for value in floats]
 
 
 def _close(left: object, right: object) -> bool:

@@ -1,16 +1,18 @@
 """The command line, run inside the test session."""
 
 import shlex
+from datetime import date
 
 import pytest
 
-from creditmart import cli
+from creditmart import cli, schemas
 from creditmart.jobs.labels import read_labels
 from creditmart.operators.cleaning import between_dates
 from creditmart.plans.catalog import PLANS
 from creditmart.plans.standard import MODEL_NAME
-from creditmart.sources.csv_files import read_csv
-from tests.support import bag
+from creditmart.sources.csv_files import read_csv, write_csv
+from tests.odd_rows import clicks, correction, statement
+from tests.support import bag, frame
 
 
 @pytest.fixture
@@ -43,6 +45,63 @@ def test_a_plan_is_exported_but_never_over_an_existing_folder(spark, run, small_
         run(line)
 
 
+def test_the_remaining_batch_commands_fill_their_tables(run, messy_dir, mart, tmp_path, capsys):
+    (tmp_path / "north.csv").write_text("a,,,,,,,,,,2024-03-01")
+    both, march = f"--input {messy_dir} --mart {mart.root}", "--start 2024-03-01 --end 2024-03-31"
+    for line, table in {
+        f"backfill-labels {both} {march}": mart.labels,
+        f"resume-backfill {both} {march}": mart.finished_months,
+        f"rerun-corrected {both} {march} --mob 3 6": mart.labels,
+        f"merge-corrections {both} --batch a": mart.corrected_loans,
+        f"land-exports --mart {mart.root} --files {tmp_path}/*.csv --batch a": mart.branch_loans,
+        f"land-customers {both} {march} --tables attributes": mart.bronze_customers["attributes"],
+        f"refine-customers --mart {mart.root} --tables attributes": (
+            mart.silver_customers["attributes"]
+        ),
+        f"build-features {both} {march}": mart.gold_features,
+        f"quarantine-customers {both} {march}": mart.rejected_customers["financials"],
+        f"upsert-profiles {both} {march}": mart.customer_profiles,
+        f"load-clickstream {both} {march}": mart.clickstream_moments,
+    }.items():
+        run(line)
+        assert table.read().count() > 0, line
+    capsys.readouterr()
+    for line, column in {
+        f"preview-labels --mart {mart.root}": "store_rows",
+        f"training-set {both} --date 2024-09-01": "split",
+        f"report portfolio_delinquency --mart {mart.root} {march}": "loan_share",
+    }.items():
+        run(line)
+        assert column in capsys.readouterr().out, line
+
+
+def test_the_stream_commands_fill_their_tables(spark, run, messy_dir, mart, tmp_path):
+    day = date(2024, 3, 1)
+    arrivals = {
+        "loans": frame(spark, [statement("a", day, overdue_amt=300.0)], schemas.LOANS),
+        "clicks": frame(spark, [clicks(snapshot_date=day)], schemas.CLICKSTREAM),
+        "late": frame(spark, [correction(1, 1, "upsert")], schemas.CORRECTIONS),
+    }
+    for name, rows in arrivals.items():
+        rows.write.parquet(str(tmp_path / name))
+    write_csv(arrivals["loans"], str(tmp_path), "lines")
+    months = f"--start {day} --end {day}"
+    for line, table in {
+        "exports --inbox {}/lines.csv": mart.branch_loans,
+        "corrections --inbox {}/late": mart.corrected_loans,
+        "labels --inbox {}/loans " + months: mart.live_labels,
+        "bad-rates --inbox {}/loans " + months: mart.live_bad_rates,
+        "first-defaults --inbox {}/loans " + months: mart.live_first_defaults,
+        "clickstream-stats --inbox {}/clicks": mart.live_clickstream_stats,
+        "scoring --inbox {}/clicks --bank " + messy_dir: mart.live_predictions,
+        "training-rows --inbox {0}/loans --clickstream-inbox {0}/clicks " + months: (
+            mart.live_training_rows
+        ),
+    }.items():
+        run(f"stream-{line.format(tmp_path)} --mart {mart.root}")
+        assert table.read().count() == 1, line
+
+
 def test_wrong_dates_are_refused(run, mart):
     with pytest.raises(SystemExit):
         run(f"refine-loans --mart {mart.root} --date 2023-02-30")

@@ -1,6 +1,5 @@
 """Every plan whose result SQL can state gives that result, on inputs full of odd rows."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,13 +8,7 @@ import pytest
 
 from creditmart.plans.catalog import PLANS
 from creditmart.sources import raw
-from tests.support import assert_matches_sql
-
-STATEMENTS = {
-    name: sql
-    for name, plan in PLANS.items()
-    if (sql := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None))
-}
+from tests.support import STATEMENTS, assert_matches_sql
 
 # Plans that owe a result of a fixed shape, or stored tables, even when there are no rows.
 NEED_NO_ROWS = (
