@@ -68,7 +68,7 @@ def rescore_with_stored(
     fitted: FittedTrees, rows: DataFrame, mart: Datamart, version: str
 ) -> DataFrame:
     """Score rows with the fitted model and with its stored copy, and fail if the two differ."""
-    stored = load_model(mart.model_bank.read(), version)
+    stored = load_model(mart.model_bank.read(model_name=[version]), version)
     kept = [*splits.IDS, "label", "score_before"]
     both = predict(fitted.predict(rows, "score_before"), [stored], kept)
     both = checkpoint(both.withColumnRenamed("model_predictions", "score_after"))
@@ -105,6 +105,16 @@ def _measure(fitted: FittedTrees, rows: DataFrame, window: TrainingWindow) -> di
     return record
 
 
+def _store_and_confirm(
+    fitted: FittedTrees, rows: DataFrame, mart: Datamart, window: TrainingWindow
+) -> None:
+    store_model(fitted, mart, window)
+    rescored = rescore_with_stored(fitted, rows.where("split = 'oot'"), mart, window.model_version)
+    aucs = [row.auc or 0.0 for row in auc_before_and_after(rescored).collect()]
+    if aucs and max(aucs) - min(aucs) > AUC_TOLERANCE:
+        raise RuntimeError(f"storing {window.model_version} changed its AUC: {aucs}")
+
+
 def register_model(
     fitted: FittedTrees, rows: DataFrame, mart: Datamart, window: TrainingWindow
 ) -> DataFrame:
@@ -112,12 +122,14 @@ def register_model(
 
     The record is written last, once the stored copy has shown the same out-of-time AUC.
     """
-    version, record = window.model_version, _measure(fitted, rows, window)
-    store_model(fitted, mart, window)
-    rescored = rescore_with_stored(fitted, rows.where("split = 'oot'"), mart, version)
-    aucs = [row.auc or 0.0 for row in auc_before_and_after(rescored).collect()]
-    if aucs and max(aucs) - min(aucs) > AUC_TOLERANCE:
-        raise RuntimeError(f"the fitted and the stored {version} have different AUCs: {aucs}")
+    version = window.model_version
+    record, _ = concurrently(
+        mart.spark,
+        [
+            partial(_measure, fitted, rows, window),
+            partial(_store_and_confirm, fitted, rows, mart, window),
+        ],
+    )
     log.info("registered %s", record)
     entry = small_frame(mart.spark, [record.values()], MODEL_REGISTRY)
     mart.model_registry.replace(entry, clustered=True, model_version=[version])

@@ -98,23 +98,21 @@ def cross_validate(
     MLlib's ``CrossValidator`` reports a single measure, from a job per fit.
     """
     fold, sizes = F.col("fold"), _fold_sizes(train.rows, folds)
-    remainders = [
-        replace(train, rows=train.rows.where(fold != held_out), size=train.size - sizes[held_out])
-        for held_out in range(folds)
+
+    def fit(settings: TreeSettings, held_out: int) -> FittedTrees:
+        rest, size = train.rows.where(fold != held_out), train.size - sizes[held_out]
+        return replace(train, rows=rest, size=size).fit(settings)
+
+    # The longest fits start first, so that none of them is left to run alone at the end.
+    by_length = sorted(candidates, key=lambda settings: -settings.n_trees * settings.max_depth)
+    runs = list(itertools.product(by_length, range(folds)))
+    done = concurrently(train.rows.sparkSession, [partial(fit, *r) for r in runs], parallel_fits)
+    fits = dict(zip(runs, done))
+    held_out_scores = [
+        _held_out_scores(train.rows.where(fold == no), [fits[each, no] for each in candidates])
+        for no in range(folds)
     ]
-    fits = concurrently(
-        train.rows.sparkSession,
-        [partial(rows.fit, settings) for rows in remainders for settings in candidates],
-        parallel_fits,
-    )
-    scored = checkpoint(
-        stack(
-            [
-                _held_out_scores(train.rows.where(fold == held_out), fold_fits)
-                for held_out, fold_fits in enumerate(itertools.batched(fits, len(candidates)))
-            ]
-        )
-    )
+    scored = checkpoint(stack(held_out_scores))
     by = ["candidate", "fold"]
     # One row per fit.
     measured = confusion(scored, "score", by).join(roc_auc(scored, "score", by), by).collect()
@@ -135,7 +133,7 @@ def random_search(
     measure: str = "cv_hard_auc",
     folds: int = 3,
     space: Mapping[str, Sequence] = SEARCH_SPACE,
-    parallel_fits: int = 8,
+    parallel_fits: int = 12,
 ) -> SearchResult:
     """Cross-validate drawn settings on the same stratified folds and refit the best.
 

@@ -33,6 +33,9 @@ def skew_join(
     shuffles of its own, which a neighbouring aggregation or join on the same keys would otherwise
     share and thereby pin. It also lets the sort compare integers instead of similar strings.
     """
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise ValueError(f"{key} must have the same type on both sides of a join")
     route = F.xxhash64(*keys)
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")

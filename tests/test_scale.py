@@ -61,6 +61,11 @@ def test_a_hot_null_key_on_the_left_is_kept_and_split(eager_skew_splits, hot, lo
     assert bag(joined) == bag(left.join(right, "key", "left"))
 
 
+def test_keys_that_would_hash_differently_are_refused(hot, lookup):
+    with pytest.raises(ValueError, match="same type"):
+        joins.skew_join(hot, lookup.selectExpr("int(key) AS key"), ["key"])
+
+
 def test_every_join_of_a_chain_is_split(eager_skew_splits, hot, lookup):
     chain = joins.join_all([hot, lookup, lookup.withColumnRenamed("n", "m")], "key")
     assert executed_plan(chain).count("skew=true") == 2
