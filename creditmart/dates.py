@@ -2,6 +2,7 @@
 
 import calendar
 import re
+from collections.abc import Iterable
 from datetime import date, datetime
 
 DateLike = date | str
@@ -19,6 +20,11 @@ def as_date(value: DateLike) -> date:
     raise ValueError(f"{value!r} is not a date written YYYY-MM-DD")
 
 
+def as_dates(values: Iterable[DateLike]) -> list[date]:
+    """Return the distinct dates among ``values``, in order."""
+    return sorted({as_date(value) for value in values})
+
+
 def add_months(day: date, months: int) -> date:
     """Move ``day`` by calendar months, stopping at the end of a shorter month."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.dates import DateLike, as_date, month_starts
+from creditmart.dates import DateLike, as_dates, month_starts
 from creditmart.functions.stats import total
 from creditmart.jobs.run_log import log, rows_per_date
 from creditmart.operators.cleaning import distinct_dates, on_dates, tag_rows
@@ -27,18 +27,22 @@ from creditmart.sources.datamart import Datamart
 
 def land_loans(source: DataFrame, mart: Datamart, dates: Iterable[DateLike]) -> dict[date, int]:
     """Copy the statements of the given dates, unchanged, into bronze. Returns the row counts."""
-    days = [as_date(day) for day in dates]
+    days = as_dates(dates)
     mart.bronze_loans.replace(source, snapshot_date=days)
     return rows_per_date(mart.bronze_loans, snapshot_date=days)
 
 
 def refine_loans(mart: Datamart, dates: Iterable[DateLike]) -> dict[date, int]:
     """Build the silver loans of the given dates from bronze. Returns the row counts."""
-    days = [as_date(day) for day in dates]
+    days = as_dates(dates)
+    _store_silver(mart, days)
+    return rows_per_date(mart.silver_loans, snapshot_date=days)
+
+
+def _store_silver(mart: Datamart, days: Sequence[date]) -> None:
     mart.bronze_loans.check_columns(snapshot_date=days)
     refined = silver_loans(mart.bronze_loans.read(snapshot_date=days))
     mart.silver_loans.replace(refined, clustered=True, snapshot_date=days)
-    return rows_per_date(mart.silver_loans, snapshot_date=days)
 
 
 def store_labels(
@@ -51,7 +55,7 @@ def store_labels(
     """Label silver rows and replace these definitions and dates in the label store."""
     labels = tag_rows(default_labels(loans, definitions), written_by=run)
     names = [definition.name for definition in definitions]
-    mart.labels.replace(labels, label_def=names, snapshot_date=[as_date(day) for day in dates])
+    mart.labels.replace(labels, label_def=names, snapshot_date=as_dates(dates))
 
 
 def label_loans(
@@ -61,7 +65,7 @@ def label_loans(
     run: str | None = None,
 ) -> None:
     """Build the labels of the given dates and definitions from the silver store."""
-    days = [as_date(day) for day in dates]
+    days = as_dates(dates)
     store_labels(mart.silver_loans.read(snapshot_date=days), mart, days, definitions, run)
 
 
@@ -73,9 +77,11 @@ def run_layers(
     run: str | None = None,
 ) -> None:
     """Take the given dates from the source through bronze and silver to the label store."""
-    land_loans(source, mart, dates)
-    refine_loans(mart, dates)
-    label_loans(mart, dates, definitions, run)
+    days = as_dates(dates)
+    mart.bronze_loans.replace(source, snapshot_date=days)
+    _store_silver(mart, days)
+    label_loans(mart, days, definitions, run)
+    log.info("stored bronze, silver and labels for %d dates", len(days))
 
 
 def backfill_labels(

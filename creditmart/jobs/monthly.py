@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.dates import DateLike, as_date
+from creditmart.dates import DateLike, as_date, as_dates
 from creditmart.jobs.labels import read_labels, run_layers
 from creditmart.jobs.scoring import read_predictions, score_dates
 from creditmart.operators.joins import stack
@@ -24,7 +24,7 @@ def run_months(
     definition: LabelDefinition = STANDARD_LABEL,
 ) -> None:
     """Label and score the given firsts of month, side by side. Other dates are left alone."""
-    days = [as_date(month) for month in months]
+    days = as_dates(months)
     if any(day.day != 1 for day in days):
         raise ValueError("the monthly routine takes only firsts of month")
     loans, clickstream = sources.loans(), sources.clickstream()

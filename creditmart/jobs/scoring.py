@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.dates import DateLike, as_date, month_starts
+from creditmart.dates import DateLike, as_dates, month_starts
 from creditmart.jobs.run_log import rows_per_date
 from creditmart.ml.bank import load_models
 from creditmart.ml.scoring import predict
@@ -27,7 +27,7 @@ def score_dates(
 
     Exactly these models and dates are replaced in the store. Returns the row counts.
     """
-    days, models = [as_date(day) for day in dates], load_models(bank, model_names)
+    days, models = as_dates(dates), load_models(bank, model_names)
     partitions = {"model_name": [model.name for model in models], "snapshot_date": days}
     mart.predictions.replace(tag_rows(predict(features, models), written_by=run), **partitions)
     return rows_per_date(mart.predictions, **partitions)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from creditmart.dates import DateLike, as_date
+from creditmart.dates import DateLike, as_date, as_dates
 from creditmart.functions import text
 from creditmart.functions.sql_text import number, quoted
 from creditmart.schemas import DOUBLE, FEATURE_PREFIX, FLOAT, TEXT
@@ -58,7 +58,7 @@ def cast_remaining(rows: DataFrame, data_type: DataType, keep: Sequence[str]) ->
 
 def on_dates(rows: DataFrame, dates: Iterable[DateLike]) -> DataFrame:
     """Keep the rows of the given snapshot dates."""
-    return rows.where(F.col("snapshot_date").isin([as_date(day) for day in dates]))
+    return rows.where(F.col("snapshot_date").isin(as_dates(dates)))
 
 
 def distinct_dates(rows: DataFrame) -> list[date]:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creditmart.dates import DateLike, as_date
+from creditmart.dates import DateLike, as_date, as_dates
 from creditmart.functions.delinquency import BUCKETS, DEFAULT_DPD, dpd_bucket, is_bad
 from creditmart.functions.stats import total
 from creditmart.operators.cleaning import on_dates
@@ -144,7 +144,7 @@ def first_defaults(
     A loan's state is a minimum, a maximum and one bit per month, all packed into integers. It has a
     fixed size and ignores order and repeats, so this works on a stream as it does on a table.
     """
-    days = sorted({as_date(month) for month in months})
+    days = as_dates(months)
     calendar, bad = F.lit(days).cast("array<date>"), is_bad(dpd)
     month = F.array_position(calendar, F.col("snapshot_date")) - 1
     # The least of these is the earliest bad month and, within it, the greatest dpd.

@@ -72,17 +72,17 @@ def test_rewriting_one_definition_leaves_the_others(messy, mart):
     assert bag(labels.read_labels(mart)) == bag(on_dates(messy.labels(), QUARTER))
 
 
-@pytest.mark.parametrize("last_step", ["land_loans", "label_loans"])
-def test_a_stopped_backfill_resumes_where_it_was(messy, mart, monkeypatch, last_step):
-    step, calls = getattr(labels, last_step), []
+@pytest.mark.parametrize("last_layer", ["bronze_loans", "silver_loans", "labels"])
+def test_a_stopped_backfill_resumes_where_it_was(messy, mart, monkeypatch, last_layer):
+    replace = PartitionedTable.replace
 
-    def stop_in_second_month(*args):
-        calls.append(step(*args))
-        if len(calls) == 2:
+    def stop_in_august(table, rows, **options):
+        replace(table, rows, **options)
+        if table is getattr(mart, last_layer) and options["snapshot_date"] == [AUGUST]:
             raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(labels, last_step, stop_in_second_month)
+        patch.setattr(PartitionedTable, "replace", stop_in_august)
         labels.resume_backfill(messy.loans(), mart, JULY, SEPTEMBER, run="a", months_per_step=1)
     finished = {path for path in data_files(mart.root) if str(JULY) in str(path)}
 
