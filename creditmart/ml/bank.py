@@ -71,7 +71,7 @@ class TreeModel:
         numbers = {node[:2] for node in self.nodes if None not in node[:2]}
         self._require(len(numbers) == len(self.nodes), "its nodes are not numbered uniquely")
         for tree_no in self.trees:
-            self._check_branch(tree_no, 0, seen=set(), depth=0)
+            self._check_tree(tree_no)
 
     @property
     def features(self) -> list[str]:
@@ -105,19 +105,25 @@ class TreeModel:
         row = (self.name, self.train_date, self.base_margin, scaler, nodes)
         return small_frame(spark, [row], MODEL_BANK)
 
-    def _check_branch(self, tree_no: int, node_no: int | None, seen: set[int], depth: int) -> None:
+    def _check_tree(self, tree_no: int) -> None:
+        """Follow all ways from the root, level by level, until each has reached a leaf."""
+        level, depth = [0], 0
+        while level:
+            bounded = depth <= MAX_DEPTH and len(level) <= MAX_NODES
+            self._require(bounded, f"tree {tree_no} loops or is too large")
+            level = [child for node_no in level for child in self._children(tree_no, node_no)]
+            depth += 1
+
+    def _children(self, tree_no: int, node_no: int | None) -> set[int | None]:
         node, place = self.trees[tree_no].get(node_no), f"node {node_no} of tree {tree_no}"
         self._require(node is not None, f"{place} does not exist")
-        self._require(node_no not in seen, f"{place} is reached in more than one way")
-        self._require(depth <= MAX_DEPTH, f"{place} lies deeper than {MAX_DEPTH} levels")
         if node.leaf_value is not None:
             self._require(_finite(node.leaf_value), f"{place} has no usable value")
-            return
-        seen.add(node_no)
+            return set()
         self._require(node.feature in self.features, f"{place} splits on an unknown feature")
-        self._require(_finite(node.threshold), f"{place} has no usable threshold")
-        for child in {node.low_node, node.high_node, node.missing_node}:
-            self._check_branch(tree_no, child, seen, depth + 1)
+        has_threshold = node.threshold is not None and not math.isnan(node.threshold)
+        self._require(has_threshold, f"{place} has no threshold")
+        return {node.low_node, node.high_node, node.missing_node}
 
     def _require(self, condition: bool, problem: str) -> None:
         if not condition:

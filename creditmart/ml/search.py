@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -12,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.ml.boosting import FittedTrees, TrainRows, TreeSettings, with_probability
-from creditmart.ml.metrics import confusion, roc_auc
+from creditmart.ml.metrics import roc_auc
 from creditmart.ml.splits import stratified_folds
 from creditmart.operators.joins import stack
-from creditmart.scratch import checkpoint
 from creditmart.session import concurrently, small_frame
 
 SEARCH_SEED = 42
@@ -90,6 +90,18 @@ def _held_out_scores(rows: DataFrame, fits: Sequence[FittedTrees]) -> DataFrame:
     return rows.select("fold", "label", F.posexplode(F.array(*names)).alias("candidate", "score"))
 
 
+def _mean_aucs(scored: DataFrame) -> dict[tuple[int, str], float]:
+    """Average the held-out AUCs over the folds, by candidate and measure."""
+    score = F.col("score")
+    both = scored.withColumns({"cv_hard_auc": (score > 0.5).cast("double"), "cv_auc": score})
+    long = both.unpivot(["candidate", "fold", "label"], list(MEASURES), "measure", "score")
+    per_fold = defaultdict(list)
+    # Two rows per fit.
+    for row in roc_auc(long, "score", ["candidate", "measure", "fold"]).collect():
+        per_fold[row.candidate, row.measure].append(row.auc)
+    return {key: statistics.fmean(aucs) for key, aucs in per_fold.items()}
+
+
 def cross_validate(
     train: TrainRows, candidates: Sequence[TreeSettings], folds: int, parallel_fits: int
 ) -> list[Trial]:
@@ -112,16 +124,9 @@ def cross_validate(
         _held_out_scores(train.rows.where(fold == no), [fits[each, no] for each in candidates])
         for no in range(folds)
     ]
-    scored = checkpoint(stack(held_out_scores))
-    by = ["candidate", "fold"]
-    # One row per fit.
-    measured = confusion(scored, "score", by).join(roc_auc(scored, "score", by), by).collect()
-
-    def mean(candidate: int, measure: str) -> float:
-        return statistics.fmean(row[measure] for row in measured if row.candidate == candidate)
-
+    means = _mean_aucs(stack(held_out_scores))
     return [
-        Trial(settings, mean(candidate, "hard_auc"), mean(candidate, "auc"))
+        Trial(settings, *[means[candidate, measure] for measure in MEASURES])
         for candidate, settings in enumerate(candidates)
     ]
 

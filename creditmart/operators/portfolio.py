@@ -1,6 +1,6 @@
 """Reports on the loan book, from silver loan rows.
 
-Every report first reduces the statements to one row per loan and month. That makes repeated rows
+Every report first reduces the statements to at most one row per loan and month. That makes repeats
 harmless, and it leaves each loan's window with no more rows than there are months.
 """
 

@@ -32,6 +32,14 @@ def test_the_threshold_goes_high_and_missing_values_their_own_way(spark, missing
     assert found == {"below": -0.5, "on": 1.5, "null": margin, "nan": margin}
 
 
+def test_splits_may_share_a_leaf_and_split_on_presence_alone(spark):
+    present_or_not = Node(0, 0, "x", math.inf, low_node=4, high_node=1, missing_node=1)
+    model = replace(MODEL, nodes=(present_or_not, ROOT._replace(node_no=4), *LEAVES))
+    rows = small_frame(spark, [("low", JAN, 0.0), ("high", JAN, 99.0), ("null", JAN, None)], ROWS)
+    found = dict(with_margins(rows, [model]).select("customer_id", "margin_0").collect())
+    assert found == {"low": -0.5, "high": 1.5, "null": -0.5}
+
+
 def test_a_model_of_a_thousand_trees_can_be_scored(spark):
     leaves = [leaf._replace(leaf_value=leaf.leaf_value / 1000) for leaf in LEAVES]
     nodes = tuple(node._replace(tree_no=no) for no in range(1000) for node in (ROOT, *leaves))
