@@ -20,8 +20,8 @@ SEED = 88
 TRAIN_SHARE = 0.8
 PERIODS = ("train_test", "oot")
 
-_MATCH_ON = ("customer_id", "snapshot_date")
-IDS = ("loan_id", *_MATCH_ON)
+MATCH_ON = ("customer_id", "snapshot_date")
+IDS = ("loan_id", *MATCH_ON)
 
 # A row's place in a seeded shuffle. It also gives model fitting a repeatable order.
 DRAW = "draw_no"
@@ -82,7 +82,7 @@ def join_labels_features(labels: DataFrame, features: DataFrame) -> DataFrame:
     from the label's month, not from the start of the loan, so they suit scoring a running book but
     not deciding on applications.
     """
-    joined = left_join_many(labels, select_features(features, _MATCH_ON), _MATCH_ON)
+    joined = left_join_many(labels, select_features(features, MATCH_ON), MATCH_ON)
     return joined.select(*IDS, "label", "label_def", *feature_columns(features))
 
 
@@ -99,9 +99,9 @@ def weighted_modelling_rows(
     Equal labels of one customer and date are pooled into one weighted row. A feature row then
     appears at most twice, however many loans its customer has.
     """
-    pooled = labels.groupBy(*_MATCH_ON, "label").agg(F.count("*").alias(WEIGHT))
-    offered = select_features(window.take(features), _MATCH_ON)
-    return out_of_time_split(left_join_many(pooled, offered, _MATCH_ON), window)
+    pooled = labels.groupBy(*MATCH_ON, "label").agg(F.count("*").alias(WEIGHT))
+    offered = select_features(window.take(features), MATCH_ON)
+    return out_of_time_split(left_join_many(pooled, offered, MATCH_ON), window)
 
 
 def shuffle(rows: DataFrame, strata: Sequence[Column | str] = (), seed: int = SEED) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditmart.functions.text import to_number, without_suffix
 from creditmart.functions.wide import compiled_apart
 from creditmart.operators import cleaning
-from creditmart.operators.joins import join_all, join_weights, left_join_many
+from creditmart.operators.joins import join_weights, left_join_many, salted_join, skew_join
 from creditmart.schemas import (
     ATTRIBUTES,
     DOUBLE,
@@ -106,8 +106,8 @@ def gold_features(financials: DataFrame, attributes: DataFrame, stats: DataFrame
     combination. The table has no date and its clickstream statistics span all months, so a model
     trained on it sees the future; ``operators.point_in_time`` avoids that.
     """
-    tables = [table.drop(*NOT_FEATURES) for table in (financials, attributes, stats)]
-    return join_all(tables, "customer_id")
+    described = skew_join(attributes.drop(*NOT_FEATURES), stats, ["customer_id"])
+    return salted_join(financials.drop(*NOT_FEATURES), described, ["customer_id"])
 
 
 def weighted_gold_features(

@@ -14,10 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.scratch import checkpoint
+
 # A row with this column stands for that many equal rows. Profiles and model measures honour it, so
 # they can describe a join in which repeated keys multiply without that join ever being built.
 WEIGHT = "row_weight"
 
+# With this few rows on one side, a key's pairs stay in proportion to the inputs.
+_HARMLESS_REPEATS = 4
+_MAX_TASKS = 100_000
+
 
 def weighted(rows: DataFrame) -> DataFrame:
     """Give the rows a weight of 1 unless they have one."""
@@ -56,9 +62,36 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return stack([skew_join(left, right, keys), unmatched.drop("_key")])
 
 
-def join_all(tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """Inner-join tables on one key. Repeated keys multiply, and null keys match nothing."""
-    return reduce(lambda left, right: skew_join(left, right, [key]), tables)
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1000
+) -> DataFrame:
+    """Inner-join tables that may both repeat a key many times, where every pair is owed.
+
+    Adaptive execution goes by the size of the inputs and so overlooks a key whose few thousand rows
+    on each side make millions of pairs. The keys are counted first. The pairs of such a key are cut
+    into tiles of about ``tile`` by ``tile`` rows, which are spread over tasks.
+    """
+    left_sizes = left.groupBy(*keys).agg(F.count("*").alias("_left"))
+    right_sizes = right.groupBy(*keys).agg(F.count("*").alias("_right"))
+    pairs = F.col("_left").cast("double") * F.col("_right")
+    multiplies = (pairs > tile**2) & (F.least("_left", "_right") > _HARMLESS_REPEATS)
+    crowded = checkpoint(left_sizes.join(right_sizes, list(keys)).where(multiplies))
+    tiles = crowded.agg(F.ceil(F.sum(pairs) / tile**2)).first()[0]
+    if not tiles:
+        return skew_join(left, right, keys)
+    grid = crowded.withColumns({side: F.ceil(F.col(side) / tile) for side in ("_left", "_right")})
+    cell = [*keys, "_left", "_right"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Copies need different salts, so the salt is arbitrary and must be fixed against retries.
+        salt = F.pmod(F.monotonically_increasing_id(), F.col(own))
+        salted = checkpoint(skew_join(rows, grid, keys).withColumn(own, salt))
+        copies = salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copies.repartition(min(tiles, _MAX_TASKS), *cell).hint("merge")
+
+    hot = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), cell)
+    calm = skew_join(skew_join(left, grid, keys, "left_anti"), right, keys)
+    return calm.unionByName(hot.drop("_left", "_right"))
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
@@ -67,7 +100,7 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def join_weights(tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """Stand in for :func:`join_all` where only the columns of one table are looked at together.
+    """Stand in for the inner join of tables where the columns of each are looked at on their own.
 
     Returns the tables stacked, each row weighted by how often the join would repeat it.
     A key with a million rows in two tables then costs two million rows instead of their product.

@@ -74,4 +74,4 @@ def stream_label_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
         [inputs.loans(), inputs.clickstream()],
         lambda statements, rows: clickstream.start_training_rows(statements, rows, mart, MONTHS),
     )
-    return mart.live_training_rows.read()
+    return mart.live_training_rows.read().drop("batch")

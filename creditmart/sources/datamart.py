@@ -96,7 +96,7 @@ class Datamart:
         )
         self.arrived_labels = self._batched("state/arrived_labels", schemas.LABELS, _DATE)
         self.arrived_features = self._batched("state/arrived_features", schemas.CLICKSTREAM, _DATE)
-        self.live_training_rows = self._partitioned(
+        self.live_training_rows = self._batched(
             "live/training_rows", schemas.LABELLED_FEATURES, _DATE
         )
 

@@ -1,6 +1,7 @@
 """Streaming jobs on the clickstream: statistics, scores and labelled training rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,19 @@ from creditmart.dates import DateLike
 from creditmart.jobs.run_log import log
 from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import has_model, predict_with_newest
-from creditmart.ml.splits import join_labels_features
-from creditmart.operators.cleaning import distinct_dates, on_dates
-from creditmart.operators.joins import stack
+from creditmart.ml.splits import MATCH_ON
+from creditmart.operators.cleaning import distinct_dates, on_dates, tag_rows
+from creditmart.operators.joins import skew_join, stack
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_statements
 from creditmart.operators.moments import entity_stats
-from creditmart.scratch import cached
+from creditmart.schemas import CLICKSTREAM_FEATURES
 from creditmart.session import concurrently, small_frame
 from creditmart.sources.datamart import Datamart
 from creditmart.streaming.runtime import start_batches, start_upserts
 
+# Takes the place of a batch name for the training rows that still lack their features.
+UNMATCHED = "unmatched"
+
 
 def start_stats(clickstream: DataFrame, mart: Datamart, every: str | None = None) -> StreamingQuery:
     """Keep each known customer's means and standard deviations current, in state of fixed size."""
@@ -56,6 +60,29 @@ def start_scoring(
     return start_batches(clickstream, write, mart, "scoring", every)
 
 
+def _add_new_matches(mart: Datamart, months: Sequence[date], batch: str) -> None:
+    """Store the pairs of a label and a feature row of which the later one came in this batch."""
+    labels, features = mart.arrived_labels, mart.arrived_features
+    new_labels, new_features = (
+        table.read(snapshot_date=months, batch=[batch]) for table in (labels, features)
+    )
+    old_labels = labels.read(snapshot_date=months).where(F.col("batch") != batch)
+    sides = [(new_labels, features.read(snapshot_date=months)), (old_labels, new_features)]
+    pairs = [skew_join(left, right.drop("batch"), MATCH_ON) for left, right in sides]
+    mart.live_training_rows.write_batch(stack(pairs), batch)
+
+
+def _replace_unmatched(mart: Datamart, months: Sequence[date]) -> None:
+    """Store the months' labels that have no match yet, with null features."""
+    table = mart.live_training_rows
+    matched = table.read(snapshot_date=months).where(F.col("batch") != UNMATCHED)
+    labels = mart.arrived_labels.read(snapshot_date=months)
+    waiting = skew_join(labels, matched.select(*MATCH_ON).distinct(), MATCH_ON, "left_anti")
+    blank = dict.fromkeys(CLICKSTREAM_FEATURES, F.lit(None).cast("int"))
+    rows = tag_rows(waiting.withColumns(blank), batch=UNMATCHED)
+    table.replace(rows, snapshot_date=months, batch=[UNMATCHED])
+
+
 def start_training_rows(
     statements: DataFrame,
     clickstream: DataFrame,
@@ -67,27 +94,23 @@ def start_training_rows(
     """Keep labels matched to their clickstream rows, whichever of the two arrives first.
 
     Spark's outer join of two streams needs a bound on lateness and cannot take back the row of a
-    label whose match comes after all. So both sides are stored by month as they arrive, and each
-    batch joins just the months it touched again. The stored table is right after every batch.
+    label whose match comes after all. So both sides are stored by month as they arrive. A batch
+    adds only the pairs that it completes, and renews the few unmatched labels of its months, which
+    lie in partitions of their own.
     """
-    labels = label_statements(statements, months, definition)
     is_label = F.col("label").isNotNull()
 
     def write(arrived: DataFrame, batch: str) -> None:
-        with cached(arrived):
-            touched = distinct_dates(arrived)
-            concurrently(
-                mart.spark,
-                [
-                    lambda: mart.arrived_labels.write_batch(arrived.where(is_label), batch),
-                    lambda: mart.arrived_features.write_batch(arrived.where(~is_label), batch),
-                ],
-            )
-        matched = join_labels_features(
-            mart.arrived_labels.read(snapshot_date=touched),
-            mart.arrived_features.read(snapshot_date=touched),
+        touched, *_ = concurrently(
+            mart.spark,
+            [
+                lambda: distinct_dates(arrived),
+                lambda: mart.arrived_labels.write_batch(arrived.where(is_label), batch),
+                lambda: mart.arrived_features.write_batch(arrived.where(~is_label), batch),
+            ],
         )
-        mart.live_training_rows.write(matched)
+        _add_new_matches(mart, touched, batch)
+        _replace_unmatched(mart, touched)
 
-    both = stack([labels, on_dates(clickstream, months)])
+    both = stack([label_statements(statements, months, definition), on_dates(clickstream, months)])
     return start_batches(both, write, mart, "training_rows", every)

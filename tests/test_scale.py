@@ -67,10 +67,20 @@ def test_keys_that_would_hash_differently_are_refused(hot, lookup):
 
 
 def test_every_join_of_a_chain_is_split(eager_skew_splits, hot, lookup):
-    chain = joins.join_all([hot, lookup, lookup.withColumnRenamed("n", "m")], "key")
+    first = joins.skew_join(hot, lookup, ["key"])
+    chain = joins.skew_join(first, lookup.withColumnRenamed("n", "m"), ["key"])
     assert executed_plan(chain).count("skew=true") == 2
 
 
+def test_the_pairs_of_a_key_repeated_on_both_sides_are_spread_over_tasks(spark):
+    left = spark.range(900).selectExpr("nullif(if(id < 300, 0, id), 899) AS key", "'copy' AS a")
+    right = spark.range(600).selectExpr("nullif(if(id < 200, 0, id), 599) AS key", "id AS b")
+    joined = joins.salted_join(left, right, ["key"], tile=50)
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in rows) == bag(left.join(right, "key"))
+    assert max(bag([row.task] for row in rows).values()) < len(rows) / 4
+
+
 def test_join_weights_do_not_multiply_a_key_that_is_hot_in_both_tables(hot):
     weighted = joins.join_weights([hot, hot.withColumnRenamed("payload", "other")], "key")
     first_table = weighted.where("payload IS NOT NULL")
