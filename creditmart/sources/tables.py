@@ -19,6 +19,19 @@ _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 # The file that Spark adds to a folder once all of a write is there.
 _COMMITTED = "_SUCCESS"
 
+SMALL_WRITE_BYTES = 4 * 2**20
+
+
+def _cluster(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Gather a small partition in one task and cut a large one into well-sized pieces.
+
+    Rebalancing does that, but it would give all of a small write to one task, which then creates
+    hundreds of files one after another. A small write is therefore spread over all cores.
+    """
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > SMALL_WRITE_BYTES:
+        return rows.hint("rebalance", *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
 
 def _write_marked(rows: DataFrame, path: str) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -83,13 +96,12 @@ class PartitionedTable:
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions for which there are rows and leave all others alone.
 
-        Rows are first rebalanced, which cuts a large partition into several well-sized files and
-        gathers a small one into a single file. ``clustered`` skips that shuffle for rows that
-        already lie together, such as those read from a table with the same partitions.
+        Rows are first brought together by partition, to avoid small files. ``clustered`` skips that
+        shuffle for rows that already lie together, such as those of a table with these partitions.
         """
         rows = conform(rows, self.schema, self.path).select(*self.schema.names)
         if not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = _cluster(rows, self.partition_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 

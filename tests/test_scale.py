@@ -12,7 +12,8 @@ from creditmart.operators import joins, ordering
 from creditmart.plans import labels, portfolio
 from creditmart.plans.standard import WINDOW
 from creditmart.session import small_frame
-from tests.support import bag, executed_plan
+from creditmart.sources import tables
+from tests.support import bag, data_files, executed_plan
 
 
 @pytest.fixture
@@ -117,6 +118,18 @@ def test_running_totals_carry_over_from_range_to_range(spark, many_partitions):
     )
 
 
+def test_a_hot_partition_of_a_large_write_is_cut_into_files(
+    spark, eager_skew_splits, hot, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", 0)
+    rows = hot.where("key < 3")
+    table = tables.PartitionedTable(spark, str(tmp_path), rows.schema, ("key",))
+    table.write(rows)
+    assert len(data_files(f"{tmp_path}/key=0")) > 4
+    assert len(data_files(f"{tmp_path}/key=1")) == 1
+    assert bag(table.read()) == bag(rows)
+
+
 def test_sorting_puts_nulls_last_in_both_directions(spark):
     rows = small_frame(spark, [(1, "b"), (None, "a"), (2, None), (2, "a")], "n int, name string")
     ordered = ordering.sort_rows(rows, ["n", "name"], descending=["n"]).collect()
