@@ -45,7 +45,10 @@ _DAY = {"type": as_date, "metavar": "YYYY-MM-DD"}
 
 # Groups of options, which the commands below ask for by name.
 _OPTIONS = {
-    "input": {"--input": {"required": True, "help": "folder of raw Parquet or CSV inputs"}},
+    "input": {
+        "--input": {"required": True, "help": "folder of raw Parquet or CSV inputs"},
+        "--multiline-csv": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    },
     "mart": {"--mart": {"required": True, "help": "root folder of the datamart"}},
     "date": {"--date": {"required": True, **_DAY}},
     "range": {"--start": {"required": True, **_DAY}, "--end": {"required": True, **_DAY}},
@@ -86,7 +89,10 @@ _OPTIONS = {
         "--model": {"help": "the model, for reports on predictions"},
         "--baseline": {"nargs": 2, "help": "first and last day to measure drift from", **_DAY},
     },
-    "plan": {"name": {"choices": PLANS, "metavar": "NAME", "help": "see the command 'plans'"}},
+    "plan": {
+        "name": {"choices": PLANS, "metavar": "NAME", "help": "see the command 'plans'"},
+        "--input": {"required": True, "help": "folder of raw Parquet or CSV inputs"},
+    },
     "output": {
         "--output": {"help": "new folder for the whole result; default: show the first rows"},
         "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
@@ -103,7 +109,7 @@ class _Call:
 
     @property
     def sources(self) -> RawSources:
-        return RawSources(self.spark, self.args.input)
+        return RawSources(self.spark, self.args.input, self.args.multiline_csv)
 
     @property
     def mart(self) -> Datamart:
@@ -371,7 +377,7 @@ def _report(call: _Call):
     return REPORTS[call.args.name](reports)
 
 
-@_command("plan", "input", "output")
+@_command("plan", "output")
 def _plan(call: _Call):
     """Run a ready-made job or report with the standard parameters."""
     return PLANS[call.args.name](call.spark, call.args.input)

@@ -30,10 +30,14 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class RawSources:
-    """A folder that holds each input as ``<name>.parquet`` or as headered ``<name>.csv``."""
+    """A folder that holds each input as ``<name>.parquet`` or as headered ``<name>.csv``.
+
+    Set ``multiline_csv`` if quoted CSV fields may contain line breaks.
+    """
 
     spark: SparkSession
     folder: str
+    multiline_csv: bool = False
 
     def read(self, name: str) -> DataFrame:
         """Read one input in its declared schema, refusing it if a column is missing."""
@@ -41,7 +45,7 @@ class RawSources:
         if files.exists(self.spark, parquet):
             return conform(self.spark.read.parquet(parquet), SCHEMAS[name], name)
         if files.exists(self.spark, csv):
-            rows = read_csv(self.spark, csv, SCHEMAS[name])
+            rows = read_csv(self.spark, csv, SCHEMAS[name], self.multiline_csv)
             undeclared = [c for c in feature_columns(rows) if c not in SCHEMAS[name].names]
             return enforce_schema(rows, dict.fromkeys(undeclared, schemas.DOUBLE))
         raise FileNotFoundError(f"found neither {parquet} nor {csv}")

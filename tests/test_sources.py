@@ -102,6 +102,12 @@ def test_csv_reads_like_parquet_with_empty_text_as_null(spark, messy, tmp_path,
     assert bag(from_csv) == bag(messy.read(name).replace("", None))
 
 
+def test_line_breaks_inside_quotes_are_read_when_announced(spark, messy, tmp_path):
+    write_csv(messy.attributes(), str(tmp_path), raw.ATTRIBUTES)
+    from_csv = RawSources(spark, str(tmp_path), multiline_csv=True).attributes()
+    assert bag(from_csv) == bag(messy.attributes().replace("", None))
+
+
 def test_csv_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
     fields = statement(tenure="10.0", balance="n/a") | {"note": "kept"}
     header = [name.replace("customer_id", "Customer_ID") for name in reversed(fields)]
