@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditmart.dates import add_months
 from creditmart.functions.stats import row_hash
 from creditmart.operators.cleaning import between_dates, feature_columns, select_features
-from creditmart.operators.joins import WEIGHT, left_join_many
+from creditmart.operators.joins import WEIGHT, salted_join
 from creditmart.operators.ordering import number_rows
 from creditmart.schemas import SPLITS
 
@@ -82,13 +82,14 @@ def join_labels_features(labels: DataFrame, features: DataFrame) -> DataFrame:
     from the label's month, not from the start of the loan, so they suit scoring a running book but
     not deciding on applications.
     """
-    joined = left_join_many(labels, select_features(features, MATCH_ON), MATCH_ON)
+    joined = salted_join(labels, select_features(features, MATCH_ON), MATCH_ON, "left")
     return joined.select(*IDS, "label", "label_def", *feature_columns(features))
 
 
 def modelling_rows(labels: DataFrame, features: DataFrame, window: TrainingWindow) -> DataFrame:
     """Give the window's labels with their features and ``period``."""
-    return out_of_time_split(join_labels_features(labels, window.take(features)), window)
+    joined = join_labels_features(window.take(labels), window.take(features))
+    return out_of_time_split(joined, window)
 
 
 def weighted_modelling_rows(
@@ -99,9 +100,9 @@ def weighted_modelling_rows(
     Equal labels of one customer and date are pooled into one weighted row. A feature row then
     appears at most twice, however many loans its customer has.
     """
-    pooled = labels.groupBy(*MATCH_ON, "label").agg(F.count("*").alias(WEIGHT))
+    pooled = window.take(labels).groupBy(*MATCH_ON, "label").agg(F.count("*").alias(WEIGHT))
     offered = select_features(window.take(features), MATCH_ON)
-    return out_of_time_split(left_join_many(pooled, offered, MATCH_ON), window)
+    return out_of_time_split(salted_join(pooled, offered, MATCH_ON, "left"), window)
 
 
 def shuffle(rows: DataFrame, strata: Sequence[Column | str] = (), seed: int = SEED) -> DataFrame:

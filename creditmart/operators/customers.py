@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditmart.functions.text import to_number, without_suffix
 from creditmart.functions.wide import compiled_apart
 from creditmart.operators import cleaning
-from creditmart.operators.joins import join_weights, left_join_many, salted_join, skew_join
+from creditmart.operators.joins import join_weights, salted_join, skew_join, stack
 from creditmart.schemas import (
     ATTRIBUTES,
     DOUBLE,
@@ -21,6 +21,7 @@ from creditmart.schemas import (
     NOT_FEATURES,
     TEXT,
 )
+from creditmart.scratch import checkpoint
 
 Rules = Mapping[str, Column]
 
@@ -149,18 +150,24 @@ def default_rate_by_segment(
     A label counts once for each distinct value that its customer has. Labels of customers without
     a value count under a null segment.
     """
+    key, names = ["customer_id"], list(dimensions)
+    known = features.select(key + names).dropna(subset=key)
+    described = checkpoint(known.dropna(how="all", subset=names))
+    lacking = F.array_compact(F.array(*[F.when(F.count(name) == 0, name) for name in names]))
     per_customer = (
-        labels.groupBy("customer_id")
-        .agg(F.count("*").alias("n_labels"), F.count_if(F.col("label") == 1).alias("n_defaults"))
-        .withColumn("dimension", F.explode(F.lit(list(dimensions))))
-    )
-    segments = (
-        features.unpivot("customer_id", list(dimensions), "dimension", "segment")
-        .where(F.col("segment").isNotNull())
-        .distinct()
+        stack([labels.select(*key, "label"), described])
+        .groupBy(*key)
+        .agg(
+            F.count("label").alias("n_labels"),
+            F.count_if(F.col("label") == 1).alias("n_defaults"),
+            lacking.alias("lacking"),
+        )
+        .where("n_labels > 0")
     )
+    segments = described.unpivot(key, names, "dimension", "segment").dropna().distinct()
+    without_segment = per_customer.withColumn("dimension", F.explode("lacking"))
     return (
-        left_join_many(per_customer, segments, ["customer_id", "dimension"])
+        stack([skew_join(segments, per_customer, key), without_segment])
         .groupBy("dimension", "segment")
         .agg(F.sum("n_labels").alias("n_labels"), F.sum("n_defaults").alias("n_defaults"))
         .withColumn("default_rate", F.col("n_defaults") / F.col("n_labels"))

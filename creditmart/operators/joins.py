@@ -23,6 +23,7 @@ WEIGHT = "row_weight"
 # With this few rows on one side, a key's pairs stay in proportion to the inputs.
 _HARMLESS_REPEATS = 4
 _MAX_TASKS = 100_000
+_SIDES = ("_left", "_right")
 
 
 def weighted(rows: DataFrame) -> DataFrame:
@@ -47,51 +48,63 @@ def skew_join(
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join to a table that may have hot keys of its own.
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tile: int = 1000
+) -> DataFrame:
+    """Inner- or left-join tables that may both have hot keys, where every pair is owed.
 
-    Spark cannot split the right side of a left join, so the result is put together from the inner
-    join and the left rows whose key has no partner. One aggregation of both sides' keys finds them.
+    The keys are counted first, for two cases that adaptive execution cannot handle. It goes by the
+    size of the inputs, and so overlooks a key whose few thousand rows on each side make millions of
+    pairs; these are salted into tiles of about ``tile`` by ``tile`` rows. And it cannot split the
+    right side of a left join, so left rows without a partner are added to an inner join instead.
     """
-    # As a struct, a key with a null in it can be looked up too. It never has a partner.
-    key = F.struct(*keys).alias("_key")
+    if how not in ("inner", "left"):
+        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    pairs = F.col("_left").cast("double") * F.col("_right")
+    crowded = (pairs > tile**2) & (F.least("_left", "_right") > _HARMLESS_REPEATS)
+    lonely = F.col("_right") == 0
+    sizes = _key_sizes(left, right, keys)
+    special = checkpoint(sizes.where(crowded | lonely if how == "left" else crowded))
+
+    if tiles := special.agg(F.ceil(F.sum(pairs) / tile**2)).first()[0]:
+        grid = special.where(crowded).withColumns({s: F.ceil(F.col(s) / tile) for s in _SIDES})
+        calm = skew_join(skew_join(left, grid, keys, "left_anti"), right, keys)
+        parts = [calm, _join_tiles(left, right, keys, grid, min(tiles, _MAX_TASKS))]
+    else:
+        parts = [skew_join(left, right, keys)]
+    if how == "left":
+        # As a struct, a key with a null in it can be looked up too.
+        key = F.struct(*keys).alias("_key")
+        unmatched = special.where(lonely).select(key)
+        parts.append(skew_join(left.select("*", key), unmatched, ["_key"], "left_semi"))
+    return stack(parts).drop("_key")
+
+
+def _key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count each key's rows as ``_left`` and ``_right``. A null key has no partners."""
     can_match = reduce(operator.and_, [F.col(name).isNotNull() for name in keys])
-    sides = left.select(*keys, F.lit(False).alias("_offered")).union(right.select(*keys, can_match))
-    lonely = sides.groupBy(*keys).agg(F.bool_or("_offered").alias("_offered")).where("NOT _offered")
-    unmatched = skew_join(left.select("*", key), lonely.select(key), ["_key"], "left_semi")
-    return stack([skew_join(left, right, keys), unmatched.drop("_key")])
+    marked = [
+        rows.select(*keys, F.lit(1).alias(side))
+        for rows, side in zip((left, right.where(can_match)), _SIDES)
+    ]
+    return stack(marked).groupBy(*keys).agg(*[F.count(side).alias(side) for side in _SIDES])
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1000
+def _join_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grid: DataFrame, tasks: int
 ) -> DataFrame:
-    """Inner-join tables that may both repeat a key many times, where every pair is owed.
+    """Join the keys of ``grid``, which says into how many strips to cut each side's rows."""
+    cell = [*keys, *_SIDES]
 
-    Adaptive execution goes by the size of the inputs and so overlooks a key whose few thousand rows
-    on each side make millions of pairs. The keys are counted first. The pairs of such a key are cut
-    into tiles of about ``tile`` by ``tile`` rows, which are spread over tasks.
-    """
-    left_sizes = left.groupBy(*keys).agg(F.count("*").alias("_left"))
-    right_sizes = right.groupBy(*keys).agg(F.count("*").alias("_right"))
-    pairs = F.col("_left").cast("double") * F.col("_right")
-    multiplies = (pairs > tile**2) & (F.least("_left", "_right") > _HARMLESS_REPEATS)
-    crowded = checkpoint(left_sizes.join(right_sizes, list(keys)).where(multiplies))
-    tiles = crowded.agg(F.ceil(F.sum(pairs) / tile**2)).first()[0]
-    if not tiles:
-        return skew_join(left, right, keys)
-    grid = crowded.withColumns({side: F.ceil(F.col(side) / tile) for side in ("_left", "_right")})
-    cell = [*keys, "_left", "_right"]
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         # Copies need different salts, so the salt is arbitrary and must be fixed against retries.
         salt = F.pmod(F.monotonically_increasing_id(), F.col(own))
         salted = checkpoint(skew_join(rows, grid, keys).withColumn(own, salt))
         copies = salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copies.repartition(min(tiles, _MAX_TASKS), *cell).hint("merge")
+        return copies.repartition(tasks, *cell).hint("merge")
 
-    hot = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), cell)
-    calm = skew_join(skew_join(left, grid, keys, "left_anti"), right, keys)
-    return calm.unionByName(hot.drop("_left", "_right"))
+    joined = spread(left, "_left", "_right").join(spread(right, "_right", "_left"), cell)
+    return joined.drop(*_SIDES)
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:

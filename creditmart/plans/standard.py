@@ -33,7 +33,7 @@ SCORING_DATE = date(2024, 9, 1)
 
 
 class StandardInputs(RawSources):
-    """Raw inputs together with the tables derived from them, which are lazy and not stored."""
+    """Raw inputs together with the tables derived from them, without a datamart."""
 
     def silver_loans(self) -> DataFrame:
         """The silver loans of the standard months."""

@@ -50,14 +50,14 @@ def test_a_hot_key_is_split_even_between_aggregations(eager_skew_splits, hot, lo
 
 
 def test_a_hot_key_on_the_right_of_a_left_join_is_split(eager_skew_splits, hot, lookup):
-    joined = joins.left_join_many(lookup, hot, ["key"])
+    joined = joins.salted_join(lookup, hot, ["key"], "left")
     assert "skew=true" in executed_plan(joined)
     assert bag(joined) == bag(lookup.join(hot, "key", "left"))
 
 
 def test_a_hot_null_key_on_the_left_is_kept_and_split(eager_skew_splits, hot, lookup):
     left, right = (rows.withColumn("key", F.expr("nullif(key, 0)")) for rows in (hot, lookup))
-    joined = joins.left_join_many(left, right, ["key"])
+    joined = joins.salted_join(left, right, ["key"], "left")
     assert "skew=true" in executed_plan(joined)
     assert bag(joined) == bag(left.join(right, "key", "left"))
 
@@ -73,12 +73,13 @@ def test_every_join_of_a_chain_is_split(eager_skew_splits, hot, lookup):
     assert executed_plan(chain).count("skew=true") == 2
 
 
-def test_the_pairs_of_a_key_repeated_on_both_sides_are_spread_over_tasks(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_pairs_of_a_key_repeated_on_both_sides_are_spread_over_tasks(spark, how):
     left = spark.range(900).selectExpr("nullif(if(id < 300, 0, id), 899) AS key", "'copy' AS a")
     right = spark.range(600).selectExpr("nullif(if(id < 200, 0, id), 599) AS key", "id AS b")
-    joined = joins.salted_join(left, right, ["key"], tile=50)
+    joined = joins.salted_join(left, right, ["key"], how, tile=50)
     rows = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert bag(row[:-1] for row in rows) == bag(left.join(right, "key"))
+    assert bag(row[:-1] for row in rows) == bag(left.join(right, "key", how))
     assert max(bag([row.task] for row in rows).values()) < len(rows) / 4
 
 
