@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ def build_session(
     if local_cores:
         chosen |= {
             "spark.master": f"local[{local_cores}]",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             # On a local disk, listing folders directly is quicker than launching a job to do it.
