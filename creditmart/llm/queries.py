@@ -1,10 +1,26 @@
 """Each corpus operator applied to a whole table of an input folder, with the standard parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import decontamination, exact_dedup, mixing, sharding
+from creditmart.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    language_model,
+    main_text,
+    mixing,
+    quality,
+    sharding,
+)
+from creditmart.llm.token_store import TokenStore
+from creditmart.scratch import new_folder
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET_SHARE = 1.5
@@ -16,6 +32,22 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Tell whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def token_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Store the corpus as token ids, and read back each document's place, length and checksum.
+
+    The tokenizer is in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    store = TokenStore(spark, new_folder(spark, "tokens"))
+    store.write(read_table(spark, sf_dir, "documents"), tokenizer, END_ID, word_by_word=True)
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the documents that hold 80% or more of a benchmark item's five-word shingles."""
     documents, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -27,6 +59,35 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, sf_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join.link_documents(read_table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name each document's main language, having learned from four fifths of them."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(0, 5)
+    profiles = language_id.learn_languages(documents.where(~held_out))
+    return language_id.label_languages(documents, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document with a bigram model of nine tenths of them, and with their unigrams."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(0, 10)
+    model = language_model.train_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the documents into 24 shards of nearly equal bytes, keeping equal texts together."""
     return sharding.assign_shards(read_table(spark, sf_dir, "documents"), SHARDS).select(
@@ -41,6 +102,22 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    extracted = main_text.extract_main_text(pages, main_text.fit_block_classifier(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document's quality, having learned from two thirds of the labels."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(1, 3)
+    model = quality.fit_quality_model(documents, labels.where(~held_out))
+    scored = quality.score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say how many words a mix of 150% of the corpus takes from each document."""
     documents = read_table(spark, sf_dir, "documents")
