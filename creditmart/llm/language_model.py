@@ -38,6 +38,7 @@ _RESERVE_FACTOR, _RESERVE_POWER = 4.0, 0.75
 
 _KEY = "struct<doc_id bigint, version bigint>"
 _SCORES = f"key {_KEY}, score double"
+_PROBES = pa.struct({"shard": pa.int64(), "keys": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ def _score_by_sending_probes(texts: DataFrame, model: NgramModel) -> DataFrame:
                 "texts": pa.ListArray.from_arrays([0, len(chunk)], chunk["key"]),
                 "lengths": [lengths],
                 "places": [places.astype(np.uint32).tobytes()],
-                "probes": [probes],
+                "probes": pa.array([probes], pa.list_(_PROBES)),
             }
             yield pa.record_batch(columns)
 
