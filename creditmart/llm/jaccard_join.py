@@ -25,10 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.batches import Batches, chunks
+from creditmart.llm.batches import Batches
 from creditmart.llm.components import connected_components
 from creditmart.llm.frames import document_key, sieve, stored, with_keys, without_keys
-from creditmart.llm.shingles import census, least_overlap, shingle_sets
+from creditmart.llm.incidence import incidence_rows
+from creditmart.llm.shingles import census
 from creditmart.llm.sparse_product import Block, overlaps
 from creditmart.operators.joins import salted_join, skew_join
 from creditmart.scratch import checkpoint
@@ -80,7 +81,10 @@ def _link(documents: DataFrame, threshold: float, width: int, block_entries: int
         .groupBy("digest")
         .agg(F.min(F.struct("doc_id", "version")).alias("key"), F.count("*").alias("copies"))
     )
-    matrix = _shared_columns(_matrix_rows(texts, distinct_sets, width), exact)
+    possible, _ = sieve(texts, distinct_sets, "key")
+    chosen = possible.dropDuplicates(["key"]).join(distinct_sets, "key")
+    nodes = chosen.select(F.col("key.doc_id").alias("node"), "copies", "text")
+    matrix = incidence_rows(nodes, exact, width)
     found = checkpoint(_multiply(_tiles(_blocks(matrix, exact, block_entries)), exact))
 
     link_counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -97,45 +101,11 @@ def _link(documents: DataFrame, threshold: float, width: int, block_entries: int
     )
 
 
-def _matrix_rows(texts: DataFrame, distinct_sets: DataFrame, width: int) -> DataFrame:
-    """Give each distinct set as ``node`` (its first document), ``copies`` and ``shingles``."""
-
-    def hash_texts(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            sets = [own.view(np.int64) for own in shingle_sets(chunk["text"], width)]
-            yield chunk.drop_columns("text").append_column("shingles", pa.array(sets))
-
-    possible, _ = sieve(texts, distinct_sets, "key")
-    chosen = possible.dropDuplicates(["key"]).join(distinct_sets, "key")
-    rows = chosen.select(F.col("key.doc_id").alias("node"), "copies", "text")
-    schema = "node bigint, copies bigint, shingles array<bigint>"
-    return stored(rows.mapInArrow(hash_texts, schema), "shingle-sets")
-
-
-def _shared_columns(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keep each row's shared ``shingles``, rarest first, if they are enough for a link."""
-    size = F.size("shingles").cast("bigint").alias("size")
-    ones = rows.select("node", "copies", size, "shingles").select(
-        "node", "copies", "size", F.explode("shingles").alias("shingle")
-    )
-    shared = ones.groupBy("shingle").count().where("count > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    prefix_length = F.size("shingles") - least_overlap(F.col("size"), threshold) + 1
-    matrix = (
-        skew_join(ones, shared, ["shingle"])
-        .groupBy("node", "copies", "size")
-        .agg(rarest_first.alias("shingles"))
-        .where(prefix_length > 0)
-        .withColumn("prefix", F.slice("shingles", 1, prefix_length.cast("int")))
-    )
-    return stored(matrix, "incidence")
-
-
 def _blocks(matrix: DataFrame, threshold: Fraction, block_entries: int) -> DataFrame:
     """Gather rows by band of size and by pivot: the first row that their prefix meets."""
     postings = matrix.select("node", F.explode("prefix").alias("shingle"))
-    meetings = postings.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    pivots = skew_join(postings, meetings.where("n > 1"), ["shingle"])
+    firsts = postings.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    pivots = skew_join(postings, firsts.where("n > 1"), ["shingle"])
     # Bands are a little wider than the ratio that two linked sizes can have.
     band = F.floor(F.log("size") / (0.01 - math.log(threshold)))
     cost = F.greatest("size", F.lit(_LEAST_ROW_COST))
