@@ -177,6 +177,9 @@ def _tile_links(
     # overlap / (a + b - overlap) >= t is overlap >= (a + b) t / (1 + t).
     bound = (left_sizes[:, None] + right_sizes) * threshold.numerator
     linked = overlaps(left_block, right_block) * sum(threshold.as_integer_ratio()) >= bound
+    if right is None:
+        # Without its unique shingles, a row may fall short of the bound even with itself.
+        np.fill_diagonal(linked, True)
 
     left_leaders, right_leaders = _leaders(linked, left_nodes, right_nodes)
     if right is None:
