@@ -27,6 +27,7 @@ from creditmart.jobs import (
 from creditmart.jobs.reports import REPORTS, Reports
 from creditmart.jobs.run_log import log
 from creditmart.ml.bank import load_models
+from creditmart.ml.boosting import FIT_PARTITIONS
 from creditmart.ml.search import MEASURES
 from creditmart.ml.splits import DRAW, TRAIN_SHARE, TrainingWindow
 from creditmart.operators.cleaning import between_dates
@@ -65,6 +66,10 @@ _OPTIONS = {
         "--dpd": {"type": int, "nargs": "+", "default": [STANDARD_LABEL.dpd]},
         "--mob": {"type": int, "nargs": "+", "default": [STANDARD_LABEL.mob]},
     },
+    "steps": {
+        "--months-per-step": {"type": int, "default": 12, "help": "the most that a stop can cost"},
+        "--redo": {"action": "store_true", "help": "build finished months again too"},
+    },
     "batch": {"--batch": {"required": True, "help": "name of the delivery; reuse it to redo it"}},
     "files": {"--files": {"required": True, "help": "CSV file, folder or glob"}},
     "tables": {"--tables": {"nargs": "+", "choices": features.TABLES, "default": features.TABLES}},
@@ -77,6 +82,15 @@ _OPTIONS = {
         "--candidates": {"type": int, "default": 100},
         "--measure": {"choices": MEASURES, "default": MEASURES[0]},
     },
+    "fit": {
+        "--fit-partitions": {
+            "type": int,
+            "default": FIT_PARTITIONS,
+            "help": "about one per two million train rows; like a seed, it affects the model",
+        }
+    },
+    "scorer": {"--model": {"help": "default: the model promoted by the first date to score"}},
+    "models": {"--models": {"nargs": "+", "help": "default: all models of the bank"}},
     "model": {"--model": {"required": True, "help": "name of the model in the bank"}},
     "bank": {"--bank": {"help": "folder holding model_bank.parquet; default: the datamart's bank"}},
     "inbox": {
@@ -141,6 +155,9 @@ class _Call:
             return RawSources(self.spark, self.args.bank).model_bank()
         return self.mart.model_bank.read()
 
+    def scorer(self, first_day: date) -> str:
+        return self.args.model or scoring.promoted_model(self.mart, first_day)
+
     def window(self, train_date: date) -> TrainingWindow:
         return TrainingWindow(train_date, self.args.train_test_months, self.args.oot_months)
 
@@ -178,16 +195,17 @@ def _label_loans(call: _Call):
     return labels.read_labels(call.mart)
 
 
-@_command("input", "mart", "range", "definition", "output")
+@_command("input", "mart", "range", "definition", "steps", "output")
 def _backfill_labels(call: _Call):
-    """Run bronze, silver and gold for every month of a range."""
-    return labels.backfill_labels(call.sources.loans(), call.mart, *call.range, call.definition)
-
-
-@_command("input", "mart", "range", "definition")
-def _resume_backfill(call: _Call):
-    """Backfill labels in recorded steps, skipping the months that an earlier call finished."""
-    labels.resume_backfill(call.sources.loans(), call.mart, *call.range, call.definition)
+    """Run bronze, silver and gold for the months of a range that no earlier call finished."""
+    return labels.backfill_labels(
+        call.sources.loans(),
+        call.mart,
+        *call.range,
+        call.definition,
+        months_per_step=call.args.months_per_step,
+        redo=call.args.redo,
+    )
 
 
 @_command("input", "mart", "range", "definitions")
@@ -255,9 +273,15 @@ def _upsert_profiles(call: _Call):
     features.upsert_profiles(silver_attributes(load), call.mart)
 
 
+@_command("mart")
+def _build_profile_history(call: _Call):
+    """Build the dated versions of every customer's profile from the silver tables."""
+    features.build_profile_history(call.mart)
+
+
 @_command("input", "mart", "range")
 def _load_clickstream(call: _Call):
-    """Fold the clickstream of a date range into the stored statistics."""
+    """Fold the clickstream of some months into the stored statistics."""
     clickstream.load_clickstream(call.sources.clickstream(), call.mart, *call.range)
 
 
@@ -271,7 +295,7 @@ def _training_set(call: _Call):
     return rows.drop(DRAW)
 
 
-@_command("input", "mart", "date", "window", "share", "definition", "search", "output")
+@_command("input", "mart", "date", "window", "share", "definition", "search", "fit", "output")
 def _train(call: _Call):
     """Tune, fit, evaluate and register the model of a training date."""
     return training.train_model(
@@ -282,28 +306,56 @@ def _train(call: _Call):
         call.args.measure,
         call.args.train_share,
         call.definition,
+        call.args.fit_partitions,
     )
 
 
-@_command("input", "mart", "dates", "window", "definition", "output")
+@_command("input", "mart", "dates", "window", "definition", "fit", "output")
 def _retrain(call: _Call):
     """Fit and register the standard trees, without tuning, for several training dates."""
     windows = [call.window(day) for day in call.dates]
+    return training.retrain(
+        call.sources.clickstream(),
+        call.mart,
+        windows,
+        definition=call.definition,
+        partitions=call.args.fit_partitions,
+    )
+
+
+@_command("mart", "model", "output")
+def _provenance(call: _Call):
+    """Show how a registered model was made: its configuration and search trials."""
+    return training.read_provenance(call.mart, call.args.model)
+
+
+@_command("input", "mart", "date", "window", "model", "bank", "definition", "output")
+def _promote(call: _Call):
+    """Record which model scores next: the named champion, or a significantly better one."""
+    rows, window = call.sources.clickstream(), call.window(call.args.date)
+    return scoring.promote_model(
+        rows, call.bank, call.mart, call.args.model, window, call.definition
+    )
+
+
+@_command("input", "mart", "range", "model", "bank", "output")
+def _explain(call: _Call):
+    """Store how much each feature moved each of a model's predictions."""
     rows = call.sources.clickstream()
-    return training.retrain(rows, call.mart, windows, definition=call.definition)
+    return scoring.backfill_explanations(rows, call.bank, call.mart, call.args.model, *call.range)
 
 
-@_command("input", "mart", "dates", "model", "bank")
+@_command("input", "mart", "dates", "scorer", "bank")
 def _score(call: _Call):
     """Score clickstream snapshots into the prediction store."""
-    rows = call.sources.clickstream()
-    scoring.score_dates(rows, call.bank, call.mart, call.dates, [call.args.model])
+    rows, model = call.sources.clickstream(), call.scorer(min(call.dates, default=date.max))
+    scoring.score_dates(rows, call.bank, call.mart, call.dates, [model])
 
 
-@_command("input", "mart", "date", "model", "bank", "definition", "output")
+@_command("input", "mart", "date", "scorer", "bank", "definition", "output")
 def _monthly(call: _Call):
     """Add one month to the loan, label and prediction stores."""
-    month, model = call.args.date, call.args.model
+    month, model = call.args.date, call.scorer(call.args.date)
     monthly.run_months(call.sources, call.bank, call.mart, [month], model, call.definition)
     return monthly.month_report(call.mart, month, model, call.definition)
 
@@ -350,10 +402,10 @@ def _stream_clickstream_stats(call: _Call):
     return clickstream_streams.start_stats(rows, call.mart, call.args.every)
 
 
-@_command("inbox", "mart", "bank")
+@_command("inbox", "mart", "bank", "models")
 def _stream_scoring(call: _Call):
     """Score arriving clickstream rows with the newest model trained by their date."""
-    rows, models = call.inbox(schemas.CLICKSTREAM), load_models(call.bank)
+    rows, models = call.inbox(schemas.CLICKSTREAM), load_models(call.bank, call.args.models)
     return clickstream_streams.start_scoring(rows, call.mart, models, call.args.every)
 
 

@@ -1,62 +1,66 @@
-"""Per-customer clickstream statistics, kept current without reading older raw rows again."""
+"""Per-customer clickstream statistics, kept current without reading older raw rows again.
 
-from datetime import date
+Each calendar month's moments are stored beside the totals, so that any month can be replaced.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creditmart.dates import DateLike, as_date
+from creditmart.dates import DateLike, as_date, month_starts
 from creditmart.operators.cleaning import between_dates
-from creditmart.operators.joins import stack
+from creditmart.operators.joins import matching_rows, stack
 from creditmart.operators.moments import merge_moments, moments, stats_from_moments
-from creditmart.schemas import TEXT, struct
+from creditmart.scratch import checkpoint
 from creditmart.sources import files
 from creditmart.sources.datamart import Datamart
-from creditmart.sources.tables import Table
+from creditmart.sources.tables import PartitionedTable
 
 _KEY = "customer_id"
 
-Period = tuple[date, date]
-
-
-def _contribution(mart: Datamart, period: Period) -> Table:
-    path = f"{mart.clickstream_loads}/moments/{period[0]}_{period[1]}"
-    return Table(mart.spark, path, struct(customer_id=TEXT))
-
-
-def _begin(mart: Datamart, period: Period) -> list[Period]:
-    """Note that a load of the period begins, and return the periods that were begun before."""
-    first, last = period
-    if first > last:
-        raise ValueError(f"the period from {first} to {last} is reversed")
-    notes = files.matching(mart.spark, f"{mart.clickstream_loads}/begun/*")
-    begun = [tuple(map(as_date, note.rsplit("/", 1)[1].split("_"))) for note in notes]
-    for other in begun:
-        if other != period and other[0] <= last and first <= other[1]:
-            raise ValueError(f"{first} to {last} overlaps the load of {other[0]} to {other[1]}")
-    files.touch(mart.spark, f"{mart.clickstream_loads}/begun/{first}_{last}")
-    return begun
-
 
 def load_clickstream(source: DataFrame, mart: Datamart, start: DateLike, end: DateLike) -> None:
-    """Fold the raw rows of one period, usually a month, into the stored statistics.
+    """Make the raw rows from a first of month up to ``end`` the contribution of their months.
 
-    The period's own moments are kept, and merged into the totals. If the period was loaded before,
-    they replace their earlier version and the totals are merged afresh from all kept moments, so
-    nothing counts twice; this also repairs a load that stopped midway. A period that only partly
-    overlaps an earlier one is refused.
+    Only the customers of these months are written. New months are merged into their totals. If a
+    month was loaded before, their totals are merged afresh from their monthly moments, so nothing
+    counts twice. After a load that stopped midway, the next one does that for all customers.
     """
-    period = as_date(start), as_date(end)
-    begun = _begin(mart, period)
-    contribution, totals = _contribution(mart, period), mart.clickstream_moments
-    contribution.replace(moments(between_dates(source, *period), [_KEY]))
-    if period in begun:
-        tables = [_contribution(mart, other) for other in begun]
+    months = month_starts(start, end)
+    if months[:1] != [as_date(start)]:
+        raise ValueError(f"a load must run forward from a first of month, not {start} to {end}")
+    dated = between_dates(source, start, end).withColumn("month", F.trunc("snapshot_date", "month"))
+    loaded = moments(dated, [_KEY, "month"])
+    path, totals = f"{mart.clickstream_loads}/moments", mart.clickstream_moments
+    monthly = PartitionedTable(mart.spark, path, loaded.schema.toNullable(), ("month",))
+
+    number = files.count_matches(mart.spark, _note(mart, "begun", "*"))
+    totals_are_current = files.exists(mart.spark, _note(mart, "finished", number - 1))
+    files.touch(mart.spark, _note(mart, "begun", number))
+    replaced = checkpoint(monthly.read(month=months).select(_KEY).distinct())
+    monthly.replace(loaded, month=months)
+    new, everything = monthly.read(month=months).drop("month"), monthly.read().drop("month")
+
+    if not totals_are_current:
+        totals.replace(merge_moments(everything, _KEY))
+    elif replaced.isEmpty():
+        totals.upsert(merge_moments(stack([new, _of_customers(totals.read(), new)]), _KEY))
     else:
-        tables = [contribution, totals]
-    parts = [table.read() for table in tables if table.exists()]
-    totals.replace(merge_moments(stack(parts), _KEY) if len(parts) > 1 else parts[0])
+        concerned = _of_customers(everything, stack([new.select(_KEY), replaced]))
+        # A customer who is in no month any more is left with zero rows.
+        totals.upsert(merge_moments(stack([concerned, replaced]).fillna(0), _KEY))
+    files.touch(mart.spark, _note(mart, "finished", number))
 
 
 def read_clickstream_stats(mart: Datamart) -> DataFrame:
     """Give each customer's row count, means and standard deviations over all loads."""
-    return stats_from_moments(mart.clickstream_moments.read(), [_KEY])
+    return stats_from_moments(mart.clickstream_moments.read().where("n_rows > 0"), [_KEY])
+
+
+def _note(mart: Datamart, step: str, number: int | str) -> str:
+    return f"{mart.clickstream_loads}/notes/{step}-{number}"
+
+
+def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    # As a struct, the null id is matched like any other.
+    key = F.struct(_KEY).alias("_key")
+    return matching_rows(rows.select("*", key), customers.select(key), ["_key"]).drop("_key")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from creditmart.jobs.run_log import log
 from creditmart.operators import corrections as rules
-from creditmart.operators.cleaning import distinct_dates, on_dates
+from creditmart.operators.cleaning import distinct_dates
+from creditmart.operators.joins import matching_rows
 from creditmart.scratch import cached
 from creditmart.session import concurrently
 from creditmart.sources import files
@@ -22,15 +23,18 @@ def store_statements(source: DataFrame, mart: Datamart) -> None:
 def merge_corrections(corrections: DataFrame, mart: Datamart, batch: str) -> dict[str, int]:
     """Apply one named delivery of corrections, rewriting only the dates that it concerns.
 
-    Invalid corrections are quarantined. Valid ones are logged, and winners are picked from the
-    whole log, so an older correction that comes late neither overwrites a newer one nor brings back
-    a deleted row. Returns how many keys were inserted, replaced and deleted; merging a delivery
-    again changes nothing and reports zeros.
+    Invalid corrections are quarantined. Valid ones are logged by month, and each of their keys
+    gets the winner among all its logged corrections, so an older one that comes late neither
+    overwrites a newer one nor brings back a deleted row. Returns how many keys were inserted,
+    replaced and deleted; merging a delivery again changes nothing and reports zeros.
     """
     _finish_stopped_merge(mart)
     dates = _log_delivery(corrections, mart, batch)
     stored = mart.corrected_loans.read(snapshot_date=dates)
-    with cached(rules.winning_corrections(on_dates(mart.correction_log.read(), dates))) as winners:
+    months = [day.replace(day=1) for day in dates]
+    delivered = mart.correction_log.read(month=months, batch=[batch])
+    rivals = matching_rows(mart.correction_log.read(month=months), delivered, rules.KEY)
+    with cached(rules.winning_corrections(rivals)) as winners:
         merged = rules.apply_winners(stored, winners).hint("rebalance", "snapshot_date")
         effects, _ = concurrently(
             mart.spark,
@@ -49,14 +53,16 @@ def merge_corrections(corrections: DataFrame, mart: Datamart, batch: str) -> dic
 def _log_delivery(corrections: DataFrame, mart: Datamart, batch: str) -> list[date]:
     """Sort a delivery into log and quarantine, and return the dates of its valid corrections."""
     valid, invalid = rules.valid_corrections(corrections), rules.invalid_corrections(corrections)
-    concurrently(
+    by_month = valid.withColumn("month", F.trunc("snapshot_date", "month"))
+    dates, *_ = concurrently(
         mart.spark,
         [
-            lambda: mart.correction_log.write_batch(valid, batch),
+            lambda: distinct_dates(valid),
+            lambda: mart.correction_log.write_batch(by_month, batch),
             lambda: mart.rejected_corrections.write_batch(invalid, batch),
         ],
     )
-    return distinct_dates(mart.correction_log.read(batch=[batch]))
+    return dates
 
 
 def _finish_stopped_merge(mart: Datamart) -> None:

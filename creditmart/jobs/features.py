@@ -145,3 +145,11 @@ def upsert_profiles(attributes: DataFrame, mart: Datamart) -> None:
         known = skew_join(mart.customer_profiles.read(), changes, ["customer_id"], "left_semi")
         changes = customers.current_profiles(known.unionByName(changes))
     mart.customer_profiles.upsert(changes)
+
+
+def build_profile_history(mart: Datamart) -> int:
+    """Replace the history of customer profiles from the silver tables. Returns its row count."""
+    silver = [mart.silver_customers[name].read() for name in ("attributes", "financials")]
+    count = mart.profile_history.replace(customers.profile_history(*silver))
+    log.info("the profile history has %d versions", count)
+    return count

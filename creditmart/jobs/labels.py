@@ -1,7 +1,8 @@
 """The label store: loan statements go through bronze and silver to gold, by snapshot date.
 
 Each layer is built from the stored layer before it, with one write for all the dates of a run. A
-run replaces exactly its own dates, even those that now have no rows.
+run replaces exactly its own dates, even those that now have no rows. If the layer before was never
+built for one of them, the run is refused and changes nothing.
 """
 
 import itertools
@@ -40,6 +41,7 @@ def refine_loans(mart: Datamart, dates: Iterable[DateLike]) -> dict[date, int]:
 
 
 def _store_silver(mart: Datamart, days: Sequence[date]) -> None:
+    mart.bronze_loans.require_written(snapshot_date=days)
     mart.bronze_loans.check_columns(snapshot_date=days)
     refined = silver_loans(mart.bronze_loans.read(snapshot_date=days))
     mart.silver_loans.replace(refined, clustered=True, snapshot_date=days)
@@ -66,6 +68,7 @@ def label_loans(
 ) -> None:
     """Build the labels of the given dates and definitions from the silver store."""
     days = as_dates(dates)
+    mart.silver_loans.require_written(snapshot_date=days)
     store_labels(mart.silver_loans.read(snapshot_date=days), mart, days, definitions, run)
 
 
@@ -90,39 +93,28 @@ def backfill_labels(
     start: DateLike,
     end: DateLike,
     definition: LabelDefinition = STANDARD_LABEL,
-) -> DataFrame:
-    """Run all three layers for every first of month in a range and return :func:`layer_counts`."""
-    months = month_starts(start, end)
-    run_layers(source, mart, months, [definition])
-    return layer_counts(mart, months, definition)
-
-
-def resume_backfill(
-    source: DataFrame,
-    mart: Datamart,
-    start: DateLike,
-    end: DateLike,
-    definition: LabelDefinition = STANDARD_LABEL,
     run: str | None = None,
     months_per_step: int = 12,
-) -> list[date]:
-    """Backfill the months that are not yet recorded as finished, and return them.
+    redo: bool = False,
+) -> DataFrame:
+    """Run all three layers for every first of month in a range and return :func:`layer_counts`.
 
-    A month is recorded only after all its layers are stored. Whenever a run stops, the next one
-    therefore replaces what was half written and leaves the finished months alone.
+    A month is recorded as finished once all its layers are stored. Wherever a run stops, the same
+    call therefore replaces what was half written and leaves the finished months alone. ``redo``
+    forgets the range's records first, for when the source has changed.
     """
-    months = month_starts(start, end)
-    recorded = mart.finished_months.read(label_def=[definition.name], snapshot_date=months)
-    finished = distinct_dates(recorded)
-    pending = [month for month in months if month not in finished]
+    months, records = month_starts(start, end), mart.finished_months
+    own = {"label_def": [definition.name], "snapshot_date": months}
+    if redo:
+        records.replace(small_frame(mart.spark, [], records.schema), clustered=True, **own)
+    finished = distinct_dates(records.read(**own))
     log.info("%d of %d months are finished already", len(finished), len(months))
+    pending = [month for month in months if month not in finished]
     for step in itertools.batched(pending, months_per_step):
         run_layers(source, mart, step, [definition], run)
-        records = [(definition.name, month, run) for month in step]
-        mart.finished_months.write(
-            small_frame(mart.spark, records, mart.finished_months.schema), clustered=True
-        )
-    return pending
+        done = [(definition.name, month, run) for month in step]
+        records.write(small_frame(mart.spark, done, records.schema), clustered=True)
+    return layer_counts(mart, months, definition)
 
 
 def rerun_corrected_months(

@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditmart.dates import add_months, month_starts
 from creditmart.ml import evaluation
 from creditmart.operators import customers, drift, labels, portfolio, profiling
-from creditmart.operators.cleaning import feature_columns, on_dates
+from creditmart.operators.cleaning import feature_columns, month_firsts, on_dates
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition
 from creditmart.operators.loans import matured_loans
 from creditmart.schemas import DOUBLE
@@ -43,8 +44,12 @@ class Reports:
         return portfolio.vintage_curves(self._loans(), self.definition.dpd)
 
     def default_survival_curve(self) -> DataFrame:
-        """The share of loans gone bad by each month on book, young loans included."""
-        return portfolio.default_survival_curve(self._loans(), self.definition.dpd)
+        """The share of loans gone bad by each month on book, from all history up to the end."""
+        return portfolio.default_survival_curve(self._loans_to_date(), self.definition.dpd)
+
+    def default_recoveries(self) -> DataFrame:
+        """What defaulted loans have paid back month by month, from all history up to the end."""
+        return portfolio.default_recoveries(self._loans_to_date(), self.definition.dpd)
 
     def portfolio_delinquency(self) -> DataFrame:
         """Loans and balances per month and days-past-due bucket."""
@@ -68,11 +73,11 @@ class Reports:
 
     def feature_histograms(self) -> DataFrame:
         """The histogram of every numeric gold feature."""
-        return profiling.histogram(profiling.frequencies(*self._numeric_features()))
+        return profiling.histogram(profiling.observations(*self._numeric_features()))
 
     def feature_density_curves(self) -> DataFrame:
         """The density curve of every numeric gold feature."""
-        return profiling.density_curve(profiling.frequencies(*self._numeric_features()))
+        return profiling.density_curve(profiling.observations(*self._numeric_features()))
 
     def feature_quantiles(self) -> DataFrame:
         """Exact percentiles of every numeric gold feature."""
@@ -115,6 +120,9 @@ class Reports:
     def _loans(self) -> DataFrame:
         return self.mart.silver_loans.read(snapshot_date=self._months())
 
+    def _loans_to_date(self) -> DataFrame:
+        return month_firsts(self.mart.silver_loans.read()).where(F.col("snapshot_date") <= self.end)
+
     def _labels(self) -> DataFrame:
         return self.mart.labels.read(label_def=[self.definition.name], snapshot_date=self._months())
 

@@ -1,4 +1,4 @@
-"""Batch scoring into the prediction store, by model and snapshot date."""
+"""Batch scoring: choosing the model, and storing its predictions and their explanations."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -6,12 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.dates import DateLike, as_dates, month_starts
+from creditmart.dates import DateLike, as_date, as_dates, month_starts
+from creditmart.jobs.labels import read_labels
 from creditmart.jobs.run_log import rows_per_date
-from creditmart.ml.bank import load_models
+from creditmart.ml.bank import load_model, load_models
+from creditmart.ml.comparison import compare_with_champion
+from creditmart.ml.explanations import explain
 from creditmart.ml.scoring import predict
-from creditmart.operators.cleaning import tag_rows
-from creditmart.schemas import PREDICTIONS
+from creditmart.ml.splits import TrainingWindow, weighted_modelling_rows
+from creditmart.operators.cleaning import between_dates, on_dates, tag_rows
+from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition
+from creditmart.schemas import CLICKSTREAM_FEATURES, PREDICTIONS
 from creditmart.sources.datamart import Datamart
 
 
@@ -66,3 +71,55 @@ def prediction_summary(mart: Datamart) -> DataFrame:
             F.max("written_by").alias("written_by"),
         )
     )
+
+
+def backfill_explanations(
+    features: DataFrame,
+    bank: DataFrame,
+    mart: Datamart,
+    model_name: str,
+    start: DateLike,
+    end: DateLike,
+) -> DataFrame:
+    """Explain a model's predictions for every first of month in a range, replacing just those.
+
+    Returns all stored explanations of the model.
+    """
+    months = month_starts(start, end)
+    model = load_model(bank, model_name)
+    explained = explain(on_dates(features, months), model, CLICKSTREAM_FEATURES)
+    mart.explanations.replace(explained, model_name=[model_name], snapshot_date=months)
+    return mart.explanations.read(model_name=[model_name])
+
+
+def promote_model(
+    features: DataFrame,
+    bank: DataFrame,
+    mart: Datamart,
+    champion: str,
+    window: TrainingWindow,
+    definition: LabelDefinition = STANDARD_LABEL,
+) -> DataFrame:
+    """Compare all models with the champion out of time, and record which one scores next.
+
+    The decision is stored under the window's date, replacing no other. Returns the comparison.
+    """
+    reigning = load_model(bank, champion)
+    labels, features = (
+        between_dates(rows, window.oot_start, window.oot_end)
+        for rows in (read_labels(mart, definition), features)
+    )
+    rows = weighted_modelling_rows(labels, features, window)
+    comparison = compare_with_champion(rows, load_models(bank), reigning)
+    day = window.train_date
+    mart.promotions.replace(tag_rows(comparison, decided_on=day), decided_on=[day])
+    return mart.promotions.read(decided_on=[day]).drop("decided_on")
+
+
+def promoted_model(mart: Datamart, day: DateLike) -> str:
+    """Name the model that the latest decision on or before a day has chosen."""
+    decided = mart.promotions.read().where(F.col("decided_on") <= as_date(day))
+    name = decided.where("is_chosen").agg(F.max_by("model_name", "decided_on")).first()[0]
+    if name is None:
+        raise LookupError(f"no model was promoted on or before {day}")
+    return name

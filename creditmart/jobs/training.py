@@ -12,18 +12,25 @@ from creditmart.jobs.labels import read_labels
 from creditmart.jobs.run_log import log
 from creditmart.ml import splits
 from creditmart.ml.bank import load_model
-from creditmart.ml.boosting import STANDARD_TREES, FittedTrees, TreeSettings, fit_boosted_trees
+from creditmart.ml.boosting import (
+    FIT_PARTITIONS,
+    STANDARD_TREES,
+    FittedTrees,
+    TreeSettings,
+    fit_boosted_trees,
+)
 from creditmart.ml.metrics import roc_auc
 from creditmart.ml.scaler import FeatureScale, Scaler
 from creditmart.ml.scoring import predict
-from creditmart.ml.search import random_search
+from creditmart.ml.search import SearchResult, random_search
 from creditmart.ml.splits import TrainingWindow, train_split
 from creditmart.operators.cleaning import feature_columns, tag_rows
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition
-from creditmart.schemas import MODEL_REGISTRY, SCALER
+from creditmart.schemas import SCALER
 from creditmart.scratch import checkpoint
 from creditmart.session import concurrently, small_frame
 from creditmart.sources.datamart import Datamart
+from creditmart.sources.tables import PartitionedTable
 
 # How far a reloaded model's probabilities and AUC may lie from those of the fitted one.
 SCORE_TOLERANCE = 1e-9
@@ -53,25 +60,21 @@ def build_training_set(
     return rows
 
 
-def fit_train_split(rows: DataFrame, settings: TreeSettings = STANDARD_TREES) -> FittedTrees:
+def fit_train_split(
+    rows: DataFrame, settings: TreeSettings = STANDARD_TREES, partitions: int = FIT_PARTITIONS
+) -> FittedTrees:
     """Fit a scaler and trees to the train rows of a training set. No other row has a say."""
-    return fit_boosted_trees(train_split(rows), feature_columns(rows), settings)
-
-
-def store_model(fitted: FittedTrees, mart: Datamart, window: TrainingWindow) -> None:
-    """Put trees, scaler and feature list into the bank, replacing only this version."""
-    model = fitted.to_model(window.model_version, window.train_date)
-    mart.model_bank.replace(model.to_frame(mart.spark), clustered=True, model_name=[model.name])
+    return fit_boosted_trees(train_split(rows), feature_columns(rows), settings, partitions)
 
 
 def rescore_with_stored(
-    fitted: FittedTrees, rows: DataFrame, mart: Datamart, version: str
+    fitted: FittedTrees, rows: DataFrame, bank: PartitionedTable, version: str
 ) -> DataFrame:
     """Score rows with the fitted model and with its stored copy, and fail if the two differ."""
-    stored = load_model(mart.model_bank.read(model_name=[version]), version)
-    kept = [*splits.IDS, "label", "score_before"]
+    stored = load_model(bank.read(model_name=[version]), version)
+    kept = [*splits.IDS, "label", "split", "score_before"]
     both = predict(fitted.predict(rows, "score_before"), [stored], kept)
-    both = checkpoint(both.withColumnRenamed("model_predictions", "score_after"))
+    both = checkpoint(both.select(*kept, F.col("model_predictions").alias("score_after")))
     gap = both.agg(F.max(F.abs(F.col("score_before") - F.col("score_after")))).first()[0]
     if gap is not None and not gap <= SCORE_TOLERANCE:
         raise RuntimeError(f"the stored {version} scores up to {gap} away from the fitted one")
@@ -88,52 +91,112 @@ def auc_before_and_after(rescored: DataFrame) -> DataFrame:
     return roc_auc(scores, F.round("probability", 10), ["stage"])
 
 
-def _measure(fitted: FittedTrees, rows: DataFrame, window: TrainingWindow) -> dict:
-    """Give the registry record of a model, by column name."""
-    record = dict.fromkeys(MODEL_REGISTRY.names) | {
+def _confirm_auc(rescored: DataFrame, version: str) -> None:
+    aucs = [row.auc or 0.0 for row in auc_before_and_after(rescored).collect()]
+    if aucs and max(aucs) - min(aucs) > AUC_TOLERANCE:
+        raise RuntimeError(f"storing {version} changed its AUC: {aucs}")
+
+
+def _as_json(settings: TreeSettings) -> str:
+    return json.dumps(asdict(settings))
+
+
+def _record(fitted: FittedTrees, rescored: DataFrame, window: TrainingWindow) -> dict:
+    """Give a model's windows, split sizes and measures, by column name."""
+    record = {
         "model_version": window.model_version,
         "train_test_start": window.train_test_start,
         "train_test_end": window.train_test_end,
         "oot_start": window.oot_start,
         "oot_end": window.oot_end,
-        "hp_params": json.dumps(asdict(fitted.settings)),
+        "hp_params": _as_json(fitted.settings),
     }
-    for row in splits.split_stats(rows).collect():
+    for row in splits.split_stats(rescored).collect():
         record |= {f"n_{row.split}": row.n_rows, f"rate_{row.split}": row.label_rate}
-    for row in roc_auc(fitted.predict(rows), "probability", ["split"]).collect():
+    for row in roc_auc(rescored, "score_before", ["split"]).collect():
         record |= {f"auc_{row.split}": row.auc, f"gini_{row.split}": row.gini}
     return record
 
 
-def _store_and_confirm(
-    fitted: FittedTrees, rows: DataFrame, mart: Datamart, window: TrainingWindow
-) -> None:
-    store_model(fitted, mart, window)
-    rescored = rescore_with_stored(fitted, rows.where("split = 'oot'"), mart, window.model_version)
-    aucs = [row.auc or 0.0 for row in auc_before_and_after(rescored).collect()]
-    if aucs and max(aucs) - min(aucs) > AUC_TOLERANCE:
-        raise RuntimeError(f"storing {window.model_version} changed its AUC: {aucs}")
+def _search_report(search: SearchResult) -> dict:
+    trials = [
+        {
+            "candidate": number,
+            "hp_params": _as_json(settings),
+            "cv_hard_auc": cv_hard_auc,
+            "cv_auc": cv_auc,
+            "is_best": settings == search.best.settings,
+        }
+        for number, (settings, cv_hard_auc, cv_auc) in enumerate(search.trials, start=1)
+    ]
+    return {"measure": search.measure, "best_score": search.best_score, "trials": trials}
 
 
 def register_model(
-    fitted: FittedTrees, rows: DataFrame, mart: Datamart, window: TrainingWindow
+    fitted: FittedTrees,
+    rows: DataFrame,
+    mart: Datamart,
+    window: TrainingWindow,
+    train_share: float = splits.TRAIN_SHARE,
+    definition: LabelDefinition = STANDARD_LABEL,
+    search: SearchResult | None = None,
 ) -> DataFrame:
-    """Measure a model on its training set, store it, and return its stored record.
+    """Publish a model with its measures on its training set and with how it was made.
 
-    The record is written last, once the stored copy has shown the same out-of-time AUC.
+    The model is first stored aside and loaded again. Only if that copy scores every row as the
+    fitted model does, is this version replaced in the bank, in one write. Returns its record.
     """
-    version = window.model_version
+    spark, version = mart.spark, window.model_version
+    model = fitted.to_model(spark, version, window.train_date)
+
+    def store(bank: PartitionedTable, record: dict | None, provenance: dict | None) -> None:
+        row = small_frame(spark, [(*model.to_row(), record, provenance)], bank.schema)
+        bank.replace(row, clustered=True, model_name=[version])
+
+    store(mart.staged_models, None, None)
+    rescored = rescore_with_stored(fitted, rows, mart.staged_models, version)
     record, _ = concurrently(
-        mart.spark,
+        spark,
         [
-            partial(_measure, fitted, rows, window),
-            partial(_store_and_confirm, fitted, rows, mart, window),
+            partial(_record, fitted, rescored, window),
+            partial(_confirm_auc, rescored.where("split = 'oot'"), version),
         ],
     )
+    provenance = {
+        "train_test_months": window.train_test_months,
+        "oot_months": window.oot_months,
+        "train_share": train_share,
+        "label_def": definition.name,
+        "fit_partitions": fitted.partitions,
+    }
+    store(mart.model_bank, record, provenance | (_search_report(search) if search else {}))
     log.info("registered %s", record)
-    entry = small_frame(mart.spark, [record.values()], MODEL_REGISTRY)
-    mart.model_registry.replace(entry, clustered=True, model_version=[version])
-    return mart.model_registry.read(model_version=[version])
+    return read_records(mart, [version])
+
+
+def read_records(mart: Datamart, versions: Sequence[str]) -> DataFrame:
+    """Read the windows, split sizes, measures and settings of registered models."""
+    mart.model_bank.require_written(model_name=versions)
+    return mart.model_bank.read(model_name=versions).select("record.*")
+
+
+def read_provenance(mart: Datamart, version: str) -> DataFrame:
+    """Read how a registered model was made: a row per candidate of its search, or one if none."""
+    mart.model_bank.require_written(model_name=[version])
+    stored = mart.model_bank.read(model_name=[version])
+    return stored.select("train_date", "record", "provenance.*").select(
+        "record.model_version",
+        "train_date",
+        "train_test_months",
+        "oot_months",
+        "train_share",
+        "label_def",
+        "record.n_train",
+        F.inline_outer("trials"),
+        "best_score",
+        "measure",
+        "fit_partitions",
+    )
 
 
 def train_model(
@@ -144,11 +207,15 @@ def train_model(
     measure: str = "cv_hard_auc",
     train_share: float = splits.TRAIN_SHARE,
     definition: LabelDefinition = STANDARD_LABEL,
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Split, tune on the train rows, fit the best candidate and register it. Returns its record."""
     rows = build_training_set(features, mart, window, train_share, definition)
-    search = random_search(train_split(rows), feature_columns(rows), candidates, measure)
-    return register_model(search.best, rows, mart, window)
+    search = random_search(
+        train_split(rows), feature_columns(rows), candidates, measure, partitions=partitions
+    )
+    log.info("the best %s is %.4f, with %s", measure, search.best_score, search.best.settings)
+    return register_model(search.best, rows, mart, window, train_share, definition, search)
 
 
 def retrain(
@@ -157,6 +224,7 @@ def retrain(
     windows: Sequence[TrainingWindow],
     settings: TreeSettings = STANDARD_TREES,
     definition: LabelDefinition = STANDARD_LABEL,
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Fit and register one version per window with fixed settings. Returns their records."""
     versions = [window.model_version for window in windows]
@@ -165,10 +233,11 @@ def retrain(
 
     def train(window: TrainingWindow) -> None:
         rows = build_training_set(features, mart, window, definition=definition)
-        register_model(fit_train_split(rows, settings), rows, mart, window)
+        fitted = fit_train_split(rows, settings, partitions)
+        register_model(fitted, rows, mart, window, definition=definition)
 
     concurrently(mart.spark, [partial(train, window) for window in windows])
-    return mart.model_registry.read(model_version=versions)
+    return read_records(mart, versions)
 
 
 def store_scaler(scaler: Scaler, mart: Datamart, name: str) -> None:

@@ -1,5 +1,6 @@
 """Tree models as the model bank holds them: one whole model, with its scaler, per row."""
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,10 +14,7 @@ from pyspark.sql import functions as F
 from creditmart.schemas import MODEL_BANK
 from creditmart.session import small_frame
 
-# Models travel to the tasks inside the query plan. These limits bound what is loaded for that.
-MAX_MODELS = 64
-MAX_NODES = 20_000
-MAX_DEPTH = 30
+_MODELS_PER_READ = 64
 
 
 class Input(NamedTuple):
@@ -44,6 +42,13 @@ class Node(NamedTuple):
     leaf_value: float | None = None
 
 
+class TreeShape(NamedTuple):
+    """The splits on a tree's longest way from the root to a leaf, and the number of such ways."""
+
+    depth: int
+    ways: int
+
+
 def _finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 
@@ -71,7 +76,7 @@ class TreeModel:
         numbers = {node[:2] for node in self.nodes if None not in node[:2]}
         self._require(len(numbers) == len(self.nodes), "its nodes are not numbered uniquely")
         for tree_no in self.trees:
-            self._check_tree(tree_no)
+            self.shape(tree_no)
 
     @property
     def features(self) -> list[str]:
@@ -99,20 +104,29 @@ class TreeModel:
         nodes = tuple(Node(**node.asDict()) for node in row.nodes)
         return cls(row.model_name, row.train_date, row.base_margin, inputs, nodes)
 
+    def to_row(self) -> tuple:
+        """Give the model's values in the order of a bank's columns."""
+        scaler, nodes = ([part._asdict() for part in parts] for parts in (self.inputs, self.nodes))
+        return self.name, self.train_date, self.base_margin, scaler, nodes
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Give the model as a bank with one row."""
-        scaler, nodes = ([part._asdict() for part in parts] for parts in (self.inputs, self.nodes))
-        row = (self.name, self.train_date, self.base_margin, scaler, nodes)
-        return small_frame(spark, [row], MODEL_BANK)
-
-    def _check_tree(self, tree_no: int) -> None:
-        """Follow all ways from the root, level by level, until each has reached a leaf."""
-        level, depth = [0], 0
-        while level:
-            bounded = depth <= MAX_DEPTH and len(level) <= MAX_NODES
-            self._require(bounded, f"tree {tree_no} loops or is too large")
-            level = [child for node_no in level for child in self._children(tree_no, node_no)]
-            depth += 1
+        return small_frame(spark, [self.to_row()], MODEL_BANK)
+
+    def shape(self, tree_no: int) -> TreeShape:
+        """Measure a tree, visiting each node once, and refuse it if it loops."""
+        shapes: dict[int, TreeShape] = {}
+        entered, way = {0}, [0]
+        while way:
+            children = self._children(tree_no, way[-1])
+            if unmeasured := [child for child in children if child not in shapes]:
+                self._require(unmeasured[0] not in entered, f"tree {tree_no} loops")
+                entered.add(unmeasured[0])
+                way.append(unmeasured[0])
+            else:
+                depth = max((shapes[child].depth + 1 for child in children), default=0)
+                shapes[way.pop()] = TreeShape(depth, sum(shapes[c].ways for c in children) or 1)
+        return shapes[0]
 
     def _children(self, tree_no: int, node_no: int | None) -> set[int | None]:
         node, place = self.trees[tree_no].get(node_no), f"node {node_no} of tree {tree_no}"
@@ -132,25 +146,17 @@ class TreeModel:
 
 def load_models(bank: DataFrame, names: Sequence[str] | None = None) -> list[TreeModel]:
     """Load the named models, or all, ordered by training date and name."""
-    if names is not None:
-        bank = bank.where(F.col("model_name").isin(list(names)))
-    checked = bank.withColumns(
-        {
-            "too_large": F.size("nodes") > MAX_NODES,
-            "nodes": F.when(F.size("nodes") <= MAX_NODES, F.col("nodes")),
-        }
-    )
-    rows = checked.take(MAX_MODELS + 1)
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"name at most {MAX_MODELS} models to load at a time")
-    found = [row.model_name for row in rows]
-    for name in found if names is None else names:
-        if found.count(name) != 1:
-            raise LookupError(f"the bank holds {found.count(name)} models named {name!r}")
-    for row in rows:
-        if row.too_large:
-            raise ValueError(f"model {row.model_name} has more than {MAX_NODES} nodes")
-    return sorted(map(TreeModel.from_row, rows), key=lambda model: (model.train_date, model.name))
+    if names is None:
+        names = [name for (name,) in bank.select("model_name").collect()]
+    models = []
+    for group in itertools.batched(dict.fromkeys(names), _MODELS_PER_READ):
+        rows = bank.where(F.col("model_name").isin(*group)).collect()
+        found = [row.model_name for row in rows]
+        for name in group:
+            if found.count(name) != 1:
+                raise LookupError(f"the bank holds {found.count(name)} models named {name!r}")
+        models += map(TreeModel.from_row, rows)
+    return sorted(models, key=lambda model: (model.train_date, model.name))
 
 
 def load_model(bank: DataFrame, name: str) -> TreeModel:

@@ -1,34 +1,32 @@
 """Fitting gradient-boosted trees with MLlib, and turning them into a model for the bank."""
 
 import math
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.functions.sql_text import double, number
+from creditmart.functions.stats import sigmoid
 from creditmart.ml.bank import Input, Node, TreeModel
 from creditmart.ml.scaler import Scaler
+from creditmart.ml.scoring import margin_columns, with_margins
 from creditmart.ml.splits import DRAW, SEED, shuffle
-from creditmart.scratch import checkpoint
+from creditmart.scratch import checkpoint, new_folder
 
 _VECTOR = "_inputs"
 
-# Boosting runs one job per tree level, so its tasks should be neither tiny nor too large to cache.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# MLlib samples rows per partition, so their number is part of what defines a model, like the seed.
+# Choose about one partition for every two million train rows.
+FIT_PARTITIONS = 4
 
 # The log loss curves by at most a quarter per row, which links row counts to curvature.
 _ROWS_PER_UNIT_OF_CURVATURE = 4
 
-# A split or a leaf in MLlib's description of a tree, which lists them parent first, low side first.
-_STEP = re.compile(r"If \(feature (?P<input>\d+) <= (?P<limit>\S+)\)|Predict: (?P<value>\S+)")
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -71,8 +69,7 @@ def with_input_vector(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
 
 
-def with_probability(rows: DataFrame, trees: GBTClassificationModel, name: str) -> DataFrame:
-    """Add the probability of label 1 to rows that have their input vector."""
+def _transform(rows: DataFrame, trees: GBTClassificationModel, name: str) -> DataFrame:
     outputs = {
         trees.probabilityCol: "_probabilities",
         trees.rawPredictionCol: "",
@@ -88,39 +85,50 @@ class FittedTrees:
 
     scaler: Scaler
     settings: TreeSettings
+    partitions: int
     trees: GBTClassificationModel
 
     def predict(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add each row's probability of default."""
         inputs = with_input_vector(rows, self.scaler)
-        return with_probability(inputs, self.trees, name).drop(_VECTOR)
+        return _transform(inputs, self.trees, name).drop(_VECTOR)
 
-    def to_model(self, name: str, train_date: date) -> TreeModel:
+    def to_model(self, spark: SparkSession, name: str, train_date: date) -> TreeModel:
         """Express the trees in the bank's format. The probabilities stay the same."""
-        steps = _STEP.finditer(self.trees.toDebugString)
-        nodes = [
-            node
-            for tree_no, weight in enumerate(self.trees.treeWeights)
-            for node in self._subtree(steps, tree_no, 0, weight)
-        ]
+        saved = new_folder(spark, "trees")
+        self.trees.write().session(spark).save(saved)
+        weights = self.trees.treeWeights
+        table = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData").collect()
+        nodes = [self._node(tree_no, node, weights[tree_no]) for tree_no, node in table]
         inputs = [Input(s.feature, s.mean or 0.0, s.scale) for s in self.scaler.scales]
-        return TreeModel(name, train_date, 0.0, tuple(inputs), tuple(nodes))
-
-    def _subtree(
-        self, steps: Iterator[re.Match], tree_no: int, node_no: int, weight: float
-    ) -> Iterator[Node]:
-        step = next(steps)
-        if step["value"]:
+        return TreeModel(name, train_date, 0.0, tuple(inputs), tuple(sorted(nodes)))
+
+    def with_probability(self, rows: DataFrame, name: str, n_trees: int) -> DataFrame:
+        """Add the probability under the first ``n_trees`` to rows that have their input vector."""
+        if n_trees == self.settings.n_trees:
+            return _transform(rows, self.trees, name)
+        model = self.to_model(rows.sparkSession, name, date.min)
+        early = replace(
+            model,
+            inputs=tuple(Input(feature, 0.0, 1.0) for feature in model.features),
+            nodes=tuple(node for node in model.nodes if node.tree_no < n_trees),
+        )
+        vector = vector_to_array(_VECTOR)
+        scaled = {feature: vector[no] for no, feature in enumerate(model.features)}
+        (margin,) = margin_columns([early])
+        margins = with_margins(rows.withColumns(scaled), [early])
+        return margins.select(*rows.columns, sigmoid(F.col(margin)).alias(name))
+
+    def _node(self, tree_no: int, saved: Row, weight: float) -> Node:
+        low, high = saved.leftChild, saved.rightChild
+        if low < 0:
             # MLlib's trees add up to half the log-odds.
-            yield Node(tree_no, node_no, leaf_value=2 * weight * float(step["value"]))
-            return
-        limit, low, high = float(step["limit"]), 2 * node_no + 1, 2 * node_no + 2
+            return Node(tree_no, saved.id, leaf_value=2 * weight * saved.prediction)
+        (limit,) = saved.split.leftCategoriesOrThreshold
         # MLlib goes low up to and including its limit, the bank only below its threshold.
         threshold = math.nextafter(limit, math.inf)
-        feature = self.scaler.features[int(step["input"])]
-        yield Node(tree_no, node_no, feature, threshold, low, high, low if limit >= 0 else high)
-        yield from self._subtree(steps, tree_no, low, weight)
-        yield from self._subtree(steps, tree_no, high, weight)
+        feature = self.scaler.features[saved.split.featureIndex]
+        return Node(tree_no, saved.id, feature, threshold, low, high, low if limit >= 0 else high)
 
 
 @dataclass(frozen=True)
@@ -130,26 +138,28 @@ class TrainRows:
     scaler: Scaler
     rows: DataFrame
     size: int
+    partitions: int
 
     @classmethod
     def prepare(
-        cls, train: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+        cls, train: DataFrame, features: Sequence[str], partitions: int, keep: Sequence[str] = ()
     ) -> "TrainRows":
-        """Fit the scaler and spread the rows evenly over tasks, in the order of their draw.
+        """Fit the scaler and spread the rows over ``partitions``, in the order of their draw.
 
-        MLlib samples rows by their position, so this fixed layout is what makes a fit repeatable.
+        MLlib samples rows by their position. This layout depends on neither the input's nor the
+        cluster's, so the same rows, seed and number of partitions give the same model anywhere.
         """
+        if partitions < 1:
+            raise ValueError("a fit needs at least one partition")
         if DRAW not in train.columns:
             train = shuffle(train)
         size, defaults = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if not 0 < defaults < size:
             raise ValueError(f"training needs both labels, but {defaults} of {size} rows have 1")
         scaler = Scaler.fit(train, features)
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK))
-        laid_out = train.repartition(tasks, DRAW).sortWithinPartitions(DRAW)
+        laid_out = train.repartition(partitions, DRAW).sortWithinPartitions(DRAW)
         rows = with_input_vector(laid_out, scaler).select("label", _VECTOR, *keep)
-        return cls(scaler, checkpoint(rows), size)
+        return cls(scaler, checkpoint(rows), size, partitions)
 
     def fit(self, settings: TreeSettings = STANDARD_TREES, seed: int = SEED) -> FittedTrees:
         """Fit binary boosted trees with log loss."""
@@ -167,14 +177,15 @@ class TrainRows:
             ),
             seed=seed,
         )
-        return FittedTrees(self.scaler, settings, estimator.fit(self.rows))
+        return FittedTrees(self.scaler, settings, self.partitions, estimator.fit(self.rows))
 
 
 def fit_boosted_trees(
     train: DataFrame,
     features: Sequence[str],
     settings: TreeSettings = STANDARD_TREES,
+    partitions: int = FIT_PARTITIONS,
     seed: int = SEED,
 ) -> FittedTrees:
     """Fit a scaler and boosted trees to ``train``, which must hold both labels."""
-    return TrainRows.prepare(train, features).fit(settings, seed)
+    return TrainRows.prepare(train, features, partitions).fit(settings, seed)

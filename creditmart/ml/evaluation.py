@@ -10,10 +10,11 @@ from creditmart.functions.stats import sigmoid
 from creditmart.ml import metrics, scoring
 from creditmart.ml.bank import TreeModel
 from creditmart.ml.splits import PERIODS
-from creditmart.operators.joins import WEIGHT, skew_join, weighted
+from creditmart.operators.joins import WEIGHT, sieve, skew_join, stack, weighted
 from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.operators.ordering import running_totals
 from creditmart.operators.profiling import cells
+from creditmart.scratch import checkpoint
 from creditmart.session import small_frame
 
 
@@ -53,6 +54,10 @@ def boosting_losses(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
 
     One pass walks every tree once per row; the margins are running sums of the leaves reached.
     """
+    return stack([_staged_losses(rows, group) for group in scoring.in_groups(models)])
+
+
+def _staged_losses(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     stages = [(model.name, n_trees) for model in models for n_trees in range(len(model.trees) + 1)]
     model_starts = [place for place, (_, n_trees) in enumerate(stages) if n_trees == 0]
     in_period = [F.when(F.col("period") == p, F.col(WEIGHT)).otherwise(0).alias(p) for p in PERIODS]
@@ -84,13 +89,19 @@ def score_labels(labels: DataFrame, features: DataFrame, models: Sequence[TreeMo
     and only the matched feature rows are scored.
     """
     keys = ["customer_id", "snapshot_date"]
-    matched = skew_join(features, metrics.label_counts(labels, keys), keys)
-    greatest = (
-        scoring.with_margins(matched, models)
-        .groupBy(*keys, "positive", "negative")
-        .agg(*[F.max(name).alias(name) for name in scoring.margin_columns(models)])
-    )
-    margins = scoring.per_model(greatest, models, ["snapshot_date", "positive", "negative"])
+    counts = checkpoint(metrics.label_counts(labels, keys))
+    possible, _ = sieve(features, counts, keys)
+    matched = skew_join(possible, counts, keys)
+
+    def margins_of(group: Sequence[TreeModel]) -> DataFrame:
+        greatest = (
+            scoring.with_margins(matched, group)
+            .groupBy(*keys, "positive", "negative")
+            .agg(*[F.max(name).alias(name) for name in scoring.margin_columns(group)])
+        )
+        return scoring.per_model(greatest, group, ["snapshot_date", "positive", "negative"])
+
+    margins = stack([margins_of(group) for group in scoring.in_groups(models)])
     return margins.withColumn("score", sigmoid(F.col("margin"))).drop("margin")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditmart.functions.sql_text import double, quoted
 from creditmart.functions.stats import log_loss
 from creditmart.ml.bank import TreeModel
-from creditmart.ml.scoring import margin_columns, with_margins
+from creditmart.ml.scoring import in_groups, margin_columns, with_margins
 from creditmart.operators.joins import WEIGHT, weighted
 from creditmart.operators.matrix_sums import sum_over_batches
 from creditmart.scratch import checkpoint
@@ -84,7 +84,8 @@ def logistic_baseline(scaled: DataFrame, features: Sequence[str], l2: float = 0.
     A missing feature takes its mean, which is 0. Unless both labels occur, all values are null.
     """
     terms = ["intercept", *features]
-    found = fit_logistic(checkpoint(scaled.select("label", *features).fillna(0)), features, l2)
+    filled = weighted(scaled).select(WEIGHT, "label", *features).fillna(0)
+    found = fit_logistic(checkpoint(filled), features, l2)
     rows = zip(terms, found or [None] * len(terms))
     return small_frame(scaled.sparkSession, rows, "term string, coefficient double")
 
@@ -111,10 +112,12 @@ def score_recalibration(rows: DataFrame, models: Sequence[TreeModel]) -> DataFra
     The fit uses the 'train_test' period of the modelling rows; it is null if it has no unique
     finite solution. The mean log loss on the 'oot' period is given before and after.
     """
-    columns = margin_columns(models)
-    margins = with_margins(weighted(rows), models)
-    scored = checkpoint(margins.select("period", "label", WEIGHT, *columns))
-    fits = concurrently(rows.sparkSession, [partial(_recalibrate, scored, c) for c in columns])
+    fits = []
+    for group in in_groups(models):
+        columns = margin_columns(group)
+        margins = with_margins(weighted(rows), group)
+        scored = checkpoint(margins.select("period", "label", WEIGHT, *columns))
+        fits += concurrently(rows.sparkSession, [partial(_recalibrate, scored, c) for c in columns])
     return small_frame(
         rows.sparkSession,
         [(model.name, *fit) for model, fit in zip(models, fits)],

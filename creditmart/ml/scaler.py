@@ -4,6 +4,7 @@ MLlib's ``StandardScaler`` divides by the sample deviation and cannot skip missi
 statistics are plain aggregates here.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmart.functions.sql_text import double, number, quoted
+from creditmart.operators.profiling import observations, summaries
 from creditmart.schemas import SCALER
 from creditmart.session import small_frame
 
@@ -48,6 +50,15 @@ class Scaler:
         ).first()
         return cls(tuple(FeatureScale(name, *stats) for name, stats in zip(features, found)))
 
+    @classmethod
+    def fit_weighted(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
+        """Learn the same from rows that count by their weight."""
+        scales = {name: FeatureScale(name, 0, None, 1.0) for name in features}
+        for row in summaries(observations(rows, features)):
+            scale = math.sqrt(row.spread / row.size) if row.least < row.greatest else 1.0
+            scales[row.feature] = FeatureScale(row.feature, row.size, row.mean, scale)
+        return cls(tuple(scales.values()))
+
     @property
     def features(self) -> list[str]:
         """The names of the features, in the order of fitting."""

@@ -1,10 +1,11 @@
 """Scoring rows with stored tree models.
 
 A model becomes one column expression of nested conditions. Scoring is therefore a projection: it
-needs no join, shuffle or Python worker, and it works on streams as it does on tables.
+needs no join, shuffle or Python worker, and it works on streams as it does on tables. Many models
+are scored in groups, a projection each, so that no plan's generated code grows with the bank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,24 @@ from creditmart.functions.wide import compiled_apart
 from creditmart.ml.bank import Node, TreeModel
 from creditmart.ml.scaler import standardised
 from creditmart.operators.cleaning import require_columns
+from creditmart.operators.joins import stack
+
+_NODES_PER_GROUP = 4000
+
+# A tree with more ways to a leaf is looked up in arrays, as its conditions would not compile.
+_MAX_NESTED_WAYS = 128
+
+
+def in_groups(models: Sequence[TreeModel]) -> list[list[TreeModel]]:
+    """Cut the models, in their order, into groups that one projection can hold."""
+    groups, held = [[]], 0
+    for model in models:
+        size = len(model.nodes) + len(model.inputs)
+        if held and held + size > _NODES_PER_GROUP:
+            groups, held = [*groups, []], 0
+        groups[-1].append(model)
+        held += size
+    return groups
 
 
 def _input_name(model_no: int, feature: str) -> str:
@@ -49,9 +68,41 @@ def _branch(tree: dict[int, Node], node_no: int, model_no: int) -> str:
     return f"if({value} IS NULL, {_branch(tree, node.missing_node, model_no)}, {present})"
 
 
+def _walk(model: TreeModel, tree_no: int, model_no: int) -> str:
+    """Write a loop that descends a tree held in arrays, in which a leaf leads to itself."""
+    tree = model.trees[tree_no]
+    places = {node_no: place for place, node_no in enumerate(tree)}
+
+    def of_node(values: Iterable) -> str:
+        return f"array({', '.join(map(str, values))})[node]"
+
+    def onward(field: str) -> str:
+        return of_node(
+            places.get(getattr(node, field) if node.leaf_value is None else node_no, 0)
+            for node_no, node in tree.items()
+        )
+
+    numbers = {feature: number for number, feature in enumerate(model.features)}
+    inputs = ", ".join(quoted(_input_name(model_no, feature)) for feature in numbers)
+    value = f"array({inputs})[{of_node(numbers.get(node.feature, 0) for node in tree.values())}]"
+    goes_low = f"{value} < {of_node(double(node.threshold) for node in tree.values())}"
+    step = (
+        f"CASE {goes_low} WHEN true THEN {onward('low_node')} "
+        f"WHEN false THEN {onward('high_node')} ELSE {onward('missing_node')} END"
+    )
+    leaf = of_node(double(node.leaf_value) for node in tree.values())
+    steps = f"sequence(1, {model.shape(tree_no).depth})"
+    return f"aggregate({steps}, {places[0]}, (node, step) -> {step}, node -> {leaf})"
+
+
 def _leaves(model: TreeModel, model_no: int) -> list[str]:
     """Write the SQL for the leaf value that a row reaches in each tree."""
-    return [_branch(tree, 0, model_no) for tree in model.trees.values()]
+    return [
+        _branch(tree, 0, model_no)
+        if model.shape(tree_no).ways <= _MAX_NESTED_WAYS
+        else _walk(model, tree_no, model_no)
+        for tree_no, tree in model.trees.items()
+    ]
 
 
 def _base(model: TreeModel) -> Column:
@@ -97,7 +148,8 @@ def predict(
     keep: Sequence[str] = ("customer_id", "snapshot_date"),
 ) -> DataFrame:
     """Give every row's probability of default under every model, as ``model_predictions``."""
-    margins = per_model(with_margins(rows, models), models, keep)
+    groups = in_groups(models)
+    margins = stack([per_model(with_margins(rows, group), group, keep) for group in groups])
     return margins.select(*keep, "model_name", sigmoid(F.col("margin")).alias("model_predictions"))
 
 
@@ -112,13 +164,22 @@ def predict_with_newest(rows: DataFrame, models: Sequence[TreeModel]) -> DataFra
 
     Rows from before the first model, or without a date, are left out.
     """
-    models = sorted(models, key=lambda model: (model.train_date, model.name))
-    name, margin = F.lit(None).cast("string"), F.lit(None).cast("double")
+    ordered = sorted(models, key=lambda model: (model.train_date, model.name))
+    newest_first = list({model.train_date: model for model in ordered}.values())[::-1]
+    parts = []
+    for group in in_groups(newest_first):
+        parts.append(_predict_with_first_trained(rows.where(has_model(group)), group))
+        rows = rows.where(~has_model(group))
+    return stack(parts)
+
+
+def _predict_with_first_trained(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
+    name, margin = F.when(F.lit(False), ""), F.when(F.lit(False), 0.0)
     for model_no, model in enumerate(models):
         trained = F.col("snapshot_date") >= model.train_date
-        name = F.when(trained, model.name).otherwise(name)
-        margin = F.when(trained, _margin(model, model_no)).otherwise(margin)
-    return _with_inputs(rows.where(has_model(models)), models).select(
+        name = name.when(trained, model.name)
+        margin = margin.when(trained, _margin(model, model_no))
+    return _with_inputs(rows, models).select(
         "customer_id",
         "snapshot_date",
         name.alias("model_name"),

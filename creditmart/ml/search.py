@@ -12,10 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.ml.boosting import FittedTrees, TrainRows, TreeSettings, with_probability
+from creditmart.ml.boosting import FIT_PARTITIONS, FittedTrees, TrainRows, TreeSettings
 from creditmart.ml.metrics import roc_auc
 from creditmart.ml.splits import stratified_folds
 from creditmart.operators.joins import stack
+from creditmart.scratch import cached
 from creditmart.session import concurrently, small_frame
 
 SEARCH_SEED = 42
@@ -52,8 +53,14 @@ class SearchResult:
     """All trials in the order of drawing, and the best one refitted on all train rows."""
 
     trials: tuple[Trial, ...]
+    measure: str
     best: FittedTrees
 
+    @property
+    def best_score(self) -> float:
+        """The cross-validated measure by which the best candidate was chosen."""
+        return max(getattr(trial, self.measure) for trial in self.trials)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Give one row per candidate, numbered from 1."""
         rows = [
@@ -82,11 +89,11 @@ def _fold_sizes(rows: DataFrame, folds: int) -> dict[int, int]:
     return sizes
 
 
-def _held_out_scores(rows: DataFrame, fits: Sequence[FittedTrees]) -> DataFrame:
+def _held_out_scores(rows: DataFrame, fits: Mapping[TreeSettings, FittedTrees]) -> DataFrame:
     """Score one fold with every candidate that was fitted without it, in one pass."""
     names = [f"probability_{candidate}" for candidate in range(len(fits))]
-    for name, fitted in zip(names, fits):
-        rows = with_probability(rows, fitted.trees, name)
+    for name, (settings, fitted) in zip(names, fits.items()):
+        rows = fitted.with_probability(rows, name, settings.n_trees)
     return rows.select("fold", "label", F.posexplode(F.array(*names)).alias("candidate", "score"))
 
 
@@ -107,21 +114,29 @@ def cross_validate(
 ) -> list[Trial]:
     """Fit every candidate once per held-out ``fold`` and measure all of them together.
 
-    MLlib's ``CrossValidator`` reports a single measure, from a job per fit.
+    Candidates that differ only in their number of trees share the longest fit, whose first trees
+    are the shorter ones. MLlib's ``CrossValidator`` would repeat them, and reports one measure.
     """
-    fold, sizes = F.col("fold"), _fold_sizes(train.rows, folds)
+    spark, fold, sizes = train.rows.sparkSession, F.col("fold"), _fold_sizes(train.rows, folds)
 
     def fit(settings: TreeSettings, held_out: int) -> FittedTrees:
         rest, size = train.rows.where(fold != held_out), train.size - sizes[held_out]
         return replace(train, rows=rest, size=size).fit(settings)
 
+    def longest(settings: TreeSettings) -> TreeSettings:
+        alike = [each for each in candidates if replace(each, n_trees=settings.n_trees) == settings]
+        return max(alike, key=lambda each: each.n_trees)
+
     # The longest fits start first, so that none of them is left to run alone at the end.
-    by_length = sorted(candidates, key=lambda settings: -settings.n_trees * settings.max_depth)
-    runs = list(itertools.product(by_length, range(folds)))
-    done = concurrently(train.rows.sparkSession, [partial(fit, *r) for r in runs], parallel_fits)
+    needed = sorted(set(map(longest, candidates)), key=lambda each: -each.n_trees * each.max_depth)
+    runs = list(itertools.product(needed, range(folds)))
+    with cached(train.rows):
+        done = concurrently(spark, [partial(fit, *run) for run in runs], parallel_fits)
     fits = dict(zip(runs, done))
     held_out_scores = [
-        _held_out_scores(train.rows.where(fold == no), [fits[each, no] for each in candidates])
+        _held_out_scores(
+            train.rows.where(fold == no), {each: fits[longest(each), no] for each in candidates}
+        )
         for no in range(folds)
     ]
     means = _mean_aucs(stack(held_out_scores))
@@ -138,6 +153,7 @@ def random_search(
     measure: str = "cv_hard_auc",
     folds: int = 3,
     space: Mapping[str, Sequence] = SEARCH_SPACE,
+    partitions: int = FIT_PARTITIONS,
     parallel_fits: int = 12,
 ) -> SearchResult:
     """Cross-validate drawn settings on the same stratified folds and refit the best.
@@ -148,7 +164,7 @@ def random_search(
     if measure not in MEASURES:
         raise ValueError(f"the measure must be one of {', '.join(MEASURES)}, not {measure!r}")
     drawn = draw_candidates(candidates, space)
-    prepared = TrainRows.prepare(stratified_folds(train, folds), features, keep=["fold"])
+    prepared = TrainRows.prepare(stratified_folds(train, folds), features, partitions, ["fold"])
     trials = cross_validate(prepared, drawn, folds, parallel_fits)
     best = max(trials, key=lambda trial: getattr(trial, measure))
-    return SearchResult(tuple(trials), prepared.fit(best.settings))
+    return SearchResult(tuple(trials), measure, prepared.fit(best.settings))

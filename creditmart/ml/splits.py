@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from creditmart.dates import add_months
 from creditmart.functions.stats import row_hash
 from creditmart.operators.cleaning import between_dates, feature_columns, select_features
-from creditmart.operators.joins import WEIGHT, salted_join
+from creditmart.operators.joins import WEIGHT, matching_rows, salted_join
 from creditmart.operators.ordering import number_rows
 from creditmart.schemas import SPLITS
+from creditmart.scratch import checkpoint
 
 SEED = 88
 TRAIN_SHARE = 0.8
@@ -82,10 +83,17 @@ def join_labels_features(labels: DataFrame, features: DataFrame) -> DataFrame:
     from the label's month, not from the start of the loan, so they suit scoring a running book but
     not deciding on applications.
     """
-    joined = salted_join(labels, select_features(features, MATCH_ON), MATCH_ON, "left")
+    joined = _with_features(labels, features)
     return joined.select(*IDS, "label", "label_def", *feature_columns(features))
 
 
+def _with_features(labels: DataFrame, features: DataFrame) -> DataFrame:
+    """Left-join after one pass over each side, which drops the feature rows without a label."""
+    labels = checkpoint(labels)
+    wanted = checkpoint(matching_rows(select_features(features, MATCH_ON), labels, MATCH_ON))
+    return salted_join(labels, wanted, MATCH_ON, "left")
+
+
 def modelling_rows(labels: DataFrame, features: DataFrame, window: TrainingWindow) -> DataFrame:
     """Give the window's labels with their features and ``period``."""
     joined = join_labels_features(window.take(labels), window.take(features))
@@ -101,8 +109,7 @@ def weighted_modelling_rows(
     appears at most twice, however many loans its customer has.
     """
     pooled = window.take(labels).groupBy(*MATCH_ON, "label").agg(F.count("*").alias(WEIGHT))
-    offered = select_features(window.take(features), MATCH_ON)
-    return out_of_time_split(salted_join(pooled, offered, MATCH_ON, "left"), window)
+    return out_of_time_split(_with_features(pooled, window.take(features)), window)
 
 
 def shuffle(rows: DataFrame, strata: Sequence[Column | str] = (), seed: int = SEED) -> DataFrame:
@@ -143,9 +150,7 @@ def stratified_split(
     """
     is_oot = F.col("period") == "oot" if "period" in rows.columns else F.lit(False)
     drawn = shuffle(rows.withColumn("_oot", is_oot), ["_oot", "label"], seed)
-    counts = dict(drawn.where(~F.col("_oot")).groupBy("label").count().limit(3).collect())
-    if not counts.keys() <= {0, 1}:
-        raise ValueError("labels must be 0 or 1")
+    counts = _label_counts(drawn.where(~F.col("_oot")))
     split, first = F.when(F.col("_oot"), "oot"), 0
     for label, size in sorted(holdout_sizes(counts, train_share).items()):
         split = split.when(F.col(DRAW).between(first, first + size - 1), "test")
@@ -153,17 +158,35 @@ def stratified_split(
     return drawn.select(*rows.columns, split.otherwise("train").alias("split"), DRAW)
 
 
+def _label_counts(rows: DataFrame) -> dict[int, int]:
+    counts = dict(rows.groupBy("label").count().limit(3).collect())
+    if not counts.keys() <= {0, 1}:
+        raise ValueError("labels must be 0 or 1")
+    return counts
+
+
 def train_split(rows: DataFrame) -> DataFrame:
     """Keep the only rows of a :func:`stratified_split` that scaling, tuning and fitting may see."""
     return rows.where(F.col("split") == "train")
 
 
 def stratified_folds(rows: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
-    """Deal shuffled rows into each ``fold`` in turn, so that sizes are even within labels too."""
+    """Cut each label's shuffled rows into a block per ``fold``, with even sizes overall too.
+
+    The repeats of a label lie together in the shuffle, so they share a fold unless a cut falls
+    among them. Otherwise a model would be validated on copies of rows that it was fitted on.
+    """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     drawn = shuffle(rows.drop(DRAW), ["label"], seed)
-    return drawn.withColumn("fold", F.pmod(DRAW, F.lit(folds)).cast("int"))
+    cuts = [0]
+    for _, count in sorted(_label_counts(drawn).items()):
+        # A block has as many rows as dealing them out in turn would give to its fold.
+        places = range(cuts[-1], cuts[-1] + count)
+        for fold in range(folds):
+            cuts.append(cuts[-1] + len(places[(fold - places.start) % folds :: folds]))
+    cuts_passed = sum(((F.col(DRAW) >= cut).cast("int") for cut in cuts[1:]), F.lit(0))
+    return drawn.withColumn("fold", cuts_passed % folds)
 
 
 def split_stats(rows: DataFrame) -> DataFrame:

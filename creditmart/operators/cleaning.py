@@ -61,6 +61,11 @@ def on_dates(rows: DataFrame, dates: Iterable[DateLike]) -> DataFrame:
     return rows.where(F.col("snapshot_date").isin(as_dates(dates)))
 
 
+def month_firsts(rows: DataFrame) -> DataFrame:
+    """Keep the rows that are dated on a first of month, of any year."""
+    return rows.where(F.dayofmonth("snapshot_date") == 1)
+
+
 def distinct_dates(rows: DataFrame) -> list[date]:
     """List the snapshot dates that occur, in order. The calendar bounds how many are collected."""
     return sorted(day for (day,) in rows.select("snapshot_date").dropna().distinct().collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditmart.dates import DateLike
 from creditmart.functions.delinquency import default_flag
 from creditmart.operators.cleaning import on_dates
-from creditmart.operators.joins import skew_join
+from creditmart.operators.joins import matching_rows, skew_join
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_statements
 from creditmart.operators.loans import silver_loans
 from creditmart.schemas import CORRECTED_LOANS
@@ -55,7 +55,8 @@ def apply_winners(statements: DataFrame, winners: DataFrame) -> DataFrame:
 
 def merge_effects(statements: DataFrame, winners: DataFrame) -> DataFrame:
     """Count the keys that the winners would insert, replace and delete in corrected statements."""
-    stored = statements.groupBy(*KEY).agg(
+    concerned = matching_rows(statements.select(*KEY, "correction_id"), winners, KEY)
+    stored = concerned.groupBy(*KEY).agg(
         F.count("*").alias("stored_rows"), F.max("correction_id").alias("applied_id")
     )
     upsert, known = F.col("change_kind") == "upsert", F.col("stored_rows").isNotNull()

@@ -6,7 +6,7 @@ quarantine gets the others with the first rule they break, so the two always add
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.text import to_number, without_suffix
@@ -19,6 +19,7 @@ from creditmart.schemas import (
     FINANCIAL_CATEGORIES,
     FINANCIALS,
     NOT_FEATURES,
+    PROFILE_HISTORY,
     TEXT,
 )
 from creditmart.scratch import checkpoint
@@ -112,17 +113,53 @@ def gold_features(financials: DataFrame, attributes: DataFrame, stats: DataFrame
 
 
 def weighted_gold_features(
-    financials: DataFrame, attributes: DataFrame, stats: DataFrame
+    financials: DataFrame, attributes: DataFrame, stats: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    """Describe :func:`gold_features` for profiling, without multiplying repeated customers.
+    """Describe some columns of :func:`gold_features` without multiplying repeated customers.
 
-    Every column has the distribution that it has in the gold table when rows count by their
+    Each of them has the distribution that it has in the gold table when rows count by their
     weight and nulls are skipped.
     """
-    tables = [table.drop(*NOT_FEATURES) for table in (financials, attributes, stats)]
+    tables = [
+        table.select("customer_id", *[name for name in table.columns if name in columns])
+        for table in (financials, attributes, stats)
+    ]
     return join_weights(tables, "customer_id")
 
 
+def profile_history(attributes: DataFrame, financials: DataFrame) -> DataFrame:
+    """Give each customer's versions of both profiles, valid from one date up to before the next.
+
+    A version holds each source's latest values; of several rows of one day, the greatest counts. A
+    filing that changes nothing starts no version. Rows are first reduced to one per customer and
+    day, so no window holds more rows than the calendar has days.
+    """
+    keys, sources = ["customer_id", "snapshot_date"], {"who": attributes, "money": financials}
+    values = [name for name in PROFILE_HISTORY.names if name not in keys]
+    filings = [
+        rows.select(*keys, F.struct(*[c for c in values if c in rows.columns]).alias(name))
+        for name, rows in sources.items()
+    ]
+    timeline = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    state = F.struct(*[f"{name}.*" for name in sources]).alias("state")
+    return (
+        stack(filings)
+        .dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(*[F.max(name).alias(name) for name in sources])
+        .withColumns({name: F.last(name, ignorenulls=True).over(timeline) for name in sources})
+        .select(*keys, state)
+        .withColumn("is_new", ~F.lag("state").over(timeline).eqNullSafe(F.col("state")))
+        .where("is_new")
+        .select(
+            "customer_id",
+            F.col("snapshot_date").alias("valid_from"),
+            F.lead("snapshot_date").over(timeline).alias("valid_to"),
+            "state.*",
+        )
+    )
+
+
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """Reduce silver attributes to each customer's latest profile and the date it was first seen.
 

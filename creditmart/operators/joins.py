@@ -2,8 +2,8 @@
 
 Adaptive execution splits an oversized join partition over many tasks, but only if both inputs come
 straight from a shuffle, nothing downstream leans on the join's partitioning, and the hot side is
-one that the join type allows it to split. The joins here always have that shape. They never force
-a broadcast; Spark picks one when it finds a side small enough.
+one that the join type allows it to split. The joins here always have that shape. They force no
+broadcast but that of a sieve, whose size is fixed; Spark picks one when a side is small enough.
 """
 
 import math
@@ -20,11 +20,17 @@ from creditmart.scratch import checkpoint
 # they can describe a join in which repeated keys multiply without that join ever being built.
 WEIGHT = "row_weight"
 
+# The rows of a key that one task takes from each side when they are salted.
+TILE = 1000
+
 # With this few rows on one side, a key's pairs stay in proportion to the inputs.
 _HARMLESS_REPEATS = 4
 _MAX_TASKS = 100_000
 _SIDES = ("_left", "_right")
 
+# A sieve has at most 2**20 rows of two integers, however many keys it stands for.
+_SIEVE_ADDRESS_BITS = 20
+
 
 def weighted(rows: DataFrame) -> DataFrame:
     """Give the rows a weight of 1 unless they have one."""
@@ -40,16 +46,50 @@ def skew_join(
     shuffles of its own, which a neighbouring aggregation or join on the same keys would otherwise
     share and thereby pin. It also lets the sort compare integers instead of similar strings.
     """
-    for key in keys:
-        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
-            raise ValueError(f"{key} must have the same type on both sides of a join")
+    _require_same_types(left, right, keys)
     route = F.xxhash64(*keys)
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
+def sieve(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose ``keys`` may occur in ``members`` and those whose cannot.
+
+    This is a Bloom filter of bounded size, broadcast so that the second part needs no shuffle. It
+    lets more through as the members pass ten million, so an exact join must follow on the first.
+    """
+    _require_same_types(rows, members, keys)
+    hashed = F.xxhash64(*keys)
+    address = F.shiftrightunsigned(hashed, 64 - _SIEVE_ADDRESS_BITS).alias("_address")
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), bits.bitwiseAND(63).cast("int"))
+        for bits in (hashed, F.shiftright(hashed, 6))
+    )
+    mask = first.bitwiseOR(second)
+    bitmap = members.groupBy(address).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", address).join(F.broadcast(bitmap), "_address", "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(probed.where(side).drop("_address", "_bits") for side in (passes, ~passes))
+
+
+def matching_rows(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose ``keys`` occur in ``members``, shuffling few of the others.
+
+    The members are read twice, so they should be stored. A null key matches nothing.
+    """
+    possible, _ = sieve(rows, members, keys)
+    return skew_join(possible, members.select(*keys).distinct(), keys, "left_semi")
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys that are equal in value but would hash differently."""
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise ValueError(f"{key} must have the same type on both sides of a join")
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tile: int = 1000
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tile: int = TILE
 ) -> DataFrame:
     """Inner- or left-join tables that may both have hot keys, where every pair is owed.
 
@@ -119,7 +159,8 @@ def join_weights(tables: Sequence[DataFrame], key: str) -> DataFrame:
     A key with a million rows in two tables then costs two million rows instead of their product.
     """
     numbers = range(len(tables))
-    rows = stack([table.withColumn("_table", F.lit(no)) for no, table in enumerate(tables)])
+    numbered = [table.withColumn("_table", F.lit(no)) for no, table in enumerate(tables)]
+    rows = checkpoint(stack(numbered))
     counts = [F.count_if(F.col("_table") == no) for no in numbers]
     partners = [math.prod(counts[:no] + counts[no + 1 :], start=F.lit(1)) for no in numbers]
     repeats = (

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from creditmart.dates import DateLike, as_date
 from creditmart.functions.delinquency import DEFAULT_DPD, default_flag, is_bad
 from creditmart.operators.cleaning import on_dates
-from creditmart.operators.loans import identified, loans_at_mob, matured_loans, silver_loans
+from creditmart.operators.loans import (
+    identified,
+    loans_at_mob,
+    matured_loans,
+    silver_loans,
+    statements_at_mob,
+)
 
 FINAL_INSTALLMENT = 10
 
@@ -60,9 +66,7 @@ def label_statements(
     statements: DataFrame, months: Sequence[DateLike], definition: LabelDefinition = STANDARD_LABEL
 ) -> DataFrame:
     """Label the raw statements of the given months directly, without stored layers."""
-    # Once its nulls are filled, a filter on the instalment number would no longer reach the scan.
-    number = F.col("installment_num")
-    candidates = on_dates(statements, months).where((number == definition.mob) | number.isNull())
+    candidates = statements_at_mob(on_dates(statements, months), definition.mob)
     return default_labels(silver_loans(candidates), [definition])
 
 

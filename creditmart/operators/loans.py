@@ -43,6 +43,15 @@ def loans_at_mob(loans: DataFrame, *mobs: int) -> DataFrame:
     return loans.where(F.col("mob").isin(*mobs))
 
 
+def statements_at_mob(statements: DataFrame, *mobs: int) -> DataFrame:
+    """Keep the raw statements that will be at the given months on book.
+
+    Once its nulls are filled, a filter on the instalment number would no longer reach the scan.
+    """
+    number = F.col("installment_num")
+    return statements.where(number.isin(*mobs) | (number.isNull() & F.lit(0 in mobs)))
+
+
 def identified(loans: DataFrame, *ids: str) -> DataFrame:
     """Keep the rows that have a ``loan_id`` and a value in each of the further columns."""
     for name in ("loan_id", *ids):

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from creditmart.dates import DateLike, as_date, as_dates
 from creditmart.functions.delinquency import BUCKETS, DEFAULT_DPD, dpd_bucket, is_bad
 from creditmart.functions.stats import total
-from creditmart.operators.cleaning import on_dates
+from creditmart.operators.cleaning import distinct_dates, on_dates
 from creditmart.operators.loans import identified
+from creditmart.scratch import checkpoint
 from creditmart.session import small_frame
 
 ABSENT = "absent"
@@ -194,10 +195,14 @@ def default_survival_curve(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFram
     A loan is at risk from the first month in which it is seen until it goes bad or is last seen.
     Young and settled loans thus count for as long as they were observed, where a curve of matured
     loans has to leave them out. There is a row for each month in which some loan first went bad.
+
+    The loans must come with their whole history, or an earlier default passes for a later one.
+    Rows at month 0 are ignored: nothing is due yet, and an unknown month is filed there too.
     """
     first_bad = F.min(F.when(is_bad(dpd), F.col("mob")))
     changes = (
         identified(loans)
+        .where("mob > 0")
         .groupBy("loan_id")
         .agg(
             F.min("mob").alias("enters"),
@@ -219,6 +224,41 @@ def default_survival_curve(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFram
     )
 
 
+def default_recoveries(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
+    """Follow how much of the balance owed at first default is paid back in the months after it.
+
+    Loans are grouped by their ``default_date``, and each group has a row for every later date on
+    which the book has any statement. ``recovered`` adds up its payments until then. The loans must
+    come with their whole history.
+    """
+    day, default_date = F.col("snapshot_date"), F.col("default_date")
+    first_bad = F.min(F.when(is_bad(dpd), day)).over(Window.partitionBy("loan_id"))
+    # At most one row for each pair of dates, whatever the size of the book.
+    flows = checkpoint(
+        identified(loans)
+        .groupBy("loan_id", day)
+        .agg(*[F.max(name).alias(name) for name in ("dpd", "balance", "paid_amt")])
+        .withColumn("default_date", first_bad)
+        .groupBy(default_date, day)
+        .agg(
+            F.count("*").alias("n_loans"),
+            F.sum("balance").alias("exposure"),
+            F.sum("paid_amt").alias("paid"),
+        )
+    )
+    calendar = F.lit(distinct_dates(flows)).cast("array<date>")
+    later = F.explode(F.filter(calendar, lambda other: other > default_date))
+    cohorts = flows.where(day == default_date).drop("paid").withColumn("snapshot_date", later)
+    keys = ["default_date", "snapshot_date"]
+    recovered = F.sum(F.zeroifnull("paid")).over(Window.partitionBy(default_date).orderBy(day))
+    return (
+        cohorts.join(flows.select(*keys, "paid"), keys, "left")
+        .withColumn("months_since", F.months_between(day, default_date).cast("int"))
+        .select(*keys, "months_since", "n_loans", "exposure", recovered.alias("recovered"))
+        .withColumn("recovery_rate", F.expr("if(exposure > 0, recovered / exposure, NULL)"))
+    )
+
+
 def customer_exposure(loans: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     """Give each customer's monthly balance, arrears and worst delinquency over all their loans."""
     return (

@@ -1,16 +1,16 @@
 """Distributions of columns: the tables behind histograms, density curves and heat maps.
 
-:func:`frequencies` reads a table once, for any number of columns, and reduces it to a row per
-column and distinct value. Histograms, curves and exact quantiles are all computed from that, so a
-value that fills a third of a table costs no more than any other. Value counts, frequencies and
-correlations honour row weights.
+:func:`observations` lays any number of columns out as one long table of values. Histograms and
+curves take two passes over it and shuffle only partial sums. Exact quantiles need its
+:func:`frequencies`, where a value that fills a third of a table costs no more than any other.
+Everything but the sketches honours row weights.
 """
 
 import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.sql_text import number, quoted
@@ -51,6 +51,13 @@ def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataF
     return rows.select(*keep, F.posexplode(values).alias("column_no", "value"))
 
 
+def observations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give a row per cell but for null and NaN: its ``feature``, ``value`` and weight ``n``."""
+    feature = F.lit(list(columns))[F.col("column_no")].alias("feature")
+    present = cells(weighted(rows), columns, keep=[WEIGHT]).where(F.col("value").isNotNull())
+    return present.select(feature, "value", F.col(WEIGHT).cast("bigint").alias("n"))
+
+
 def frequencies(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), keep_missing: bool = False
 ) -> DataFrame:
@@ -69,24 +76,49 @@ def frequencies(
     return checkpoint(counts.select(feature.alias("feature"), *by, "value", "n"))
 
 
-def _with_summary(counts: DataFrame, summary: DataFrame) -> DataFrame:
-    """Attach a summary that has one row per feature, and so no more than there are columns."""
-    return counts.join(F.broadcast(summary), "feature")
+def summaries(values: DataFrame) -> list[Row]:
+    """Collect one row per feature of :func:`observations`, from one pass.
 
+    It has their ``size``, ``least``, ``greatest`` and ``mean``, and as ``spread`` the sum of their
+    squared distances from the mean. Spark's variance knows no weights, so values are pooled by
+    weight first.
+    """
+    pools = values.groupBy("feature", "n").agg(
+        F.sum("n").alias("size"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.avg("value").alias("own_mean"),
+        F.var_pop("value").alias("variance"),
+    )
+    size, feature = F.col("size"), Window.partitionBy("feature")
+    mean = F.sum(size * F.col("own_mean")).over(feature) / F.sum(size).over(feature)
+    return (
+        pools.withColumn("mean", mean)
+        .groupBy("feature")
+        .agg(
+            F.sum(size).alias("size"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
+            F.max("mean").alias("mean"),
+            F.sum(size * F.expr("variance + pow(own_mean - mean, 2)")).alias("spread"),
+        )
+        .collect()
+    )
 
-def histogram(counts: DataFrame, bins: int = BINS) -> DataFrame:
-    """Put each feature's :func:`frequencies` into equal-width bins, empty ones included.
+
+def histogram(values: DataFrame, bins: int = BINS) -> DataFrame:
+    """Put each feature's :func:`observations` into equal-width bins, empty ones included.
 
     The last bin includes the greatest value. A constant feature is spread 0.5 to either side.
     """
     least, greatest = F.min("value"), F.max("value")
     margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    bounds = counts.groupBy("feature").agg(
-        (least - margin).alias("a"), (greatest + margin).alias("b")
-    )
+    # One row per feature.
+    found = values.groupBy("feature").agg(least - margin, greatest + margin).collect()
+    bounds = small_frame(values.sparkSession, found, "feature string, a double, b double")
     a, b, bin_no = F.col("a"), F.col("b"), F.col("bin")
     place = F.least(F.floor(F.try_divide(bins * (F.col("value") - a), b - a)), F.lit(bins - 1))
-    filled = _with_summary(counts, bounds).select(
+    filled = values.join(F.broadcast(bounds), "feature").select(
         "feature", a, b, place.cast("int").alias("bin"), "n"
     )
     empty = bounds.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
@@ -102,62 +134,41 @@ def histogram(counts: DataFrame, bins: int = BINS) -> DataFrame:
     )
 
 
-def _kernel_shapes(counts: DataFrame) -> DataFrame:
-    """Give each varying feature's ``size``, range ``a`` to ``b`` and bandwidth ``h`` (Scott)."""
-    value, n = F.col("value"), F.col("n")
-    size = F.sum(n)
-    means = counts.groupBy("feature").agg((F.sum(n * value) / size).alias("mean"))
-    variance = F.try_divide(F.sum(n * F.pow(value - F.col("mean"), 2)), size - 1)
-    return (
-        _with_summary(counts, means)
-        .groupBy("feature")
-        .agg(
-            size.alias("size"),
-            F.min(value).alias("a"),
-            F.max(value).alias("b"),
-            (F.sqrt(variance) * F.pow(size, -0.2)).alias("h"),
-        )
-        .where("a < b")
-    )
-
-
-def density_curve(counts: DataFrame, points: int = 200, bins: int = BINS) -> DataFrame:
+def density_curve(values: DataFrame, points: int = 200, bins: int = BINS) -> DataFrame:
     """Give each feature's Gaussian kernel density on an even grid from its least to greatest value.
 
-    ``scaled`` is the curve on the scale of a histogram with ``bins`` bins. A feature needs two
-    distinct values. Each value is added only to the grid points within reach of its kernel, and
-    these get fewer as the table grows, because the bandwidth shrinks.
+    The bandwidth is Scott's. ``scaled`` is the curve on the scale of a histogram with ``bins``
+    bins. A feature needs two distinct :func:`observations`. Each grid point adds up only the values
+    within reach of the kernel, a share that shrinks with the bandwidth as the table grows.
     """
-    shapes = checkpoint(_kernel_shapes(counts))
-    a, b, h, value = F.col("a"), F.col("b"), F.col("h"), F.col("value")
-    last = points - 1
-    x = a + (F.col("point_no") * (b - a)) / last
-
-    def grid_place(position: Column) -> Column:
-        return F.greatest(F.least((position - a) / (b - a), F.lit(1.0)), F.lit(0.0)) * last
-
-    reach = h * F.sqrt(2 * F.greatest(-F.log(h) - math.log(_NEGLIGIBLE), F.lit(0.0)))
-    in_reach = F.sequence(
-        F.floor(grid_place(value - reach)).cast("int"),
-        F.ceil(grid_place(value + reach)).cast("int"),
-    )
-    z = (x - value) / h
-    mass = (
-        _with_summary(counts.hint("rebalance"), shapes)
-        .withColumn("point_no", F.explode(in_reach))
-        .groupBy("feature", "point_no")
-        .agg(F.sum(F.col("n") * F.exp(-0.5 * z * z)).alias("mass"))
-    )
-    grid = shapes.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    density = F.col("mass") / (F.col("size") * h * math.sqrt(2 * math.pi))
-    density = F.when(density >= DENSITY_FLOOR, density).otherwise(0.0)
-    return grid.join(mass, ["feature", "point_no"], "left").select(
-        "feature",
-        "point_no",
-        x.alias("x"),
-        density.alias("density"),
-        (density * F.col("size") * (b - a) / bins).alias("scaled"),
-    )
+    shapes = [shape for shape in summaries(values) if shape.least < shape.greatest]
+    widths = [math.sqrt(shape.spread / (shape.size - 1)) * shape.size**-0.2 for shape in shapes]
+    grids = [s.least + np.arange(points) * (s.greatest - s.least) / (points - 1) for s in shapes]
+
+    def kernel_sums(batch: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(grids), points))
+        for place, (grid, h) in enumerate(zip(grids, widths)):
+            own = batch[batch[:, 0] == place + 1]
+            _, value, n = own[own[:, 1].argsort()].T
+            reach = h * math.sqrt(2 * max(-math.log(h) - math.log(_NEGLIGIBLE), 0))
+            starts, stops = value.searchsorted(grid - reach), value.searchsorted(grid + reach)
+            for point in np.flatnonzero(starts < stops):
+                near = slice(starts[point], stops[point])
+                z = (grid[point] - value[near]) / h
+                sums[place, point] = n[near] @ np.exp(-0.5 * z * z)
+        return sums
+
+    names = F.lit([shape.feature for shape in shapes]).cast("array<string>")
+    numbered = values.select(F.array_position(names, F.col("feature")).alias("no"), "value", "n")
+    masses = sum_over_batches(numbered, kernel_sums, (len(grids), points))
+    curves = []
+    for shape, grid, h, mass in zip(shapes, grids, widths, masses):
+        density = mass / (shape.size * h * math.sqrt(2 * math.pi))
+        density[density < DENSITY_FLOOR] = 0
+        scaled = density * shape.size * (shape.greatest - shape.least) / bins
+        curves += zip([shape.feature] * points, range(points), grid, density, scaled)
+    schema = "feature string, point_no int, x double, density double, scaled double"
+    return small_frame(values.sparkSession, curves, schema)
 
 
 def value_at(position: Column) -> Column:
@@ -198,19 +209,14 @@ def quantiles(
     )
 
 
-def trim_frequencies(
-    counts: DataFrame, feature: str, pct: int = 99
-) -> tuple[DataFrame, float | None]:
-    """Give one feature's :func:`frequencies` up to its percentile, and that cutoff."""
-    own = counts.where(F.col("feature") == feature)
-    cutoff = quantiles(own, [feature], [pct]).first()["quantile"]
-    return own.where(F.col("value") <= F.lit(cutoff)), cutoff
+def percentile(rows: DataFrame, column: str, pct: int = 99) -> float | None:
+    """Give one exact percentile of a column, or None if it has no values."""
+    return quantiles(frequencies(rows, [column]), [column], [pct]).first()["quantile"]
 
 
 def trim_above_quantile(rows: DataFrame, column: str, pct: int = 99) -> DataFrame:
     """Drop, rather than clip, the rows in which a column is missing or exceeds its percentile."""
-    _, cutoff = trim_frequencies(frequencies(rows, [column]), column, pct)
-    return rows.where(F.col(column) <= F.lit(cutoff))
+    return rows.where(F.col(column) <= F.lit(percentile(rows, column, pct)))
 
 
 def approx_quantiles(

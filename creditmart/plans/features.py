@@ -6,6 +6,7 @@ from creditmart.jobs import clickstream
 from creditmart.jobs import features as jobs
 from creditmart.operators import moments, point_in_time
 from creditmart.operators.cleaning import between_dates
+from creditmart.operators.labels import STANDARD_LABEL
 from creditmart.plans.standard import END, START, StandardInputs
 
 # A first load, three monthly ones, and a second delivery of November.
@@ -85,6 +86,16 @@ def customer_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.customer_profiles.read()
 
 
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dated versions of each customer's demographic and financial profile."""
+    inputs = StandardInputs(spark, data_dir)
+    mart = inputs.new_mart()
+    for table in jobs.land_customers(inputs, mart, START, END, ["attributes", "financials"]):
+        jobs.refine_customers(mart, table)
+    jobs.build_profile_history(mart)
+    return mart.profile_history.read()
+
+
 def clickstream_stats_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's clickstream statistics as they stood on each snapshot date."""
     rows = between_dates(StandardInputs(spark, data_dir).clickstream(), START, END)
@@ -95,7 +106,7 @@ def application_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each label only what was known about the customer when the loan started."""
     inputs = StandardInputs(spark, data_dir)
     return point_in_time.application_time_features(
-        inputs.silver_loans(),
+        inputs.silver_loans_at_mob(STANDARD_LABEL.mob),
         inputs.clickstream(),
         inputs.silver_financials(),
         inputs.silver_attributes(),

@@ -121,6 +121,41 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+_WHO = ["age", "occupation", "full_name"]
+_MONEY = """annual_income monthly_inhand_salary num_bank_accounts num_credit_card num_of_loan
+    delay_from_due_date num_of_delayed_payment changed_credit_limit credit_mix outstanding_debt
+    credit_utilization_ratio payment_of_min_amount total_emi_per_month amount_invested_monthly
+    payment_behaviour monthly_balance credit_history_age""".split()
+
+
+def _greatest_of_each_day(rows: str, columns: list[str]) -> str:
+    return f"""
+    SELECT * FROM ({rows}) WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, snapshot_date ORDER BY {each("{0} DESC NULLS LAST", columns)}
+    ) = 1"""
+
+
+CUSTOMER_PROFILE_HISTORY = f"""
+WITH who AS ({_greatest_of_each_day(SILVER_ATTRIBUTES, _WHO)}),
+money AS ({_greatest_of_each_day(SILVER_FINANCIALS, _MONEY)}),
+versions AS (
+    SELECT days.*, {", ".join(_WHO + _MONEY)}
+    FROM (
+        SELECT customer_id, snapshot_date FROM who
+        UNION SELECT customer_id, snapshot_date FROM money
+    ) AS days
+    ASOF LEFT JOIN who USING (customer_id, snapshot_date)
+    ASOF LEFT JOIN money USING (customer_id, snapshot_date)
+    WINDOW timeline AS (PARTITION BY days.customer_id ORDER BY days.snapshot_date)
+    QUALIFY {each("{0} IS DISTINCT FROM lag({0}) OVER timeline", _WHO + _MONEY, " OR ")}
+)
+SELECT customer_id, snapshot_date AS valid_from,
+    lead(snapshot_date) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS valid_to,
+    * EXCLUDE (customer_id, snapshot_date)
+FROM versions
+"""
+
 CLICKSTREAM_STATS_TO_DATE = f"""
 SELECT customer_id, days.snapshot_date, count(*) AS n_rows, {FEATURE_STATS}
 FROM (SELECT DISTINCT customer_id, snapshot_date FROM feature_clickstream WHERE {IN_RANGE}) days

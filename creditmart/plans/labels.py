@@ -103,12 +103,14 @@ def bad_rate_by_mob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matured_loan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List how matured loans stood at their tenth instalment."""
-    return labels.loan_outcomes(StandardInputs(spark, data_dir).silver_loans(), MATURED_BEFORE)
+    loans = StandardInputs(spark, data_dir).silver_loans_at_mob(labels.FINAL_INSTALLMENT)
+    return labels.loan_outcomes(loans, MATURED_BEFORE)
 
 
 def ever_default_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label loans that were ever 30 days past due up to month 6, beside the standard label."""
-    return labels.ever_default_labels(StandardInputs(spark, data_dir).silver_loans())
+    mobs = range(1, labels.STANDARD_LABEL.mob + 1)
+    return labels.ever_default_labels(StandardInputs(spark, data_dir).silver_loans_at_mob(*mobs))
 
 
 def label_against_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from creditmart.plans.standard_sql import AMOUNTS, IN_MONTHS, LOAN_COLUMNS, each, number, real_day
 
 
-def _silver(statements: str) -> str:
+def _silver(statements: str, dates: str = IN_MONTHS) -> str:
     amounts = each("CASE WHEN NOT isnan({0}) THEN {0} ELSE 0 END::FLOAT AS {0}", AMOUNTS)
     return f"""
     SELECT *, installment_num AS mob,
@@ -17,7 +17,7 @@ def _silver(statements: str) -> str:
     FROM (
         SELECT loan_id, customer_id, loan_start_date, coalesce(tenure, 0) AS tenure,
             coalesce(installment_num, 0) AS installment_num, {amounts}, snapshot_date
-        FROM {statements} WHERE {IN_MONTHS}
+        FROM {statements} WHERE {dates}
     )"""
 
 
@@ -32,6 +32,10 @@ BRONZE_LOANS = "SELECT * FROM lms_loan_daily WHERE snapshot_date = DATE '2023-01
 
 SILVER_LOANS = _silver("lms_loan_daily")
 
+ALL_STATEMENTS = _silver("lms_loan_daily", "true")
+
+LOAN_HISTORIES = _silver("lms_loan_daily", "day(snapshot_date) = 1")
+
 GOLD_LABELS = _labels("lms_loan_daily")
 
 LABEL_BACKFILL = f"""

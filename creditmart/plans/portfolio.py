@@ -1,4 +1,4 @@
-"""Reports on the loan book over the standard months."""
+"""Reports on the loan book over the standard months, or over all history for first defaults."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,12 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of loans gone bad by each month on book, young loans included."""
-    return portfolio.default_survival_curve(_loans(spark, data_dir))
+    return portfolio.default_survival_curve(StandardInputs(spark, data_dir).loan_histories())
+
+
+def default_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how much each month's newly defaulted loans pay back afterwards."""
+    return portfolio.default_recoveries(StandardInputs(spark, data_dir).loan_histories())
 
 
 def portfolio_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the portfolio plans, stated for DuckDB."""
 
-from creditmart.plans.labels_sql import SILVER_LOANS
+from creditmart.plans.labels_sql import LOAN_HISTORIES, SILVER_LOANS
 from creditmart.plans.scoring_sql import SCORE_BACKFILL
 
 VINTAGE_CURVES = f"""
@@ -19,7 +19,7 @@ FROM dated GROUP BY vintage, mob
 DEFAULT_SURVIVAL_CURVE = f"""
 WITH lives AS (
     SELECT min(mob) AS first_mob, max(mob) AS last_mob, min(mob) FILTER (dpd >= 30) AS bad_mob
-    FROM ({SILVER_LOANS}) WHERE loan_id IS NOT NULL GROUP BY loan_id
+    FROM ({LOAN_HISTORIES}) WHERE loan_id IS NOT NULL AND mob > 0 GROUP BY loan_id
 )
 SELECT *, 1 - product(1 - hazard) OVER (ORDER BY mob) AS cumulative_default_rate
 FROM (
@@ -31,6 +31,30 @@ FROM (
 )
 """
 
+DEFAULT_RECOVERIES = f"""
+WITH states AS MATERIALIZED (
+    SELECT loan_id, snapshot_date, max(dpd) AS dpd, max(balance)::DOUBLE AS balance,
+        max(paid_amt)::DOUBLE AS paid
+    FROM ({LOAN_HISTORIES}) WHERE loan_id IS NOT NULL GROUP BY ALL
+), defaults AS (
+    SELECT loan_id, min(snapshot_date) AS default_date, arg_min(balance, snapshot_date) AS owed
+    FROM states WHERE dpd >= 30 GROUP BY loan_id
+), per_loan AS (
+    SELECT defaults.loan_id, default_date, owed, calendar.snapshot_date, sum(paid) AS paid
+    FROM defaults
+    JOIN (SELECT DISTINCT snapshot_date FROM states) AS calendar
+        ON calendar.snapshot_date > default_date
+    LEFT JOIN states ON states.loan_id = defaults.loan_id
+        AND states.snapshot_date > default_date AND states.snapshot_date <= calendar.snapshot_date
+    GROUP BY ALL
+)
+SELECT default_date, snapshot_date,
+    date_diff('month', default_date, snapshot_date)::INT AS months_since,
+    count(*) AS n_loans, sum(owed) AS exposure, coalesce(sum(paid), 0) AS recovered,
+    CASE WHEN exposure > 0 THEN recovered / exposure END AS recovery_rate
+FROM per_loan GROUP BY default_date, snapshot_date
+"""
+
 _STATES = f"""
 SELECT loan_id, snapshot_date, max(dpd) AS worst, max(balance) AS balance,
     max(overdue_amt) AS overdue_amt,

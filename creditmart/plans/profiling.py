@@ -1,5 +1,7 @@
 """Profiles of the customer features: the numbers behind the usual exploratory charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from creditmart.operators import customers, profiling
 from creditmart.operators.cleaning import feature_columns, on_dates
 from creditmart.plans.standard import MONTHS, StandardInputs
 from creditmart.schemas import CLICKSTREAM_FEATURES
+from creditmart.scratch import checkpoint
 
 INCOME = "annual_income"
 CLICKSTREAM_MEANS = tuple(f"{name}_mean" for name in CLICKSTREAM_FEATURES)
@@ -28,54 +31,54 @@ PROFILED = (
 )
 
 
-def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.weighted_gold_features(*StandardInputs(spark, data_dir).silver_customers())
-
-
-def _frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.frequencies(_gold(spark, data_dir), PROFILED)
+def _gold(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    silver = StandardInputs(spark, data_dir).silver_customers()
+    return customers.weighted_gold_features(*silver, columns)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distribution of each profiled gold feature in 30 equal-width bins."""
-    return profiling.histogram(_frequencies(spark, data_dir))
+    gold = checkpoint(_gold(spark, data_dir, PROFILED))
+    return profiling.histogram(profiling.observations(gold, PROFILED))
 
 
 def feature_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the smooth density curve of each histogram, that of the trimmed incomes included."""
-    counts = _frequencies(spark, data_dir)
-    trimmed, _ = profiling.trim_frequencies(counts, INCOME)
-    trimmed = trimmed.withColumn("feature", F.lit(f"{INCOME}_trimmed"))
-    return profiling.density_curve(counts.union(trimmed))
+    gold, name = checkpoint(_gold(spark, data_dir, PROFILED)), f"{INCOME}_trimmed"
+    trimmed = F.when(F.col(INCOME) <= F.lit(profiling.percentile(gold, INCOME)), F.col(INCOME))
+    values = profiling.observations(gold.withColumn(name, trimmed), [*PROFILED, name])
+    return profiling.density_curve(values)
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact 1st, 25th, 50th, 75th and 99th percentile of each profiled gold feature."""
-    return profiling.quantiles(_frequencies(spark, data_dir), PROFILED)
+    counts = profiling.frequencies(_gold(spark, data_dir, PROFILED), PROFILED)
+    return profiling.quantiles(counts, PROFILED)
 
 
 def income_trimmed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the histogram of annual incomes without those above the 99th percentile."""
-    counts = profiling.frequencies(_gold(spark, data_dir), [INCOME])
-    trimmed, cutoff = profiling.trim_frequencies(counts, INCOME)
-    bins = profiling.histogram(trimmed).drop("feature")
-    return bins.withColumn("cutoff", F.lit(cutoff).cast("double"))
+    counts = profiling.frequencies(_gold(spark, data_dir, [INCOME]), [INCOME])
+    cutoff = F.lit(profiling.quantiles(counts, [INCOME], [99]).first()["quantile"]).cast("double")
+    bins = profiling.histogram(counts.where(F.col("value") <= cutoff)).drop("feature")
+    return bins.withColumn("cutoff", cutoff)
 
 
 def occupation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the gold feature rows per occupation, most frequent first."""
-    return profiling.value_counts(_gold(spark, data_dir), "occupation")
+    return profiling.value_counts(_gold(spark, data_dir, ["occupation"]), "occupation")
 
 
 def clickstream_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlations between the 20 clickstream means of the gold features."""
-    return profiling.correlation_matrix(_gold(spark, data_dir), CLICKSTREAM_MEANS)
+    gold = _gold(spark, data_dir, CLICKSTREAM_MEANS)
+    return profiling.correlation_matrix(gold, CLICKSTREAM_MEANS)
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare default rates across occupations, credit mixes and payment habits."""
-    inputs = StandardInputs(spark, data_dir)
-    return customers.default_rate_by_segment(inputs.labels(), _gold(spark, data_dir))
+    gold = _gold(spark, data_dir, customers.SEGMENTS)
+    return customers.default_rate_by_segment(StandardInputs(spark, data_dir).labels(), gold)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

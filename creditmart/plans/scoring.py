@@ -12,6 +12,7 @@ from creditmart.plans.standard import (
     NEXT_MONTH,
     SCORING_DATE,
     START,
+    WINDOW,
     StandardInputs,
 )
 
@@ -32,6 +33,21 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much each feature moved each of the production model's predictions."""
+    inputs = StandardInputs(spark, data_dir)
+    return jobs.backfill_explanations(
+        inputs.clickstream(), inputs.model_bank(), inputs.new_mart(), MODEL_NAME, START, END
+    )
+
+
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the production model only if another's out-of-time AUC is significantly higher."""
+    inputs = StandardInputs(spark, data_dir)
+    mart = inputs.new_labelled_mart()
+    return jobs.promote_model(inputs.clickstream(), inputs.model_bank(), mart, MODEL_NAME, WINDOW)
+
+
 def prediction_store_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all models into one store, then replace one month of one model and add another."""
     inputs = StandardInputs(spark, data_dir)

@@ -10,9 +10,9 @@ from creditmart.ml.bank import TreeModel, load_model, load_models
 from creditmart.ml.scoring import predict
 from creditmart.ml.splits import TrainingWindow, modelling_rows, weighted_modelling_rows
 from creditmart.operators import customers
-from creditmart.operators.cleaning import between_dates, on_dates
+from creditmart.operators.cleaning import between_dates, month_firsts, on_dates
 from creditmart.operators.labels import label_statements
-from creditmart.operators.loans import silver_loans
+from creditmart.operators.loans import silver_loans, statements_at_mob
 from creditmart.operators.moments import entity_stats
 from creditmart.scratch import new_folder
 from creditmart.sources.datamart import Datamart
@@ -39,6 +39,14 @@ class StandardInputs(RawSources):
         """The silver loans of the standard months."""
         return silver_loans(on_dates(self.loans(), MONTHS))
 
+    def silver_loans_at_mob(self, *mobs: int) -> DataFrame:
+        """Those of them at the given months on book, picked out by the scan."""
+        return silver_loans(statements_at_mob(on_dates(self.loans(), MONTHS), *mobs))
+
+    def loan_histories(self) -> DataFrame:
+        """The silver loans of every first of month in the source, whatever the year."""
+        return silver_loans(month_firsts(self.loans()))
+
     def labels(self) -> DataFrame:
         """The labels of the standard months: 30 days past due at month 6."""
         return label_statements(self.loans(), MONTHS)

@@ -12,6 +12,7 @@ from creditmart.jobs.scoring import score_dates
 from creditmart.ml import metrics, splits
 from creditmart.ml.scoring import predict
 from creditmart.operators import cleaning, customers, loans, moments, ordering, profiling
+from creditmart.operators.joins import WEIGHT
 from creditmart.operators.labels import STANDARD_LABEL, bad_rates
 from creditmart.plans.standard import (
     END,
@@ -90,7 +91,7 @@ def matured_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_at_mob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the silver rows that get a label: those at month 6 on book."""
-    return loans.loans_at_mob(StandardInputs(spark, data_dir).silver_loans(), STANDARD_LABEL.mob)
+    return StandardInputs(spark, data_dir).silver_loans_at_mob(STANDARD_LABEL.mob)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return StandardInputs(spark, data_dir).silver_loans().select(*_STATEMENT, *columns)
+    return loans.silver_loans(StandardInputs(spark, data_dir).loans()).select(*_STATEMENT, *columns)
 
 
 def months_on_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +246,7 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.frequencies(StandardInputs(spark, data_dir).loans(), schemas.AMOUNTS)
+    return profiling.observations(StandardInputs(spark, data_dir).loans(), schemas.AMOUNTS)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +261,8 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of each loan amount."""
-    return profiling.quantiles(_amounts(spark, data_dir), schemas.AMOUNTS)
+    counts = profiling.frequencies(StandardInputs(spark, data_dir).loans(), schemas.AMOUNTS)
+    return profiling.quantiles(counts, schemas.AMOUNTS)
 
 
 def trim_above_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,13 +295,18 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(inputs.modelling_rows(), [inputs.model()], [*splits.IDS, "label", "period"])
 
 
+def _pooled_scores(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+    inputs = StandardInputs(spark, data_dir)
+    return predict(inputs.weighted_modelling_rows(), [inputs.model()], [by, "label", WEIGHT])
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the production model's exact AUC in each month of the training window."""
-    scored = predict_probability(spark, data_dir)
+    scored = _pooled_scores(spark, data_dir, "snapshot_date")
     return metrics.roc_auc(scored, "model_predictions", ["snapshot_date"]).drop("gini")
 
 
 def gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the production model's Gini in the train-test and out-of-time periods."""
-    scored = predict_probability(spark, data_dir)
+    scored = _pooled_scores(spark, data_dir, "period")
     return metrics.roc_auc(scored, "model_predictions", ["period"]).select("period", "gini")

@@ -94,7 +94,7 @@ SELECT * REPLACE (
 
 
 def _statements(columns: str) -> str:
-    return f"SELECT loan_id, snapshot_date, {columns} FROM ({labels.SILVER_LOANS})"
+    return f"SELECT loan_id, snapshot_date, {columns} FROM ({labels.ALL_STATEMENTS})"
 
 
 MONTHS_ON_BOOK = _statements("loan_start_date, installment_num, mob")

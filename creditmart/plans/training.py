@@ -66,8 +66,9 @@ def scaler_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a penalised logistic model, as a readable baseline for the boosted trees."""
-    scaled = scaler_transform(spark, data_dir).where(_FITTING_PERIOD)
-    return logistic.logistic_baseline(scaled, feature_columns(scaled))
+    rows = StandardInputs(spark, data_dir).weighted_modelling_rows().where(_FITTING_PERIOD)
+    scaler = Scaler.fit_weighted(rows, feature_columns(rows))
+    return logistic.logistic_baseline(scaler.transform(rows), scaler.features)
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,15 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_model(inputs.clickstream(), inputs.new_labelled_mart(), WINDOW, CANDIDATES)
 
 
+def model_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model, then read its configuration and search trials back from the bank alone."""
+    inputs = StandardInputs(spark, data_dir)
+    mart = inputs.new_labelled_mart()
+    jobs.train_model(inputs.clickstream(), mart, WINDOW, CANDIDATES)
+    stored = jobs.read_provenance(Datamart(spark, mart.root), WINDOW.model_version)
+    return stored.drop("measure", "fit_partitions")
+
+
 def register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the standard trees without tuning, store them and return their record."""
     mart, rows = _stored_training_set(StandardInputs(spark, data_dir))
@@ -99,9 +109,9 @@ def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm that a stored model, loaded again, scores each out-of-time row as it did before."""
     mart, rows = StandardInputs(spark, data_dir).new_mart(), _split_rows(spark, data_dir)
     fitted = jobs.fit_train_split(rows)
-    jobs.store_model(fitted, mart, WINDOW)
-    both = jobs.rescore_with_stored(fitted, rows.where("split = 'oot'"), mart, WINDOW.model_version)
-    return both.drop("model_name")
+    jobs.register_model(fitted, rows, mart, WINDOW)
+    oot, version = rows.where("split = 'oot'"), WINDOW.model_version
+    return jobs.rescore_with_stored(fitted, oot, mart.model_bank, version).drop("split")
 
 
 def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +122,8 @@ def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model, then load it by name and score the months from its date on."""
     inputs = StandardInputs(spark, data_dir)
-    mart = inputs.new_mart()
-    jobs.store_model(jobs.fit_train_split(_split_rows(spark, data_dir)), mart, WINDOW)
+    mart, rows = inputs.new_mart(), _split_rows(spark, data_dir)
+    jobs.register_model(jobs.fit_train_split(rows), rows, mart, WINDOW)
     bank, name = mart.model_bank.read(), WINDOW.model_version
     return backfill_scores(inputs.clickstream(), bank, mart, name, WINDOW.train_date, END)
 

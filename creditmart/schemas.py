@@ -1,7 +1,10 @@
 """Declared schemas of the raw inputs and of the stored tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,10 +18,10 @@ from pyspark.sql.types import (
 )
 
 TEXT, DATE, INT, LONG = StringType(), DateType(), IntegerType(), LongType()
-FLOAT, DOUBLE = FloatType(), DoubleType()
+FLOAT, DOUBLE, FLAG = FloatType(), DoubleType(), BooleanType()
 
 
-def struct(*bases: StructType, **columns: DataType) -> StructType:
+def struct(*bases: Iterable[StructField], **columns: DataType) -> StructType:
     """Build a schema from others and further columns. A repeated name keeps its first place."""
     types = {field.name: field.dataType for base in bases for field in base} | columns
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
@@ -130,6 +133,13 @@ GOLD_FEATURES = StructType(
     ]
 )
 
+PROFILE_HISTORY = struct(
+    struct(customer_id=TEXT, valid_from=DATE, valid_to=DATE),
+    struct(age=DOUBLE, occupation=TEXT, full_name=TEXT),
+    [f for f in SILVER_FINANCIALS if f.name not in (*NOT_FEATURES, "credit_history_age")],
+    credit_history_age=DOUBLE,
+)
+
 LABELS = struct(loan_id=TEXT, customer_id=TEXT, label=INT, label_def=TEXT, snapshot_date=DATE)
 
 LABELLED_FEATURES = struct(
@@ -147,7 +157,7 @@ EXPORT_TALLY = struct(
 
 SCALER = struct(feature=TEXT, n=LONG, mean=DOUBLE, scale=DOUBLE)
 
-MODEL_REGISTRY = struct(
+MODEL_RECORD = struct(
     model_version=TEXT,
     train_test_start=DATE,
     train_test_end=DATE,
@@ -157,3 +167,31 @@ MODEL_REGISTRY = struct(
     **{f"{measure}_{split}": DOUBLE for measure in ("rate", "auc", "gini") for split in SPLITS},
     hp_params=TEXT,
 )
+
+PROVENANCE = struct(
+    train_test_months=INT,
+    oot_months=INT,
+    train_share=DOUBLE,
+    label_def=TEXT,
+    fit_partitions=INT,
+    measure=TEXT,
+    best_score=DOUBLE,
+    trials=ArrayType(
+        struct(candidate=INT, hp_params=TEXT, cv_hard_auc=DOUBLE, cv_auc=DOUBLE, is_best=FLAG)
+    ),
+)
+
+# One row holds a model with all that is known about it, so that they are replaced together.
+REGISTERED_MODELS = struct(MODEL_BANK, record=MODEL_RECORD, provenance=PROVENANCE)
+
+MODEL_COMPARISON = struct(
+    model_name=TEXT, auc=DOUBLE, auc_gain=DOUBLE, gain_se=DOUBLE, is_better=FLAG, is_chosen=FLAG
+)
+
+EXPLANATIONS = struct(
+    struct(customer_id=TEXT, snapshot_date=DATE, model_name=TEXT),
+    baseline_margin=DOUBLE,
+    margin=DOUBLE,
+    **{f"{name}_effect": DOUBLE for name in CLICKSTREAM_FEATURES},
+    top_reason=TEXT,
+)

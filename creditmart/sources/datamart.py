@@ -37,7 +37,9 @@ class Datamart:
         self.corrected_loans = self._partitioned(
             "bronze/corrected_loans", schemas.CORRECTED_LOANS, _DATE
         )
-        self.correction_log = self._batched("bronze/corrections", schemas.CORRECTIONS)
+        self.correction_log = self._batched(
+            "bronze/corrections", struct(schemas.CORRECTIONS, month=DATE), "month"
+        )
         self.rejected_corrections = self._batched(
             "quarantine/corrections", struct(schemas.CORRECTIONS, reason=TEXT)
         )
@@ -66,14 +68,18 @@ class Datamart:
             if name != "clickstream"
         }
         self.gold_features = self._whole("gold/features", schemas.GOLD_FEATURES)
+        self.profile_history = self._whole("gold/profile_history", schemas.PROFILE_HISTORY)
         self.customer_profiles = self._keyed("silver/customer_profiles", "customer_id")
         self.clickstream_moments = self._keyed("silver/clickstream_moments", "customer_id")
         self.clickstream_loads = f"{self.root}/state/clickstream_loads"
 
         # Models and their predictions
-        self.model_bank = self._partitioned("models/bank", schemas.MODEL_BANK, "model_name")
-        self.model_registry = self._partitioned(
-            "models/registry", schemas.MODEL_REGISTRY, "model_version"
+        self.model_bank, self.staged_models = (
+            self._partitioned(name, schemas.REGISTERED_MODELS, "model_name")
+            for name in ("models/bank", "state/staged_models")
+        )
+        self.promotions = self._partitioned(
+            "models/promotions", struct(schemas.MODEL_COMPARISON, decided_on=DATE), "decided_on"
         )
         self.scalers = self._partitioned(
             "models/scalers", struct(schemas.SCALER, scaler_name=TEXT), "scaler_name"
@@ -81,6 +87,9 @@ class Datamart:
         self.predictions = self._partitioned(
             "gold/predictions", struct(schemas.PREDICTIONS, written_by=TEXT), "model_name", _DATE
         )
+        self.explanations = self._partitioned(
+            "gold/explanations", schemas.EXPLANATIONS, "model_name", _DATE
+        )
 
         # Tables that streaming jobs keep current
         self.live_loans = self._batched("live/silver_loans", schemas.SILVER_LOANS, _DATE)
@@ -95,6 +104,7 @@ class Datamart:
             "state/scoring_tallies", struct(n_rows=LONG, n_unscored=LONG)
         )
         self.arrived_labels = self._batched("state/arrived_labels", schemas.LABELS, _DATE)
+        self.waiting_labels = self._batched("state/waiting_labels", schemas.LABELS, _DATE)
         self.arrived_features = self._batched("state/arrived_features", schemas.CLICKSTREAM, _DATE)
         self.live_training_rows = self._batched(
             "live/training_rows", schemas.LABELLED_FEATURES, _DATE

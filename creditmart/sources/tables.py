@@ -4,6 +4,7 @@ import itertools
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,18 +20,8 @@ _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 # The file that Spark adds to a folder once all of a write is there.
 _COMMITTED = "_SUCCESS"
 
-SMALL_WRITE_BYTES = 4 * 2**20
-
-
-def _cluster(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Gather a small partition in one task and cut a large one into well-sized pieces.
-
-    Rebalancing does that, but it would give all of a small write to one task, which then creates
-    hundreds of files one after another. A small write is therefore spread over all cores.
-    """
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > SMALL_WRITE_BYTES:
-        return rows.hint("rebalance", *columns)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+# The file that stands in for a partition that was written without rows.
+_EMPTY = "_EMPTY"
 
 
 def _write_marked(rows: DataFrame, path: str) -> None:
@@ -86,6 +77,22 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def require_written(self, **partitions: Sequence) -> None:
+        """Refuse partitions that were never written. One that was written without rows is fine."""
+        missing = [
+            folder.removeprefix(f"{self.path}/")
+            for folder in self._folders(partitions)
+            if not self._any_file(folder) and not files.exists(self.spark, f"{folder}/{_EMPTY}")
+        ]
+        if missing:
+            raise FileNotFoundError(f"{self.path} was never built for {', '.join(missing)}")
+
+    def batches(self, **partitions: Sequence) -> list[str]:
+        """Name the batches that lie directly under the named partitions."""
+        folders = self._folders(partitions)
+        found = [files.matching(self.spark, f"{folder}/batch=*") for folder in folders]
+        return sorted({unquote(path.rsplit("=", 1)[1]) for path in itertools.chain(*found)})
+
     def check_columns(self, **partitions: Sequence) -> None:
         """Refuse stored files that lack a declared column, which would otherwise read as nulls."""
         sample = next(filter(None, map(self._any_file, self._folders(partitions))), None)
@@ -96,12 +103,12 @@ class PartitionedTable:
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions for which there are rows and leave all others alone.
 
-        Rows are first brought together by partition, to avoid small files. ``clustered`` skips that
-        shuffle for rows that already lie together, such as those of a table with these partitions.
+        Rebalancing gathers a small partition in one task and cuts a large one into pieces.
+        ``clustered`` skips that shuffle for rows that already lie together by partition.
         """
         rows = conform(rows, self.schema, self.path).select(*self.schema.names)
         if not clustered:
-            rows = _cluster(rows, self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
@@ -125,7 +132,7 @@ class PartitionedTable:
         """Write the rows, and empty those of the folders that get none.
 
         Spark's dynamic overwrite passes over such a partition. It is recognised by an old file that
-        is still there, and overwritten with an empty one.
+        is still there, and overwritten with an empty one. A new one is marked as written.
         """
         old_files = {folder: self._any_file(folder) for folder in folders}
         self.write(rows, clustered)
@@ -133,6 +140,8 @@ class PartitionedTable:
             if old_file and files.exists(self.spark, old_file):
                 nothing = small_frame(self.spark, [], self.schema).drop(*self.partition_by)
                 nothing.write.parquet(folder, mode="overwrite")
+            elif not old_file and not self._any_file(folder):
+                files.touch(self.spark, f"{folder}/{_EMPTY}")
 
     def _any_file(self, folder: str) -> str | None:
         return files.first_match(self.spark, f"{folder}/*.parquet")

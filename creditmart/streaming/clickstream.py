@@ -1,7 +1,9 @@
 """Streaming jobs on the clickstream: statistics, scores and labelled training rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,13 @@ from creditmart.ml.bank import TreeModel
 from creditmart.ml.scoring import has_model, predict_with_newest
 from creditmart.ml.splits import MATCH_ON
 from creditmart.operators.cleaning import distinct_dates, on_dates, tag_rows
-from creditmart.operators.joins import skew_join, stack
+from creditmart.operators.joins import TILE, salted_join, sieve, skew_join, stack
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_statements
 from creditmart.operators.moments import entity_stats
 from creditmart.schemas import CLICKSTREAM_FEATURES
 from creditmart.session import concurrently, small_frame
 from creditmart.sources.datamart import Datamart
-from creditmart.streaming.runtime import start_batches, start_upserts
+from creditmart.streaming.runtime import batch_number, start_batches, start_upserts
 
 # Takes the place of a batch name for the training rows that still lack their features.
 UNMATCHED = "unmatched"
@@ -60,27 +62,44 @@ def start_scoring(
     return start_batches(clickstream, write, mart, "scoring", every)
 
 
-def _add_new_matches(mart: Datamart, months: Sequence[date], batch: str) -> None:
-    """Store the pairs of a label and a feature row of which the later one came in this batch."""
+def new_matches(mart: Datamart, months: Sequence[date], batch: str, tile: int = TILE) -> DataFrame:
+    """Give the pairs of a label and a feature row of which the later one came in this batch.
+
+    Earlier rows are sifted by the batch's keys before any shuffle. A key that is hot on both
+    streams is salted into tiles.
+    """
     labels, features = mart.arrived_labels, mart.arrived_features
     new_labels, new_features = (
         table.read(snapshot_date=months, batch=[batch]) for table in (labels, features)
     )
+    wanted_features, _ = sieve(features.read(snapshot_date=months), new_labels, MATCH_ON)
     old_labels = labels.read(snapshot_date=months).where(F.col("batch") != batch)
-    sides = [(new_labels, features.read(snapshot_date=months)), (old_labels, new_features)]
-    pairs = [skew_join(left, right.drop("batch"), MATCH_ON) for left, right in sides]
-    mart.live_training_rows.write_batch(stack(pairs), batch)
+    wanted_labels, _ = sieve(old_labels, new_features, MATCH_ON)
+    sides = [(new_labels, wanted_features), (wanted_labels, new_features)]
+    joins = [partial(salted_join, a, b.drop("batch"), MATCH_ON, tile=tile) for a, b in sides]
+    return stack(concurrently(mart.spark, joins))
+
 
+def _renew_unmatched(mart: Datamart, months: Sequence[date], batch: str) -> None:
+    """Store the months' labels that have no match yet, with null features.
+
+    Only the labels that were waiting or are new are looked at. Each batch keeps its own list of
+    those still waiting, so that a replay starts from the same list as the first attempt.
+    """
+    own, waiting = {"snapshot_date": months, "batch": [batch]}, mart.waiting_labels
+    by_list = defaultdict(list)
+    for month in months:
+        if earlier := set(waiting.batches(snapshot_date=[month])) - {batch}:
+            by_list[max(earlier, key=batch_number)].append(month)
+    lists = [waiting.read(snapshot_date=days, batch=[name]) for name, days in by_list.items()]
+    open_labels = stack([mart.arrived_labels.read(**own), *lists])
+    matched = mart.live_training_rows.read(**own).select(*MATCH_ON).distinct()
+    unmatched = skew_join(open_labels, matched, MATCH_ON, "left_anti")
+    waiting.replace(tag_rows(unmatched, batch=batch), **own)
 
-def _replace_unmatched(mart: Datamart, months: Sequence[date]) -> None:
-    """Store the months' labels that have no match yet, with null features."""
-    table = mart.live_training_rows
-    matched = table.read(snapshot_date=months).where(F.col("batch") != UNMATCHED)
-    labels = mart.arrived_labels.read(snapshot_date=months)
-    waiting = skew_join(labels, matched.select(*MATCH_ON).distinct(), MATCH_ON, "left_anti")
     blank = dict.fromkeys(CLICKSTREAM_FEATURES, F.lit(None).cast("int"))
-    rows = tag_rows(waiting.withColumns(blank), batch=UNMATCHED)
-    table.replace(rows, snapshot_date=months, batch=[UNMATCHED])
+    rows = tag_rows(waiting.read(**own).withColumns(blank), batch=UNMATCHED)
+    mart.live_training_rows.replace(rows, clustered=True, snapshot_date=months, batch=[UNMATCHED])
 
 
 def start_training_rows(
@@ -109,8 +128,8 @@ def start_training_rows(
                 lambda: mart.arrived_features.write_batch(arrived.where(~is_label), batch),
             ],
         )
-        _add_new_matches(mart, touched, batch)
-        _replace_unmatched(mart, touched)
+        mart.live_training_rows.write_batch(new_matches(mart, touched, batch), batch)
+        _renew_unmatched(mart, touched, batch)
 
     both = stack([label_statements(statements, months, definition), on_dates(clickstream, months)])
     return start_batches(both, write, mart, "training_rows", every)

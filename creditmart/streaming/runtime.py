@@ -59,6 +59,11 @@ def start_batches(
     return _start(rows, write_named, mart.progress_folder(name), "append", every)
 
 
+def batch_number(batch: str) -> int:
+    """Read the number of a micro-batch from the name that :func:`start_batches` gave it."""
+    return int(batch.rsplit("-", 1)[1])
+
+
 def start_upserts(
     aggregated: DataFrame, table: KeyedTable, mart: Datamart, name: str, every: str | None
 ) -> StreamingQuery:

@@ -50,7 +50,7 @@ def test_the_remaining_batch_commands_fill_their_tables(run, messy_dir, mart, tm
     both, march = f"--input {messy_dir} --mart {mart.root}", "--start 2024-03-01 --end 2024-03-31"
     for line, table in {
         f"backfill-labels {both} {march}": mart.labels,
-        f"resume-backfill {both} {march}": mart.finished_months,
+        f"backfill-labels {both} {march} --redo": mart.finished_months,
         f"rerun-corrected {both} {march} --mob 3 6": mart.labels,
         f"merge-corrections {both} --batch a": mart.corrected_loans,
         f"land-exports --mart {mart.root} --files {tmp_path}/*.csv --batch a": mart.branch_loans,
@@ -60,6 +60,12 @@ def test_the_remaining_batch_commands_fill_their_tables(run, messy_dir, mart, tm
         ),
         f"build-features {both} {march}": mart.gold_features,
         f"quarantine-customers {both} {march}": mart.rejected_customers["financials"],
+        f"build-profile-history --mart {mart.root}": mart.profile_history,
+        f"explain {both} {march} --model {MODEL_NAME} --bank {messy_dir}": mart.explanations,
+        f"promote {both} --date 2024-04-01 --model {MODEL_NAME} --bank {messy_dir}": (
+            mart.promotions
+        ),
+        f"score {both} --date 2024-05-01 --bank {messy_dir}": mart.predictions,
         f"upsert-profiles {both} {march}": mart.customer_profiles,
         f"load-clickstream {both} {march}": mart.clickstream_moments,
     }.items():

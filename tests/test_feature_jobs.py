@@ -15,6 +15,7 @@ from creditmart.session import small_frame
 from creditmart.sources import raw
 from creditmart.sources.csv_files import write_csv
 from creditmart.sources.raw import RawSources
+from creditmart.sources.tables import KeyedTable
 from tests.odd_rows import attributes
 from tests.support import assert_same_rows, bag, data_files, frame
 
@@ -87,11 +88,30 @@ def test_loading_a_month_again_replaces_its_contribution(spark, mart):
     assert_same_rows(
         clickstream.read_clickstream_stats(mart), [("a", 3, 3.0, 2.0), (None, 2, 7.0, None)]
     )
-    with pytest.raises(ValueError, match="overlaps"):
+    with pytest.raises(ValueError, match="first of month"):
         source = small_frame(spark, [], CLICKS)
         clickstream.load_clickstream(source, mart, "2024-02-15", "2024-03-15")
 
 
+def test_one_month_of_a_longer_load_is_replaced_even_after_a_stop(spark, mart, monkeypatch):
+    def load(start: str, end: str, *rows):
+        dated = [(name, date(2024, month, 9), value) for name, month, value in rows]
+        clickstream.load_clickstream(small_frame(spark, dated, CLICKS), mart, start, end)
+        return clickstream.read_clickstream_stats(mart).select("customer_id", "n_rows", "fe_1_mean")
+
+    load("2024-01-01", "2024-03-31", ("a", 1, 1), ("a", 2, 50), ("b", 2, 4), ("idle", 3, 6))
+    reloaded = load("2024-02-01", "2024-02-29", ("a", 2, 3), ("c", 2, 8))
+    assert bag(reloaded) == bag([("a", 2, 2.0), ("c", 1, 8.0), ("idle", 1, 6.0)])
+    written = spark.read.parquet(str(max(data_files(mart.clickstream_moments.path)).parent))
+    assert {row.customer_id for row in written.collect()} == {"a", "b", "c"}
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(KeyedTable, "upsert")
+        load("2024-02-01", "2024-02-29", ("a", 2, 5))
+    repaired = load("2024-02-01", "2024-02-29", ("a", 2, 5))
+    assert bag(repaired) == bag([("a", 2, 3.0), ("idle", 1, 6.0)])
+
+
 def test_statistics_stay_precise_for_large_values_with_a_small_spread(spark):
     values = [2_000_000_000 + step % 3 for step in range(24)]
     rows = [("a", date(2024, 1 + step // 2, 1), value) for step, value in enumerate(values)]

@@ -11,6 +11,7 @@ from creditmart.dates import month_starts
 from creditmart.jobs import corrections, exports, labels
 from creditmart.operators.cleaning import on_dates
 from creditmart.operators.labels import STANDARD_LABEL, LabelDefinition
+from creditmart.operators.loans import silver_loans
 from creditmart.sources.csv_files import read_lines
 from creditmart.sources.datamart import Datamart
 from creditmart.sources.tables import PartitionedTable
@@ -83,16 +84,46 @@ def test_a_stopped_backfill_resumes_where_it_was(messy, mart, monkeypatch, last_
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(PartitionedTable, "replace", stop_in_august)
-        labels.resume_backfill(messy.loans(), mart, JULY, SEPTEMBER, run="a", months_per_step=1)
+        labels.backfill_labels(messy.loans(), mart, JULY, SEPTEMBER, run="a", months_per_step=1)
     finished = {path for path in data_files(mart.root) if str(JULY) in str(path)}
 
-    redone = labels.resume_backfill(messy.loans(), mart, JULY, SEPTEMBER, run="b")
-    assert redone == [AUGUST, SEPTEMBER]
+    labels.backfill_labels(messy.loans(), mart, JULY, SEPTEMBER, run="b", months_per_step=1)
     assert finished <= data_files(mart.root)
     assert bag(labels.read_labels(mart)) == bag(on_dates(messy.labels(), QUARTER))
     runs = mart.labels.read().select("snapshot_date", "written_by").distinct()
     assert bag(runs) == bag([(JULY, "a"), (AUGUST, "b"), (SEPTEMBER, "b")])
-    assert labels.resume_backfill(messy.loans(), mart, JULY, SEPTEMBER) == []
+    complete = data_files(mart.root)
+    labels.backfill_labels(messy.loans(), mart, JULY, SEPTEMBER)
+    assert data_files(mart.root) == complete
+
+
+def test_finished_months_are_built_again_when_asked(spark, mart):
+    source = frame(spark, [statement("a"), statement("b")], schemas.LOANS)
+    labels.backfill_labels(source.where("loan_id = 'a'"), mart, JULY, JULY)
+    assert labels.backfill_labels(source, mart, JULY, JULY, redo=True).first().label_rows == 2
+
+
+@pytest.mark.parametrize(
+    ("lost", "job"), [("bronze_loans", labels.refine_loans), ("silver_loans", labels.label_loans)]
+)
+def test_a_date_that_the_layer_before_lacks_is_refused_and_erases_nothing(spark, mart, lost, job):
+    source = frame(spark, [statement("a", JULY), statement("b", AUGUST)], schemas.LOANS)
+    labels.run_layers(source, mart, [JULY, AUGUST])
+    shutil.rmtree(Path(getattr(mart, lost).path, f"snapshot_date={AUGUST}"))
+    stored = data_files(mart.root)
+    with pytest.raises(FileNotFoundError, match=str(AUGUST)):
+        job(mart, [JULY, AUGUST])
+    assert data_files(mart.root) == stored
+
+
+def test_a_date_that_was_built_without_ever_having_rows_clears_its_output(spark, mart):
+    source = frame(spark, [statement("a", JULY)], schemas.LOANS)
+    labels.store_labels(silver_loans(source), mart, [JULY])
+    labels.land_loans(source.where("false"), mart, [JULY])
+    assert labels.refine_loans(mart, [JULY]) == {JULY: 0}
+    assert labels.read_labels(mart).count() == 1
+    labels.label_loans(mart, [JULY])
+    assert labels.read_labels(mart).count() == 0
 
 
 def test_late_corrections_rerun_only_their_months(spark, mart):
@@ -144,6 +175,16 @@ def test_a_merge_reports_its_effects_and_changes_nothing_the_second_time(mart, m
     assert september <= data_files(mart.corrected_loans.path)
 
 
+def test_a_merge_opens_neither_the_log_nor_the_statements_of_other_months(mart, merge):
+    merge("monday", correction(1, 1, "upsert", loan_id="c", snapshot_date=AUGUST))
+    for table in (mart.correction_log, mart.corrected_loans):
+        for path in data_files(table.path):
+            if str(AUGUST) in str(path):
+                path.write_bytes(b"made unreadable for the test")
+    effects = merge("tuesday", correction(2, 1, "delete", loan_id="a"))
+    assert effects == {"inserted": 0, "replaced": 0, "deleted": 1}
+
+
 def test_an_older_correction_in_a_later_delivery_loses(mart, merge):
     merge("newer", correction(1, 9, "delete", loan_id="a"), correction(2, 9, "upsert", loan_id="b"))
     merge("older", correction(3, 1, "upsert", loan_id="a"), correction(4, 1, "delete", loan_id="b"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from creditmart.plans.catalog import PLANS
 from creditmart.sources import raw
@@ -15,7 +16,10 @@ NEED_NO_ROWS = (
     "label_backfill",
     "label_against_outcome",
     "feature_store_build",
+    "feature_histograms",
+    "feature_density_curves",
     "feature_quantiles",
+    "default_recoveries",
     "clickstream_correlations",
     "delinquency_projection",
     "source_key_audit",
@@ -33,11 +37,30 @@ CASES = [*[(name, "messy") for name in STATEMENTS], *[(name, "empty") for name i
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    physical = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in physical]
+
+
 def check(spark, name: str, folder: str) -> None:
     result = PLANS[name](spark, folder)
     assert_matches_sql(result, STATEMENTS[name], folder)
-    physical = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in physical]
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module")
+def every_step_inspected(spark):
+    """Look at the plans that end in a checkpoint or a write too, which the last one hides."""
+    frame_class = type(spark.range(0))
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+
+    def inspected(step):
+        return lambda rows: assert_scalable(rows) or step(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", inspected(checkpoint))
+        patch.setattr(frame_class, "write", property(inspected(write)))
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +74,7 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, messy_dir, empty_dir):
+def outcomes(request, spark, messy_dir, empty_dir, every_step_inspected):
     """Start the selected cases side by side, as one small plan leaves most cores idle."""
     folders = {"messy": messy_dir, "empty": empty_dir}
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]

@@ -31,8 +31,8 @@ def tiny_counts(tiny):
     return profiling.frequencies(tiny, COLUMNS)
 
 
-def test_the_maximum_falls_in_the_last_bin_and_a_constant_is_widened(tiny_counts):
-    bins = profiling.histogram(tiny_counts, bins=2).orderBy("feature", "bin").collect()
+def test_the_maximum_falls_in_the_last_bin_and_a_constant_is_widened(tiny):
+    bins = sorted(profiling.histogram(profiling.observations(tiny, COLUMNS), bins=2).collect())
     assert list(map(tuple, bins)) == [
         ("constant", 0, 6.5, 7.0, 0),
         ("constant", 1, 7.0, 7.5, 6),

@@ -7,6 +7,7 @@ from creditmart.jobs.features import build_feature_store
 from creditmart.jobs.labels import run_layers
 from creditmart.jobs.reports import REPORTS, Reports
 from creditmart.jobs.scoring import score_dates
+from creditmart.plans.labels_sql import LOAN_HISTORIES, SILVER_LOANS
 from creditmart.plans.monitoring import BASELINE
 from creditmart.plans.profiling import PROFILED
 from creditmart.plans.standard import END, MODEL_NAME, MONTHS, START
@@ -25,6 +26,8 @@ def reports(messy):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql(reports, messy_dir, name):
     result, sql = REPORTS[name](reports), STATEMENTS[name]
+    # The datamart's history holds only the standard months.
+    sql = sql.replace(LOAN_HISTORIES, SILVER_LOANS)
     if "feature" in result.columns:
         # Reports cover all numeric features, and the SQL only the profiled ones.
         result = result.where(F.col("feature").isin(*PROFILED))

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditmart.ml import metrics, splits
-from creditmart.operators import joins, ordering
-from creditmart.plans import labels, portfolio
+from creditmart.operators import joins, ordering, profiling
+from creditmart.plans import labels, portfolio, steps
 from creditmart.plans.standard import WINDOW
 from creditmart.session import small_frame
 from creditmart.sources import tables
@@ -83,6 +83,23 @@ def test_the_pairs_of_a_key_repeated_on_both_sides_are_spread_over_tasks(spark,
     assert max(bag([row.task] for row in rows).values()) < len(rows) / 4
 
 
+def test_a_sieve_holds_back_nearly_all_rows_without_a_partner(hot, lookup):
+    possible, others = joins.sieve(hot, lookup.where("key BETWEEN 1 AND 300"), ["key"])
+    assert 200 <= possible.count() <= 210
+    assert possible.count() + others.count() == hot.count()
+
+
+def test_matching_is_exact_even_through_a_full_sieve(hot, lookup, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_ADDRESS_BITS", 1)
+    assert bag(joins.matching_rows(hot, lookup, ["key"])) == bag(hot.where("key < 20000"))
+
+
+def test_histograms_shuffle_only_partial_sums(hot):
+    plan = executed_plan(profiling.histogram(profiling.observations(hot, ["key"])))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert "bin" in keys and "value" not in keys and "partial_sum" in plan
+
+
 def test_join_weights_do_not_multiply_a_key_that_is_hot_in_both_tables(hot):
     weighted = joins.join_weights([hot, hot.withColumnRenamed("payload", "other")], "key")
     first_table = weighted.where("payload IS NOT NULL")
@@ -119,10 +136,7 @@ def test_running_totals_carry_over_from_range_to_range(spark, many_partitions):
     )
 
 
-def test_a_hot_partition_of_a_large_write_is_cut_into_files(
-    spark, eager_skew_splits, hot, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", 0)
+def test_a_hot_partition_of_a_write_is_cut_into_files(spark, eager_skew_splits, hot, tmp_path):
     rows = hot.where("key < 3")
     table = tables.PartitionedTable(spark, str(tmp_path), rows.schema, ("key",))
     table.write(rows)
@@ -146,6 +160,15 @@ def test_labels_need_no_shuffle_and_their_filters_reach_the_scan(configure, mess
     assert "balance" not in read and "loan_amt" not in read
 
 
+@pytest.mark.parametrize(
+    "plan", [steps.loans_at_mob, labels.matured_loan_outcomes, labels.ever_default_labels]
+)
+def test_the_month_on_book_is_picked_out_by_the_scan(spark, configure, small_dir, plan):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    pushed = re.search(r"PushedFilters: (.*), ReadSchema", executed_plan(plan(spark, small_dir)))
+    assert "installment_num" in pushed[1]
+
+
 def test_the_bad_rate_curve_comes_sorted(spark, small_dir):
     months = [row.mob for row in labels.bad_rate_by_mob(spark, small_dir).collect()]
     assert months == sorted(months)

@@ -2,16 +2,18 @@
 
 import math
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from creditmart.jobs import monthly, scoring
-from creditmart.ml import bank
 from creditmart.ml.bank import Input, Node, TreeModel, load_model, load_models
-from creditmart.ml.scoring import predict, predict_with_newest, with_margins
+from creditmart.ml.scoring import in_groups, predict, predict_with_newest, with_margins
 from creditmart.plans.standard import MODEL_NAME
+from creditmart.schemas import MODEL_BANK
 from creditmart.session import small_frame
+from creditmart.streaming.clickstream import start_scoring
+from creditmart.streaming.runtime import read_inbox
 from tests.odd_rows import NAN
 from tests.support import assert_same_rows, bag, data_files
 
@@ -76,11 +78,36 @@ def test_the_bank_gives_back_a_model_only_by_its_one_name(spark):
         load_model(stored.union(stored), "stump")
 
 
-@pytest.mark.parametrize("limit", ["MAX_MODELS", "MAX_NODES"])
-def test_a_bank_beyond_the_size_limits_is_not_loaded(messy, monkeypatch, limit):
-    monkeypatch.setattr(bank, limit, 2)
-    with pytest.raises(ValueError, match="2 (models|nodes)"):
-        load_models(messy.model_bank())
+def test_a_tree_two_thousand_splits_deep_can_be_scored(spark):
+    splits = [Node(0, 2 * n, "x", float(n), 2 * n + 1, 2 * n + 2, 4000) for n in range(2000)]
+    leaves = [Node(0, 2 * n + 1, leaf_value=float(n)) for n in range(2000)]
+    model = replace(MODEL, nodes=(*splits, *leaves, Node(0, 4000, leaf_value=-1.0)))
+    values = {"first": 0.0, "on": 3010.0, "beyond": 1e9, "null": None}
+    rows = small_frame(spark, [(name, JAN, x) for name, x in values.items()], ROWS).repartition(1)
+    found = dict(with_margins(rows, [model]).select("customer_id", "margin_0").collect())
+    assert found == {"first": 0.5, "on": 1501.5, "beyond": -0.5, "null": -0.5}
+
+
+def test_a_bank_of_a_hundred_models_is_scored_in_full_and_as_a_stream(spark, mart, tmp_path):
+    leaves = [leaf._replace(leaf_value=leaf.leaf_value / 12) for leaf in LEAVES]
+    nodes = tuple(node._replace(tree_no=no) for no in range(12) for node in (ROOT, *leaves))
+    days = [JAN + timedelta(no) for no in range(100)]
+    made = [TreeModel(f"m{no}", day, no / 50, MODEL.inputs, nodes) for no, day in enumerate(days)]
+    bank = small_frame(spark, [model.to_row() for model in made], MODEL_BANK)
+    models = load_models(bank)
+    assert models == made and len(in_groups(models)) > 1
+
+    def expected(no: int, day: date) -> tuple:
+        return "a", day, f"m{no}", 1 / (1 + math.exp(-1 - no / 50))
+
+    rows = small_frame(spark, [("a", day, 20.0) for day in days], ROWS)
+    scoring.score_dates(rows, bank, mart, [JAN])
+    stored = mart.predictions.read().drop("written_by")
+    assert_same_rows(stored, [expected(no, JAN) for no in range(100)])
+
+    rows.coalesce(1).write.parquet(inbox := str(tmp_path / "inbox"))
+    start_scoring(read_inbox(spark, inbox, rows.schema), mart, models).awaitTermination()
+    assert_same_rows(mart.live_predictions.read().drop("batch"), map(expected, range(100), days))
 
 
 def test_rows_without_a_feature_of_the_model_are_refused(spark):

@@ -10,7 +10,7 @@ from creditmart import scratch
 from creditmart.schemas import DATE, INT, TEXT, struct
 from creditmart.session import small_frame
 from creditmart.sources import raw
-from creditmart.sources.csv_files import write_csv
+from creditmart.sources.csv_files import read_csv, write_csv
 from creditmart.sources.raw import RawSources
 from creditmart.sources.tables import KeyedTable, PartitionedTable, Table
 from tests.odd_rows import statement
@@ -102,6 +102,12 @@ def test_csv_reads_like_parquet_with_empty_text_as_null(spark, messy, tmp_path,
     assert bag(from_csv) == bag(messy.read(name).replace("", None))
 
 
+def test_csv_types_are_inferred_without_a_schema(spark, messy, tmp_path):
+    source = messy.clickstream().replace("", None)
+    inferred = read_csv(spark, write_csv(source, str(tmp_path), raw.CLICKSTREAM))
+    assert inferred.dtypes == source.dtypes and bag(inferred) == bag(source)
+
+
 def test_line_breaks_inside_quotes_are_read_when_announced(spark, messy, tmp_path):
     write_csv(messy.attributes(), str(tmp_path), raw.ATTRIBUTES)
     from_csv = RawSources(spark, str(tmp_path), multiline_csv=True).attributes()

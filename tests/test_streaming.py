@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditmart import schemas
 from creditmart.jobs.corrections import store_statements
@@ -152,6 +153,17 @@ def test_a_late_match_takes_the_place_of_the_unmatched_label(mart, statements, v
     assert stored() == bag([("waits", 1), ("waits", 2), ("alone", None), ("follows", 9)])
 
 
+def test_a_key_that_is_hot_on_both_streams_is_spread_over_tasks(spark, mart):
+    label = statement(label=0, label_def="30dpd_6mob")
+    for batch in ("rows-0", "rows-1"):
+        mart.arrived_labels.write_batch(frame(spark, [label] * 100, schemas.LABELS), batch)
+        mart.arrived_features.write_batch(frame(spark, [clicks()] * 80, schemas.CLICKSTREAM), batch)
+    pairs = clickstream.new_matches(mart, [JULY], "rows-1", tile=20)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 160 - 100 * 80
+    assert max(per_task) < sum(per_task) / 8
+
+
 def test_a_running_job_picks_up_new_files(mart, statements):
     query = loans.start_bad_rates(statements.stream(), mart, MONTHS, every="100 milliseconds")
     try:

@@ -1,8 +1,9 @@
 """Fitting, tuning and storing models, judged on rows that they were not fitted on."""
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,16 @@ from pyspark.sql import functions as F
 from creditmart.jobs import training as jobs
 from creditmart.ml import search
 from creditmart.ml.bank import load_models
-from creditmart.ml.boosting import STANDARD_TREES, TreeSettings
-from creditmart.ml.splits import TrainingWindow, split_stats, stratified_split
+from creditmart.ml.boosting import (
+    FIT_PARTITIONS,
+    STANDARD_TREES,
+    FittedTrees,
+    TrainRows,
+    TreeSettings,
+)
+from creditmart.ml.splits import TrainingWindow, split_stats, stratified_folds, stratified_split
 from creditmart.operators.cleaning import on_dates
+from creditmart.operators.labels import LabelDefinition
 from creditmart.plans import training
 from creditmart.plans.standard import MONTHS, WINDOW, StandardInputs
 from creditmart.schemas import CLICKSTREAM_FEATURES
@@ -71,28 +79,50 @@ def test_train_rows_without_both_labels_and_leaf_penalties_are_refused(split_row
         TreeSettings(l2=1.0)
 
 
-def test_a_stored_model_scores_every_row_like_the_fitted_one(mart, split_rows, quick_fit):
-    jobs.store_model(quick_fit, mart, WINDOW)
-    both = jobs.rescore_with_stored(quick_fit, split_rows, mart, WINDOW.model_version).collect()
-    assert len(both) == split_rows.count()
-    assert max(abs(row.score_before - row.score_after) for row in both) < 1e-12
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(
+    spark, configure, split_rows, quick_fit
+):
+    # The scheduler reads its default parallelism from this configuration at every call.
+    scheduler, cores = spark.sparkContext._jsc.sc().conf(), spark.sparkContext.defaultParallelism
+    scheduler.set("spark.default.parallelism", str(cores + 3))
+    configure({"spark.sql.shuffle.partitions": "3"})
+    try:
+        assert spark.sparkContext.defaultParallelism == cores + 3
+        elsewhere = jobs.fit_train_split(split_rows, QUICK)
+    finally:
+        scheduler.remove("spark.default.parallelism")
+    both = elsewhere.predict(quick_fit.predict(split_rows, "a"), "b")
+    assert both.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] < 1e-9
+    prepared = TrainRows.prepare(split_rows, CLICKSTREAM_FEATURES, quick_fit.partitions)
+    assert prepared.rows.select(F.spark_partition_id()).distinct().count() == FIT_PARTITIONS > 1
 
 
-def test_a_stored_copy_that_differs_is_noticed(mart, split_rows, quick_fit):
-    jobs.store_model(jobs.fit_train_split(split_rows, TreeSettings(n_trees=1)), mart, WINDOW)
+def test_a_failed_check_leaves_the_earlier_version_live(mart, split_rows, quick_fit, monkeypatch):
+    version, to_model = WINDOW.model_version, FittedTrees.to_model
+    jobs.register_model(quick_fit, split_rows, mart, WINDOW)
+    live = data_files(mart.model_bank.path)
+    monkeypatch.setattr(FittedTrees, "to_model", lambda *a: replace(to_model(*a), base_margin=1.0))
     with pytest.raises(RuntimeError, match="away from the fitted one"):
-        jobs.rescore_with_stored(quick_fit, split_rows, mart, WINDOW.model_version)
+        jobs.register_model(quick_fit, split_rows, mart, WINDOW)
+    assert data_files(mart.model_bank.path) == live
+
+    both = jobs.rescore_with_stored(quick_fit, split_rows, mart.model_bank, version).collect()
+    assert len(both) == split_rows.count()
+    assert max(abs(row.score_before - row.score_after) for row in both) < 1e-12
 
 
 def test_registering_again_replaces_that_version_and_no_other(mart, split_rows, quick_fit):
-    other = TrainingWindow(date(2024, 10, 1))
-    jobs.register_model(quick_fit, split_rows, mart, other)
+    other = TrainingWindow(date(2024, 10, 1), 9, 1)
+    jobs.register_model(quick_fit, split_rows, mart, other, 0.7, LabelDefinition(60, 3))
     others_files = data_files(mart.root)
     for _ in range(2):
         (record,) = jobs.register_model(quick_fit, split_rows, mart, WINDOW).collect()
     versions = [WINDOW.model_version, other.model_version]
     assert [model.name for model in load_models(mart.model_bank.read())] == versions
-    assert sorted(row.model_version for row in mart.model_registry.read().collect()) == versions
+    assert bag(jobs.read_records(mart, versions).select("model_version")) == bag(zip(versions))
+    (made,) = jobs.read_provenance(mart, other.model_version).collect()
+    assert made[1:6] == (other.train_date, 9, 1, 0.7, "60dpd_3mob")
+    assert (made.fit_partitions, made.candidate) == (FIT_PARTITIONS, None)
     assert others_files <= data_files(mart.root)
     scored = quick_fit.predict(split_rows).collect()
     for split in ("train", "test", "oot"):
@@ -121,8 +151,10 @@ def test_the_search_refits_the_first_candidate_with_the_best_measure(spark, spli
     assert result.best.scaler.scales[0].n == train.where("fe_1 IS NOT NULL").count()
 
 
-def test_cross_validation_finds_no_skill_in_noise(spark):
-    noise = spark.range(900).selectExpr(
+@pytest.mark.parametrize("copies", [1, 2])
+def test_cross_validation_finds_no_skill_in_noise(spark, copies):
+    ids = spark.range(900 * copies).selectExpr("id % 900 AS id")
+    noise = ids.selectExpr(
         "string(id) AS loan_id", "hash(id) & 1 AS label", "hash(id, 1) AS a", "hash(id, 2) AS b"
     )
     space = {"n_trees": (3,), "max_depth": (9,), "learning_rate": (1.0,)}
@@ -131,8 +163,41 @@ def test_cross_validation_finds_no_skill_in_noise(spark):
     assert auc_of(result.best.predict(noise).collect(), "probability") > 0.7
 
 
-def test_the_training_job_stores_a_model_that_holds_up_out_of_time(spark, medium, medium_dir):
-    (record,) = training.train_model(spark, medium_dir).collect()
+def test_a_candidate_cut_from_a_longer_fit_is_measured_like_a_fit_of_its_own(split_rows):
+    folded = stratified_folds(split_rows.where("split = 'train'"))
+    train = TrainRows.prepare(folded, CLICKSTREAM_FEATURES, FIT_PARTITIONS, ["fold"])
+    short = TreeSettings(n_trees=2, learning_rate=0.5)
+    trial, _ = search.cross_validate(train, [short, replace(short, n_trees=3)], 3, 3)
+    hard, soft = [], []
+    for fold in range(3):
+        fitted = replace(train, rows=train.rows.where(f"fold != {fold}")).fit(short)
+        rows = fitted.predict(folded.where(f"fold = {fold}")).collect()
+        right = [[(r.probability > 0.5) == r.label for r in rows if r.label == y] for y in (0, 1)]
+        hard.append(fmean(map(fmean, right)))
+        soft.append(auc_of(rows, "probability"))
+    assert trial[1:] == pytest.approx((fmean(hard), fmean(soft)))
+    assert trial.cv_hard_auc != 0.5
+
+
+def test_the_standard_search_has_ten_candidates_and_a_good_best_one(spark, medium_dir):
+    rows = sorted(training.random_search(spark, medium_dir).collect())
+    assert [row.candidate for row in rows] == list(range(1, 11))
+    assert [TreeSettings(*row[1:10]) for row in rows] == search.draw_candidates(10)
+    (best,) = [row for row in rows if row.is_best]
+    assert best == max(rows, key=lambda row: row.cv_hard_auc) and best.cv_auc >= 0.6
+
+
+def test_the_training_job_stores_a_good_model_and_how_it_was_made(
+    spark, medium, medium_dir, mart, monkeypatch
+):
+    monkeypatch.setattr(StandardInputs, "new_mart", lambda inputs: mart)
+    trials = sorted(training.model_provenance(spark, medium_dir).collect())
+    (record,) = jobs.read_records(mart, [WINDOW.model_version]).collect()
+    made = (WINDOW.model_version, WINDOW.train_date, 12, 2, 0.8, "30dpd_6mob", record.n_train)
+    assert [row[:8] for row in trials] == [(*made, candidate) for candidate in range(1, 11)]
+    (best,) = [row for row in trials if row.is_best]
+    assert best.hp_params == record.hp_params
+    assert best.best_score == best.cv_hard_auc == max(row.cv_hard_auc for row in trials)
     assert record[:5] == (
         "credit_model_2024_09_01",
         date(2023, 7, 1),
