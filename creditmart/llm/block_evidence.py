@@ -32,7 +32,7 @@ _SENTENCE_ENDS = tuple(".!?:\"”»。！？")
 
 @dataclass(frozen=True)
 class PageEvidence:
-    """For each block its ``shape`` features and its ``markup`` odds, and the ``ties`` between them."""
+    """Each block's ``shape`` features and ``markup`` odds, and the ``ties`` between them."""
 
     blocks: list[Block]
     shape: list[tuple[float, ...]]
@@ -61,7 +61,9 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
-def _totals_below(elements: list[Element], blocks: list[Block], amounts: list[float]) -> list[float]:
+def _totals_below(
+    elements: list[Element], blocks: list[Block], amounts: list[float]
+) -> list[float]:
     """Add up an amount per block for each element that holds the block."""
     totals = [0.0] * len(elements)
     for block, amount in zip(blocks, amounts):

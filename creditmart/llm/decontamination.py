@@ -22,8 +22,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditmart.llm.frames import document_key, sieve, text_or_empty, with_keys, without_keys
-from creditmart.operators.joins import skew_join, stack
+from creditmart.llm.frames import document_key, text_or_empty, with_keys, without_keys
+from creditmart.operators.joins import sieve, skew_join, stack
 from creditmart.scratch import checkpoint
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
@@ -87,7 +87,7 @@ def _verified_pairs(
     present, _ = sieve(
         suspects.select(document_key(), "text").select("key", F.explode(shingles).alias("shingle")),
         wanted,
-        "shingle",
+        ["shingle"],
     )
     return (
         skew_join(candidates, wanted, ["item"])
@@ -146,7 +146,7 @@ def _candidates(signatures: DataFrame, index: DataFrame) -> DataFrame:
     """Pair each ``item`` with the ``key`` of the documents that share enough of its signature."""
     least = F.size("signature") - (F.col("size") - F.col("needed"))
     postings = index.select("item", least.alias("least"), F.explode("signature").alias("value"))
-    probes, _ = sieve(signatures, postings, "value")
+    probes, _ = sieve(signatures, postings, ["value"])
     matches = skew_join(probes.distinct(), postings, ["value"]).groupBy("key", "item", "least")
     return matches.count().where("count >= least").select("key", "item")
 

@@ -9,14 +9,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.operators.joins import skew_join
+from creditmart.operators.joins import sieve, skew_join
 from creditmart.scratch import new_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A sieve has at most 2**20 rows of two integers, however many keys it stands for.
-_SIEVE_ADDRESS_BITS = 20
-
 
 def text_or_empty(name: str = "text") -> Column:
     """Read a null text as an empty one."""
@@ -64,35 +61,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def sieve(rows: DataFrame, members: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose column ``name`` may occur in ``members`` and those whose can't.
-
-    This is a Bloom filter of bounded size, broadcast so that the second part needs no shuffle. It
-    lets more through as the members pass ten million, so an exact join must follow on the first.
-    """
-    hashed = F.xxhash64(name)
-    address = F.shiftrightunsigned(hashed, 64 - _SIEVE_ADDRESS_BITS).alias("_address")
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), bits.bitwiseAND(63).cast("int"))
-        for bits in (hashed, F.shiftright(hashed, 6))
-    )
-    mask = first.bitwiseOR(second)
-    bitmap = members.groupBy(address).agg(F.bit_or(mask).alias("_bits"))
-    probed = rows.select("*", address).join(F.broadcast(bitmap), "_address", "left")
-    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
-
-
 def with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the documents whose ``document_key`` is among the stored ``keys``."""
-    possible, _ = sieve(documents.select(document_key(), F.struct("*").alias("row")), keys, "key")
+    possible, _ = sieve(documents.select(document_key(), F.struct("*").alias("row")), keys, ["key"])
     return skew_join(possible, keys.select("key"), ["key"], "left_semi").select("row.*")
 
 
 def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the documents whose ``document_key`` is among the stored ``keys``."""
     keyed = documents.select(document_key(), F.struct("*").alias("row"))
-    possible, others = sieve(keyed, keys, "key")
+    possible, others = sieve(keyed, keys, ["key"])
     cleared = skew_join(possible, keys.select("key"), ["key"], "left_anti")
     return others.unionByName(cleared).select("row.*")
 

@@ -80,9 +80,9 @@ class Block:
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """Give a page's elements and blocks in order. Broken markup is read as far as it makes sense."""
+    """Give a page's elements and blocks in order. Broken markup is read as well as it can be."""
     reader = _BlockReader()
-    # Browsers read a marked section as a comment, whereas the parser refuses those it does not know.
+    # Browsers read a marked section as a comment, whereas the parser refuses unknown ones.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
@@ -112,8 +112,8 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
-            ended = _IMPLIED_ENDS.get(tag, ())
-            while self._may_break() and (self._boxes[-1].tag == "p" or self._boxes[-1].tag in ended):
+            ended = ("p", *_IMPLIED_ENDS.get(tag, ()))
+            while self._may_break() and self._boxes[-1].tag in ended:
                 self._close(self._boxes[-1])
             if self._may_break():
                 self.end_block()

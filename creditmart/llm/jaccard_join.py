@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.batches import Batches
 from creditmart.llm.components import connected_components
-from creditmart.llm.frames import document_key, sieve, stored, with_keys, without_keys
+from creditmart.llm.frames import document_key, stored, with_keys, without_keys
 from creditmart.llm.incidence import incidence_rows
 from creditmart.llm.shingles import census
 from creditmart.llm.sparse_product import Block, overlaps
-from creditmart.operators.joins import salted_join, skew_join
+from creditmart.operators.joins import salted_join, sieve, skew_join
 from creditmart.scratch import checkpoint
 
 # A row takes at least this many of a block's entries, which bounds the cells of a tile.
@@ -81,7 +81,7 @@ def _link(documents: DataFrame, threshold: float, width: int, block_entries: int
         .groupBy("digest")
         .agg(F.min(F.struct("doc_id", "version")).alias("key"), F.count("*").alias("copies"))
     )
-    possible, _ = sieve(texts, distinct_sets, "key")
+    possible, _ = sieve(texts, distinct_sets, ["key"])
     chosen = possible.dropDuplicates(["key"]).join(distinct_sets, "key")
     nodes = chosen.select(F.col("key.doc_id").alias("node"), "copies", "text")
     matrix = incidence_rows(nodes, exact, width)

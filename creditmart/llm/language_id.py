@@ -18,8 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditmart.llm.batches import CHUNK_BYTES, Batches, Words, bounds_of, chunks, owners_of
-from creditmart.llm.batches import run_starts, sums_between
+from creditmart.llm.batches import (
+    CHUNK_BYTES,
+    Batches,
+    Words,
+    bounds_of,
+    chunks,
+    owners_of,
+    run_starts,
+    sums_between,
+)
 from creditmart.llm.frames import id_and_text
 from creditmart.llm.spelling import GRAM_BUCKETS, GRAM_WIDTHS, N_SCRIPTS, Spelling
 from creditmart.scratch import checkpoint
@@ -34,8 +42,9 @@ _SMOOTHING = 0.01
 _TEXT_BYTES_TIMES_LANGUAGES = 256 * 2**20
 
 _SPAN = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])
+_SPANS = pa.list_(_SPAN)
 _LABELLED = pa.schema(
-    {"doc_id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)}
+    {"doc_id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64(), "spans": _SPANS}
 )
 
 

@@ -21,12 +21,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.batches import Batches, add_up, bounds_of, chunks, ranges, runs
-from creditmart.llm.batches import sums_between, window_hashes
+from creditmart.llm.batches import (
+    Batches,
+    add_up,
+    bounds_of,
+    chunks,
+    ranges,
+    runs,
+    sums_between,
+    window_hashes,
+)
 from creditmart.llm.frames import document_key, stored
 from creditmart.llm.frequency_filter import build_filter, probe_levels, typical_counts
-from creditmart.llm.word_counts import PSEUDO_COUNT, WordCounts, count_words, tokens_of
-from creditmart.llm.word_counts import unigram_scores
+from creditmart.llm.word_counts import (
+    PSEUDO_COUNT,
+    WordCounts,
+    count_words,
+    tokens_of,
+    unigram_scores,
+)
 from creditmart.operators.joins import skew_join, stack
 
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -95,8 +108,8 @@ def score_documents(
     """Give each whole text its log10 probability, and that under exact unigram counts beside it.
 
     Returns, for each input row, ``doc_id``, ``n_tokens``, ``n_known`` (seen in training),
-    ``base_score`` (unigrams) and ``score`` (the model). Words end at ASCII white space and have A to
-    Z in lower case; each text has one end token, which is all that a null or empty text has. Ids
+    ``base_score`` (unigrams) and ``score`` (the model). Words end at ASCII white space and have A
+    to Z in lower case; each text has one end token, which is all that a null or empty text has. Ids
     may be null or repeated. No rows give no rows.
     """
     texts = documents.select(document_key(), "text")
@@ -110,7 +123,8 @@ def score_documents(
 
 
 def _score_beside_filter(texts: DataFrame, model: NgramModel) -> DataFrame:
-    context, order, shards = texts.sparkSession.sparkContext, model.order, model.shards
+    order, shards, total = model.order, model.shards, model.words.smoothed_total
+    context = texts.sparkSession.sparkContext
     shared = {shard: context.broadcast(bits) for shard, bits in model.filters.toLocalIterator()}
 
     def score(batches: Batches) -> Batches:
@@ -124,7 +138,6 @@ def _score_beside_filter(texts: DataFrame, model: NgramModel) -> DataFrame:
             scores = _log_probabilities(levels[places], lengths, total)
             yield pa.record_batch({"key": chunk["key"], "score": scores})
 
-    total = model.words.smoothed_total
     return texts.mapInArrow(score, _SCORES)
 
 
@@ -159,7 +172,8 @@ def _score_by_sending_probes(texts: DataFrame, model: NgramModel) -> DataFrame:
             for chunk in batch.to_struct_array():
                 levels = np.frombuffer(b"".join(chunk["levels"].as_py()), np.uint8)
                 places = np.frombuffer(chunk["places"].as_py(), np.uint32).reshape(order, -1)
-                scores = _log_probabilities(levels[places], np.array(chunk["lengths"].values), total)
+                lengths = chunk["lengths"].values.to_numpy()
+                scores = _log_probabilities(levels[places], lengths, total)
                 yield pa.record_batch({"key": chunk["texts"].values, "score": scores})
 
     # Stored, so that probes and answers name the same chunks even if a task runs again.

@@ -26,7 +26,7 @@ def fit_quality_model(
     settings: TreeSettings = TreeSettings(),
     seed: int = 0,
 ) -> FlatTrees:
-    """Learn the ``quality``, 0 or 1, that ``labels`` gives to some ``doc_id``, from the texts alone.
+    """Learn from the texts alone the 0/1 ``quality`` that ``labels`` gives to some ``doc_id``.
 
     At most ``max_rows`` labelled documents are used, drawn by a seeded hash of their ids.
 

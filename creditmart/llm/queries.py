@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of an input folder, with the standard parameters."""
+"""Each corpus operator applied to a whole table of an input folder, with standard parameters."""
 
 import os
 

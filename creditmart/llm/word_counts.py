@@ -78,7 +78,7 @@ def count_words(documents: DataFrame) -> WordCounts:
 def unigram_scores(
     documents: DataFrame, counts: WordCounts, broadcast_words: int = 250_000
 ) -> DataFrame:
-    """Give each row its ``key``, ``n_tokens``, ``n_known`` and the log10 probability ``base_score``.
+    """Give each row its ``key``, ``n_tokens``, ``n_known`` and log10 probability ``base_score``.
 
     The ``broadcast_words`` most frequent short tokens are looked up in the tasks. All others are
     joined to the table, so the counts are exact at any size and no hot word is shuffled.
@@ -112,8 +112,9 @@ def unigram_scores(
     texts = documents.select(document_key(), "text")
     looked_up = stored(texts.mapInArrow(look_up, schema), "unigram-scores")
     once_each = looked_up.select("key", "others").dropDuplicates(["key"])
+    others = once_each.select("key", F.explode("others").alias("token"))
     rare = (
-        skew_join(once_each.select("key", F.explode("others").alias("token")), counts.table, ["token"])
+        skew_join(others, counts.table, ["token"])
         .groupBy("key")
         .agg(
             F.count("*").alias("rare_known"),
