@@ -1,8 +1,8 @@
 """Sharding by vector bin packing, so that shards are alike in bytes, tokens and rows at once.
 
-A group of equal texts is a vector: its shares of all bytes, tokens and rows. Groups are placed
-from the heaviest down, each in the shard whose residual capacity has the highest dot product with
-it, among those that have room for its bytes (Panigrahy, Talwar, Uyeda and Wieder, 2011).
+A group of equal texts is a vector: its shares of all bytes, tokens and rows. Each group is
+placed in the shard whose residual capacity has the highest dot product with it, among those that
+have room for its bytes (Panigrahy, Talwar, Uyeda and Wieder, 2011).
 
 The rule is sequential, so it runs in lanes of a few thousand groups, side by side. The heavy
 groups, of which there can only be few, are packed first. Every other lane then fills its own share
@@ -72,6 +72,16 @@ def pack(vectors: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def _packing_order(vectors: np.ndarray) -> np.ndarray:
+    """Put the heaviest first, while there is room, and the lightest last, to fill the gaps.
+
+    The bulk stays mixed, so that a shard that is short of rows is offered short texts all along.
+    """
+    order = np.argsort(-vectors.sum(axis=1), kind="stable")
+    order[int(0.2 * len(order)) : int(0.85 * len(order))].sort()
+    return order
+
+
 def _place_rows(documents: DataFrame, shards: int, lane_groups: int) -> DataFrame:
     if shards < 1 or lane_groups < 1:
         raise ValueError("shards and lane_groups must be at least 1")
@@ -117,7 +127,7 @@ def _place_groups(
     def pack_lane(lane: pd.DataFrame, capacity: np.ndarray) -> pd.DataFrame:
         lane = lane.sort_values(_GROUP)
         vectors = lane[_DIMENSIONS].to_numpy() / per_shard
-        order = np.argsort(-vectors.sum(axis=1), kind="stable")
+        order = _packing_order(vectors)
         # Each lane breaks ties from another shard on, so that small surpluses do not pile up.
         turn = np.roll(np.arange(shards, dtype=np.int32), lane["lane"].iat[0])
         return lane.iloc[order].assign(shard=turn[pack(vectors[order], capacity[turn])])
