@@ -24,6 +24,7 @@ from creditmart.llm.batches import (
     record_batch,
     run_starts,
     runs,
+    scramble,
     window_hashes,
 )
 from creditmart.llm.frames import task_count
@@ -37,7 +38,7 @@ _FACTS = pa.schema(
     + [("digest", pa.binary())]
 )
 # Beside facts, a bucket gets fingerprints: first those seen once in a chunk, with the differences
-# between their documents' ids, then the chunk's repeated ones, once each.
+# between their documents' ids, then the chunk's repeated ones, once each. A reply has only ids.
 _MESSAGES = pa.schema(
     [*_FACTS, ("bucket", pa.int32()), ("fingerprints", pa.binary()), ("id_steps", pa.binary())]
 )
@@ -83,7 +84,9 @@ def census(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     facts = (
         texts.mapInArrow(deal, from_arrow_schema(_MESSAGES))
         .repartitionById(buckets, "bucket")
-        .mapInArrow(_settle_bucket, from_arrow_schema(_FACTS))
+        .mapInArrow(lambda batches: _replies(batches, buckets), from_arrow_schema(_MESSAGES))
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(_take_back, from_arrow_schema(_FACTS))
     )
     largest = F.max(F.struct("size", "digest", "version"))
     spare = F.col("largest.size") - least_overlap(F.col("largest.size"), threshold)
@@ -139,17 +142,36 @@ def _messages(chunk: pa.RecordBatch, width: int, watched_below: np.uint64, bucke
     yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
 
 
-def _settle_bucket(batches: Batches) -> Batches:
-    """Pass on the facts, and take back each unique shingle that another chunk has too."""
+def _replies(batches: Batches, buckets: int) -> Batches:
+    """Pass on the facts, and name the holder of each unique shingle that another chunk has too."""
     held, holders, repeated = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], []
     for batch in batches:
-        yield batch.filter(batch["size"].is_valid()).select(_FACTS.names)
+        yield batch.filter(batch["size"].is_valid()).cast(_MESSAGES)
         for message in batch.select(["fingerprints", "id_steps"]).drop_null().to_pylist():
             prints = np.frombuffer(message["fingerprints"], np.uint32)
-            holders.append(np.cumsum(np.frombuffer(message["id_steps"], np.int64)))
+            holders.append(_ids(message["id_steps"]))
             held.append(prints[: len(holders[-1])])
             repeated.append(prints[len(holders[-1]) :])
     holders = np.concatenate(holders)
-    shared = ~_seen_once(np.concatenate(held + repeated))[: len(holders)]
-    ids, counts = np.unique(holders[shared], return_counts=True)
+    named = holders[~_seen_once(np.concatenate(held + repeated))[: len(holders)]]
+    homes = scramble(named.view(np.uint64)) % buckets
+    order = np.lexsort([named, homes])
+    replies = [
+        {"bucket": bucket, "id_steps": np.diff(named[order[extent]], prepend=0).tobytes()}
+        for bucket, extent in runs(homes[order])
+    ]
+    yield pa.RecordBatch.from_pylist(replies, _MESSAGES)
+
+
+def _take_back(batches: Batches) -> Batches:
+    """Pass on the facts, and add one per named document that corrects its unique shingles."""
+    named = [np.empty(0, np.int64)]
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid()).select(_FACTS.names)
+        named += map(_ids, batch["id_steps"].drop_null().to_pylist())
+    ids, counts = np.unique(np.concatenate(named), return_counts=True)
     yield record_batch(_FACTS, doc_id=ids, n_unique=-counts)
+
+
+def _ids(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, np.int64))
