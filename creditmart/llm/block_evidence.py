@@ -15,18 +15,23 @@ PRIOR_WEIGHTS = {
     "is_paragraph": 0.8,
     "is_heading": 0.8,
     "is_title": 2.0,
+    "sounds_like_a_notice": -2.0,
     "prose_around": 3.5,
 }
 
 # The log-odds that markup adds. It overrules the shape for boilerplate, but not quite for content.
 _MARKUP_ODDS = {Mark.BOILERPLATE: -12.0, Mark.CONTENT_BY_TAG: 3.0, Mark.CONTENT_BY_NAME: 1.5}
-_OUTSIDE_CONTENT_ODDS = -1.5
+_OUTSIDE_CONTENT_ODDS = -2.5
+_CONTENT_MARKS = (Mark.CONTENT_BY_NAME, Mark.CONTENT_BY_TAG)
 # An element marked as content counts only with this share of the page's prose: teasers have less.
 _LEAST_CONTENT_SHARE = 0.3
 
 # The price, in log-odds, of giving two blocks different labels.
 _NEIGHBOUR_TIE, _CLOSE_IN_TREE_TIE, _SIBLING_TIE = 0.2, 1.0, 0.8
 _TREE_STEPS = 6
+
+_NOTICE_CHARS = 250
+_NOTICE_CUES = ("©", "all rights reserved", "advertisement", "cookies", "newsletter", "sponsored")
 _SENTENCE_ENDS = tuple(".!?:\"”»。！？")
 
 
@@ -46,7 +51,7 @@ class PageEvidence:
         elements, blocks = parse_page(html)
         excluded = _inside_boilerplate(elements, blocks)
         prose = [0 if excluded[block.home.number] else _prose(block) for block in blocks]
-        content = _inside_content(elements, _totals_below(elements, blocks, prose))
+        content = _inside_content(elements, blocks, prose)
         marks = [
             Mark.BOILERPLATE if excluded[block.home.number] else content[block.home.number]
             for block in blocks
@@ -76,34 +81,63 @@ def _totals_below(
 def _inside_boilerplate(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """Pass the boilerplate mark down the tree.
 
-    An element with the title and most of the prose only wraps the page, like a form around
-    everything or a ``div`` of the class ``has-sidebar``. Its mark does not count.
+    An element with a title and much of the prose only wraps the page, like a form around
+    everything or a ``div`` of the class ``has-sidebar``. Unless it is a header, its mark is void.
     """
     prose = _totals_below(elements, blocks, list(map(_prose, blocks)))
     titles = _totals_below(elements, blocks, [block.box.tag == "h1" for block in blocks])
     inside = [False]
     for element in elements[1:]:
-        marked = element.mark is Mark.BOILERPLATE
-        if marked and element.tag != "header" and titles[element.number]:
-            marked = prose[element.number] <= prose[0] / 2
+        wraps = titles[element.number] and prose[element.number] > _LEAST_CONTENT_SHARE * prose[0]
+        marked = element.mark is Mark.HEADER or (element.mark is Mark.BOILERPLATE and not wraps)
         inside.append(marked or inside[element.parent.number])
     return inside
 
 
-def _inside_content(elements: list[Element], prose: list[float]) -> list[Mark]:
-    """Pass the content marks of substantial elements down the tree, a tag's before a name's."""
+def _inside_content(elements: list[Element], blocks: list[Block], prose: list[float]) -> list[Mark]:
+    """Pass the content marks of substantial elements down the tree, a tag's before a name's.
+
+    The element that holds the title and its story counts as marked. Those around it, which hold
+    the story's neighbours too, then do not, unless they are an ``article``.
+    """
+    totals = _totals_below(elements, blocks, prose)
+    least = _LEAST_CONTENT_SHARE * totals[0]
+    own = {
+        element: element.mark
+        for element in elements
+        if element.mark in _CONTENT_MARKS and totals[element.number] >= least
+    }
+    if story := _story(blocks, prose, totals):
+        found, above = [own.get(story, Mark.CONTENT_BY_NAME)], story
+        while above := above.parent:
+            if above.tag != "article" and above in own:
+                found.append(own.pop(above))
+        own[story] = max(found)
     marks = [Mark.NONE]
     for element in elements[1:]:
-        mark = marks[element.parent.number]
-        if element.mark is Mark.CONTENT_BY_TAG or (
-            element.mark is Mark.CONTENT_BY_NAME and mark is Mark.NONE
-        ):
-            if prose[element.number] >= _LEAST_CONTENT_SHARE * prose[0]:
-                mark = element.mark
-        marks.append(mark)
+        marks.append(max(marks[element.parent.number], own.get(element, Mark.NONE)))
     return marks
 
 
+def _story(blocks: list[Block], prose: list[float], totals: list[float]) -> Element | None:
+    """Find the smallest element closely around a title that holds much of the other prose."""
+    found = []
+    for block, amount in zip(blocks, prose):
+        if amount and block.box.tag == "h1":
+            for above in filter(None, [block.box.parent, block.box.parent.parent]):
+                if totals[above.number] - amount >= _LEAST_CONTENT_SHARE * (totals[0] - amount):
+                    found.append(above)
+    story = max(found, key=lambda element: element.depth, default=None)
+    # What holds the whole page singles nothing out.
+    return story if story and not all(_holds(story, blocks[end].home) for end in (0, -1)) else None
+
+
+def _holds(outer: Element, inner: Element) -> bool:
+    while inner.depth > outer.depth:
+        inner = inner.parent
+    return inner is outer
+
+
 def _prose_around(blocks: list[Block], prose: list[float]) -> list[float]:
     """Give each block the share of the page's prose among its siblings, or less for those above."""
     among_children: dict[Element | None, float] = {}
@@ -129,6 +163,7 @@ def _shape(block: Block, prose_around: float) -> tuple[float, ...]:
         block.box.tag == "p",
         block.box.tag in HEADINGS,
         block.box.tag == "h1",
+        len(block.text) < _NOTICE_CHARS and any(cue in block.text.lower() for cue in _NOTICE_CUES),
         prose_around,
     )
 

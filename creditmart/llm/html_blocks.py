@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from enum import Enum
+from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -30,28 +30,31 @@ _IMPLIED_ENDS = {
 }
 
 # Tags, and words in classes, ids and roles, by which pages mark their parts.
-_BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+_HEADER_WORDS = {"banner", "header", "masthead"}
+_BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _BOILERPLATE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
+    "ad ads advert advertisement advertising adverts alert breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot "
-    "footer header legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "footer legal login menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply respond search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 _CONTENT_TAGS = {"article", "main"}
-_CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _NAMING_ATTRIBUTES = {"class", "id", "itemprop", "role"}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Mark(Enum):
-    """What an element's own markup says about it."""
+class Mark(IntEnum):
+    """What an element's own markup says about it, from the weakest sign to the strongest."""
 
     NONE = 0
     CONTENT_BY_NAME = 1
     CONTENT_BY_TAG = 2
-    BOILERPLATE = 3
+    HEADER = 3
+    BOILERPLATE = 4
 
 
 @dataclass(slots=True, eq=False)
@@ -91,11 +94,15 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 
 @lru_cache(maxsize=4096)
 def _mark(tag: str, names: str, in_article: bool) -> Mark:
+    if tag in ("html", "body"):
+        return Mark.NONE
     words = {part.lower() for part in _NAME_PART.findall(names)}
-    signs = (words & _BOILERPLATE_WORDS) | ({tag} & _BOILERPLATE_TAGS)
+    if tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
+        return Mark.BOILERPLATE
     # An article's own header holds its title.
-    if signs - {"header"} or (signs and not in_article):
-        return Mark.NONE if tag in ("html", "body") else Mark.BOILERPLATE
+    own_header = {"header"} if in_article or tag in HEADINGS or words & _ARTICLE_WORDS else set()
+    if (words | {tag}) & (_HEADER_WORDS - own_header):
+        return Mark.HEADER
     if tag in _CONTENT_TAGS:
         return Mark.CONTENT_BY_TAG
     return Mark.CONTENT_BY_NAME if words & _CONTENT_WORDS else Mark.NONE
@@ -108,6 +115,7 @@ class _BlockReader(HTMLParser):
         self.elements, self.blocks = [self._current], []
         self._boxes = [self._current]
         self._open: dict[str, list[Element]] = {}
+        self._line_is_empty = False
         self._pieces, self._link_chars, self._home = [], 0, None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -117,8 +125,12 @@ class _BlockReader(HTMLParser):
                 self._close(self._boxes[-1])
             if self._may_break():
                 self.end_block()
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "br" and not self._current.invisible:
+            # One line break is white space, but an empty line parts paragraphs.
+            if self._line_is_empty:
+                self.end_block()
+            self._pieces.append(" ")
+            self._line_is_empty = True
         if tag not in _VOID_TAGS:
             self._enter(tag, attrs)
 
@@ -134,6 +146,7 @@ class _BlockReader(HTMLParser):
             return
         self._pieces.append(data)
         if not data.isspace():
+            self._line_is_empty = False
             self._link_chars += len(data.strip()) * self._current.in_link
             self._home = self._home or self._current
             while not self._home.is_open:
@@ -168,7 +181,7 @@ class _BlockReader(HTMLParser):
             depth=parent.depth + 1,
             invisible=invisible,
             in_link=in_link,
-            in_article=parent.in_article or tag == "article",
+            in_article=parent.in_article or tag in _CONTENT_TAGS,
         )
         self.elements.append(self._current)
         self._open.setdefault(tag, []).append(self._current)

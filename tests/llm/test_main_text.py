@@ -31,6 +31,13 @@ LAYOUTS = {
     f"<div class=post_content>{STORY}</div><div role=complementary><p>{ASIDE}</div>",
     "no marks": f"<div>{MENU}</div><div><div>{STORY}</div><div><h3>More</h3>{MENU}</div></div>"
     "<div>&copy; Example <a href='/'>Imprint</a></div>",
+    "unmarked comments": f"<div>{MENU}</div><div><div>{STORY}</div><div>"
+    + f"<div><b>Reader</b><p>{ASIDE}</p></div>" * 3
+    + f"</div></div><div><p>{ASIDE}</div>",
+    "neighbours in main": f"{MENU}<main><div>{STORY}</div><section><h2>Also</h2><p>{ASIDE}</main>",
+    "title above the body": f"<div class=site-header><h1>Site</h1><p>{ASIDE}</div><div>"
+    f"<div class=post-header>{STORY.replace('</h1>', '</h1></div><div>')}</div></div>{MENU}",
+    "empty lines": f"{MENU}<div><h1>High water</h1>{FIRST}<br><br>Or so.<br>\n<br>{SECOND}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Contact</a></table>",
     "many comments": f"<article>{STORY}<section id=comments>"
     + f"<article><p>{ASIDE}</p></article>" * 30,
