@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditmart.llm.batches import Batches, runs
-from creditmart.llm.frames import document_key, stored, task_count, text_or_empty, with_keys
+from creditmart.llm.frames import (
+    document_key,
+    one_per_group,
+    stored,
+    task_count,
+    text_or_empty,
+    with_keys,
+)
 from creditmart.llm.quotient_filter import QuotientFilter
 from creditmart.operators.joins import skew_join
 from creditmart.scratch import checkpoint
@@ -44,6 +51,18 @@ def find_copies(documents: DataFrame, fingerprint_bits: int = MAX_FINGERPRINT_BI
     A null text is an empty one. Repeats of a row each count and get the same answer. A null id
     comes after all others, so it is kept only in a group without ids. No rows give no rows.
     """
+    found = _decide(documents, fingerprint_bits)
+    return found.select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def drop_copies(documents: DataFrame) -> DataFrame:
+    """Keep one whole row for each group of ``find_copies``."""
+    grouped = _decide(documents, MAX_FINGERPRINT_BITS).where("group_size > 1")
+    members = grouped.selectExpr("key", "text_sha256 AS group", "kept AS stays")
+    return one_per_group(documents, checkpoint(members))
+
+
+def _decide(documents: DataFrame, fingerprint_bits: int) -> DataFrame:
     if not 2 <= fingerprint_bits <= MAX_FINGERPRINT_BITS:
         raise ValueError(f"fingerprint_bits must be from 2 to {MAX_FINGERPRINT_BITS}")
     compared = single_spaced(text_or_empty()).cast("binary")
@@ -59,7 +78,7 @@ def find_copies(documents: DataFrame, fingerprint_bits: int = MAX_FINGERPRINT_BI
 
     keep_id = F.coalesce("keep_id", "key.doc_id")
     return skew_join(digests, groups, ["key"], "left").select(
-        "key.doc_id",
+        "key",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(F.col("key.doc_id")).alias("kept"),

@@ -63,19 +63,35 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the documents whose ``document_key`` is among the stored ``keys``."""
-    possible, _ = sieve(documents.select(document_key(), F.struct("*").alias("row")), keys, ["key"])
+    possible, _ = sieve(_keyed(documents), keys, ["key"])
     return skew_join(possible, keys.select("key"), ["key"], "left_semi").select("row.*")
 
 
 def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the documents whose ``document_key`` is among the stored ``keys``."""
-    keyed = documents.select(document_key(), F.struct("*").alias("row"))
-    possible, others = sieve(keyed, keys, ["key"])
+    possible, others = sieve(_keyed(documents), keys, ["key"])
     cleared = skew_join(possible, keys.select("key"), ["key"], "left_anti")
     return others.unionByName(cleared).select("row.*")
 
 
+def one_per_group(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """Keep one row of each group, and all rows outside the groups.
+
+    The stored ``members`` have a ``document_key``, its ``group`` and whether it ``stays``. Among
+    rows that have an equal claim, the choice goes by their content.
+    """
+    staying = members.where("stays").select("key", "group").distinct()
+    claims = skew_join(sieve(_keyed(documents), staying, ["key"])[0], staying, ["key"])
+    chosen = claims.groupBy("group").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return without_keys(documents, members).union(chosen.select("row.*"))
+
+
 def attach_rows(decisions: DataFrame, documents: DataFrame) -> DataFrame:
     """Add to each decision the struct ``row`` of the document that its ``row_key`` names."""
     rows = documents.select(row_key(documents), F.struct("*").alias("row"))
     return decisions.join(rows.dropDuplicates(["key"]), "key")
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Wrap each row in a struct beside its key, so that no column name can clash."""
+    return documents.select(document_key(), F.struct("*").alias("row"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.batches import Batches
 from creditmart.llm.components import connected_components
-from creditmart.llm.frames import document_key, stored, with_keys, without_keys
+from creditmart.llm.frames import document_key, one_per_group, stored
 from creditmart.llm.incidence import incidence_rows
 from creditmart.llm.shingles import census
 from creditmart.llm.sparse_product import Block, overlaps
@@ -59,15 +59,12 @@ def link_documents(
 def drop_near_copies(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Keep one whole row for each component of ``link_documents``, and the rows without an id."""
     linked = _link(documents, threshold, width, BLOCK_ENTRIES)
-    touched = checkpoint(
+    members = (
         linked.withColumn("stays", F.col("doc_id") == F.col("component_id"))
         .where("NOT stays OR n_rows > 1")
-        .select(F.struct("doc_id", "version").alias("key"), "stays")
+        .selectExpr("struct(doc_id, version) AS key", "component_id AS group", "stays")
     )
-    repeated = with_keys(documents, touched.where("stays"))
-    rows = repeated.select("doc_id", F.struct("*").alias("row"))
-    first = rows.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return without_keys(documents, touched).union(first.select("row.*"))
+    return one_per_group(documents, checkpoint(members))
 
 
 def _link(documents: DataFrame, threshold: float, width: int, block_entries: int) -> DataFrame:

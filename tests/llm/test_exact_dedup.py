@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from creditmart.llm import queries, queries_sql
-from creditmart.llm.exact_dedup import find_copies, repeated_fingerprints
+from creditmart.llm.exact_dedup import drop_copies, find_copies, repeated_fingerprints
 from creditmart.llm.quotient_filter import QuotientFilter
 from tests.llm.corpus import assert_matches_sql, documents
 from tests.support import bag
@@ -62,5 +62,11 @@ def test_odd_rows_are_grouped_by_their_bytes_however_fingerprints_collide(spark,
     assert digests == {hashlib.sha256(b"a b").hexdigest()}
 
 
+def test_one_whole_row_of_each_text_stays(spark):
+    staying = [(1, "a b"), (1, "c"), (3, None), (None, "alone")]
+    rows = documents(spark, [*staying, (1, "a b"), (2, "a\nb"), (2, "c"), (None, "")])
+    assert bag(drop_copies(rows)) == bag(documents(spark, staying))
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_copies(documents(spark, [])).collect() == []
