@@ -81,8 +81,10 @@ def census(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         for chunk in chunks(batches):
             yield from _messages(chunk, width, watched_below, buckets)
 
+    # Sorted, so that a task that runs again cuts the same chunks and sends the same messages.
     facts = (
-        texts.mapInArrow(deal, from_arrow_schema(_MESSAGES))
+        texts.sortWithinPartitions("doc_id", "version")
+        .mapInArrow(deal, from_arrow_schema(_MESSAGES))
         .repartitionById(buckets, "bucket")
         .mapInArrow(lambda batches: _replies(batches, buckets), from_arrow_schema(_MESSAGES))
         .repartitionById(buckets, "bucket")
