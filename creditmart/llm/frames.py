@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.operators.joins import sieve, skew_join
-from creditmart.scratch import new_folder
+from creditmart.scratch import checkpoint, new_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -61,6 +61,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def lowest_draws(rows: DataFrame, draw: Column, at_most: int) -> DataFrame:
+    """Sample the rows whose ``draw``, a 64-bit hash that tells them apart, is lowest.
+
+    A cut-off well above the last of them comes first. A plain top-k would gather ``at_most`` rows
+    from every partition in one task.
+    """
+    rows = checkpoint(rows)
+    share = min((2 * at_most + 100) / max(rows.count(), 1), 1)
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(at_most)
+
+
 def with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the documents whose ``document_key`` is among the stored ``keys``."""
     possible, _ = sieve(_keyed(documents), keys, ["key"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditmart.llm.batches import Batches, chunks
 from creditmart.llm.document_stats import STATISTICS, document_statistics
 from creditmart.llm.flat_trees import FlatTrees, TreeSettings, fit_trees
-from creditmart.llm.frames import id_and_text
+from creditmart.llm.frames import id_and_text, lowest_draws
 from creditmart.operators.joins import skew_join
 
 ACCEPT_FROM = 0.5
@@ -41,7 +41,7 @@ def fit_quality_model(
         .where("label IN (0, 1)")
     )
     present = skew_join(agreed, texts.select("doc_id").distinct(), ["doc_id"])
-    sample = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
+    sample = lowest_draws(present, F.xxhash64(F.lit(seed), "doc_id"), max_rows)
 
     def describe(batches: Batches) -> Batches:
         for chunk in chunks(batches):
