@@ -41,6 +41,8 @@ def build_session(
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            # Small runs spend much of their time compiling the same generated code again.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # On a local disk, listing folders directly is quicker than launching a job to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         }
