@@ -80,11 +80,10 @@ def unigram_scores(
 ) -> DataFrame:
     """Give each row its ``key``, ``n_tokens``, ``n_known`` and log10 probability ``base_score``.
 
-    The ``broadcast_words`` most frequent short tokens are looked up in the tasks. All others are
+    Up to ``broadcast_words`` frequent short tokens are looked up in the tasks. All others are
     joined to the table, so the counts are exact at any size and no hot word is shuffled.
     """
-    short = counts.table.where(F.length("token") <= _BROADCAST_WORD_BYTES)
-    head = short.orderBy(F.desc("n"), "token").limit(broadcast_words).toArrow()
+    head = _most_frequent(counts, broadcast_words).toArrow()
     frequent = documents.sparkSession.sparkContext.broadcast(head)
 
     # A text starts from the score of unknown tokens, and each known one adds its gain over that.
@@ -128,3 +127,14 @@ def unigram_scores(
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         (unknown + F.col("gain") + F.zeroifnull("rare_gain")).alias("base_score"),
     )
+
+
+def _most_frequent(counts: WordCounts, at_most: int) -> DataFrame:
+    """Keep the short tokens, down to the lowest power of two that leaves ``at_most`` of them."""
+    short, power = counts.table.where(F.length("token") <= _BROADCAST_WORD_BYTES), F.log2("n")
+    held = 0
+    # One row per power of two.
+    for floor, size in sorted(short.groupBy(F.floor(power)).count().collect(), reverse=True):
+        if (held := held + size) > at_most:
+            return short.where(power >= floor + 1)
+    return short
