@@ -11,8 +11,9 @@ import xxhash
 
 Batches = Iterable[pa.RecordBatch]
 
-# Working arrays take some twenty times the bytes of the texts that they describe.
-CHUNK_BYTES = 4 * 2**20
+# Working arrays take some twenty times the bytes of the texts that they describe. The larger size
+# pays where most of the work is done once per distinct word.
+CHUNK_BYTES, SMALL_CHUNK_BYTES = 4 * 2**20, 2**20
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 

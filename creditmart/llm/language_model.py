@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.batches import (
+    SMALL_CHUNK_BYTES,
     Batches,
     add_up,
     bounds_of,
@@ -46,8 +47,6 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 _GRAMS_PER_SHARD = 4_000_000
 _LEAST_SHARDS = 16
-# A worker that holds the whole filter has less room for its working arrays.
-_CHUNK_BYTES_BESIDE_FILTER = 2**20
 # A context seen c times keeps 4 * c ** 0.75 counts in reserve for what has not followed it yet.
 _RESERVE_FACTOR, _RESERVE_POWER = 4.0, 0.75
 
@@ -130,7 +129,7 @@ def _score_beside_filter(texts: DataFrame, model: NgramModel) -> DataFrame:
     shared = {shard: context.broadcast(bits) for shard, bits in model.filters.toLocalIterator()}
 
     def score(batches: Batches) -> Batches:
-        for chunk in chunks(batches, _CHUNK_BYTES_BESIDE_FILTER):
+        for chunk in chunks(batches, SMALL_CHUNK_BYTES):
             grams, lengths = _grams(chunk["text"], order, shards)
             distinct, places = np.unique(grams, return_inverse=True)
             levels = np.zeros(len(distinct), np.uint8)

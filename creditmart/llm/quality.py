@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.batches import Batches, chunks
+from creditmart.llm.batches import SMALL_CHUNK_BYTES, Batches, chunks
 from creditmart.llm.document_stats import STATISTICS, document_statistics
 from creditmart.llm.flat_trees import FlatTrees, TreeSettings, fit_trees
 from creditmart.llm.frames import id_and_text, lowest_draws
@@ -44,7 +44,7 @@ def fit_quality_model(
     sample = lowest_draws(present, F.xxhash64(F.lit(seed), "doc_id"), max_rows)
 
     def describe(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, SMALL_CHUNK_BYTES):
             statistics = pa.array(list(document_statistics(chunk["text"])))
             yield chunk.select(["doc_id", "label"]).append_column("statistics", statistics)
 
@@ -65,7 +65,7 @@ def quality_score(model: FlatTrees, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"text": texts})])
+        parts = chunks([pa.record_batch({"text": texts})], SMALL_CHUNK_BYTES)
         scores = [model.probabilities(document_statistics(part["text"])) for part in parts]
         return pa.array(np.concatenate([[], *scores]))
 
