@@ -3,6 +3,7 @@
 import json
 from dataclasses import asdict, replace
 from datetime import date
+from functools import partial
 from statistics import fmean
 
 import pytest
@@ -24,6 +25,7 @@ from creditmart.operators.labels import LabelDefinition
 from creditmart.plans import training
 from creditmart.plans.standard import MONTHS, WINDOW, StandardInputs
 from creditmart.schemas import CLICKSTREAM_FEATURES
+from creditmart.session import concurrently
 from tests.support import bag, data_files, pairwise_auc
 
 QUICK = TreeSettings(n_trees=3)
@@ -48,8 +50,23 @@ def quick_fit(split_rows):
     return jobs.fit_train_split(split_rows, QUICK)
 
 
-def test_boosted_trees_rank_unseen_rows_and_match_the_label_rate(spark, medium, medium_dir):
-    result = training.boosted_trees(spark, medium_dir)
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    """Run the plans that fit the standard trees side by side, as one fit leaves most cores idle."""
+    plans = [
+        training.random_search,
+        training.rolling_retrain,
+        training.boosted_trees,
+        training.register_model,
+        training.train_then_score,
+        training.reload_and_rescore,
+        training.application_model,
+    ]
+    return dict(zip(plans, concurrently(spark, [partial(p, spark, medium_dir) for p in plans])))
+
+
+def test_boosted_trees_rank_unseen_rows_and_match_the_label_rate(medium, results):
+    result = results[training.boosted_trees]
     described = ["loan_id", "customer_id", "snapshot_date", "label", "period"]
     assert bag(result.select(described)) == bag(medium.modelling_rows().select(described))
     rows = result.collect()
@@ -179,8 +196,8 @@ def test_a_candidate_cut_from_a_longer_fit_is_measured_like_a_fit_of_its_own(spl
     assert trial.cv_hard_auc != 0.5
 
 
-def test_the_standard_search_has_ten_candidates_and_a_good_best_one(spark, medium_dir):
-    rows = sorted(training.random_search(spark, medium_dir).collect())
+def test_the_standard_search_has_ten_candidates_and_a_good_best_one(results):
+    rows = sorted(results[training.random_search].collect())
     assert [row.candidate for row in rows] == list(range(1, 11))
     assert [TreeSettings(*row[1:10]) for row in rows] == search.draw_candidates(10)
     (best,) = [row for row in rows if row.is_best]
@@ -212,23 +229,23 @@ def test_the_training_job_stores_a_good_model_and_how_it_was_made(
     assert json.loads(record.hp_params) in map(asdict, search.draw_candidates(training.CANDIDATES))
 
 
-def test_a_stored_model_ranks_the_months_after_its_training(spark, medium, medium_dir):
-    predictions = training.train_then_score(spark, medium_dir)
+def test_a_stored_model_ranks_the_months_after_its_training(medium, results):
+    predictions = results[training.train_then_score]
     keys = ["customer_id", "snapshot_date"]
     later = on_dates(medium.clickstream(), MONTHS[-4:])
     assert bag(predictions.select(keys)) == bag(later.select(keys))
     assert auc_of(predictions.join(medium.labels(), keys).collect(), "model_predictions") >= 0.6
 
 
-def test_reloading_keeps_the_out_of_time_auc(spark, medium, medium_dir):
-    after, before = sorted(training.reload_and_rescore(spark, medium_dir).collect())
+def test_reloading_keeps_the_out_of_time_auc(medium, results):
+    after, before = sorted(results[training.reload_and_rescore].collect())
     assert after.auc == pytest.approx(before.auc) and after.auc >= 0.6
     oot_rows = medium.modelling_rows().where("period = 'oot'").count()
     assert after.n_positive + after.n_negative == oot_rows
 
 
-def test_each_retrained_version_has_its_own_window(spark, medium_dir):
-    records = sorted(training.rolling_retrain(spark, medium_dir).collect())
+def test_each_retrained_version_has_its_own_window(results):
+    records = sorted(results[training.rolling_retrain].collect())
     assert [(row.model_version, row.train_test_start, row.oot_end) for row in records] == [
         ("credit_model_2024_07_01", date(2023, 5, 1), date(2024, 6, 30)),
         ("credit_model_2024_10_01", date(2023, 8, 1), date(2024, 9, 30)),
@@ -239,13 +256,13 @@ def test_each_retrained_version_has_its_own_window(spark, medium_dir):
         assert min(row.auc_train, row.auc_test, row.auc_oot) >= 0.6
 
 
-def test_the_application_model_holds_up_out_of_time(spark, medium, medium_dir):
-    rows = training.application_model(spark, medium_dir).collect()
+def test_the_application_model_holds_up_out_of_time(medium, results):
+    rows = results[training.application_model].collect()
     assert len(rows) == WINDOW.take(medium.labels()).count()
     assert auc_of([row for row in rows if row.period == "train_test"], "probability") >= 0.65
     assert auc_of([row for row in rows if row.period == "oot"], "probability") >= 0.58
 
 
-def test_an_untuned_model_records_the_standard_settings(spark, small_dir):
-    (record,) = training.register_model(spark, small_dir).collect()
+def test_an_untuned_model_records_the_standard_settings(results):
+    (record,) = results[training.register_model].collect()
     assert json.loads(record.hp_params) == asdict(STANDARD_TREES)
