@@ -29,6 +29,8 @@ _GROUP = ["digest", "piece"]
 
 # A group is heavy above this part of a shard, so each dimension has at most 256 of them per shard.
 _HEAVY = 1 / 256
+# A group that is larger than a shard is cut into pieces of this part of one.
+_PIECE = 1 / 8
 
 
 def assign_shards(documents: DataFrame, shards: int, lane_groups: int = 4096) -> DataFrame:
@@ -99,7 +101,7 @@ def _place_rows(documents: DataFrame, shards: int, lane_groups: int) -> DataFram
 
     filled_shards = F.sum("size") / float(per_shard[0])
     oversized = rows.groupBy("digest").agg(filled_shards.alias("filled")).where("filled > 1")
-    piece = F.zeroifnull(F.pmod(F.xxhash64("key.doc_id"), F.ceil(2 * F.col("filled"))))
+    piece = F.zeroifnull(F.pmod(F.xxhash64("key.doc_id"), F.ceil(F.col("filled") / _PIECE)))
     rows = checkpoint(skew_join(rows, oversized, ["digest"], "left").withColumn("piece", piece))
     groups = checkpoint(rows.groupBy(*_GROUP).agg(*_loads()))
     placement = _place_groups(groups, per_shard, shards, lane_groups)
