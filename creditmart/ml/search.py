@@ -16,7 +16,7 @@ from creditmart.ml.boosting import FIT_PARTITIONS, FittedTrees, TrainRows, TreeS
 from creditmart.ml.metrics import roc_auc
 from creditmart.ml.splits import stratified_folds
 from creditmart.operators.joins import stack
-from creditmart.scratch import cached
+from creditmart.scratch import checkpoint
 from creditmart.session import concurrently, small_frame
 
 SEARCH_SEED = 42
@@ -119,9 +119,10 @@ def cross_validate(
     """
     spark, fold, sizes = train.rows.sparkSession, F.col("fold"), _fold_sizes(train.rows, folds)
 
-    def fit(settings: TreeSettings, held_out: int) -> FittedTrees:
-        rest, size = train.rows.where(fold != held_out), train.size - sizes[held_out]
-        return replace(train, rows=rest, size=size).fit(settings)
+    def without(held_out: int) -> TrainRows:
+        # Stored once for all candidates, which also shortens the lineage that every task carries.
+        rest = checkpoint(train.rows.where(fold != held_out))
+        return replace(train, rows=rest, size=train.size - sizes[held_out])
 
     def longest(settings: TreeSettings) -> TreeSettings:
         alike = [each for each in candidates if replace(each, n_trees=settings.n_trees) == settings]
@@ -130,8 +131,8 @@ def cross_validate(
     # The longest fits start first, so that none of them is left to run alone at the end.
     needed = sorted(set(map(longest, candidates)), key=lambda each: -each.n_trees * each.max_depth)
     runs = list(itertools.product(needed, range(folds)))
-    with cached(train.rows):
-        done = concurrently(spark, [partial(fit, *run) for run in runs], parallel_fits)
+    rests = [without(no) for no in range(folds)]
+    done = concurrently(spark, [partial(rests[no].fit, each) for each, no in runs], parallel_fits)
     fits = dict(zip(runs, done))
     held_out_scores = [
         _held_out_scores(
