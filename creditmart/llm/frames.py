@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.functions.sql_text import quoted
 from creditmart.operators.joins import sieve, skew_join
 from creditmart.scratch import checkpoint, new_folder
 
@@ -38,7 +39,7 @@ def document_key(*more_content: Column) -> Column:
 
 def row_key(documents: DataFrame) -> Column:
     """Name a row as ``key``, which only rows that are equal in every column share."""
-    others = ["`{}`".format(name.replace("`", "``")) for name in documents.drop("text").columns]
+    others = map(quoted, documents.drop("text").columns)
     return document_key(F.isnull("text"), F.to_json(F.struct(*others)))
 
 

@@ -57,7 +57,10 @@ def link_documents(
 
 
 def drop_near_copies(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """Keep one whole row for each component of ``link_documents``, and the rows without an id."""
+    """Keep one whole row for each component of ``link_documents``.
+
+    Rows that it does not compare stay too: those without an id, and further texts under one id.
+    """
     linked = _link(documents, threshold, width, BLOCK_ENTRIES)
     members = (
         linked.withColumn("stays", F.col("doc_id") == F.col("component_id"))
