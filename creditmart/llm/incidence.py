@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +23,15 @@ _SHINGLES_PER_RANGE = 2_000_000
 _CHUNKS = (
     "chunk binary, nodes array<bigint>, copies array<bigint>, sizes array<bigint>, shingles binary"
 )
+_ROWS = "node bigint, copies bigint, size bigint, shingles array<bigint>, shared_digest binary"
 
 
 def incidence_rows(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """Turn each ``node``'s ``text`` into the ``size`` of its set and its shared ``shingles``.
 
-    ``copies`` passes through. ``prefix`` has the leading shingles, one of which any similar set
-    must have in its own prefix. A row with too few shared shingles for a link is left out.
+    ``copies`` passes through, and ``shared_digest`` stands for the shared shingles. ``prefix`` has
+    the leading ones, one of which any similar set must have in its own prefix. A row with too few
+    shared shingles for a link is left out.
     """
     # Stored, so that questions and answers name the same chunks even if a task runs again.
     sets = stored(texts.mapInArrow(lambda rows: _hash_texts(rows, width), _CHUNKS), "shingle-sets")
@@ -43,9 +46,7 @@ def incidence_rows(texts: DataFrame, threshold: Fraction, width: int) -> DataFra
         .groupBy("chunk")
         .agg(F.sort_array(F.collect_list(F.struct("range", "ranks")))["ranks"].alias("ranks"))
     )
-    rows = sets.join(answers, "chunk").mapInArrow(
-        _rarest_first, "node bigint, copies bigint, size bigint, shingles array<bigint>"
-    )
+    rows = sets.join(answers, "chunk").mapInArrow(_rarest_first, _ROWS)
     length = (F.size("shingles") - least_overlap(F.col("size"), threshold) + 1).cast("int")
     with_prefix = rows.where(length > 0).withColumn("prefix", F.slice("shingles", 1, length))
     return stored(with_prefix, "incidence")
@@ -105,8 +106,14 @@ def _rarest_first(batches: Batches) -> Batches:
                 # A set comes in order of hash, which a stable sort keeps among equal ranks.
                 order = start + np.argsort(ranks[start:stop], kind="stable")
                 rows.append(shingles[order[ranks[order] > 0]].view(np.int64))
-            columns = [chunk["nodes"].values, chunk["copies"].values, sizes, pa.array(rows)]
-            yield pa.record_batch(columns, ["node", "copies", "size", "shingles"])
+            columns = {
+                "node": chunk["nodes"].values,
+                "copies": chunk["copies"].values,
+                "size": sizes,
+                "shingles": rows,
+                "shared_digest": list(map(xxhash.xxh3_128_digest, rows)),
+            }
+            yield pa.record_batch(columns)
 
 
 def _hashes(packed: pa.BinaryScalar) -> np.ndarray:

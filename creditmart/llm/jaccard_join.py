@@ -7,9 +7,11 @@ holds all overlaps. It is computed only where a link is possible:
 2. Columns with a single one are dropped, and each row is ordered from its rarest column on. Two
    rows can then link only if they meet in their prefixes, whose length follows from their size.
    Passages that many documents share come last and stay out of the prefixes.
-3. Rows are cut into blocks of bounded size, by likely partner and by band of size. A pair of blocks
+3. Rows of one size that are now equal are twins: they overlap alike with every other row. One
+   stands for all, so a template that was filled in a million times is multiplied once.
+4. Rows are cut into blocks of bounded size, by likely partner and by band of size. A pair of blocks
    is a tile if their prefixes meet and their bands touch.
-4. A task multiplies a tile and discards the overlaps below the bound that the two sizes set. It
+5. A task multiplies a tile and discards the overlaps below the bound that the two sizes set. It
    returns link counts and a spanning forest, so a large group of near copies is spread over many
    tiles and its pairs are never written out.
 
@@ -85,14 +87,12 @@ def _link(documents: DataFrame, threshold: float, width: int, block_entries: int
     chosen = possible.dropDuplicates(["key"]).join(distinct_sets, "key")
     nodes = chosen.select(F.col("key.doc_id").alias("node"), "copies", "text")
     matrix = incidence_rows(nodes, exact, width)
-    found = checkpoint(_multiply(_tiles(_blocks(matrix, exact, block_entries)), exact))
+    twins = _twins(matrix, exact)
+    blocks = _blocks(matrix, twins.where("node = head"), exact, block_entries)
+    found = checkpoint(_multiply(_tiles(blocks), exact))
 
-    link_counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    per_set = (
-        distinct_sets.select("digest", "copies", F.col("key.doc_id").alias("node"))
-        .join(connected_components(found, "node", "leader"), "node", "left")
-        .join(link_counts, "node", "left")
-    )
+    sets = distinct_sets.select("digest", "copies", F.col("key.doc_id").alias("node"))
+    per_set = sets.join(_hand_down(found, twins), "node", "left")
     return skew_join(facts, per_set, ["digest"], "left").withColumns(
         {
             "component_id": F.coalesce("component", "node", "doc_id"),
@@ -101,8 +101,42 @@ def _link(documents: DataFrame, threshold: float, width: int, block_entries: int
     )
 
 
-def _blocks(matrix: DataFrame, threshold: Fraction, block_entries: int) -> DataFrame:
-    """Gather rows by band of size and by pivot: the first row that their prefix meets."""
+def _twins(matrix: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give each ``node`` its first twin as ``head``, and the documents of all twins as ``weight``.
+
+    ``twin_links`` counts its links to them. Their unique shingles may keep twins from linking.
+    """
+    similar = F.size("shingles").cast("bigint") * sum(threshold.as_integer_ratio()) >= (
+        2 * F.col("size") * threshold.numerator
+    )
+    alike = ["size", "shared_digest"]
+    rows = checkpoint(matrix.select("node", "copies", *alike, similar.alias("similar")))
+    groups = rows.groupBy(*alike).agg(F.min("node").alias("head"), F.sum("copies").alias("weight"))
+    twin_links = F.when(F.col("similar"), F.col("weight") - F.col("copies")).otherwise(0)
+    grouped = skew_join(rows, groups, alike).withColumn("twin_links", twin_links)
+    return checkpoint(grouped.select("node", "size", "head", "weight", "twin_links"))
+
+
+def _hand_down(found: DataFrame, twins: DataFrame) -> DataFrame:
+    """Give each linked ``node`` the ``component`` and ``n_links`` that follow from its head's."""
+    heads = (
+        found.groupBy("node")
+        .agg(F.sum("n_links").alias("head_links"))
+        .join(connected_components(found, "node", "leader"), "node", "left")
+        .withColumnRenamed("node", "head")
+    )
+    n_links = (F.zeroifnull("head_links") + F.col("twin_links")).alias("n_links")
+    return (
+        skew_join(twins, heads, ["head"], "left")
+        .select("node", F.coalesce("component", "head").alias("component"), n_links)
+        .where("n_links > 0")
+    )
+
+
+def _blocks(
+    matrix: DataFrame, heads: DataFrame, threshold: Fraction, block_entries: int
+) -> DataFrame:
+    """Gather the heads by band of size and by pivot: the first row that their prefix meets."""
     postings = matrix.select("node", F.explode("prefix").alias("shingle"))
     firsts = postings.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     pivots = skew_join(postings, firsts.where("n > 1"), ["shingle"])
@@ -112,16 +146,16 @@ def _blocks(matrix: DataFrame, threshold: Fraction, block_entries: int) -> DataF
     places = checkpoint(
         pivots.groupBy("node")
         .agg(F.min("pivot").alias("pivot"))
-        .join(matrix.select("node", band.alias("band"), cost.alias("cost")), "node")
+        .join(heads.select("node", "weight", band.alias("band"), cost.alias("cost")), "node")
     )
     cuts = places.groupBy("pivot", "band").agg(F.ceil(F.sum("cost") / block_entries).alias("n"))
     block = F.struct("pivot", "band", F.pmod(F.xxhash64("node"), "n").alias("piece"))
-    members = skew_join(places, cuts, ["pivot", "band"]).select("node", block.alias("block"))
+    members = skew_join(places, cuts, ["pivot", "band"]).withColumn("block", block)
     blocks = (
-        matrix.join(members, "node")
+        matrix.join(members.select("node", "weight", "block"), "node")
         .groupBy("block")
         .agg(
-            F.collect_list(F.struct("node", "copies", "size", "shingles")).alias("rows"),
+            F.collect_list(F.struct("node", "weight", "size", "shingles")).alias("rows"),
             F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefixes"),
         )
     )
@@ -166,7 +200,7 @@ def _multiply(tiles: DataFrame, threshold: Fraction) -> DataFrame:
 def _unpack(rows: pa.StructArray) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
     shingles = rows.field("shingles")
     block = Block.of(np.diff(shingles.offsets.to_numpy()), shingles.flatten().to_numpy())
-    return block, *(rows.field(name).to_numpy() for name in ("node", "copies", "size"))
+    return block, *(rows.field(name).to_numpy() for name in ("node", "weight", "size"))
 
 
 def _tile_links(

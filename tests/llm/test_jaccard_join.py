@@ -65,6 +65,26 @@ def test_links_and_components_are_those_of_all_pairs(spark, threshold, width, bl
     assert bag(found) == bag(brute_force(rows, Fraction(str(threshold)), width))
 
 
+def test_a_template_is_multiplied_once_and_all_its_links_are_counted(spark, monkeypatch):
+    def filled_in(template: int, n_words: int) -> list[str]:
+        fillings = [" ".join([f"t{template}n{no}"] * n_words) for no in range(50)]
+        return [f"{prose(template, 24)} {filling}" for filling in fillings]
+
+    # Twins that link, twins that link only through their bare template, and twins that stay apart.
+    texts = [*filled_in(40, 1), *filled_in(41, 4), prose(41, 24), *filled_in(42, 4)]
+    rows = list(enumerate([*texts, *texts[::7]]))
+    tiles, multiplied = jaccard_join._tiles, []
+
+    def counted_tiles(blocks):
+        multiplied.extend(row for block in blocks.collect() for row in block.rows)
+        return tiles(blocks)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    found = jaccard_join.link_documents(documents(spark, rows))
+    assert bag(found) == bag(brute_force(rows, Fraction(4, 5), 5))
+    assert len(multiplied) == 4
+
+
 def test_the_query_matches_sql(spark, corpus_dir, duck):
     assert_matches_sql(queries.near_copies(spark, corpus_dir), queries_sql.NEAR_COPIES, duck)
 
