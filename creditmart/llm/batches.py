@@ -24,6 +24,8 @@ def chunks(batches: Batches, size: int = CHUNK_BYTES, column: str = "text") -> B
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for _, rows in runs(np.cumsum(lengths, dtype=np.int64) // size):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow's allocator would keep what the chunks took.
+    pa.default_memory_pool().release_unused()
 
 
 def record_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ the hash space are enough to prove it. Whatever the census cannot prove goes on
 so neither the unwatched hashes nor colliding fingerprints can lose a link.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditmart.llm.batches import (
+    SMALL_CHUNK_BYTES,
     Batches,
     Words,
     chunks,
@@ -49,17 +51,19 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A to Z are put in lower case. A shorter text is one shingle, and one without words has none.
     """
-    words = Words.split(texts, lower=True)
+    parts = chunks([pa.record_batch({"text": texts})], SMALL_CHUNK_BYTES)
+    return [own for part in parts for own in _sets_of(Words.split(part["text"], lower=True), width)]
+
+
+def _sets_of(words: Words, width: int) -> Iterator[np.ndarray]:
     hashes = words.hashes()
     windows = window_hashes(hashes, width)
-    sets = []
     for start, stop in pairwise(words.bounds.tolist()):
         if stop - start >= width:
             own = np.sort(windows[start : stop - width + 1])
-            sets.append(own[run_starts(own)])
+            yield own[run_starts(own)]
         else:
-            sets.append(window_hashes(hashes[start:stop], max(stop - start, 1)))
-    return sets
+            yield window_hashes(hashes[start:stop], max(stop - start, 1))
 
 
 def least_overlap(size: Column, threshold: Fraction) -> Column:
