@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.dates import DateLike, as_date, month_starts
-from creditmart.operators.cleaning import between_dates
-from creditmart.operators.joins import matching_rows, stack
-from creditmart.operators.moments import merge_moments, moments, stats_from_moments
+from creditmart.operators.cleaning import between_dates, feature_columns
+from creditmart.operators.joins import matching_rows, sieve, stack
+from creditmart.operators.moments import (
+    features_of,
+    merge_moments,
+    moments,
+    pack_moments,
+    stats_from_moments,
+)
 from creditmart.scratch import checkpoint
 from creditmart.sources import files
 from creditmart.sources.datamart import Datamart
@@ -29,9 +35,10 @@ def load_clickstream(source: DataFrame, mart: Datamart, start: DateLike, end: Da
     if months[:1] != [as_date(start)]:
         raise ValueError(f"a load must run forward from a first of month, not {start} to {end}")
     dated = between_dates(source, start, end).withColumn("month", F.trunc("snapshot_date", "month"))
-    loaded = moments(dated, [_KEY, "month"])
-    path, totals = f"{mart.clickstream_loads}/moments", mart.clickstream_moments
+    loaded, features = moments(dated, [_KEY, "month"]), feature_columns(dated)
+    path, totals = f"{mart.clickstream_loads}/packed_moments", mart.clickstream_moments
     monthly = PartitionedTable(mart.spark, path, loaded.schema.toNullable(), ("month",))
+    _adopt_unpacked_months(mart, monthly)
 
     number = files.count_matches(mart.spark, _note(mart, "begun", "*"))
     totals_are_current = files.exists(mart.spark, _note(mart, "finished", number - 1))
@@ -41,13 +48,18 @@ def load_clickstream(source: DataFrame, mart: Datamart, start: DateLike, end: Da
     new, everything = monthly.read(month=months).drop("month"), monthly.read().drop("month")
 
     if not totals_are_current:
-        totals.replace(merge_moments(everything, _KEY))
+        totals.replace(merge_moments(everything, _KEY, features))
     elif replaced.isEmpty():
-        totals.upsert(merge_moments(stack([new, _of_customers(totals.read(), new)]), _KEY))
+        known = _of_customers(totals.read(), new)
+        parts = stack([new, pack_moments(known, [_KEY])])
+        totals.upsert(merge_moments(parts, _KEY, [*features, *features_of(known)]))
     else:
-        concerned = _of_customers(everything, stack([new.select(_KEY), replaced]))
+        concerned = stack([new.select(_KEY), replaced])
+        # The months are only sifted. The exact match comes once they are one row per customer.
+        possible, _ = sieve(everything, concerned, [_KEY])
         # A customer who is in no month any more is left with zero rows.
-        totals.upsert(merge_moments(stack([concerned, replaced]).fillna(0), _KEY))
+        merged = merge_moments(stack([possible, replaced]), _KEY, features)
+        totals.upsert(_of_customers(merged, concerned))
     files.touch(mart.spark, _note(mart, "finished", number))
 
 
@@ -56,6 +68,16 @@ def read_clickstream_stats(mart: Datamart) -> DataFrame:
     return stats_from_moments(mart.clickstream_moments.read().where("n_rows > 0"), [_KEY])
 
 
+def _adopt_unpacked_months(mart: Datamart, monthly: PartitionedTable) -> None:
+    """Take over, once, the months of a store that was written with a column for each number."""
+    folder, note = f"{mart.clickstream_loads}/moments", _note(mart, "adopted", "moments")
+    if files.exists(mart.spark, note) or not files.first_match(mart.spark, f"{folder}/*/*.parquet"):
+        return
+    unpacked = mart.spark.read.parquet(folder, mergeSchema=True)
+    monthly.write(pack_moments(unpacked, [_KEY, "month"]))
+    files.touch(mart.spark, note)
+
+
 def _note(mart: Datamart, step: str, number: int | str) -> str:
     return f"{mart.clickstream_loads}/notes/{step}-{number}"
 

@@ -4,16 +4,25 @@ The *moments* of a set of rows are ``n_rows`` and, for each feature, the count o
 (``_n``), their sum (``_sum``) and the sum of their squared distances from the mean (``_m2``).
 Moments of disjoint sets merge without the rows, by the pairwise formulas of Chan, Golub and LeVeque
 (1979). These add only non-negative terms, so large values with a small spread lose no precision.
+
+Spark pays per column to shuffle, sort and store a row. So where there are about as many moments as
+source rows, they are *packed*: one binary column ``packed``, and ``features`` to say what it holds.
 """
 
+import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from creditmart.functions.sql_text import quoted
 from creditmart.functions.wide import compiled_apart
+from creditmart.operators import moment_batches
 from creditmart.operators.cleaning import feature_columns
+from creditmart.schemas import DOUBLE, LONG
 
 _PARTS = ("n", "sum", "m2", "mean", "std", "all_n", "all_sum")
 
@@ -34,7 +43,8 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], *expressions: Column | str)
     return rows.groupBy(*keys).agg(*[F.expr(e) if isinstance(e, str) else e for e in expressions])
 
 
-def _features_of(moments: DataFrame) -> list[str]:
+def features_of(moments: DataFrame) -> list[str]:
+    """Name the features of moments that are not packed."""
     return [name.removesuffix("_m2") for name in moments.columns if name.endswith("_m2")]
 
 
@@ -56,38 +66,82 @@ def entity_stats(
     return _aggregate(rows, [key], *also, *stats)
 
 
-def moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce the rows to their moments per key."""
-    parts = _per_feature(
-        feature_columns(rows),
-        "count({x}) AS {n}",
-        "coalesce(sum(double({x})), 0D) AS {sum}",
-        "coalesce(var_pop({x}) * count({x}), 0D) AS {m2}",
-    )
-    return _aggregate(rows, keys, "count(*) AS n_rows", *parts)
+def _key_fields(rows: DataFrame, keys: Sequence[str]) -> list[StructField]:
+    return rows.select(*map(quoted, keys)).schema.fields
+
+
+def _packed_schema(rows: DataFrame, keys: Sequence[str]) -> StructType:
+    return StructType([*_key_fields(rows, keys), StructField("packed", BinaryType())])
 
 
-def merge_moments(parts: DataFrame, key: str) -> DataFrame:
-    """Merge the few rows of moments that each key has, one per load, into one."""
-    features = _features_of(parts)
-    whole = f"OVER (PARTITION BY {quoted(key)})"
-    means = _per_feature(
-        features, f"try_divide(sum({{sum}}) {whole}, sum({{n}}) {whole}) AS {{mean}}"
+def _columns_schema(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> StructType:
+    kinds = {"n": LONG, "sum": DOUBLE, "m2": DOUBLE}
+    fields = [StructField(f"{name}_{part}", kinds[part]) for name in features for part in kinds]
+    return StructType([*_key_fields(rows, keys), StructField("n_rows", LONG), *fields])
+
+
+def _gathered(parts: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Bring each key's parts together. The hash spares the sort from comparing similar strings."""
+    by = list(map(quoted, keys))
+    hashed = parts.repartition(*by).withColumn("_hash", F.xxhash64(*by))
+    return hashed.sortWithinPartitions("_hash", *by, *order).drop("_hash")
+
+
+def _packed_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack source rows, pooling nearby repeats of a key.
+
+    Where most keys have one row, an aggregation would shuffle five numbers for each value.
+    """
+    values = _per_feature(feature_columns(rows), "double({x}) AS {x}")
+    pack = partial(moment_batches.pack_values, n_keys=len(keys))
+    return (
+        rows.selectExpr(*map(quoted, keys), *values)
+        .mapInArrow(pack, _packed_schema(rows, keys))
+        .withColumn("features", F.lit(None).cast("string"))
     )
-    merged = _per_feature(
-        features,
-        "sum({n}) AS {n}",
-        "sum({sum}) AS {sum}",
-        "sum({m2} + if({n} > 0, {n} * pow({sum} / {n} - {mean}, 2), 0D)) AS {m2}",
+
+
+def moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce the rows to their packed moments per key."""
+    features = feature_columns(rows)
+    merge = partial(moment_batches.merge_packed, features=features)
+    merged = _gathered(_packed_rows(rows, keys), keys).mapInArrow(merge, _packed_schema(rows, keys))
+    return merged.withColumn("features", F.lit(json.dumps(features)))
+
+
+def pack_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack moments that have a column for each number, so that they can be merged further."""
+    features = features_of(rows)
+    ordered = rows.select(*map(quoted, _columns_schema(rows, keys, features).names))
+    pack = partial(moment_batches.pack_columns, n_keys=len(keys))
+    packed = ordered.mapInArrow(pack, _packed_schema(rows, keys))
+    return packed.withColumn("features", F.lit(json.dumps(features)))
+
+
+def merge_moments(parts: DataFrame, key: str, features: Sequence[str] | None = None) -> DataFrame:
+    """Merge each key's packed moments into one row with a column for each number.
+
+    Features are matched by name. Without ``features``, a further pass finds all that the parts
+    hold. A part whose ``packed`` is null stands for no rows.
+    """
+    if features is None:
+        layouts = sorted(parts.select("features").dropna().distinct().collect())
+        features = [name for (layout,) in layouts for name in json.loads(layout)]
+    features = list(dict.fromkeys(features))
+    schema = _columns_schema(parts, [key], features)
+    merge = partial(
+        moment_batches.merge_to_columns, features=features, schema=to_arrow_schema(schema)
     )
-    return _aggregate(parts.selectExpr("*", *means), [key], "sum(n_rows) AS n_rows", *merged)
+    other_features = F.nullif("features", F.lit(json.dumps(features))).alias("features")
+    narrow = parts.select(quoted(key), "packed", other_features)
+    return _gathered(narrow, [key]).mapInArrow(merge, schema)
 
 
 def stats_from_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn moments into ``n_rows`` and the columns of :func:`entity_stats`."""
     deviation = "sqrt({m2} / ({n} - 1))"
     stats = _per_feature(
-        _features_of(rows),
+        features_of(rows),
         "try_divide({sum}, {n}) AS {mean}",
         f"CASE WHEN {{n}} < 2 THEN NULL WHEN {deviation} <= abs({{sum}} / {{n}}) * {_NOISE} THEN 0D"
         f" ELSE {deviation} END AS {{std}}",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditmart.functions.wide import compiled_apart
 from creditmart.operators.cleaning import conform, require_columns
 from creditmart.session import small_frame
 from creditmart.sources import files
@@ -214,6 +215,8 @@ class KeyedTable:
         _write_marked(rows, f"{self.path}/{version:012d}-{kind}")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        # Generated as one method, the scan and the sort of a wide table are too long to compile.
+        rows = rows.withColumn("_version", compiled_apart(F.col("_version")))
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
