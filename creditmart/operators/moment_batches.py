@@ -146,3 +146,23 @@ def merge_to_columns(batches: Batches, features: Sequence[str], schema: pa.Schem
     """Do the same, but give a column for each number."""
     for keys, moments in _merge_sorted(batches, features):
         yield _as_columns(keys, moments, schema)
+
+
+def running(batches: Batches, features: Sequence[str], schema: pa.Schema) -> Batches:
+    """Turn parts that are sorted by a key and a date into the key's moments up to each date."""
+    for keys, moments in _merge_sorted(batches, features, together=1):
+        starts, lengths = _runs(_codes(keys.columns[:1]))
+        for step in range(1, lengths.max()):
+            at = starts[lengths > step] + step
+            moments[at] = _merge_pairs(moments[at - 1], moments[at])
+        yield _as_columns(keys, moments, schema)
+
+
+def _merge_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    (left_n, left_total, _), (right_n, right_total, _) = _fields(left), _fields(right)
+    with np.errstate(invalid="ignore", over="ignore"):
+        both = left + right
+        n, _, m2 = _fields(both)
+        gap = left_total / left_n.clip(1) - right_total / right_n.clip(1)
+        m2 += left_n * right_n / n.clip(1) * gap * gap
+    return both

@@ -24,7 +24,7 @@ from creditmart.operators import moment_batches
 from creditmart.operators.cleaning import feature_columns
 from creditmart.schemas import DOUBLE, LONG
 
-_PARTS = ("n", "sum", "m2", "mean", "std", "all_n", "all_sum")
+_PARTS = ("n", "sum", "m2", "mean", "std")
 
 # Merging partial results leaves rounding noise of this relative size where all values are equal.
 _NOISE = "1e-15D"
@@ -153,29 +153,13 @@ def stats_from_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def stats_to_date(rows: DataFrame, key: str = "customer_id") -> DataFrame:
     """Give each key's statistics as they stood on each of its snapshot dates.
 
-    Rows are first reduced to one per key and date, so the window of even the busiest key holds no
-    more rows than the calendar has days. Null keys and dates are left out.
+    The rows are shuffled once, about as narrow as they came. Repeats of a key and date are pooled
+    before and after, so a task holds no more of even the busiest key than the calendar has days.
+    Null keys and dates are left out.
     """
     keys = [key, "snapshot_date"]
     features = feature_columns(rows)
-    so_far = f"OVER (PARTITION BY {quoted(key)} ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING)"
-    # What a day adds to the spread by lying off the mean of all days up to and including it.
-    shift = (
-        "if({n} > 0 AND {all_n} > {n},"
-        " pow({sum} / {n} - {all_sum} / {all_n}, 2) * {n} * {all_n} / ({all_n} - {n}), 0D)"
-    )
-    totals = _per_feature(
-        features, f"sum({{n}}) {so_far} AS {{all_n}}", f"sum({{sum}}) {so_far} AS {{all_sum}}"
-    )
-    running = _per_feature(
-        features,
-        "{all_n} AS {n}",
-        "{all_sum} AS {sum}",
-        f"sum({{m2}} + {shift}) {so_far} AS {{m2}}",
-    )
-    cumulative = (
-        moments(rows.dropna(subset=keys), keys)
-        .selectExpr("*", *totals)
-        .selectExpr(*map(quoted, keys), f"sum(n_rows) {so_far} AS n_rows", *running)
-    )
-    return stats_from_moments(cumulative, keys)
+    schema = _columns_schema(rows, keys, features)
+    accumulate = partial(moment_batches.running, features=features, schema=to_arrow_schema(schema))
+    parts = _gathered(_packed_rows(rows.dropna(subset=keys), keys), [key], "snapshot_date")
+    return stats_from_moments(parts.mapInArrow(accumulate, schema), keys)

@@ -73,3 +73,14 @@ def test_stored_months_are_merged_by_feature_name_whatever_their_layout(spark, m
     stats = clickstream.read_clickstream_stats(mart)
     named = stats.select("n_rows", "fe_1_mean", "fe_1_std", "fe_2_mean", "fe_2_std")
     assert_same_rows(named, [expected_stats(rows)])
+
+
+def test_statistics_to_date_take_one_narrow_shuffle(spark, clicks, capsys):
+    stats = moments.stats_to_date(small_frame(spark, clicks, CLICKS))
+    known = [row for row in clicks if None not in row[:2]]
+    expected = [
+        (name, day, *expected_stats([row for row in known if row[0] == name and row[1] <= day]))
+        for name, day in {row[:2] for row in known}
+    ]
+    assert shuffled_widths(stats, capsys) == [3]
+    assert_same_rows(stats, expected)
