@@ -79,6 +79,12 @@ def _transform(rows: DataFrame, trees: GBTClassificationModel, name: str) -> Dat
     return scored.withColumn(name, vector_to_array("_probabilities")[1]).drop("_probabilities")
 
 
+def _node_table(spark: SparkSession, trees: GBTClassificationModel) -> list[Row]:
+    saved = new_folder(spark, "trees")
+    trees.write().session(spark).save(saved)
+    return spark.read.parquet(f"{saved}/data").select("treeID", "nodeData").collect()
+
+
 @dataclass(frozen=True)
 class FittedTrees:
     """A freshly fitted model with the scaler of its train rows."""
@@ -95,10 +101,7 @@ class FittedTrees:
 
     def to_model(self, spark: SparkSession, name: str, train_date: date) -> TreeModel:
         """Express the trees in the bank's format. The probabilities stay the same."""
-        saved = new_folder(spark, "trees")
-        self.trees.write().session(spark).save(saved)
-        weights = self.trees.treeWeights
-        table = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData").collect()
+        weights, table = self.trees.treeWeights, _node_table(spark, self.trees)
         nodes = [self._node(tree_no, node, weights[tree_no]) for tree_no, node in table]
         inputs = [Input(s.feature, s.mean or 0.0, s.scale) for s in self.scaler.scales]
         return TreeModel(name, train_date, 0.0, tuple(inputs), tuple(sorted(nodes)))
@@ -163,7 +166,7 @@ class TrainRows:
 
     def fit(self, settings: TreeSettings = STANDARD_TREES, seed: int = SEED) -> FittedTrees:
         """Fit binary boosted trees with log loss."""
-        sampled = self.size * settings.row_share
+        least_gain, least_rows = self._split_limits(settings)
         estimator = GBTClassifier(
             featuresCol=_VECTOR,
             maxIter=settings.n_trees,
@@ -171,14 +174,36 @@ class TrainRows:
             stepSize=settings.learning_rate,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
-            minInfoGain=_ROWS_PER_UNIT_OF_CURVATURE * settings.min_split_gain / sampled,
-            minInstancesPerNode=max(
-                1, math.ceil(_ROWS_PER_UNIT_OF_CURVATURE * settings.min_child_weight)
-            ),
+            minInfoGain=least_gain,
+            minInstancesPerNode=least_rows,
             seed=seed,
         )
         return FittedTrees(self.scaler, settings, self.partitions, estimator.fit(self.rows))
 
+    def limits_met(
+        self, fitted: FittedTrees, candidates: Sequence[TreeSettings]
+    ) -> list[TreeSettings]:
+        """Keep the candidates whose limits allow every split in the fit's first ``n_trees``."""
+        table = _node_table(self.rows.sparkSession, fitted.trees)
+
+        def allows_all(settings: TreeSettings) -> bool:
+            least_gain, least_rows = self._split_limits(settings)
+            return all(
+                node.rawCount >= least_rows and (node.leftChild < 0 or node.gain >= least_gain)
+                for tree_no, node in table
+                if tree_no < settings.n_trees
+            )
+
+        return list(filter(allows_all, candidates))
+
+    def _split_limits(self, settings: TreeSettings) -> tuple[float, int]:
+        """Give the least gain per row of a split, and the least rows on either side of it."""
+        sampled = self.size * settings.row_share
+        return (
+            _ROWS_PER_UNIT_OF_CURVATURE * settings.min_split_gain / sampled,
+            max(1, math.ceil(_ROWS_PER_UNIT_OF_CURVATURE * settings.min_child_weight)),
+        )
+
 
 def fit_boosted_trees(
     train: DataFrame,

@@ -1,6 +1,7 @@
 """Tuning the boosted trees by cross-validating randomly drawn settings."""
 
 import itertools
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -33,6 +34,11 @@ SEARCH_SPACE = {
     "min_child_weight": (1.0, 3.0, 5.0),
 }
 
+_LIMITS = ("min_split_gain", "min_child_weight")
+
+# Every running fit caches its own copy of its rows, at some hundred bytes each.
+_CACHED_ROWS_PER_CORE = 1_500_000
+
 _RESULT_SCHEMA = """
     candidate int, n_trees int, max_depth int, learning_rate double, row_share double,
     feature_share double, min_split_gain double, min_child_weight double, l1 double, l2 double,
@@ -109,13 +115,51 @@ def _mean_aucs(scored: DataFrame) -> dict[tuple[int, str], float]:
     return {key: statistics.fmean(aucs) for key, aucs in per_fold.items()}
 
 
+def _alike(candidates: Sequence[TreeSettings], *apart_from: str) -> list[list[TreeSettings]]:
+    """Group the candidates that differ only in the named settings."""
+    groups = defaultdict(list)
+    for settings in candidates:
+        groups[replace(settings, **dict.fromkeys(apart_from, 0))].append(settings)
+    return list(groups.values())
+
+
+def _loosest(family: Sequence[TreeSettings]) -> TreeSettings:
+    limits = {name: min(getattr(each, name) for each in family) for name in _LIMITS}
+    return replace(max(family, key=lambda each: each.n_trees), **limits)
+
+
+def _fit_family(
+    train: TrainRows, family: Sequence[TreeSettings]
+) -> dict[TreeSettings, FittedTrees]:
+    """Fit candidates that differ only in their number of trees and their limits on splits.
+
+    A limit only rules splits out. If it allows all that were best under looser limits, these are
+    still the best, and the trees are the same. The other candidates are fitted under their own.
+    """
+    shared = train.fit(_loosest(family))
+    if len(_alike(family, "n_trees")) == 1:
+        return dict.fromkeys(family, shared)
+    fits = dict.fromkeys(train.limits_met(shared, family), shared)
+    for stricter in _alike([each for each in family if each not in fits], "n_trees"):
+        fits |= _fit_family(train, stricter)
+    return fits
+
+
+def _fits_at_once(train: TrainRows, most: int) -> int:
+    """Run fewer fits side by side as they grow, but always enough to keep every core busy."""
+    cores = train.rows.sparkSession.sparkContext.defaultParallelism
+    busy = math.ceil(cores / train.partitions) + 1
+    return min(most, max(busy, cores * _CACHED_ROWS_PER_CORE // train.size))
+
+
 def cross_validate(
     train: TrainRows, candidates: Sequence[TreeSettings], folds: int, parallel_fits: int
 ) -> list[Trial]:
     """Fit every candidate once per held-out ``fold`` and measure all of them together.
 
     Candidates that differ only in their number of trees share the longest fit, whose first trees
-    are the shorter ones. MLlib's ``CrossValidator`` would repeat them, and reports one measure.
+    are the shorter ones. So do those whose limits on splits turn out to make no difference.
+    MLlib's ``CrossValidator`` would repeat them, and reports one measure.
     """
     spark, fold, sizes = train.rows.sparkSession, F.col("fold"), _fold_sizes(train.rows, folds)
 
@@ -124,19 +168,20 @@ def cross_validate(
         rest = checkpoint(train.rows.where(fold != held_out))
         return replace(train, rows=rest, size=train.size - sizes[held_out])
 
-    def longest(settings: TreeSettings) -> TreeSettings:
-        alike = [each for each in candidates if replace(each, n_trees=settings.n_trees) == settings]
-        return max(alike, key=lambda each: each.n_trees)
-
     # The longest fits start first, so that none of them is left to run alone at the end.
-    needed = sorted(set(map(longest, candidates)), key=lambda each: -each.n_trees * each.max_depth)
-    runs = list(itertools.product(needed, range(folds)))
-    rests = [without(no) for no in range(folds)]
-    done = concurrently(spark, [partial(rests[no].fit, each) for each, no in runs], parallel_fits)
-    fits = dict(zip(runs, done))
+    families = _alike(candidates, "n_trees", *_LIMITS)
+    families.sort(key=lambda family: -max(each.n_trees * each.max_depth for each in family))
+    runs = list(itertools.product(families, range(folds)))
+    rests = concurrently(spark, [partial(without, no) for no in range(folds)])
+    done = concurrently(
+        spark,
+        [partial(_fit_family, rests[no], family) for family, no in runs],
+        _fits_at_once(rests[0], parallel_fits),
+    )
+    fits = {(each, no): fit for (_, no), found in zip(runs, done) for each, fit in found.items()}
     held_out_scores = [
         _held_out_scores(
-            train.rows.where(fold == no), {each: fits[longest(each), no] for each in candidates}
+            train.rows.where(fold == no), {each: fits[each, no] for each in candidates}
         )
         for no in range(folds)
     ]

@@ -1,6 +1,7 @@
 """Fitting, tuning and storing models, judged on rows that they were not fitted on."""
 
 import json
+from collections import Counter
 from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
@@ -196,6 +197,34 @@ def test_a_candidate_cut_from_a_longer_fit_is_measured_like_a_fit_of_its_own(spl
     assert trial.cv_hard_auc != 0.5
 
 
+def test_candidates_share_a_fit_unless_their_limits_rule_out_a_split(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "string(id) AS loan_id",
+        "id % 2 AS a",
+        "id % 3 AS b",
+        "int(pmod(hash(id), 8) < 1 + 2 * a + 2 * b) AS label",
+    )
+    train = TrainRows.prepare(stratified_folds(rows, 2), ["a", "b"], 2, ["fold"])
+    base = TreeSettings(n_trees=2, max_depth=2, feature_share=1.0)
+    harmless = [replace(base, min_child_weight=5.0), replace(base, n_trees=1, min_split_gain=0.1)]
+    binding = [replace(base, min_child_weight=100.0), replace(base, min_split_gain=1000.0)]
+    fitted, fit = [], TrainRows.fit
+    monkeypatch.setattr(TrainRows, "fit", lambda rows, each: fitted.append(each) or fit(rows, each))
+    trials = search.cross_validate(train, harmless + binding, 2, 4)
+    assert Counter(fitted) == dict.fromkeys([base, *binding], 2)
+
+    alone = [partial(search.cross_validate, train, [trial.settings], 2, 2) for trial in trials]
+    for trial, (own,) in zip(trials, concurrently(spark, alone), strict=True):
+        assert trial[1:] == pytest.approx(own[1:], abs=1e-12)
+
+
+def test_fewer_fits_run_side_by_side_as_they_grow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small = TrainRows(None, spark.range(0), 1000, cores)
+    assert search._fits_at_once(small, 12) == 12
+    assert search._fits_at_once(replace(small, size=2_000_000 * cores), 12) == 2
+
+
 def test_the_standard_search_has_ten_candidates_and_a_good_best_one(results):
     rows = sorted(results[training.random_search].collect())
     assert [row.candidate for row in rows] == list(range(1, 11))
